@@ -1,0 +1,136 @@
+"""Where a directory site keeps its pages, and where those pages keep their data."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
+from typing import Literal
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from rosterloom.functions.markup import Selector
+
+CARD_FIELDS = ("img", "nick_name", "name", "weight_class", "record")
+_SECTION_PARTS = ("container", "label", "value")
+
+
+@dataclass(frozen=True)
+class Section:
+    """A part of a profile page that lists labels and values in repeated containers.
+
+    ``rule`` tells how a value is read: as it stands, with percents as fractions, or up to its
+    first space.
+    """
+
+    name: str
+    container: Selector
+    label: Selector
+    value: Selector
+    rule: Literal["text", "percent", "first_token"] = "text"
+
+
+@dataclass(frozen=True)
+class Site:
+    """The addresses, selectors and request caps of one directory.
+
+    Where two sections hold the same label, the later one in ``sections`` wins.
+    """
+
+    listing_url: str
+    profile_base: str
+    counter: Selector
+    card: Selector
+    card_fields: Mapping[str, Selector]
+    sections: tuple[Section, ...]
+    opponent_link: Selector
+    page_size: int = 11
+    max_open_listings: int = 10
+    max_open_profiles: int = 100
+
+    def slug_of(self, url: str = "url") -> Column:
+        """The slug in a profile URL; null for any other URL."""
+        slug = F.substr(url, F.lit(len(self.profile_base) + 1))
+        return F.when(F.col(url).startswith(self.profile_base), slug)
+
+    def selectors(self, kind: Literal["listing", "profile"]) -> dict[str, Selector]:
+        """The selectors that feed the tables from one kind of page, by name."""
+        if kind == "listing":
+            return {"counter": self.counter, "card": self.card, **self.card_fields}
+        return {
+            f"{section.name}_{part}": getattr(section, part)
+            for section in self.sections
+            for part in _SECTION_PARTS
+        }
+
+    def with_selectors(self, changes: Mapping[str, Selector]) -> "Site":
+        """A copy with some selectors replaced, named as in :meth:`selectors`."""
+        known = self.selectors("listing") | self.selectors("profile")
+        if unknown := changes.keys() - known.keys():
+            raise ValueError(f"unknown selectors: {sorted(unknown)}")
+        known.update(changes)
+        return replace(
+            self,
+            counter=known["counter"],
+            card=known["card"],
+            card_fields={name: known[name] for name in self.card_fields},
+            sections=tuple(
+                replace(old, **{part: known[f"{old.name}_{part}"] for part in _SECTION_PARTS})
+                for old in self.sections
+            ),
+        )
+
+
+# The tags and class names of the athlete directory, spelled as its markup spells them.
+RINGSIDE = Site(
+    listing_url="https://ringside.example/athletes/all?listing={listing_id}&page={page_no}",
+    profile_base="https://ringside.example/athlete/",
+    counter=Selector("div", "althelete-total"),
+    card=Selector("div", "c-listing-athlete-flipcard__front"),
+    card_fields={
+        "img": Selector("img", "image-style-teaser", attr="src"),
+        "nick_name": Selector(
+            "div", "field field--name-nickname field--type-string field--label-hidden", "exact"
+        ),
+        "name": Selector("span", "c-listing-athlete__name"),
+        "weight_class": Selector(
+            "div",
+            "field field--name-stats-weight-class field--type-entity-reference field--label-hidden field__items",
+            "exact",
+        ),
+        "record": Selector("span", "c-listing-athlete__record"),
+    },
+    sections=(
+        Section(
+            "records",
+            container=Selector("div", "c-record__promoted"),
+            label=Selector("div", "c-record__promoted-text"),
+            value=Selector("div", "c-record__promoted-figure"),
+        ),
+        Section(
+            "accuracy",
+            container=Selector("dl", "c-overlap__stats"),
+            label=Selector("dt", "c-overlap__stats-text"),
+            value=Selector("dd", "c-overlap__stats-value"),
+        ),
+        Section(
+            "stats",
+            container=Selector("div", "c-stat-compare__group", "regex"),
+            label=Selector("div", "c-stat-compare__label"),
+            value=Selector("div", "c-stat-compare__number"),
+            rule="percent",
+        ),
+        Section(
+            "wins",
+            container=Selector("div", "c-stat-3bar__group"),
+            label=Selector("div", "c-stat-3bar__label"),
+            value=Selector("div", "c-stat-3bar__value"),
+            rule="first_token",
+        ),
+        Section(
+            "meta",
+            container=Selector("div", "c-bio__field"),
+            label=Selector("div", "c-bio__label"),
+            value=Selector("div", "c-bio__text"),
+        ),
+    ),
+    opponent_link=Selector("a", "c-bout__opponent", attr="href"),
+)
