@@ -16,6 +16,8 @@ def lost_namesakes(cards: DataFrame, rules: DataFrame) -> DataFrame:
     nicknames = materialize(
         with_slugs(clean_cards(cards), rules)
         .where("slug != ''")
+        .select("slug", "run_date", "nick_name", *CARD_ORDER)
+        .distinct()
         .groupBy("slug", "run_date", "nick_name")
         .agg(F.count("*").alias("cards"), F.max(F.struct(*CARD_ORDER)).alias("place"))
     )
