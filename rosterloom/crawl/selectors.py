@@ -49,17 +49,28 @@ def _fingerprint(text: str) -> Column:
     return F.when(strip(text) != "", F.xxhash64(strip(text)))
 
 
-def lost_values(pages: DataFrame, selectors: dict[str, Selector]) -> DataFrame:
-    """Per URL and selector that finds nothing on its latest page: the values it last found there."""
-    known = (
-        select_blocks(pages, selectors)
+def lost_values(pages: DataFrame, latest: DataFrame, selectors: dict[str, Selector]) -> DataFrame:
+    """Per URL and selector that finds nothing on the latest page: the values it last found there.
+
+    Earlier pages are parsed only for those URLs.
+    """
+    counts = read_html("html", {name: Count(selector) for name, selector in selectors.items()})
+    silent = materialize(
+        latest.withColumn("counts", counts)
+        .select("url", "run_date", "counts.*")
+        .unpivot(["url", "run_date"], list(selectors), "selector", "matches")
+        .where("matches = 0")
+    )
+    suspects = silent.selectExpr("url", "run_date AS latest_run").distinct().hint("merge")
+    earlier = pages.join(suspects, "url").where("run_date < latest_run").drop("latest_run")
+    return (
+        select_blocks(earlier, selectors)
+        .join(silent, ["url", "selector"], "left_semi")
         .groupBy("url", "selector", "run_date")
         .agg(F.collect_set(_fingerprint("text")).alias("known"))
+        .where("size(known) > 0")
         .transform(dedup_keep_last, ["url", "selector"], ["run_date"])
     )
-    latest = pages.groupBy("url").agg(F.max("run_date").alias("latest_run"))
-    lost = known.join(latest, "url").where("run_date < latest_run AND size(known) > 0")
-    return lost.selectExpr("url", "latest_run AS run_date", "selector", "known")
 
 
 def propose_selectors(fetches: DataFrame, kind: str, site: Site = RINGSIDE) -> DataFrame:
@@ -70,27 +81,31 @@ def propose_selectors(fetches: DataFrame, kind: str, site: Site = RINGSIDE) -> D
     URL. Between equal scores, the classes spelled most like the old ones win.
     """
     selectors = site.selectors(kind)
-    page = ["url", "run_date"]
-    pages = latest_pages(fetches.where(is_good_page()), page)
-    lost = materialize(lost_values(pages, selectors))
-    outline = Outline(*sorted({selector.attr for selector in selectors.values() if selector.attr}))
+    good = fetches.where(is_good_page())
+    pages = latest_pages(good, ["url", "run_date"])
+    latest = latest_pages(good, ["url"], "run_date")
+    lost = materialize(lost_values(pages, latest, selectors))
+    attrs = sorted({selector.attr or "" for selector in selectors.values()})
+    outlines = {f"@{attr}": Outline(Selector("*", r"\S", "regex", attr)) for attr in attrs}
+    classes = F.regexp_replace(strip("classes"), r"\s+", " ").alias("classes")
     candidates = (
-        pages.join(lost.select(*page).distinct().hint("merge"), page, "left_semi")
-        .select("url", read_html("html", {"elements": outline}).alias("found"))
-        .select("url", F.inline("found.elements"))
-        .where("classes != ''")
-        .groupBy("url", "tag", "classes", "attr")
+        latest.join(lost.hint("merge"), "url", "left_semi")
+        .select("url", read_html("html", outlines).alias("found"))
+        .select("url", "found.*")
+        .unpivot("url", list(outlines), "attr", "elements")
+        .select("url", "attr", F.inline("elements"))
+        .groupBy("url", "tag", classes, "attr")
         .agg(F.collect_set(_fingerprint("value")).alias("held"))
     )
     old = small_frame(
         fetches.sparkSession,
-        [(name, selector.classes or "", selector.attr) for name, selector in selectors.items()],
+        [(name, one.classes or "", f"@{one.attr or ''}") for name, one in selectors.items()],
         "selector string, old_classes string, old_attr string",
     )
     recovered = F.sum(F.size(F.array_intersect("held", "known")))
     scored = (
         candidates.join(lost.join(old, "selector"), "url")
-        .where("attr <=> old_attr")
+        .where("attr = old_attr")
         .groupBy("selector", "old_classes", "tag", "classes")
         .agg(
             F.count("*").alias("pages"),

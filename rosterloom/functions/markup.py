@@ -1,7 +1,8 @@
 """Selectors, and the column function that applies them to HTML.
 
-Spark has no tolerant HTML reader, so finding elements is the one step that runs in Python. It
-hands back raw texts; all cleaning, pairing and typing is left to Spark expressions.
+Spark has no tolerant HTML reader, so finding elements is the one step that leaves the JVM. It
+works on whole Arrow batches and hands back raw texts; cleaning, pairing and typing are left to
+Spark expressions.
 
 Elements close by these rules: void elements and ``<x/>`` close at once; an end tag closes the
 nearest open element of its name and all inside it, or else means nothing; the end of the page
@@ -10,15 +11,15 @@ closes the rest. Comments, scripts and styles hold neither elements nor text.
 
 import re
 import sys
-from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from functools import lru_cache, partial
 from html import unescape
 from typing import Literal
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,21 +31,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The elements that HTML defines as having no content.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-_IN_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
-_MARKUP = re.compile(
-    rf"""(<(?:
-          /[^>]*+>?
-        | (?i:script)(?=[\s>]){_IN_TAG}(?<!/)>.*?(?:</\s*(?i:script)\s*>|\Z)
-        | (?i:style)(?=[\s>]){_IN_TAG}(?<!/)>.*?(?:</\s*(?i:style)\s*>|\Z)
-        | [a-zA-Z]{_IN_TAG}>?
-        | !--.*?(?:--\s*>|\Z)
-        | [!?][^>]*+>?
-    ))""",
-    re.DOTALL | re.VERBOSE,
+_HIDDEN = r"(?is)<!--.*?(?:--\s*>|$)" + "".join(
+    rf"|<{name}(?:\s(?:[^>]*[^/>])?)?>.*?(?:</\s*{name}\s*>|$)" for name in ("script", "style")
 )
-_TAG_NAME = re.compile(r"<(/?)\s*([a-zA-Z][^\s/>]*)")
-_ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
-_OPENS, _CLOSES, _STANDS_ALONE = range(3)
+_BRACKET_IN_TAG = r"""<[a-zA-Z/?][^<>]*(?:<|=\s*(?:"[^"]*|'[^']*)>)"""
+_MARKUP = re.compile(_HIDDEN + r"""|<([a-z/?](?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(>?)""")
+_TAG_AND_TEXT = re.compile(r"([a-zA-Z/!?][^>]*)>(.*)", re.DOTALL)
+_TAG_NAME = re.compile(r"(/?)\s*([^\s/]*)")
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 
 @dataclass(frozen=True)
@@ -53,7 +47,7 @@ class Selector:
 
     ``match`` tells how ``classes`` is tested: ``token`` wants it among the element's classes,
     ``exact`` wants just these classes in this order, and ``regex`` searches for it as a pattern.
-    Elements picked by one of the ``alternatives`` count too.
+    The tag ``*`` is any tag. Elements picked by one of the ``alternatives`` count too.
     """
 
     tag: str
@@ -66,8 +60,8 @@ class Selector:
         if self.match not in ("token", "exact", "regex"):
             raise ValueError(f"match must be token, exact or regex, not {self.match!r}")
 
-    def picks(self, tag: str, classes: list[str]) -> bool:
-        if tag == self.tag.lower() and self._accepts(classes):
+    def picks(self, tag: str, classes: str) -> bool:
+        if self.tag.lower() in (tag, "*") and self._accepts(classes.split()):
             return True
         return any(other.picks(tag, classes) for other in self.alternatives)
 
@@ -79,145 +73,182 @@ class Selector:
         return classes == self.classes.split() if self.match == "exact" else self.classes in classes
 
 
-def _attributes(tag: str) -> dict[str, str]:
-    found = _ATTRIBUTE.findall(tag, _TAG_NAME.match(tag).end())
-    return {name.lower(): unescape("".join(value)) for name, *value in found}
+def _escape_brackets(markup: re.Match) -> str:
+    inside = markup[1]
+    return "<" + inside.replace("<", "&lt;").replace(">", "&gt;") + markup[2] if inside else "<!>"
 
 
-def _classify(picked_by, tag: str) -> tuple[int, str, tuple[int, ...]]:
-    """What a piece of markup does, its tag name, and the selectors that pick it."""
+def _cut_at_tags(pages: pa.Array) -> pa.ListArray:
+    """Each page as pieces ``tag>text``, of which the first stands for the page itself."""
+    pages = pages.cast(pa.string()).fill_null("")
+    tangled = pc.match_substring_regex(pages, _BRACKET_IN_TAG)
+    mended = [_MARKUP.sub(_escape_brackets, page) for page in pages.filter(tangled).to_pylist()]
+    pages = pc.replace_with_mask(pages, tangled, pa.array(mended)) if mended else pages
+    visible = pc.replace_substring_regex(pages, _HIDDEN, "<!>")
+    return pc.split_pattern(pc.binary_join_element_wise("!", visible, ">"), "<")
+
+
+def _split_piece(piece: str) -> tuple[str, str]:
+    parts = _TAG_AND_TEXT.match(piece)
+    return (parts[1], unescape(parts[2])) if parts else ("!", unescape("<" + piece))
+
+
+def _read_tag(tag: str) -> tuple[str, int, dict[str, str] | None]:
+    """A tag's name, its effect on the depth, and its attributes if it starts an element."""
     head = _TAG_NAME.match(tag)
-    name = head[2].lower() if head else ""
-    if name in ("", "script", "style") or not tag.endswith(">"):
-        return _STANDS_ALONE, "", ()
-    if head[1]:
-        return _CLOSES, name, ()
-    closed = name in _VOID or (tag.endswith("/>") and _ATTRIBUTE.sub("=", tag).endswith("/>"))
-    picks = picked_by(name, _attributes(tag).get("class", ""))
-    return _STANDS_ALONE if closed else _OPENS, name, picks
-
-
-class _Page:
-    """A page cut into tags and the texts between them. An element is its start tag's number."""
-
-    def __init__(self, html: str, classify):
-        pieces = _MARKUP.split(html)
-        self.tags = pieces[1::2]
-        self.texts = [unescape(text) if "&" in text else text for text in pieces[::2]]
-        self.roles = list(map(classify, self.tags))
-        self.ends = ends = [len(self.tags)] * len(self.tags)
-        self.picked = picked = defaultdict(list)
-        unclosed, depth = [], defaultdict(int)
-        for at, (role, name, picks) in enumerate(self.roles):
-            if role == _CLOSES:
-                while depth[name]:
-                    start, inner = unclosed.pop()
-                    ends[start] = at
-                    depth[inner] -= 1
-                    if inner == name:
-                        break
-                continue
-            if role == _OPENS:
-                unclosed.append((at, name))
-                depth[name] += 1
-            else:
-                ends[at] = at
-            for selector in picks:
-                picked[selector].append(at)
-
-    def find(self, selector: Selector, inside: int | None) -> list[int]:
-        found = self.picked[id(selector)]
-        if inside is None:
-            return found
-        return found[bisect_right(found, inside) : bisect_left(found, self.ends[inside])]
-
-    def value(self, element: int, attr: str | None) -> str | None:
+    name, rest = head[2].lower(), tag[head.end() :]
+    if head[1] or tag[0] in "!?":
+        return name, -len(head[1]), None
+    attributes = {key.lower(): unescape("".join(value)) for key, *value in _ATTRIBUTE.findall(rest)}
+    closed = name in _VOID or (rest.endswith("/") and _ATTRIBUTE.sub("=", rest).endswith("/"))
+    return name, int(not closed), attributes
+
+
+def _encode(values: Iterable) -> tuple[np.ndarray, list]:
+    """The different values, preceded by each value's position among them."""
+    known = {}
+    return np.int32([known.setdefault(value, len(known)) for value in values]), list(known)
+
+
+def _ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """List offsets, and the numbers from each start up to its stop, end to end."""
+    offsets = np.concatenate([[0], np.cumsum(stops - starts)])
+    return offsets, np.repeat(starts - offsets[:-1], stops - starts) + np.arange(offsets[-1])
+
+
+def _find_ends(steps: np.ndarray, names: np.ndarray, page_ends: np.ndarray) -> np.ndarray:
+    """For each tag, the position of the tag at which its element ends."""
+    ends = np.where(steps > 0, page_ends, np.arange(len(steps)))
+    # Peel off the start tags that their end tag follows directly, for as long as that pays.
+    left, before = np.flatnonzero(steps), np.inf
+    while len(left) < 0.9 * before:
+        step, name, page = steps[left], names[left], page_ends[left]
+        pairs = np.flatnonzero((step[:-1] > step[1:]) & (name[:-1] == name[1:]) & (page[:-1] == page[1:]))
+        ends[left[pairs]] = left[pairs + 1]
+        left, before = np.delete(left, [pairs, pairs + 1]), len(left)
+    # What is left is badly nested, and needs a stack.
+    current = None
+    for at, step, name, page in np.stack([left, steps[left], names[left], page_ends[left]], 1).tolist():
+        if page != current:
+            current, unclosed, depth = page, [], defaultdict(int)
+        if step > 0:
+            unclosed.append((at, name))
+            depth[name] += 1
+        elif depth[name]:
+            inner = None
+            while inner != name:
+                start, inner = unclosed.pop()
+                ends[start] = at
+                depth[inner] -= 1
+    return ends
+
+
+class _Batch:
+    """Pages as one sequence of tags. An element is known by the position of its start tag.
+
+    The pages of a site repeat the same few tags, so each different one is taken apart only once.
+    """
+
+    def __init__(self, pages: pa.Array):
+        cut = _cut_at_tags(pages)
+        pieces = cut.flatten().dictionary_encode()
+        tags, texts = zip(*map(_split_piece, pieces.dictionary.to_pylist()))
+        self.texts = pa.DictionaryArray.from_arrays(pieces.indices, pa.array(texts), safe=False)
+        tag_codes, tags = _encode(tags)
+        self.tags = tag_codes[pieces.indices.to_numpy()]
+        self.names, steps, self.attributes = zip(*map(_read_tag, tags))
+
+        is_start = np.array([attributes is not None for attributes in self.attributes])
+        classes = [(attributes or {}).get("class", "") for attributes in self.attributes]
+        kind_codes, self.kinds = _encode(zip(self.names, classes))
+        self.starts = np.flatnonzero(is_start[self.tags])
+        self.start_kinds = kind_codes[self.tags[self.starts]]
+
+        edges = cut.offsets.to_numpy()
+        names, page_ends = _encode(self.names)[0][self.tags], np.repeat(edges[1:], np.diff(edges))
+        self.ends = _find_ends(np.int8(steps)[self.tags], names, page_ends)
+        self.pages = edges[:-1]
+        self.ends[self.pages] = edges[1:]
+
+    def find(self, selector: Selector, scopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """List offsets, and the matching descendants of each scope in document order."""
+        picks = np.array([selector.picks(*kind) for kind in self.kinds])
+        picked = self.starts[picks[self.start_kinds]]
+        first, stop = picked.searchsorted(scopes + 1), picked.searchsorted(self.ends[scopes])
+        offsets, found = _ranges(first, np.maximum(first, stop))
+        return offsets, picked[found]
+
+    def values(self, elements: np.ndarray, attr: str | None) -> pa.Array:
         if attr:
-            return _attributes(self.tags[element]).get(attr.lower())
-        return "".join(self.texts[element + 1 : self.ends[element] + 1])
+            found = [self.attributes[tag].get(attr.lower()) for tag in self.tags[elements].tolist()]
+            return pa.array(found, pa.string())
+        offsets, pieces = _ranges(elements, self.ends[elements])
+        texts = self.texts.take(pieces).dictionary_decode()
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, texts), "")
 
 
+@dataclass(frozen=True)
 class Every:
     """The values of all matches in document order; null where the attribute is absent."""
 
-    type = pa.list_(pa.string())
+    selector: Selector
 
-    def __init__(self, selector: Selector):
-        self.selector, self.selectors = selector, [selector]
+    def read(self, batch: _Batch, scopes: np.ndarray) -> pa.Array:
+        offsets, found = batch.find(self.selector, scopes)
+        return pa.ListArray.from_arrays(offsets, self.describe(batch, found))
 
-    def read(self, page: _Page, inside: int | None):
-        return [page.value(at, self.selector.attr) for at in page.find(self.selector, inside)]
+    def describe(self, batch: _Batch, elements: np.ndarray) -> pa.Array:
+        return batch.values(elements, self.selector.attr)
 
 
 class First(Every):
     """The value of the first match; null if there is none, or if it lacks the attribute."""
 
-    type = pa.string()
-
-    def read(self, page: _Page, inside: int | None):
-        found = page.find(self.selector, inside)
-        return page.value(found[0], self.selector.attr) if found else None
+    def read(self, batch: _Batch, scopes: np.ndarray) -> pa.Array:
+        offsets, found = batch.find(self.selector, scopes)
+        has_any = np.diff(offsets) > 0
+        firsts = self.describe(batch, found[offsets[:-1][has_any]])
+        return firsts.take(pa.array(np.cumsum(has_any) - 1, mask=~has_any))
 
 
 class Count(Every):
     """The number of matches."""
 
-    type = pa.int64()
-
-    def read(self, page: _Page, inside: int | None):
-        return len(page.find(self.selector, inside))
+    def read(self, batch: _Batch, scopes: np.ndarray) -> pa.Array:
+        return pa.array(np.diff(batch.find(self.selector, scopes)[0]))
 
 
-class Within(Every):
-    """One struct per match, whose fields are read from that match's descendants."""
+class Outline(Every):
+    """The ``tag``, ``classes`` and ``value`` of all matches."""
 
-    def __init__(self, selector: Selector, fields: Mapping[str, Every]):
-        super().__init__(selector)
-        self.fields = list(fields.values())
-        self.selectors += [inner for field in self.fields for inner in field.selectors]
-        self.type = pa.list_(pa.struct({name: field.type for name, field in fields.items()}))
+    def describe(self, batch: _Batch, elements: np.ndarray) -> pa.Array:
+        tags = pa.array(batch.names).take(batch.tags[elements])
+        columns = [tags, batch.values(elements, "class"), super().describe(batch, elements)]
+        return pa.StructArray.from_arrays(columns, ["tag", "classes", "value"])
 
-    def read(self, page: _Page, inside: int | None):
-        found = page.find(self.selector, inside)
-        return [tuple([field.read(page, at) for field in self.fields]) for at in found]
 
+@dataclass(frozen=True)
+class Within(Every):
+    """One struct per match, whose ``fields`` are read from that match's descendants."""
 
-class Outline:
-    """Tag, classes and values of all the page's elements: their text, and each of ``attrs``."""
+    fields: Mapping[str, Every]
 
-    type = pa.list_(pa.struct(dict.fromkeys(["tag", "classes", "attr", "value"], pa.string())))
-    selectors = ()
+    def describe(self, batch: _Batch, elements: np.ndarray) -> pa.Array:
+        return _read_fields(self.fields, batch, elements)
 
-    def __init__(self, *attrs: str):
-        self.attrs = (None, *attrs)
 
-    def read(self, page: _Page, inside: None):
-        return [
-            (name, " ".join((page.value(at, "class") or "").split()), attr, page.value(at, attr))
-            for at, (role, name, _) in enumerate(page.roles)
-            if name and role != _CLOSES
-            for attr in self.attrs
-        ]
+def _read_fields(fields: Mapping[str, Every], batch: _Batch, scopes: np.ndarray) -> pa.Array:
+    columns = [field.read(batch, scopes) for field in fields.values()]
+    return pa.StructArray.from_arrays(columns, list(fields))
 
 
-def read_html(html: Column | str, fields: Mapping[str, Every | Outline]) -> Column:
+def read_html(html: Column | str, fields: Mapping[str, Every]) -> Column:
     """A struct of the wanted ``fields``, from one pass over each page. Null reads as ``''``."""
-    wanted = list(fields.values())
-    struct = pa.struct({name: field.type for name, field in fields.items()})
-
-    def read_pages(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        selectors = {id(selector): selector for field in wanted for selector in field.selectors}
-
-        @lru_cache(maxsize=4096)
-        def picked_by(tag: str, classes: str) -> tuple[int, ...]:
-            return tuple(key for key, one in selectors.items() if one.picks(tag, classes.split()))
 
-        for batch in batches:
-            # The pages of one site repeat the same few tags, so each is taken apart only once.
-            classify = lru_cache(maxsize=None)(partial(_classify, picked_by))
-            pages = (_Page(text.as_py() or "", classify) for text in batch)
-            rows = [tuple([field.read(page, None) for field in wanted]) for page in pages]
-            yield pa.array(rows, struct)
+    def read_pages(pages: pa.Array) -> pa.Array:
+        batch = _Batch(pages)
+        return _read_fields(fields, batch, batch.pages)
 
+    struct = from_arrow_type(read_pages(pa.array([""])).type)
     # The mark keeps Catalyst from copying the call into filters, which would parse pages twice.
-    return F.arrow_udf(read_pages, from_arrow_type(struct)).asNondeterministic()(html)
+    return F.arrow_udf(read_pages, struct).asNondeterministic()(html)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 # Unicode white space, no-break space included. Spark's own trim removes only U+0020.
 WHITESPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
+_ASCII_WHITESPACE = "".join(filter(str.isascii, WHITESPACE))
 
 # The texts that stand for "no value" on the site.
 MISSING_TOKENS = ("", "None")
@@ -17,7 +18,9 @@ def as_column(column: Column | str) -> Column:
 
 def strip(text: Column | str) -> Column:
     """Remove Unicode white space from both ends."""
-    return F.btrim(text, F.lit(WHITESPACE))
+    # Trimming takes time in proportion to the set, so ASCII text is given only the ASCII part.
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.btrim(text, F.when(is_ascii, _ASCII_WHITESPACE).otherwise(WHITESPACE))
 
 
 def clean_text(text: Column | str) -> Column:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from rosterloom.history.snapshots import read_archive, snapshots_of
 from rosterloom.operators.attributes import (
     PAIR_ORDER,
-    broken_sections,
     convert_values,
+    mark_broken_sections,
     pick_numbers,
     reduce_blocks,
     split_value,
@@ -37,10 +37,9 @@ def visit_cells(blocks: DataFrame, site: Site = RINGSIDE) -> DataFrame:
 
 def discarded_pairs(blocks: DataFrame, site: Site = RINGSIDE) -> DataFrame:
     """Every position in a container that :func:`visit_cells` leaves out, with the ``reason``."""
-    broken = broken_sections(blocks, VISIT).withColumn("is_void", F.lit(True))
-    pairs = zip_pairs(blocks.distinct().join(broken, [*VISIT, "section_no"], "left"))
+    pairs = zip_pairs(mark_broken_sections(blocks, VISIT).distinct())
     fault = (
-        F.when(F.col("is_void"), "void_section")
+        F.when(F.col("is_broken"), "void_section")
         .when(F.isnull("label"), "no_label")
         .when(F.isnull("raw_value"), "no_value")
         .when(F.col("label") == "", "empty_label")

@@ -14,6 +14,7 @@ from rosterloom.functions.text import first_token, strip
 from rosterloom.operators.columns import by_position, number_repeats
 from rosterloom.operators.entities import dedup_keep_last
 from rosterloom.operators.extract import read_sections
+from rosterloom.operators.skew import salted_join
 from rosterloom.site import Section
 
 PAIR_ORDER = ("section_no", "block_pos", "pair_pos")
@@ -33,24 +34,29 @@ def _is_valid(label: Column, value: Column) -> Column:
     return (label != "") & value.isNotNull()
 
 
-def broken_sections(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The sections in which some container has no label element."""
-    return blocks.where(F.size("label_texts") == 0).select(*keys, "section_no").distinct()
+def mark_broken_sections(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``is_broken``: whether some container of the row's section has no label element.
+
+    The join is by key alone, so that later steps by key and label need no further shuffle.
+    """
+    unlabelled = blocks.where(F.size("label_texts") == 0)
+    broken = unlabelled.groupBy(*keys).agg(F.collect_set("section_no").alias("_broken"))
+    # Copies of one container are alike in every column, so only their source can spread them.
+    joined = salted_join(blocks, broken, keys, ["block_pos", F.spark_partition_id()], "left")
+    is_broken = F.coalesce(F.array_contains("_broken", F.col("section_no")), F.lit(False))
+    return joined.withColumn("is_broken", is_broken).drop("_broken")
 
 
 def drop_broken_sections(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Discard every container of a broken section: its markup cannot be trusted."""
-    return blocks.join(broken_sections(blocks, keys), [*keys, "section_no"], "left_anti")
+    return mark_broken_sections(blocks, keys).where("NOT is_broken").drop("is_broken")
 
 
 def zip_pairs(blocks: DataFrame) -> DataFrame:
     """One row per ``pair_pos``: the stripped ``label`` and ``raw_value``, null past a list's end."""
     pairs = F.posexplode(F.arrays_zip("label_texts", "value_texts")).alias("pair_pos", "_pair")
-    return (
-        blocks.select("*", pairs)
-        .withColumns({"label": strip("_pair.label_texts"), "raw_value": strip("_pair.value_texts")})
-        .drop("label_texts", "value_texts", "_pair")
-    )
+    texts = {"label": strip("_pair.label_texts"), "raw_value": strip("_pair.value_texts")}
+    return blocks.select("*", pairs).withColumns(texts).drop("label_texts", "value_texts", "_pair")
 
 
 def convert_values(pairs: DataFrame, sections: Sequence[Section], compat: bool = False) -> DataFrame:
@@ -153,7 +159,8 @@ def widen_cells(df: DataFrame, key: str, labels: Sequence[str]) -> DataFrame:
     label gets a numbered column. :func:`labels_of` gives the spelling back.
     """
     wanted = F.lit(list(labels)).cast("array<string>")
-    values = F.transform(wanted, lambda label: F.try_element_at("cells", label))
+    # Zipping two maps takes linear time, whereas each lookup in a map scans it.
+    values = F.map_values(F.map_zip_with(F.map_from_arrays(wanted, wanted), "cells", lambda _, __, cell: cell))
     names = number_repeats([key, *labels], fold=str.casefold)
     wide = (
         df.select(F.col(key).alias("_key"), values.alias("_values"))

@@ -1,14 +1,13 @@
 """K-means whose result does not depend on how the input happens to be partitioned.
 
 MLlib draws its first centres per partition, so the same rows can give other clusters after a
-repartition. Here the starts are the quantile cuts of each coordinate, and all of them are improved
-side by side, in one aggregation per iteration.
+repartition. Here the start is the best of the quantile cuts of each coordinate. Every iteration,
+one aggregation, then only makes the clusters tighter.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rosterloom.operators.scaling import steady
@@ -19,7 +18,7 @@ _SAME_POINT = 1e-18
 
 
 def _squared_distance(axes: Sequence[str], centre: Centre) -> str:
-    return " + ".join(f"({axis} - {at!r}D) * ({axis} - {at!r}D)" for axis, at in zip(axes, centre))
+    return " + ".join(f"pow({axis} - {at!r}D, 2)" for axis, at in zip(axes, centre))
 
 
 def _squared_distances(axes: Sequence[str], centres: Sequence[Centre]) -> str:
@@ -31,14 +30,19 @@ def _nearest(axes: Sequence[str], centres: Sequence[Centre]) -> str:
     return f"int(array_position({distances}, array_min({distances})) - 1)"
 
 
-def _quantile_cuts(points: DataFrame, axes: Sequence[str], k: int) -> list[str]:
-    # Rounded, a standardized coordinate has few distinct values, so its exact quantiles are cheap.
+def _best_quantile_cut(points: DataFrame, axes: Sequence[str], k: int) -> str:
+    """The rule that cuts one coordinate at its quantiles and leaves the least spread."""
+    # On a grid, a standardized coordinate has few distinct values, so exact quantiles are cheap.
+    grids = [f"rint({axis} * 1000)" for axis in axes]
     shares = [part / k for part in range(1, k)]
-    cuts = points.agg(*(F.percentile(F.rint(F.col(axis) * 100), shares) for axis in axes)).first()
-    return [
-        " + ".join(f"int(rint({axis} * 100) > {bound!r}D)" for bound in bounds)
-        for axis, bounds in zip(axes, cuts)
-    ]
+    bounds = points.agg(*(F.percentile(F.expr(grid), shares) for grid in grids)).first()
+    cuts = [" + ".join(f"int({grid} > {at!r}D)" for at in own) for grid, own in zip(grids, bounds)]
+    assigned = points.selectExpr(*axes, f"posexplode(array({', '.join(cuts)})) AS (cut, cluster)")
+    # The more of the spread lies between the means, the less is left within the clusters.
+    between = dict.fromkeys(cuts, 0.0)
+    for cut, _, size, *mean in assigned.groupBy("cut", "cluster").agg(F.count("*"), *map(F.avg, axes)).collect():
+        between[cuts[cut]] += size * sum(at * at for at in mean)
+    return max(cuts, key=lambda cut: steady(between[cut]))
 
 
 def _refilled(points: DataFrame, axes: Sequence[str], centres: list[Centre], k: int) -> list[Centre]:
@@ -58,43 +62,23 @@ def k_means(
     """Add each point's ``cluster``, from 0, and its ``distance`` to that cluster's mean.
 
     ``points`` must be materialized, and its ``axes`` standardized. The search ends when at most
-    the share ``tolerance`` of the points is nearer to another mean of the tightest clustering.
+    the share ``tolerance`` of the points is nearer to another cluster's mean.
     """
-    if points.isEmpty():
+    size = points.count()
+    if not size:
         return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
-    proposed = dict(enumerate(_quantile_cuts(points, axes, k)))
-    current, means, best, is_full = proposed, {}, None, False
+    rule = proposal = _best_quantile_cut(points, axes, k)
+    figures = [F.expr("count_if(old != cluster) AS moved"), F.array(*map(F.avg, axes)).alias("mean")]
+    means, is_full = {}, False
     for _ in range(max_iterations):
-        choices = ", ".join(f"{start}, {current[start]}, {proposed[start]}" for start in proposed)
-        clusters = defaultdict(list)
-        for row in sorted(
-            points.selectExpr(*axes, f"stack({len(proposed)}, {choices}) AS (start, old, cluster)")
-            .groupBy("start", "cluster")
-            .agg(
-                F.count("*").alias("size"),
-                F.count_if(F.col("old") != F.col("cluster")).alias("moved"),
-                F.array(*map(F.avg, axes)).alias("mean"),
-            )
-            .collect()
-        ):
-            clusters[row.start].append(row)
-        if is_full and sum(row.moved - tolerance * row.size for row in clusters[best]) <= 0:
+        assigned = points.selectExpr(*axes, f"{rule} AS old", f"{proposal} AS cluster")
+        clusters = sorted(assigned.groupBy("cluster").agg(*figures).collect())
+        if is_full and sum(row.moved for row in clusters) <= tolerance * size:
             break
-        current = proposed
-        means = {
-            start: {row.cluster: list(map(steady, row.mean)) for row in rows}
-            for start, rows in clusters.items()
-        }
-        # The more of the spread lies between the means, the less is left within the clusters.
-        between = {
-            start: steady(sum(row.size * at * at for row in rows for at in row.mean))
-            for start, rows in clusters.items()
-        }
-        best = max(between, key=between.get)
-        centres = {start: _refilled(points, axes, list(means[start].values()), k) for start in means}
-        is_full = len(centres[best]) == len(means[best])
-        proposed = {start: _nearest(axes, centres[start]) for start in centres}
-
-    own = " ".join(f"WHEN {at} THEN {_squared_distance(axes, mean)}" for at, mean in means[best].items())
-    clustered = points.withColumn("cluster", F.expr(current[best]))
+        rule, means = proposal, {row.cluster: list(map(steady, row.mean)) for row in clusters}
+        centres = _refilled(points, axes, list(means.values()), k)
+        proposal, is_full = _nearest(axes, centres), len(centres) == len(means)
+
+    own = " ".join(f"WHEN {at} THEN {_squared_distance(axes, mean)}" for at, mean in means.items())
+    clustered = points.withColumn("cluster", F.expr(rule))
     return clustered.withColumn("distance", F.expr(f"sqrt(CASE cluster {own} END)"))

@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from rosterloom.functions.numbers import is_readable_record, is_whole, record_parts, to_number
 from rosterloom.functions.text import MISSING_TOKENS, is_present, or_blank
 
-# From narrowest to widest.
-COLUMN_TYPES = ("bigint", "double", "string")
-
 _NAME_PUNCTUATION = str.maketrans(" /", "--", ".")
 
 
@@ -70,15 +67,19 @@ def nullify_tokens(df: DataFrame, tokens: Sequence[str] = MISSING_TOKENS) -> Dat
     return cleared.toDF(*df.columns)
 
 
-def type_rank(text: Column | str) -> Column:
-    """Where in ``COLUMN_TYPES`` the narrowest type that holds a value is; 0 if it is missing."""
-    fractional = (~is_whole(to_number(text))).cast("int")
-    return F.when(is_present(text), F.coalesce(fractional, F.lit(2))).otherwise(0)
+def all_numeric(text: Column | str, number: Column | str) -> Column:
+    """Aggregate: whether every present ``text`` has a ``number``."""
+    return F.count_if(is_present(text) & F.isnull(number)) == 0
+
+
+def all_whole(number: Column | str) -> Column:
+    """Aggregate: whether every number fits a bigint exactly."""
+    return F.count_if(~is_whole(number)) == 0
 
 
-def widest_type(text: Column | str) -> Column:
-    """Aggregate: the narrowest type that holds all of a group's values."""
-    return F.get(F.lit(list(COLUMN_TYPES)), F.max(type_rank(text)))
+def narrowest_type(text: Column | str, number: Column | str) -> Column:
+    """Aggregate: the type that holds all of a group's texts, given the numbers they spell."""
+    return F.when(~all_numeric(text, number), "string").when(all_whole(number), "bigint").otherwise("double")
 
 
 def infer_types(df: DataFrame) -> dict[str, str]:
@@ -90,8 +91,9 @@ def infer_types(df: DataFrame) -> dict[str, str]:
     columns = {at: name for at, (name, kind) in enumerate(df.dtypes) if kind in ("string", "double")}
     texts = F.expr(f"array({', '.join(f'string(_{at})' for at in columns)})").cast("array<string>")
     cells = by_position(df).select(F.posexplode(texts).alias("at", "text")).dropna()
-    found = dict(cells.groupBy("at").agg(widest_type("text")).collect())
-    return {name: found.get(at, COLUMN_TYPES[0]) for at, name in enumerate(columns.values())}
+    by_column = cells.withColumn("number", to_number("text")).groupBy("at")
+    found = dict(by_column.agg(narrowest_type("text", "number")).collect())
+    return {name: found.get(at, "bigint") for at, name in enumerate(columns.values())}
 
 
 def apply_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MAX_BROADCAST_RULES = 100_000
+_MAX_BROADCAST_BYTES = 10 * 2**20
+
 
 def dedup_keep_last(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]
@@ -19,11 +22,17 @@ def dedup_keep_last(
     return df.groupBy(*keys).agg(last.alias("_last")).select(*keys, "_last.*")
 
 
-def disambiguate_keys(df: DataFrame, key: str, by: str, rules: DataFrame) -> DataFrame:
-    """Where ``key`` and ``by`` equal a row of ``rules``, extend the key by the lower-cased ``by``.
+def _broadcast_if_small(rules: DataFrame) -> DataFrame:
+    """The distinct rules, marked for broadcast if a bounded look at them shows they are few."""
+    head = rules.limit(_MAX_BROADCAST_RULES + 1).toArrow()
+    if len(head) > _MAX_BROADCAST_RULES or head.nbytes > _MAX_BROADCAST_BYTES:
+        return rules.distinct()
+    distinct = head.group_by(rules.columns).aggregate([])
+    return F.broadcast(rules.sparkSession.createDataFrame(distinct, rules.schema))
 
-    Spark broadcasts the rules if their size allows it, and shuffles otherwise.
-    """
-    listed = rules.select(key, by).distinct().withColumn("_listed", F.lit(True))
+
+def disambiguate_keys(df: DataFrame, key: str, by: str, rules: DataFrame) -> DataFrame:
+    """Where ``key`` and ``by`` equal a row of ``rules``, extend the key by the lower-cased ``by``."""
+    listed = _broadcast_if_small(rules.select(key, by)).withColumn("_listed", F.lit(True))
     extended = F.when(F.col("_listed"), F.concat_ws("-", key, F.lower(by))).otherwise(F.col(key))
     return df.join(listed, [key, by], "left").withColumn(key, extended).select(*df.columns)

@@ -4,10 +4,9 @@ Every loop stores its state in the shared checkpoint folder, so plans stay short
 executor never sends the work back to the first step.
 """
 
-from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rosterloom.operators.skew import salted_join
@@ -15,7 +14,6 @@ from rosterloom.sources.scratch import materialize, spill
 
 _LEVELS_PER_MERGE = 16
 _STEPS_PER_SPILL = 4
-_WALKS_PER_CHECKPOINT = 5
 
 
 def breadth_first(edges: DataFrame, starts: DataFrame) -> DataFrame:
@@ -105,36 +103,25 @@ def page_rank(
 ) -> DataFrame:
     """The ``score`` of each ``node`` after exactly so many iterations from an even start.
 
-    A node without edges shares its score among all nodes. That share is a sum over the whole
-    graph, which would hold up every iteration. But an iteration only moves scores along edges and
-    then adds one constant to all nodes, so the result is a weighted sum of *walks*: the vector of
-    ones moved 0, 1, 2, ... times. Walks need no global sum, and their weights follow afterwards
-    from the fact that scores add up to 1 in every iteration.
+    A node without edges shares its score among all nodes. Like the undamped part, that adds the
+    same amount everywhere, and scores sum to 1, so it is what the edges have not moved.
     """
-    walk = materialize(nodes.select("node", F.lit(1.0).alias("mass"), F.lit(0).alias("length")))
-    edges = materialize(edges)
+    edges, size = materialize(edges.select("src", "dst")), max(nodes.count(), 1)
     degrees = edges.groupBy("src").agg((damping / F.count("*")).alias("share"))
-    shares = edges.join(degrees, "src").repartition("src").sortWithinPartitions("src").persist()
-    stored, pending = [walk], []
+    # Partitioned and sorted once, so that each iteration shuffles only scores.
+    shares = edges.join(degrees, "src").toDF("node", "dst", "share")
+    shares = shares.repartition("node").sortWithinPartitions("node").persist()
+    received, score = nodes.select("node", F.lit(0.0).alias("mass")).limit(0), F.lit(1 / size)
     try:
-        for length in range(1, iterations + 1):
-            walk = (
-                shares.join(walk.select(F.col("node").alias("src"), "mass").hint("merge"), "src")
+        for _ in range(iterations):
+            moved = Observation()
+            received = materialize(
+                shares.join(received.hint("merge"), "node", "left")
                 .groupBy(F.col("dst").alias("node"))
-                .agg(F.expr("sum(mass * share) AS mass"), F.lit(length).alias("length"))
+                .agg(F.sum(score * F.col("share")).alias("mass"))
+                .observe(moved, F.sum("mass").alias("total"))
             )
-            pending.append(walk)
-            if len(pending) == _WALKS_PER_CHECKPOINT or length == iterations:
-                stored.append(materialize(reduce(DataFrame.union, pending)))
-                walk, pending = stored[-1].where(F.col("length") == length), []
+            score = F.zeroifnull("mass") + (1 - (moved.get["total"] or 0)) / size
     finally:
         shares.unpersist()
-
-    walks = reduce(DataFrame.union, stored)
-    totals = dict(walks.groupBy("length").sum("mass").collect())
-    weights = []
-    for _ in range(iterations + 1):
-        moved = sum(weight * totals.get(length, 0.0) for length, weight in enumerate(weights, 1))
-        weights.insert(0, (1 - moved) / totals.get(0, 1.0))
-    score = F.sum(F.col("mass") * F.lit(weights)[F.col("length")])
-    return walks.groupBy("node").agg(score.alias("score"))
+    return nodes.join(received, "node", "left").select("node", score.alias("score"))

@@ -21,6 +21,11 @@ def _slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(df.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
 
 
+def _one_task_per_slice(rows: DataFrame, slices: DataFrame) -> DataFrame:
+    # Hashing the slice numbers would send several slices to some tasks and none to others.
+    return rows.repartitionById(max(slices.rdd.getNumPartitions(), 1), _SLICE)
+
+
 def with_row_index(df: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
     """Add a last column that numbers the rows from 0 without gaps. The result is in that order."""
     ordered = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
@@ -60,7 +65,7 @@ def with_running(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        rows.unionByName(carried, allowMissingColumns=True)
+        _one_task_per_slice(rows.unionByName(carried, allowMissingColumns=True), rows)
         .withColumn(name, aggregate(name).over(so_far))
         .where(F.col("_carried").isNull())
         .drop(_SLICE, "_carried")
@@ -81,6 +86,7 @@ def number_series(
     new series starts between them.
     """
     rows = _slices(df, [*keys, *order_by])
+    rows = _one_task_per_slice(rows, rows)
     in_slice = Window.partitionBy(_SLICE, *keys).orderBy(*order_by)
     broken = breaks(F.lag(value).over(in_slice), F.col(value))
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A hot key is cut into pieces of a quarter of a partition, and never into tiny ones.
@@ -15,7 +15,7 @@ def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    spread_by: Sequence[str],
+    spread_by: Sequence[Column | str],
     how: str = "inner",
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` with one row per key, splitting hot keys over several tasks.

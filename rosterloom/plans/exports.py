@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from rosterloom.functions.numbers import RECORD_PARTS, to_number, to_whole_number
 from rosterloom.functions.text import is_present, present
-from rosterloom.operators.attributes import widen_attributes
+from rosterloom.operators.attributes import narrow_attributes, widen_attributes
 from rosterloom.operators.columns import split_record
 from rosterloom.operators.ordering import with_row_index
 from rosterloom.plans.cards import CARD_ORDER
 from rosterloom.plans.curate import athlete_table
 from rosterloom.site import CARD_FIELDS
-from rosterloom.sources.formats import INDEXED_CSV, JSON_LINES
-from rosterloom.sources.inputs import read_input, read_inputs
+from rosterloom.sources.formats import INDEXED_CSV, JSON_LINES, PARQUET
+from rosterloom.sources.inputs import input_path, read_input, read_inputs
 from rosterloom.sources.jdbc import replace_table
 from rosterloom.sources.scratch import is_local
 from rosterloom.sources.tables import Store
@@ -70,6 +70,13 @@ def athlete_documents(roster: DataFrame, stats: DataFrame) -> DataFrame:
     )
 
 
+def export_stages(store: Store, data_dir: str) -> None:
+    """Copy a store's roster and stats into a new data folder, as input for the other jobs."""
+    stats = narrow_attributes(store.table("stats").read(), "val")
+    PARQUET.write(store.table("roster").read(), input_path(data_dir, "stored_roster"))
+    PARQUET.write(stats, input_path(data_dir, "stored_stats"))
+
+
 def attributes_widen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stats in the same typed columns after every run, with real nulls for what is missing."""
     return declared_stats(*read_inputs(spark, data_dir, "stored_roster", "stored_stats"))

@@ -7,7 +7,7 @@ from rosterloom.functions.numbers import to_number
 from rosterloom.functions.text import is_present, present
 from rosterloom.history.visits import visit_cells
 from rosterloom.operators.calendar import distinct_dates, next_date
-from rosterloom.operators.columns import widest_type
+from rosterloom.operators.columns import narrowest_type
 from rosterloom.operators.skew import salted_join
 from rosterloom.site import CARD_FIELDS
 from rosterloom.sources.inputs import read_input, read_inputs
@@ -29,7 +29,7 @@ def profile_columns(roster: DataFrame, stats: DataFrame) -> DataFrame:
         values.withColumn("number", to_number("text"))
         .groupBy(*column)
         .agg(
-            widest_type("text").alias("column_type"),
+            narrowest_type("text", "number").alias("column_type"),
             filled.alias("present"),
             (athletes.count() - filled).alias("missing"),
             F.count("text").alias("distinct_values"),
@@ -56,9 +56,9 @@ def find_blockers(stats: DataFrame) -> DataFrame:
 def track_labels(cells: DataFrame) -> DataFrame:
     """Each label's type on each day with visits, and how that differs from the day before."""
     daily = materialize(
-        cells.groupBy(F.col("seen_at").cast("date").alias("run_day"), "label").agg(
-            F.count("*").alias("visits"), widest_type("value").alias("value_type")
-        )
+        cells.withColumn("number", to_number("value"))
+        .groupBy(F.col("seen_at").cast("date").alias("run_day"), "label")
+        .agg(F.count("*").alias("visits"), narrowest_type("value", "number").alias("value_type"))
     )
     following = next_date(distinct_dates(daily, "run_day"), "run_day")
     before = daily.select(following, "label", "value_type").toDF("run_day", "label", "previous_type")

@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh or a micro-batch generates more than the hundred classes kept by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -10,9 +10,6 @@ from rosterloom.sources.inputs import SCHEMAS
 from rosterloom.sources.tables import Store
 from rosterloom.streaming.runner import Streams, finish
 
-# The two outputs, and the fetches that go to each.
-DESTINATIONS = {"pages": "reason IS NULL", "quarantine": "reason IS NOT NULL"}
-
 
 def rejection_reason() -> Column:
     """Why a fetch is no usable page; null if it is one."""
@@ -25,19 +22,25 @@ def rejection_reason() -> Column:
     )
 
 
-def start_ingest(streams: Streams) -> list[StreamingQuery]:
-    """Append fetches to ``pages`` and ``quarantine``, each with one folder per run.
+def _start_landing(streams: Streams, destination: str, condition: str) -> StreamingQuery:
+    """Append some of the fetches to a table with one folder per run.
 
     The state holds one id per fetch, which drops copies. Spark's file sink logs what it has
     committed, so readers never see the files of an unfinished batch.
     """
     fetches = streams.read("profile_fetches").withColumn("reason", rejection_reason())
-    return [
-        streams.writer(fetches.where(condition).dropDuplicates(["fetch_id"]), name)
-        .partitionBy("run_date")
-        .start(f"{streams.store.path}/{name}", format="parquet")
-        for name, condition in DESTINATIONS.items()
-    ]
+    writer = streams.writer(fetches.where(condition).dropDuplicates(["fetch_id"]), destination)
+    return writer.partitionBy("run_date").start(f"{streams.store.path}/{destination}", "parquet")
+
+
+def start_pages(streams: Streams) -> StreamingQuery:
+    """Land the usable pages in ``pages``."""
+    return _start_landing(streams, "pages", "reason IS NULL")
+
+
+def start_quarantine(streams: Streams) -> StreamingQuery:
+    """Land all other fetches in ``quarantine``, each with its reason."""
+    return _start_landing(streams, "quarantine", "reason IS NOT NULL")
 
 
 def landed(store: Store, destination: str) -> DataFrame:
@@ -49,8 +52,8 @@ def landed(store: Store, destination: str) -> DataFrame:
 
 def stream_fetch_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the profile fetches that have arrived, and list where each one went."""
-    store = Store(spark, out_dir)
-    finish(*start_ingest(Streams(data_dir, store)))
-    both = DataFrame.unionByName(*(landed(store, name) for name in DESTINATIONS))
+    streams = Streams(data_dir, Store(spark, out_dir))
+    finish(start_pages(streams), start_quarantine(streams))
+    both = landed(streams.store, "pages").unionByName(landed(streams.store, "quarantine"))
     digest = F.sha2("html", 256).alias("html_sha256")
     return both.select("fetch_id", "url", "run_date", "destination", "reason", digest)

@@ -11,6 +11,8 @@ from rosterloom.operators.upsert import KeyedTable
 from rosterloom.sources.inputs import stream_input
 from rosterloom.sources.tables import Store, Table
 
+_POLL_SECONDS = 5
+
 
 @dataclass(frozen=True)
 class Streams:
@@ -56,8 +58,8 @@ def time_range(batch: DataFrame, start: str, end: str) -> list[Column]:
 def finish(*queries: StreamingQuery) -> None:
     """Wait for streams to end. If one fails, the others are stopped."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
+            continue
     finally:
         for query in queries:
             query.stop()

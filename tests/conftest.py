@@ -6,7 +6,7 @@ import pytest
 from rosterloom.session import build_session
 from rosterloom.sources.inputs import SCHEMAS
 from rosterloom.sources.tables import Store
-from tests.helpers import settings, write_inputs
+from tests.helpers import load, settings, write_inputs
 from tests.made_up import awkward_tables
 
 # Tiny tables would otherwise be broadcast, and merged into a single partition.
@@ -14,21 +14,37 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+
+
+def pytest_addoption(parser):
+    parser.addoption(
+        "--thorough",
+        action="store_true",
+        help="compare every job on three data folders instead of one that mixes them",
+    )
+
+
+def pytest_generate_tests(metafunc):
+    if "data_dir" in metafunc.fixturenames:
+        thorough = metafunc.config.getoption("thorough", False)
+        folders = ["sample", "awkward", "empty"] if thorough else ["mixed"]
+        metafunc.parametrize("data_dir", folders, indirect=True)
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    options = f"-XX:TieredStopAtLevel=1 -XX:+UseSerialGC -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}"
     session = build_session(
         "local[4]",
         {
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": options,
+            "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -Dderby.system.home={scratch}",
             "spark.sql.shuffle.partitions": "3",
             # Its clocks change on the night of a run, which no result may depend on.
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
         },
@@ -63,9 +79,20 @@ def empty_dir(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(scope="session")
+def mixed_dir(tmp_path_factory):
+    """The smallest sample together with awkward rows, which take over the slugs that both have."""
+    sample, awkward = Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", awkward_tables(seed=2)
+    folder = write_inputs(tmp_path_factory.mktemp("mixed"), **awkward)
+    for name, rows in awkward.items():
+        taken = {row["slug"] for row in rows if "slug" in row}
+        write_inputs(folder, **{name: [row for row in load(sample, name) if row.get("slug") not in taken]})
+    return folder
+
+
+@pytest.fixture
 def data_dir(request):
-    """Each data folder in turn. The awkward one is planned as if it were large."""
-    if request.param == "awkward":
+    """A data folder to compare jobs on. Those with awkward rows are planned as if they were large."""
+    if request.param in ("awkward", "mixed"):
         request.getfixturevalue("as_if_large")
     return request.getfixturevalue(f"{request.param}_dir")

@@ -2,14 +2,16 @@
 
 import math
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from rosterloom.sources.inputs import SCHEMAS
-from rosterloom.sources.tables import small_frame
+from rosterloom.sources.tables import Draft, small_frame
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -84,14 +86,41 @@ def assert_matches_sql(actual, data_dir, sql):
     assert_rows(actual, rows_of(expected))
 
 
+class Stopped(Exception):
+    """Stands in for a process that dies."""
+
+
+@contextmanager
+def stop_before_commit(table_name, skip=0, error=Stopped):
+    """Let writes to a table fail just before they are committed, from the one after ``skip`` on."""
+    commit, seen = Draft.commit, count()
+
+    def failing(draft, *args, **marks):
+        if draft.table.path.endswith(f"/{table_name}") and next(seen) >= skip:
+            raise error(table_name)
+        commit(draft, *args, **marks)
+
+    with patch.object(Draft, "commit", failing):
+        yield
+
+
+def plan_of(df):
+    """The physical plan, as text."""
+    with settings(df.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+
 @contextmanager
 def settings(spark, changes):
     """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in changes}
+    before = {name: spark.conf.get(name, None) for name in changes}
     try:
         for name, value in changes.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -84,7 +84,7 @@ WORDS += ["57%", "57.9%", "100%", "5%", "5 %", "%", "x%", "4 (57%)", " 4", 'say
 
 def awkward_tables(seed):
     """Small random tables in which hot keys, ties, copies, gaps and odd values are the rule."""
-    rng, ids = random.Random(seed), count(1)
+    rng, ids = random.Random(seed), count(10**12)
 
     def skewed(choices):
         return choices[0] if rng.random() < 0.3 else rng.choice(choices)
@@ -111,7 +111,7 @@ def awkward_tables(seed):
         status = skewed([200] * 8 + [None, None, 404, 429, 500, 301])
         columns = {
             "minute": rng.choice([0, 4, 7]) * 1440 + rng.choice([0, 0, 5, 9, 10, 19, 60, 61, 130]),
-            "listing_id": skewed([1, 1, 2, 3, 2**40]),
+            "listing_id": skewed([901, 901, 902, 903, 2**40]),
             "attempt": rng.randint(1, 4),
             "elapsed_ms": rng.choice([None, -5, 0, 1, 240_000, 300_000, 2**31 - 1]),
             "status": status,
@@ -149,7 +149,7 @@ def awkward_tables(seed):
     runs = [date(2023, 4, 9) + timedelta(days) for days in (0, 1, 30, 61, 62, 200, 300)]
     steady = [card_fields() | {"name": f"Steady {at}"} for at in range(4)]
     card_archive = [
-        {"listing_id": at // 12, "run_date": run, "page_no": at // 4 % 3, "card_pos": at % 4, **fields}
+        {"listing_id": -(at // 12), "run_date": run, "page_no": at // 4 % 3, "card_pos": at % 4, **fields}
         for run in runs
         for at, fields in enumerate(rng.sample(steady, 3) + [card_fields() for _ in range(30)])
     ]
@@ -181,7 +181,7 @@ def awkward_tables(seed):
         "stored_roster": stored_roster,
         "stored_stats": stored_stats + stats(slugs[29], {"Only outside the roster": 1}),
         "slug_rules": [{"slug": slug, "nick_name": nick_name} for slug, nick_name in rules],
-        "pages": [{"page_id": at, "html": tag_soup(rng) if at else None} for at in range(200)],
+        "pages": [{"page_id": next(ids), "html": tag_soup(rng) if at else None} for at in range(200)],
     }
 
 
