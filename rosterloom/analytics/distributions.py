@@ -75,7 +75,7 @@ def find_outliers(values: DataFrame, spread: float = 3.0) -> DataFrame:
 
 
 def estimate_quantiles(values: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Five quantiles per peer group from mergeable sketches, each within ``1 / accuracy`` in rank."""
+    """Five quantiles per peer group from sketches, each within ``1 / accuracy`` in rank."""
     estimates = F.percentile_approx("stat_value", list(QUANTILES.values()), accuracy)
     return values.groupBy(*PEERS).agg(
         F.count("*").alias("n"), *(estimates[at].alias(name) for at, name in enumerate(QUANTILES))
@@ -98,6 +98,6 @@ def stat_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stat_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rough distribution of every numeric stat per weight class, for charts and range checks."""
+    """The rough spread of every numeric stat per weight class, for charts and range checks."""
     stages = read_inputs(spark, data_dir, "stored_roster", "stored_stats")
     return estimate_quantiles(numeric_stats(*stages))

@@ -46,7 +46,8 @@ WHERE label IS NOT NULL AND stat_value IS NOT NULL
 """
 
 STAT_PERCENTILES = f"""
-SELECT *, count(*) OVER peers AS peers, percent_rank() OVER (peers ORDER BY stat_value) AS percentile,
+SELECT *, count(*) OVER peers AS peers,
+       percent_rank() OVER (peers ORDER BY stat_value) AS percentile,
        avg(stat_value) OVER peers AS peer_mean
 FROM ({NUMERIC_STATS}) WHERE {is_present("weight_class")}
 WINDOW peers AS (PARTITION BY weight_class, label)

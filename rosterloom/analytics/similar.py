@@ -23,7 +23,9 @@ def similar_athletes(roster: DataFrame, stats: DataFrame, k: int = 5) -> DataFra
     """For each athlete with all six stats, ``k`` near ones of the same weight class."""
     labels = RATES | DEFENSE
     classed = roster.where(is_present("weight_class")).select("slug", "weight_class")
-    athletes = materialize(pick_numbers(stats, ["slug"], labels, "val").dropna().join(classed, "slug"))
+    athletes = materialize(
+        pick_numbers(stats, ["slug"], labels, "val").dropna().join(classed, "slug")
+    )
     vector = F.array(*standardized(athletes, list(labels)))
     points = athletes.select("weight_class", "slug", vector).toDF("group", "id", "vector")
     return nearest_neighbors(points, k).selectExpr(

@@ -14,7 +14,7 @@ from rosterloom.jobs import JOBS, STREAMS
 from rosterloom.plans.exports import export_stages
 from rosterloom.plans.refresh import RETRIES, Refresh
 from rosterloom.session import build_session
-from rosterloom.site import RINGSIDE, Site
+from rosterloom.sites import RINGSIDE, Site
 from rosterloom.sources.inputs import read_input
 from rosterloom.sources.tables import Store, small_frame
 from rosterloom.streaming.runner import Streams, finish
@@ -80,11 +80,15 @@ def _parser() -> ArgumentParser:
     crawl.add_argument("listings", type=int, nargs="+", metavar="LISTING_ID")
     crawl.add_argument("--run-date", type=date.fromisoformat, default=datetime.now(UTC).date())
 
-    refresh = command("refresh", _refresh, "publish the athlete table from the logs", data, out, site)
+    refresh = command(
+        "refresh", _refresh, "publish the athlete table from the logs", data, out, site
+    )
     extent = refresh.add_mutually_exclusive_group()
     extent.add_argument("--only", choices=RETRIES, help="run a single stage")
     extent.add_argument("--resume", action="store_true", help="finish the latest run")
-    refresh.add_argument("--strict", action="store_true", help="replace nothing if pages are missing")
+    refresh.add_argument(
+        "--strict", action="store_true", help="replace nothing if pages are missing"
+    )
     refresh.add_argument("--compat", action="store_true", help="read percents by two characters")
 
     command("jobs", None, "list the jobs")

@@ -70,7 +70,8 @@ flagged AS (
     FROM pages
 ),
 numbered AS (
-    SELECT *, sum(differs::INT) OVER (PARTITION BY url ORDER BY fetched_at, fetch_id)::INT AS version
+    SELECT *, sum(differs::INT) OVER (PARTITION BY url ORDER BY fetched_at, fetch_id)::INT
+        AS version
     FROM flagged
 )
 SELECT url, version, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen,

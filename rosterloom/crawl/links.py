@@ -9,14 +9,14 @@ from rosterloom.operators.frontier import FETCH_ORDER, is_good_page, key_frontie
 from rosterloom.operators.graph import breadth_first, follow_pointers, page_rank
 from rosterloom.operators.skew import salted_join
 from rosterloom.operators.spelling import near_matches
-from rosterloom.site import RINGSIDE, Site
+from rosterloom.sites import RINGSIDE, Site
 from rosterloom.sources.inputs import read_input, read_inputs
 from rosterloom.sources.scratch import materialize
 
 
 def resolve_redirects(fetches: DataFrame, max_hops: int = 10) -> DataFrame:
     """Where each answered URL leads by its latest answer, as a live fetch would follow it."""
-    answered = fetches.where("status IS NOT NULL").select("url", *FETCH_ORDER, "status", "redirect_to")
+    answered = fetches.select("url", *FETCH_ORDER, "status", "redirect_to").dropna(subset="status")
     answers = materialize(dedup_keep_last(answered, ["url"], FETCH_ORDER).drop(*FETCH_ORDER))
     redirects = answers.selectExpr("url AS src", "redirect_to AS dst").dropna()
     paths = follow_pointers(redirects, max_hops)
@@ -38,7 +38,9 @@ def linked_pages(fetches: DataFrame, site: Site = RINGSIDE) -> DataFrame:
     hrefs = read_html("html", {"hrefs": Every(site.opponent_link)})["hrefs"]
     links = F.array_except("hrefs", F.array("url", F.lit(""), F.lit(None)))
     pages = latest_pages(fetches.where(is_good_page()), ["url"], "fetch_id")
-    return materialize(pages.withColumn("hrefs", hrefs).select("url", "fetch_id", links.alias("links")))
+    return materialize(
+        pages.withColumn("hrefs", hrefs).select("url", "fetch_id", links.alias("links"))
+    )
 
 
 def discover_profiles(roster: DataFrame, fetches: DataFrame, site: Site = RINGSIDE) -> DataFrame:
@@ -60,7 +62,9 @@ def rank_profiles(fetches: DataFrame, site: Site = RINGSIDE, iterations: int = 2
     # A page's fetch id is unique, and far cheaper to shuffle again and again than its URL.
     nodes = pages.select("url", F.col("fetch_id").alias("node"))
     links = pages.select(F.col("fetch_id").alias("src"), F.explode("links").alias("url"))
-    edges = materialize(salted_join(links, nodes, ["url"], ["src"]).selectExpr("src", "node AS dst"))
+    edges = materialize(
+        salted_join(links, nodes, ["url"], ["src"]).selectExpr("src", "node AS dst")
+    )
     links_in = edges.groupBy(F.col("dst").alias("node")).agg(F.count("*").alias("links_in"))
     links_out = edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("links_out"))
     return (
@@ -73,7 +77,7 @@ def rank_profiles(fetches: DataFrame, site: Site = RINGSIDE, iterations: int = 2
 
 
 def suggest_slugs(roster: DataFrame, fetches: DataFrame, site: Site = RINGSIDE) -> DataFrame:
-    """For each roster slug that the site never served, the nearest served slug outside the roster."""
+    """For each roster slug that was never served, the nearest served slug outside the roster."""
     served = fetches.where("status = 200").select(site.slug_of().alias("slug")).dropna()
     slugs = materialize(
         served.withColumn("served", F.lit(True))

@@ -13,7 +13,7 @@ from rosterloom.crawl.worklists import both_logs, listing_totals
 from rosterloom.operators.fetch import Fetcher, fetch_pages, pending_waves
 from rosterloom.operators.frontier import is_failure, key_frontier, page_frontier
 from rosterloom.plans.roster import read_listings, surviving_cards
-from rosterloom.site import RINGSIDE, Site
+from rosterloom.sites import RINGSIDE, Site
 from rosterloom.sources.files import list_names
 from rosterloom.sources.http import HttpFetcher
 from rosterloom.sources.inputs import SCHEMAS, input_path, read_input
@@ -60,7 +60,8 @@ class Crawl:
         self._fetch_listing_pages(first_pages)
         self._fetch_listing_pages(listing_totals(self._logged("listing_fetches"), site))
 
-        athletes = surviving_cards(read_listings(self._logged("listing_fetches"), site).cards, rules)
+        cards = read_listings(self._logged("listing_fetches"), site).cards
+        athletes = surviving_cards(cards, rules)
         profiles = key_frontier(athletes, "slug", site.profile_base).select("listing_id", "url")
         self._fetch("profile_fetches", profiles, site.max_open_profiles)
         requests = both_logs(self._logged("listing_fetches"), self._logged("profile_fetches"))

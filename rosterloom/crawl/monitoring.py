@@ -11,7 +11,7 @@ from rosterloom.functions.numbers import leading_count
 from rosterloom.operators.frontier import latest_pages
 from rosterloom.operators.ordering import with_running
 from rosterloom.operators.skew import salted_join
-from rosterloom.site import RINGSIDE, Site
+from rosterloom.sites import RINGSIDE, Site
 from rosterloom.sources.inputs import read_input
 from rosterloom.sources.scratch import materialize
 
@@ -23,7 +23,8 @@ def judge_listings(fetches: DataFrame, site: Site = RINGSIDE) -> DataFrame:
     pages = materialize(
         latest_pages(fetches, [*crawl, "page_no"], "status").withColumn("found", found).drop("html")
     )
-    totals = pages.where("page_no = 0").select(*crawl, leading_count("found.counter").alias("total"))
+    first_pages = pages.where("page_no = 0")
+    totals = first_pages.select(*crawl, leading_count("found.counter").alias("total"))
     figures = (
         salted_join(pages, totals, crawl, ["page_no"])
         .withColumn("pages_expected", F.expr(f"total div {site.page_size} + 1"))
@@ -69,7 +70,8 @@ def measure_concurrency(requests: DataFrame, site: Site = RINGSIDE) -> DataFrame
     )
     instant_ms = F.expr("CAST(instant - TIMESTAMP_NTZ'1970-01-01' AS decimal(18, 6)) * 1000")
     was_running, is_running = F.expr("int(open - change > 0)"), F.expr("int(open > 0)")
-    cap = F.when(F.col("kind") == "listing", site.max_open_listings).otherwise(site.max_open_profiles)
+    is_listing = F.col("kind") == "listing"
+    cap = F.when(is_listing, site.max_open_listings).otherwise(site.max_open_profiles)
     return (
         with_running(instants, crawl, ["instant"], F.sum, F.col("change"), "open")
         .withColumn("stops", F.nullif(was_running - is_running, F.lit(0)))

@@ -21,20 +21,23 @@ def page_versions(fetches: DataFrame) -> DataFrame:
     pages = fetches.where(is_good_page())
     digests = pages.select("url", *FETCH_ORDER, F.sha2("html", 256).alias("html_sha256")).distinct()
     numbered = number_series(digests, ["url"], FETCH_ORDER, "html_sha256", operator.ne, "version")
-    versions = numbered.groupBy("url", F.col("version").cast("int"), "html_sha256").agg(
-        F.min("fetched_at").alias("first_seen"),
-        F.max("fetched_at").alias("last_seen"),
-        F.count("*").alias("fetches"),
-        F.min("fetch_id").alias("fetch_id"),
+    versions = materialize(
+        numbered.groupBy("url", F.col("version").cast("int"), "html_sha256")
+        .agg(
+            F.min("fetched_at").alias("first_seen"),
+            F.max("fetched_at").alias("last_seen"),
+            F.count("*").alias("fetches"),
+            F.min("fetch_id").alias("fetch_id"),
+        )
+        .select("url", "version", "first_seen", "last_seen", "fetches", "html_sha256", "fetch_id")
     )
-    versions = materialize(versions)
     superseded = versions.selectExpr("url", "version - 1 AS version", "false AS is_current")
     bodies = pages.select("fetch_id", "html").dropDuplicates(["fetch_id"])
     return (
         versions.join(superseded.where("version > 0"), ["url", "version"], "left")
         .fillna({"is_current": True})
         .join(bodies.hint("merge"), "fetch_id")
-        .select("url", "version", "first_seen", "last_seen", "fetches", "html_sha256", "is_current", "html")
+        .drop("fetch_id")
     )
 
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from rosterloom.functions.markup import Count, Outline, Selector, read_html
 from rosterloom.functions.text import strip
+from rosterloom.operators.attributes import page_cells, split_value
 from rosterloom.operators.entities import dedup_keep_last
-from rosterloom.operators.extract import select_blocks, spread
+from rosterloom.operators.extract import read_sections, select_blocks, spread
 from rosterloom.operators.frontier import is_good_page, latest_pages
-from rosterloom.site import RINGSIDE, Site
+from rosterloom.sites import RINGSIDE, Site
 from rosterloom.sources.inputs import read_input
 from rosterloom.sources.scratch import materialize
 from rosterloom.sources.tables import small_frame
@@ -113,7 +114,9 @@ def propose_selectors(fetches: DataFrame, kind: str, site: Site = RINGSIDE) -> D
             (2 * recovered / F.sum(F.size("held") + F.size("known"))).alias("score"),
         )
         .where("values_recovered > 0")
-        .withColumn("accepted", (F.col("score") >= MIN_SCORE) & (F.col("values_recovered") >= MIN_VALUES))
+        .withColumn(
+            "accepted", (F.col("score") >= MIN_SCORE) & (F.col("values_recovered") >= MIN_VALUES)
+        )
     )
     likeness = -F.levenshtein("classes", "old_classes")
     evidence = F.col("score") * F.col("values_recovered")
@@ -141,3 +144,17 @@ def selector_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replacements for broken selectors, learned from the values known from earlier runs."""
     logs = {kind: read_input(spark, data_dir, f"{kind}_fetches") for kind in KINDS}
     return DataFrame.union(*(propose_selectors(fetches, kind) for kind, fetches in logs.items()))
+
+
+def stats_recovered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of the latest profiles that only the repaired selectors can read."""
+    fetches = read_input(spark, data_dir, "profile_fetches")
+    repaired = repaired_site(propose_selectors(fetches, "profile"))
+    pages = latest_pages(fetches.where(is_good_page()), ["url"])
+    # Both sets of selectors are applied in one pass over each page.
+    found = read_sections("html", RINGSIDE.sections + repaired.sections)
+    size = len(RINGSIDE.sections)
+    old, new = (page_cells(F.slice("found", at, size), RINGSIDE.sections) for at in (1, size + 1))
+    gained = F.map_zip_with(old, new, lambda _, before, after: F.when(before.isNull(), after))
+    cells = pages.select("url", found.alias("found")).select("url", F.explode(gained))
+    return split_value(cells.toDF("url", "label", "value").dropna())

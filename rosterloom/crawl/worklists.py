@@ -13,7 +13,7 @@ from rosterloom.operators.frontier import (
 )
 from rosterloom.operators.skew import salted_join
 from rosterloom.plans.roster import unreadable_counters
-from rosterloom.site import RINGSIDE, Site
+from rosterloom.sites import RINGSIDE, Site
 from rosterloom.sources.inputs import read_input, read_inputs
 from rosterloom.sources.scratch import materialize
 from rosterloom.sources.tables import Store

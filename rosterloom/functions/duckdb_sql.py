@@ -6,6 +6,7 @@ with no regard for scale. The tests compare the Spark jobs with those statements
 
 _SPACE = r"[\t-\r\x1c-\x1f\x{85}\p{Z}]"
 _NUMBER = r"[\t-\r ]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[\t-\r ]*"
+_RECORD = r"(?s)^(\d{1,9})-(\d{1,9})-(\d{1,9})(-.*)?$"
 
 
 def strip(text: str) -> str:
@@ -26,7 +27,8 @@ def present(text: str) -> str:
 
 def to_number(text: str) -> str:
     number = f"try_cast({text} AS DOUBLE)"
-    return f"(CASE WHEN regexp_full_match({text}, '{_NUMBER}') AND isfinite({number}) THEN {number} END)"
+    is_number = f"regexp_full_match({text}, '{_NUMBER}') AND isfinite({number})"
+    return f"(CASE WHEN {is_number} THEN {number} END)"
 
 
 def is_whole(number: str) -> str:
@@ -45,7 +47,6 @@ def column_type(number: str, word: str) -> str:
 
 
 RECORD_PARTS = ", ".join(
-    rf"""try_cast(regexp_extract(split_part(record, ' ', 1),
-                  '(?s)^(\d{{1,9}})-(\d{{1,9}})-(\d{{1,9}})(-.*)?$', {group}) AS BIGINT) AS {name}"""
+    f"try_cast(regexp_extract(split_part(record, ' ', 1), '{_RECORD}', {group}) AS BIGINT) {name}"
     for group, name in enumerate(("wins", "losses", "draws"), 1)
 )

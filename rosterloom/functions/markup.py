@@ -88,9 +88,17 @@ def _cut_at_tags(pages: pa.Array) -> pa.ListArray:
     return pc.split_pattern(pc.binary_join_element_wise("!", visible, ">"), "<")
 
 
+def _decode(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # A character number with thousands of digits must not fail the whole job.
+        return text
+
+
 def _split_piece(piece: str) -> tuple[str, str]:
     parts = _TAG_AND_TEXT.match(piece)
-    return (parts[1], unescape(parts[2])) if parts else ("!", unescape("<" + piece))
+    return (parts[1], _decode(parts[2])) if parts else ("!", _decode("<" + piece))
 
 
 def _read_tag(tag: str) -> tuple[str, int, dict[str, str] | None]:
@@ -99,7 +107,7 @@ def _read_tag(tag: str) -> tuple[str, int, dict[str, str] | None]:
     name, rest = head[2].lower(), tag[head.end() :]
     if head[1] or tag[0] in "!?":
         return name, -len(head[1]), None
-    attributes = {key.lower(): unescape("".join(value)) for key, *value in _ATTRIBUTE.findall(rest)}
+    attributes = {key.lower(): _decode("".join(value)) for key, *value in _ATTRIBUTE.findall(rest)}
     closed = name in _VOID or (rest.endswith("/") and _ATTRIBUTE.sub("=", rest).endswith("/"))
     return name, int(not closed), attributes
 
@@ -122,13 +130,14 @@ def _find_ends(steps: np.ndarray, names: np.ndarray, page_ends: np.ndarray) -> n
     # Peel off the start tags that their end tag follows directly, for as long as that pays.
     left, before = np.flatnonzero(steps), np.inf
     while len(left) < 0.9 * before:
-        step, name, page = steps[left], names[left], page_ends[left]
-        pairs = np.flatnonzero((step[:-1] > step[1:]) & (name[:-1] == name[1:]) & (page[:-1] == page[1:]))
+        step, name, page = (np.diff(column[left]) for column in (steps, names, page_ends))
+        pairs = np.flatnonzero((step < 0) & (name == 0) & (page == 0))
         ends[left[pairs]] = left[pairs + 1]
         left, before = np.delete(left, [pairs, pairs + 1]), len(left)
     # What is left is badly nested, and needs a stack.
     current = None
-    for at, step, name, page in np.stack([left, steps[left], names[left], page_ends[left]], 1).tolist():
+    tags = np.column_stack([left, steps[left], names[left], page_ends[left]])
+    for at, step, name, page in tags.tolist():
         if page != current:
             current, unclosed, depth = page, [], defaultdict(int)
         if step > 0:

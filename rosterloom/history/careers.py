@@ -12,9 +12,9 @@ from rosterloom.operators.columns import split_record
 def record_steps(snapshots: DataFrame) -> DataFrame:
     """Each change of an athlete's readable record. One that takes a bout away is a correction."""
     by_run = over_runs()
-    records = split_record(snapshots.where("slug != ''").where(is_readable_record("record")), "record")
+    readable = snapshots.where("slug != ''").where(is_readable_record("record"))
     before = {part: F.lag(part).over(by_run) for part in RECORD_PARTS}
-    steps = records.select(
+    steps = split_record(readable, "record").select(
         "slug",
         "run_date",
         F.lag("run_date").over(by_run).alias("previous_run"),
@@ -29,8 +29,9 @@ def record_steps(snapshots: DataFrame) -> DataFrame:
 def streaks(steps: DataFrame) -> DataFrame:
     """The longest and the current series of record steps that add nothing but wins."""
     by_run = over_runs()
+    winning = F.expr("wins_added > 0 AND losses_added = 0 AND draws_added = 0")
     series = (
-        steps.withColumn("winning", F.expr("wins_added > 0 AND losses_added = 0 AND draws_added = 0"))
+        steps.withColumn("winning", winning)
         .withColumns(
             {
                 "setbacks": F.count_if(~F.col("winning")).over(by_run),
@@ -80,7 +81,7 @@ def win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def division_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many athletes moved from each weight class to each other, and how long they had stayed."""
+    """How many athletes moved between each two weight classes, and how long they had stayed."""
     moves = class_moves(snapshots_of(*read_archive(spark, data_dir)))
     return moves.groupBy("from_class", "to_class").agg(
         F.count("*").alias("moves"),

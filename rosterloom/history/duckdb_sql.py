@@ -21,7 +21,8 @@ _LAST_FIRST = "PARTITION BY run_date, slug ORDER BY listing_id DESC, page_no DES
 
 ROSTER_BACKFILL = f"""
 SELECT run_date, slug,
-       row_number() OVER (PARTITION BY run_date ORDER BY listing_id, page_no, card_pos) - 1 AS row_no,
+       row_number() OVER (PARTITION BY run_date ORDER BY listing_id, page_no, card_pos) - 1
+           AS row_no,
        img, nick_name, name, weight_class, record
 FROM (SELECT * FROM ({_SLUGGED_CARDS}) QUALIFY row_number() OVER ({_LAST_FIRST}) = 1)
 """
@@ -103,7 +104,8 @@ WITH classed AS (
     FROM ({ROSTER_BACKFILL}) WHERE slug != '' AND {is_present("weight_class")}
 ),
 stays AS (
-    SELECT slug, weight_class, min(run_date) AS since FROM classed GROUP BY slug, weight_class, island
+    SELECT slug, weight_class, min(run_date) AS since
+    FROM classed GROUP BY slug, weight_class, island
 )
 SELECT a.weight_class AS from_class, b.weight_class AS to_class, count(*) AS moves,
        count(DISTINCT b.slug) AS athletes, avg(b.since - a.since) AS mean_stay_days
@@ -124,7 +126,8 @@ IDENTITY_CLUSTERS = f"""
 WITH RECURSIVE named AS (SELECT * FROM ({ROSTER_BACKFILL}) WHERE slug != ''),
 shown AS (
     SELECT DISTINCT slug, img FROM named
-    WHERE img != '' AND img NOT IN (SELECT img FROM named GROUP BY img, run_date HAVING count(*) > 1)
+    WHERE img != ''
+      AND img NOT IN (SELECT img FROM named GROUP BY img, run_date HAVING count(*) > 1)
 ),
 links AS (SELECT DISTINCT a.slug AS one, b.slug AS other FROM shown a JOIN shown b USING (img)),
 reached(slug, member) AS (

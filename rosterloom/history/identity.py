@@ -52,7 +52,8 @@ def photo_links(snapshots: DataFrame) -> DataFrame:
     )
     by_photo = Window.partitionBy("photo")
     return (
-        showings.withColumns({"dst": F.min("src").over(by_photo), "most": F.max("cards").over(by_photo)})
+        showings.withColumn("dst", F.min("src").over(by_photo))
+        .withColumn("most", F.max("cards").over(by_photo))
         .where("most = 1")
         .select("src", "dst")
     )
@@ -70,7 +71,8 @@ def cluster_identities(snapshots: DataFrame) -> DataFrame:
     )
     latest_then_first = F.struct(-F.unix_date("last_run"), "slug")
     clusters = slugs.groupBy("identity").agg(
-        F.count("*").alias("cluster_size"), F.min_by("slug", latest_then_first).alias("current_slug")
+        F.count("*").alias("cluster_size"),
+        F.min_by("slug", latest_then_first).alias("current_slug"),
     )
     return salted_join(slugs, clusters, ["identity"], ["slug"]).select("slug", *clusters.columns)
 

@@ -12,7 +12,7 @@ from rosterloom.operators.calendar import distinct_dates, next_date, previous_da
 from rosterloom.operators.ordering import with_row_index
 from rosterloom.plans.cards import CARD_ORDER, clean_cards
 from rosterloom.plans.roster import surviving_cards
-from rosterloom.site import CARD_FIELDS
+from rosterloom.sites import CARD_FIELDS
 from rosterloom.sources.inputs import SCHEMAS, read_inputs
 from rosterloom.sources.tables import Store, Table, small_frame
 
@@ -66,7 +66,7 @@ def backfill(
 
 
 def snapshot_changes(snapshots: DataFrame, runs: Sequence[date]) -> DataFrame:
-    """The slugs added, removed or changed from each run to the next, with the fields that differ."""
+    """The slugs added, removed or changed from run to run, with the fields that differ."""
     by_run = over_runs()
     differing = [
         F.when(F.lag(field).over(by_run) != F.col(field), field) for field in sorted(CARD_FIELDS)
@@ -109,7 +109,8 @@ def merge_history(history: DataFrame, snapshots: DataFrame, runs: Sequence[date]
     continued = F.lag(run_and_card).over(by_run).eqNullSafe(F.struct(previous_run, "card"))
     continues = F.lead(run_and_card).over(by_run).eqNullSafe(F.struct(next_run, "card"))
     versions = (
-        rows.withColumns({"opened": F.when(~continued, F.col("valid_from")), "continues": continues})
+        rows.withColumn("opened", F.when(~continued, F.col("valid_from")))
+        .withColumn("continues", continues)
         .withColumn("valid_from", F.max("opened").over(by_run))
         .where("NOT continues")
         .select("slug", "valid_from", next_run.alias("valid_to"), "card.*")

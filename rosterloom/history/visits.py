@@ -15,7 +15,7 @@ from rosterloom.operators.attributes import (
     split_value,
     zip_pairs,
 )
-from rosterloom.site import RINGSIDE, Site
+from rosterloom.sites import RINGSIDE, Site
 from rosterloom.sources.inputs import read_input
 from rosterloom.sources.tables import Store
 
@@ -83,7 +83,7 @@ def visit_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep in ``pair_quarantine`` every label or value that the stats rules discard or overwrite."""
+    """Keep in ``pair_quarantine`` every label or value that the stats rules leave out."""
     discarded = discarded_pairs(read_input(spark, data_dir, "block_archive"))
     return Store(spark, out_dir).table("pair_quarantine").replace(discarded)
 

@@ -24,12 +24,14 @@ JOBS = {
         roster.roster_build,
         stats.stats_build,
         stats.stats_build_compat,
+        stats.percent_corrections,
         curate.curate_athletes,
         curate.curate_strict,
         curate.curated_column_names,
         curate.athlete_table,
         refresh.full_refresh,
         refresh.refresh_resume,
+        refresh.crawl_gaps,
         merge.roster_upsert,
         merge.stats_upsert,
         incremental.stats_incremental,
@@ -49,6 +51,7 @@ JOBS = {
         page_store.page_store_compact,
         selectors.selector_drift,
         selectors.selector_repair,
+        selectors.stats_recovered,
         links.redirect_resolve,
         links.link_discovery,
         links.opponent_rank,

@@ -2,51 +2,43 @@
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterloom.models.measurements import LABELS, Typical, in_usual_unit, typical_values
 from rosterloom.models.storage import Fitted, ModelShelf, training_rows
 from rosterloom.operators.attributes import pick_numbers
 from rosterloom.sources.inputs import read_inputs
 from rosterloom.sources.scratch import materialize
 from rosterloom.sources.tables import Store
 
-_MEASUREMENTS = {"height": "Height", "weight": "Weight", "leg_reach": "Leg reach", "reach": "Reach"}
-
-# Factors between inches and centimetres, metres or feet, and between pounds and kilograms.
-_LENGTH_UNITS = (1.0, 1 / 2.54, 2.54, 39.37, 12.0)
-_WEIGHT_UNITS = (1.0, 2.2046, 1 / 2.2046)
-
 
 def measured_athletes(roster: DataFrame, stats: DataFrame) -> DataFrame:
     """The athletes with a height. Of those with a reach, every fifth by ``row_no`` is held out."""
-    split = F.when(F.isnull("reach"), "missing").when(F.col("row_no") % 5 == 0, "test").otherwise("train")
+    split = (
+        F.when(F.isnull("reach"), "missing")
+        .when(F.col("row_no") % 5 == 0, "test")
+        .otherwise("train")
+    )
     return (
-        pick_numbers(stats, ["slug"], _MEASUREMENTS, "val")
+        pick_numbers(stats, ["slug"], LABELS, "val")
         .where("height > 0")
         .withColumn("reach", F.when(F.col("reach") > 0, F.col("reach")))
         .join(roster, "slug")
-        .select("slug", split.alias("split"), *_MEASUREMENTS)
+        .select("slug", split.alias("split"), *LABELS)
     )
 
 
-def _in_usual_unit(name: str, typical: dict[str, float | None]) -> Column:
-    """A measurement converted so that it lies near the typical one; null if no unit does that."""
-    units, highest = (_WEIGHT_UNITS, 2.0) if name == "weight" else (_LENGTH_UNITS, 1.5)
-    usual = F.lit(typical[name])
-    converted = [F.col(name) * factor for factor in units]
-    return F.coalesce(*(F.when(value.between(usual / 1.5, usual * highest), value) for value in converted))
-
-
-def _with_features(athletes: DataFrame, typical: dict[str, float | None]) -> DataFrame:
-    height = F.coalesce(_in_usual_unit("height", typical), F.lit(typical["height"]))
+def _with_features(athletes: DataFrame, typical: Typical) -> DataFrame:
+    height = F.coalesce(in_usual_unit("height", typical), F.lit(typical["height"]))
     features = [F.col("usual_height")]
     for name in ("weight", "leg_reach"):
         # An optional measurement brings its own intercept and its own slope on height.
-        value = _in_usual_unit(name, typical)
+        value = in_usual_unit(name, typical)
         known = value.isNotNull().cast("double")
         features += [known, known * F.col("usual_height"), F.zeroifnull(value)]
-    return athletes.withColumn("usual_height", height).withColumn("features", array_to_vector(F.array(*features)))
+    vector = array_to_vector(F.array(*features))
+    return athletes.withColumn("usual_height", height).withColumn("features", vector)
 
 
 def fit_reach(athletes: DataFrame) -> Fitted:
@@ -54,13 +46,12 @@ def fit_reach(athletes: DataFrame) -> Fitted:
     rows = training_rows(athletes, "slug")
     if rows is None:
         return Fitted(None, {})
-    # Medians on a logarithmic grid are exact and repeatable, yet need only a few counters.
-    medians = [f"pow(2, median(rint(log2({name}) * 64)) / 64) AS {name}" for name in _MEASUREMENTS]
-    typical = rows.selectExpr(*medians).first().asDict()
-    excess = _in_usual_unit("reach", typical) - F.col("usual_height")
+    typical = typical_values(rows)
+    excess = in_usual_unit("reach", typical) - F.col("usual_height")
     label = F.coalesce(excess, F.lit(typical["reach"] - typical["height"]))
     examples = _with_features(rows, typical).withColumn("label", label)
-    return Fitted(LinearRegression(solver="normal", regParam=0.05).fit(examples), {"typical": typical})
+    regression = LinearRegression(solver="normal", regParam=0.2)
+    return Fitted(regression.fit(examples), {"typical": typical})
 
 
 def predict_reach(athletes: DataFrame, fitted: Fitted) -> DataFrame:
@@ -68,7 +59,9 @@ def predict_reach(athletes: DataFrame, fitted: Fitted) -> DataFrame:
     if fitted.model is None:
         return athletes.withColumn("predicted_reach", F.lit(None).cast("double"))
     scored = fitted.model.transform(_with_features(athletes, fitted.settings["typical"]))
-    return scored.selectExpr(*athletes.columns, "round(usual_height + prediction, 2) AS predicted_reach")
+    return scored.selectExpr(
+        *athletes.columns, "round(usual_height + prediction, 2) AS predicted_reach"
+    )
 
 
 def score_reach(scored: DataFrame) -> dict:

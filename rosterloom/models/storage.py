@@ -1,7 +1,6 @@
 """Repeatable training input, and a place for fitted models and their test scores."""
 
 import logging
-import math
 import uuid
 from typing import NamedTuple
 
@@ -14,6 +13,7 @@ from rosterloom.sources.tables import Store
 
 log = logging.getLogger(__name__)
 
+_MIN_PARTITIONS = 8
 _ROWS_PER_PARTITION = 100_000
 
 
@@ -23,9 +23,10 @@ def training_rows(examples: DataFrame, *key: str) -> DataFrame | None:
     MLlib samples and sums by partition, so this is what makes training repeatable.
     """
     rows = examples.where("split = 'train'")
-    partitions = math.ceil(rows.count() / _ROWS_PER_PARTITION)
-    if not partitions:
+    size = rows.count()
+    if not size:
         return None
+    partitions = max(_MIN_PARTITIONS, size // _ROWS_PER_PARTITION)
     return materialize(rows.repartition(partitions, *key).sortWithinPartitions(*key))
 
 

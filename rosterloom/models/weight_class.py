@@ -1,19 +1,21 @@
 """Guessing the weight class from body measurements, for cards that show none."""
 
-from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterloom.functions.text import present
+from rosterloom.models.measurements import LABELS, Typical, in_usual_unit, typical_values
 from rosterloom.models.storage import Fitted, ModelShelf, training_rows
 from rosterloom.operators.attributes import pick_numbers
 from rosterloom.sources.inputs import read_inputs
 from rosterloom.sources.scratch import materialize
 from rosterloom.sources.tables import Store
 
-_MEASUREMENTS = {"weight": "Weight", "height": "Height", "reach": "Reach"}
+# Across the weight classes, height grows with about this power of weight.
+_HEIGHT_BY_WEIGHT = 0.2
 
 
 def weighed_athletes(roster: DataFrame, stats: DataFrame) -> DataFrame:
@@ -24,28 +26,33 @@ def weighed_athletes(roster: DataFrame, stats: DataFrame) -> DataFrame:
         .otherwise("train")
     )
     return (
-        pick_numbers(stats, ["slug"], _MEASUREMENTS, "val")
+        pick_numbers(stats, ["slug"], LABELS, "val")
         .where("weight > 0")
         .join(roster.withColumn("actual_class", present("weight_class")), "slug")
-        .select("slug", split.alias("split"), "actual_class", *_MEASUREMENTS)
+        .select("slug", split.alias("split"), "actual_class", *LABELS)
     )
 
 
-def _with_features(athletes: DataFrame) -> DataFrame:
-    # A tree only compares, so it takes zeros for missing values and wrong units in its stride.
-    return athletes.withColumn("features", array_to_vector(F.array(*map(F.zeroifnull, _MEASUREMENTS))))
+def _with_features(athletes: DataFrame, typical: Typical) -> DataFrame:
+    """Weight and stature, relative to the typical athlete's.
+
+    Height and reach tell the same thing, so stature is whichever of them is there.
+    """
+    weight = F.least(F.col("weight") / typical["weight"], F.lit(4.0))
+    lengths = [in_usual_unit(name, typical) / F.lit(typical[name]) for name in ("height", "reach")]
+    stature = F.coalesce(*lengths, weight**_HEIGHT_BY_WEIGHT)
+    return athletes.withColumn("features", array_to_vector(F.array(weight, stature)))
 
 
 def fit_weight_class(athletes: DataFrame) -> Fitted:
-    """Grow a decision tree on the training rows."""
+    """Fit a normal distribution per class (Gaussian naive Bayes), in one pass over the rows."""
     rows = training_rows(athletes, "slug")
     if rows is None:
         return Fitted(None, {})
+    typical = typical_values(rows)
     indexer = StringIndexer(inputCol="actual_class", outputCol="label").fit(rows)
-    tree = DecisionTreeClassifier(
-        impurity="entropy", maxDepth=7, maxBins=256, minWeightFractionPerNode=0.015, seed=0
-    )
-    return Fitted(tree.fit(_with_features(indexer.transform(rows))), {"classes": indexer.labels})
+    model = NaiveBayes(modelType="gaussian").fit(_with_features(indexer.transform(rows), typical))
+    return Fitted(model, {"classes": indexer.labels, "typical": typical})
 
 
 def predict_weight_class(athletes: DataFrame, fitted: Fitted) -> DataFrame:
@@ -53,7 +60,7 @@ def predict_weight_class(athletes: DataFrame, fitted: Fitted) -> DataFrame:
     if fitted.model is None:
         return athletes.withColumn("predicted_class", F.lit(None).cast("string"))
     predicted = F.lit(list(fitted.settings["classes"]))[F.col("prediction").cast("int")]
-    scored = fitted.model.transform(_with_features(athletes))
+    scored = fitted.model.transform(_with_features(athletes, fitted.settings["typical"]))
     return scored.select(*athletes.columns, predicted.alias("predicted_class"))
 
 
@@ -82,7 +89,7 @@ def score_weight_class(scored: DataFrame) -> dict:
 
 def weight_class_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train and store the model ``weight_class``, and predict every weighed athlete's class."""
-    shelf = ModelShelf(Store(spark, out_dir), "weight_class", DecisionTreeClassificationModel)
+    shelf = ModelShelf(Store(spark, out_dir), "weight_class", NaiveBayesModel)
     stages = read_inputs(spark, data_dir, "stored_roster", "stored_stats")
     athletes = materialize(weighed_athletes(*stages))
     shelf.save(fit_weight_class(athletes))

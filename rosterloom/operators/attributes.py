@@ -15,7 +15,7 @@ from rosterloom.operators.columns import by_position, number_repeats
 from rosterloom.operators.entities import dedup_keep_last
 from rosterloom.operators.extract import read_sections
 from rosterloom.operators.skew import salted_join
-from rosterloom.site import Section
+from rosterloom.sites import Section
 
 PAIR_ORDER = ("section_no", "block_pos", "pair_pos")
 
@@ -24,10 +24,17 @@ class TooManyLabels(ValueError):
     """There are more labels than a table can have columns; the long form has no such limit."""
 
 
-def _apply_rule(section: Section, raw: Column, compat: bool) -> Column:
-    if section.rule == "percent":
-        return percent_to_fraction(raw, compat)
-    return first_token(raw) if section.rule == "first_token" else raw
+def _read_value(
+    raw: Column, section_no: Column, sections: Sequence[Section], compat: bool
+) -> Column:
+    def follows(rule: str) -> Column:
+        return section_no.isin([at for at, section in enumerate(sections) if section.rule == rule])
+
+    return (
+        F.when(follows("percent"), percent_to_fraction(raw, compat))
+        .when(follows("first_token"), first_token(raw))
+        .otherwise(raw)
+    )
 
 
 def _is_valid(label: Column, value: Column) -> Column:
@@ -53,24 +60,22 @@ def drop_broken_sections(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def zip_pairs(blocks: DataFrame) -> DataFrame:
-    """One row per ``pair_pos``: the stripped ``label`` and ``raw_value``, null past a list's end."""
+    """One row per ``pair_pos``: stripped ``label`` and ``raw_value``, null past a list's end."""
     pairs = F.posexplode(F.arrays_zip("label_texts", "value_texts")).alias("pair_pos", "_pair")
     texts = {"label": strip("_pair.label_texts"), "raw_value": strip("_pair.value_texts")}
     return blocks.select("*", pairs).withColumns(texts).drop("label_texts", "value_texts", "_pair")
 
 
-def convert_values(pairs: DataFrame, sections: Sequence[Section], compat: bool = False) -> DataFrame:
+def convert_values(
+    pairs: DataFrame, sections: Sequence[Section], compat: bool = False
+) -> DataFrame:
     """Add ``value``: the ``raw_value`` as its section's rule reads it, null if it cannot."""
-    value = raw = F.col("raw_value")
-    for section_no, section in enumerate(sections):
-        if section.rule != "text":
-            converted = _apply_rule(section, raw, compat)
-            value = F.when(F.col("section_no") == section_no, converted).otherwise(value)
+    value = _read_value(F.col("raw_value"), F.col("section_no"), sections, compat)
     return pairs.withColumn("value", value)
 
 
 def drop_invalid_pairs(pairs: DataFrame, value: str = "value") -> DataFrame:
-    """Keep the pairs that have a label and a value. A blank value counts; a blank label does not."""
+    """Keep the pairs that have a label and a value. Only the value may be blank."""
     return pairs.where(_is_valid(F.col("label"), F.col(value)))
 
 
@@ -88,37 +93,40 @@ def reduce_blocks(
     return last_value_per_label(drop_invalid_pairs(convert_values(pairs, sections, compat)), keys)
 
 
-def _section_pairs(containers: Column, section: Section, compat: bool) -> Column:
-    def pairs_of(container: Column) -> Column:
-        return F.zip_with(
-            container["label_texts"],
-            F.transform(container["value_texts"], strip),
-            lambda label, raw: F.struct(
-                strip(label).alias("label"), _apply_rule(section, raw, compat).alias("value")
-            ),
-        )
+def page_cells(found: Column, sections: Sequence[Section], compat: bool = False) -> Column:
+    """A map from label to value, made from the containers that ``read_sections`` has found."""
 
-    intact = F.forall(containers, lambda container: F.size(container["label_texts"]) > 0)
-    return F.when(intact, F.flatten(F.transform(containers, pairs_of))).otherwise(F.array())
+    def section_pairs(containers: Column, section_no: Column) -> Column:
+        def pair(label: Column, raw: Column) -> Column:
+            value = _read_value(raw, section_no, sections, compat)
+            return F.struct(strip(label).alias("label"), value.alias("value"))
 
+        def container_pairs(texts: Column) -> Column:
+            return F.zip_with(texts["label_texts"], F.transform(texts["value_texts"], strip), pair)
 
-def with_cells(pages: DataFrame, sections: Sequence[Section], compat: bool = False) -> DataFrame:
-    """Replace ``html`` by ``cells``, a map from label to value that is empty for a null page."""
-    pairs = F.concat(*(_section_pairs(F.col("_found")[s.name], s, compat) for s in sections))
+        intact = F.forall(containers, lambda texts: F.size(texts["label_texts"]) > 0)
+        pairs = F.flatten(F.transform(containers, container_pairs))
+        return F.when(intact, pairs).otherwise(F.array())
+
+    def last_of_each(by_label: Column) -> Column:
+        def is_last(entry: Column, at: Column) -> Column:
+            return ~entry["label"].eqNullSafe(F.get(by_label, at + 1)["label"])
+
+        return F.map_from_entries(F.filter(by_label, is_last)["pair"])
+
+    pairs = F.flatten(F.transform(found, section_pairs))
     valid = F.filter(pairs, lambda pair: _is_valid(pair["label"], pair["value"]))
     numbered = F.transform(
         valid, lambda pair, at: F.struct(pair["label"].alias("label"), at, pair.alias("pair"))
     )
-    by_label = F.col("_by_label")
-    last_of_each = F.filter(
-        by_label, lambda pair, at: ~pair["label"].eqNullSafe(F.get(by_label, at + 1)["label"])
-    )
-    return (
-        pages.withColumn("_found", read_sections("html", sections))
-        .withColumn("_by_label", F.sort_array(numbered))
-        .withColumn("cells", F.map_from_entries(last_of_each["pair"]))
-        .drop("html", "_found", "_by_label")
-    )
+    # Passing the sorted list through a lambda makes Spark sort it once, not once per entry.
+    return F.transform(F.array(F.sort_array(numbered)), last_of_each)[0]
+
+
+def with_cells(pages: DataFrame, sections: Sequence[Section], compat: bool = False) -> DataFrame:
+    """Replace ``html`` by ``cells``, a map from label to value that is empty for a null page."""
+    parsed = pages.withColumn("cells", read_sections("html", sections)).drop("html")
+    return parsed.withColumn("cells", page_cells(F.col("cells"), sections, compat))
 
 
 def split_value(cells: DataFrame, value: str = "value") -> DataFrame:
@@ -134,7 +142,9 @@ def pick_numbers(
     cells: DataFrame, keys: Sequence[str], labels: Mapping[str, str], value: str = "value"
 ) -> DataFrame:
     """One row per key that has any of some labels; ``labels`` maps each double column to one."""
-    number_of = {name: F.when(F.col("label") == label, F.col(value)) for name, label in labels.items()}
+    number_of = {
+        name: F.when(F.col("label") == label, F.col(value)) for name, label in labels.items()
+    }
     return (
         cells.where(F.col("label").isin(*labels.values()))
         .withColumn(value, to_number(value))
@@ -160,12 +170,12 @@ def widen_cells(df: DataFrame, key: str, labels: Sequence[str]) -> DataFrame:
     """
     wanted = F.lit(list(labels)).cast("array<string>")
     # Zipping two maps takes linear time, whereas each lookup in a map scans it.
-    values = F.map_values(F.map_zip_with(F.map_from_arrays(wanted, wanted), "cells", lambda _, __, cell: cell))
-    names = number_repeats([key, *labels], fold=str.casefold)
-    wide = (
-        df.select(F.col(key).alias("_key"), values.alias("_values"))
-        .selectExpr("_key", *(f"_values[{at}] AS _{at}" for at in range(len(labels))))
+    values = F.map_values(
+        F.map_zip_with(F.map_from_arrays(wanted, wanted), "cells", lambda _, __, cell: cell)
     )
+    names = number_repeats([key, *labels], fold=str.casefold)
+    listed = df.select(F.col(key).alias("_key"), values.alias("_values"))
+    wide = listed.selectExpr("_key", *(f"_values[{at}] AS _{at}" for at in range(len(labels))))
     for at, (label, name) in enumerate(zip(labels, names[1:])):
         if name != label:
             wide = wide.withMetadata(f"_{at}", {"label": label})
@@ -192,7 +202,7 @@ def widen_attributes(
 
 
 def narrow_attributes(wide: DataFrame, value: str = "value") -> DataFrame:
-    """Undo :func:`widen_attributes`: one row per non-null cell, or one of nulls for an empty row."""
+    """Undo :func:`widen_attributes`: a row per non-null cell, or one of nulls for an empty row."""
     numbered = by_position(wide)
     key, *columns = numbered.columns
     cells = F.arrays_zip(

@@ -7,7 +7,7 @@ one aggregation, then only makes the clusters tighter.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterloom.operators.scaling import steady
@@ -40,12 +40,15 @@ def _best_quantile_cut(points: DataFrame, axes: Sequence[str], k: int) -> str:
     assigned = points.selectExpr(*axes, f"posexplode(array({', '.join(cuts)})) AS (cut, cluster)")
     # The more of the spread lies between the means, the less is left within the clusters.
     between = dict.fromkeys(cuts, 0.0)
-    for cut, _, size, *mean in assigned.groupBy("cut", "cluster").agg(F.count("*"), *map(F.avg, axes)).collect():
+    clusters = assigned.groupBy("cut", "cluster").agg(F.count("*"), *map(F.avg, axes))
+    for cut, _, size, *mean in clusters.collect():
         between[cuts[cut]] += size * sum(at * at for at in mean)
     return max(cuts, key=lambda cut: steady(between[cut]))
 
 
-def _refilled(points: DataFrame, axes: Sequence[str], centres: list[Centre], k: int) -> list[Centre]:
+def _refilled(
+    points: DataFrame, axes: Sequence[str], centres: list[Centre], k: int
+) -> list[Centre]:
     """Replace the centres of emptied clusters by the points farthest from all others."""
     while len(centres) < k:
         gap = f"array_min({_squared_distances(axes, centres)})"
@@ -57,7 +60,11 @@ def _refilled(points: DataFrame, axes: Sequence[str], centres: list[Centre], k:
 
 
 def k_means(
-    points: DataFrame, axes: Sequence[str], k: int, tolerance: float = 0.005, max_iterations: int = 100
+    points: DataFrame,
+    axes: Sequence[str],
+    k: int,
+    tolerance: float = 0.005,
+    max_iterations: int = 100,
 ) -> DataFrame:
     """Add each point's ``cluster``, from 0, and its ``distance`` to that cluster's mean.
 
@@ -68,7 +75,10 @@ def k_means(
     if not size:
         return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
     rule = proposal = _best_quantile_cut(points, axes, k)
-    figures = [F.expr("count_if(old != cluster) AS moved"), F.array(*map(F.avg, axes)).alias("mean")]
+    figures = [
+        F.expr("count_if(old != cluster) AS moved"),
+        F.array(*map(F.avg, axes)).alias("mean"),
+    ]
     means, is_full = {}, False
     for _ in range(max_iterations):
         assigned = points.selectExpr(*axes, f"{rule} AS old", f"{proposal} AS cluster")

@@ -51,9 +51,8 @@ def merge_on_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
 def normalize_columns(df: DataFrame, keep: Collection[str] = ()) -> DataFrame:
     """Lower-case the names, turn spaces and slashes into hyphens, and delete dots."""
-    return df.toDF(
-        *(name if name in keep else name.lower().translate(_NAME_PUNCTUATION) for name in df.columns)
-    )
+    names = set(df.columns).difference(keep)
+    return rename_columns(df, {name: name.lower().translate(_NAME_PUNCTUATION) for name in names})
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
@@ -79,7 +78,11 @@ def all_whole(number: Column | str) -> Column:
 
 def narrowest_type(text: Column | str, number: Column | str) -> Column:
     """Aggregate: the type that holds all of a group's texts, given the numbers they spell."""
-    return F.when(~all_numeric(text, number), "string").when(all_whole(number), "bigint").otherwise("double")
+    return (
+        F.when(~all_numeric(text, number), "string")
+        .when(all_whole(number), "bigint")
+        .otherwise("double")
+    )
 
 
 def infer_types(df: DataFrame) -> dict[str, str]:
@@ -88,7 +91,9 @@ def infer_types(df: DataFrame) -> dict[str, str]:
     A column is ``bigint`` if every present value is a whole number or none is present, ``double``
     if all are numbers, and ``string`` as soon as one is not.
     """
-    columns = {at: name for at, (name, kind) in enumerate(df.dtypes) if kind in ("string", "double")}
+    columns = {
+        at: name for at, (name, kind) in enumerate(df.dtypes) if kind in ("string", "double")
+    }
     texts = F.expr(f"array({', '.join(f'string(_{at})' for at in columns)})").cast("array<string>")
     cells = by_position(df).select(F.posexplode(texts).alias("at", "text")).dropna()
     by_column = cells.withColumn("number", to_number("text")).groupBy("at")

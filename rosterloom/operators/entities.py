@@ -19,7 +19,7 @@ def dedup_keep_last(
     """
     others = [name for name in df.columns if name not in keys]
     last = F.max_by(F.struct(*others), F.struct(*order_by))
-    return df.groupBy(*keys).agg(last.alias("_last")).select(*keys, "_last.*")
+    return df.groupBy(*keys).agg(last.alias("_last")).select("*", "_last.*").select(*df.columns)
 
 
 def _broadcast_if_small(rules: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def _broadcast_if_small(rules: DataFrame) -> DataFrame:
 
 
 def disambiguate_keys(df: DataFrame, key: str, by: str, rules: DataFrame) -> DataFrame:
-    """Where ``key`` and ``by`` equal a row of ``rules``, extend the key by the lower-cased ``by``."""
+    """Where ``key`` and ``by`` equal a row of ``rules``, add the lower-cased ``by`` to the key."""
     listed = _broadcast_if_small(rules.select(key, by)).withColumn("_listed", F.lit(True))
     extended = F.when(F.col("_listed"), F.concat_ws("-", key, F.lower(by))).otherwise(F.col(key))
     return df.join(listed, [key, by], "left").withColumn(key, extended).select(*df.columns)

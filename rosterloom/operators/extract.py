@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rosterloom.functions.markup import Every, First, Selector, Within, read_html
 from rosterloom.functions.numbers import leading_count
 from rosterloom.functions.text import or_blank, strip
-from rosterloom.site import Section
+from rosterloom.sites import Section
 
 
 def spread(pages: DataFrame, *keys: str) -> DataFrame:
@@ -80,15 +80,17 @@ def extract_records(
 
 
 def read_sections(html: Column | str, sections: Sequence[Section]) -> Column:
-    """A struct with each section's containers: their raw ``label_texts`` and ``value_texts``."""
+    """For each section, its containers: their raw ``label_texts`` and ``value_texts``."""
     wanted = {
-        section.name: Within(
+        f"section_{at}": Within(
             section.container,
             {"label_texts": Every(section.label), "value_texts": Every(section.value)},
         )
-        for section in sections
+        for at, section in enumerate(sections)
     }
-    return read_html(html, wanted)
+    # Going through a lambda lets every section be taken from one and the same parse.
+    found = F.array(read_html(html, wanted))
+    return F.transform(found, lambda page: F.array(*(page[name] for name in wanted)))[0]
 
 
 def extract_sections(
@@ -102,8 +104,7 @@ def extract_sections(
     parsed = pages.withColumn("_found", read_sections("html", sections)).drop("html")
     if distinct_by:
         parsed = parsed.dropDuplicates(list(distinct_by))
-    containers = F.array(*(F.col("_found")[section.name] for section in sections))
-    by_section = parsed.select("*", F.posexplode(containers).alias("section_no", "_blocks"))
+    by_section = parsed.select("*", F.posexplode("_found").alias("section_no", "_blocks"))
     blocks = flatten_records(by_section.drop("_found"), "_blocks", "block_pos")
     return blocks.withColumns(
         {texts: F.transform(texts, strip) for texts in ("label_texts", "value_texts")}

@@ -58,7 +58,9 @@ def _attempts(fetcher: Fetcher, row: dict, retries: int) -> list[dict]:
     return made
 
 
-def _fetch_all(rows: Iterator[dict], fetcher: Fetcher, threads: int, retries: int) -> Iterator[dict]:
+def _fetch_all(
+    rows: Iterator[dict], fetcher: Fetcher, threads: int, retries: int
+) -> Iterator[dict]:
     with ThreadPoolExecutor(threads) as pool:
         waiting = set()
         for row in rows:

@@ -1,12 +1,13 @@
 """Iterative algorithms on a frame of edges from ``src`` to ``dst``.
 
 Every loop stores its state in the shared checkpoint folder, so plans stay short and a lost
-executor never sends the work back to the first step.
+executor never sends the work back to the first step. The edges are read more than once, so they
+should be a scan or materialized.
 """
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterloom.operators.skew import salted_join
@@ -21,10 +22,11 @@ def breadth_first(edges: DataFrame, starts: DataFrame) -> DataFrame:
 
     ``depth`` is its distance, and ``parent`` the least node one level up that leads to it.
     """
-    # Partitioned once, so that each level shuffles only its own nodes.
-    edges = materialize(edges).repartition("src").persist()
     frontier = materialize(starts.select("node").distinct())
-    visited = frontier.withColumns({"parent": F.col("node"), "depth": F.lit(0)})
+    visited = frontier.selectExpr("node", "node AS parent", "0 AS depth").limit(0)
+    # Most edges lead back to a start. The others are partitioned once, for all levels.
+    outward = salted_join(edges, frontier.toDF("dst"), ["dst"], ["src"], "left_anti")
+    edges = materialize(outward).repartition("src").persist()
     try:
         for depth in count(1):
             frontier = materialize(
@@ -34,7 +36,7 @@ def breadth_first(edges: DataFrame, starts: DataFrame) -> DataFrame:
                 .join(visited.select("node"), "node", "left_anti")
             )
             if frontier.isEmpty():
-                return visited.where(F.col("depth") > 0)
+                return visited
             visited = visited.unionByName(frontier)
             if depth % _LEVELS_PER_MERGE == 0:
                 visited = spill(visited)
@@ -88,7 +90,9 @@ def follow_pointers(pointers: DataFrame, max_hops: int) -> DataFrame:
     def chain(first: DataFrame, then: DataFrame) -> DataFrame:
         joined = salted_join(first, then.toDF("dst", "next", "more"), ["dst"], ["src"], "left")
         hops = F.col("hops") + F.coalesce("more", F.lit(0))
-        return materialize(joined.select("src", F.coalesce("next", "dst"), hops).toDF(*first.columns))
+        return materialize(
+            joined.select("src", F.coalesce("next", "dst"), hops).toDF(*first.columns)
+        )
 
     paths = single = materialize(pointers.select("src", "dst", F.lit(1).alias("hops")))
     for digit in f"{max_hops:b}"[1:]:
@@ -106,22 +110,21 @@ def page_rank(
     A node without edges shares its score among all nodes. Like the undamped part, that adds the
     same amount everywhere, and scores sum to 1, so it is what the edges have not moved.
     """
-    edges, size = materialize(edges.select("src", "dst")), max(nodes.count(), 1)
+    size = max(nodes.count(), 1)
     degrees = edges.groupBy("src").agg((damping / F.count("*")).alias("share"))
     # Partitioned and sorted once, so that each iteration shuffles only scores.
-    shares = edges.join(degrees, "src").toDF("node", "dst", "share")
+    shares = edges.join(degrees, "src").selectExpr("src AS node", "dst", "share")
     shares = shares.repartition("node").sortWithinPartitions("node").persist()
     received, score = nodes.select("node", F.lit(0.0).alias("mass")).limit(0), F.lit(1 / size)
     try:
         for _ in range(iterations):
-            moved = Observation()
             received = materialize(
                 shares.join(received.hint("merge"), "node", "left")
                 .groupBy(F.col("dst").alias("node"))
                 .agg(F.sum(score * F.col("share")).alias("mass"))
-                .observe(moved, F.sum("mass").alias("total"))
             )
-            score = F.zeroifnull("mass") + (1 - (moved.get["total"] or 0)) / size
+            moved = received.agg(F.sum("mass")).first()[0] or 0
+            score = F.zeroifnull("mass") + (1 - moved) / size
     finally:
         shares.unpersist()
     return nodes.join(received, "node", "left").select("node", score.alias("score"))

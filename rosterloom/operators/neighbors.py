@@ -30,7 +30,7 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
 
 
 def _curve_keys(vectors: pa.Array, curves: pa.Array) -> pa.Array:
-    """Each point's place on its curve: the interleaved bits of its turned and shifted coordinates."""
+    """Each point's place on its curve: its coordinates turned, shifted and interleaved."""
     points, curves = _matrix(vectors).copy(), curves.to_numpy()
     size, dimensions = points.shape
     for curve in np.unique(curves):
@@ -88,7 +88,7 @@ def nearest_neighbors(
     def search(rows: pa.Table) -> pa.Table:
         return _search_block(rows, k)
 
-    pairs = points.select("group", "id", F.col("id").alias("neighbor"), F.lit(0.0).alias("distance"))
+    pairs = points.selectExpr("group", "id", "id AS neighbor", "double(0) AS distance")
     found = (
         ranked.select("group", "id", "vector", "curve", block.alias("block"))
         .groupBy("group", "curve", "block")

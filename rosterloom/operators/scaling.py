@@ -14,7 +14,8 @@ def steady(number: float) -> float:
 def standardized(df: DataFrame, columns: Sequence[str]) -> list[Column]:
     """Each column less its mean, over its population standard deviation; a constant one is 0."""
     moments = [
-        F.struct(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name))) for name in columns
+        F.struct(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name)))
+        for name in columns
     ]
     return [
         (F.col(name) - steady(mean)) / steady(deviation) if deviation else F.lit(0.0)

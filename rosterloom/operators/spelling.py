@@ -61,7 +61,9 @@ def near_matches(words: DataFrame, candidates: DataFrame) -> DataFrame:
     # The planner does not see that each word became hundreds of keys, so it must not broadcast.
     return (
         probes.join(index.hint("merge"), "key")
-        .select("word", "candidate", F.levenshtein("word", "candidate", MAX_EDITS).alias("distance"))
+        .select(
+            "word", "candidate", F.levenshtein("word", "candidate", MAX_EDITS).alias("distance")
+        )
         .where(F.col("distance") >= 0)
         .distinct()
     )

@@ -14,7 +14,7 @@ class KeyedTable:
     """A table with one row per key.
 
     Changes are appended, and reading keeps each key's last row: the greatest by ``newest_by``, if
-    given, and then the latest written. After ``max_folders`` changes the table is rewritten.
+    given, and then the latest written. Changes are merged when there are over ``max_folders``.
     """
 
     def __init__(
@@ -41,7 +41,7 @@ class KeyedTable:
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
         if folders > 1:
-            rows = dedup_keep_last(rows, self.keys, [*self.newest_by, "_version", "_alive"])
+            rows = self._last_rows(rows)
         return rows.where("_alive").select(*columns)
 
     def upsert(self, rows: DataFrame, delete: DataFrame | None = None, **marks) -> None:
@@ -52,7 +52,17 @@ class KeyedTable:
             changes = changes.unionByName(self._stamped(delete, version, alive=False))
         self.table.append(changes, **marks)
         if len(self.table.folders()) > self.max_folders:
-            self.table.replace(self._stamped(self.read(), version))
+            self._compact()
+
+    def _compact(self) -> None:
+        # The oldest folder is most of the table, so it is rewritten only once the changes rival it.
+        if 2 * self.table.read(skip=1).count() < self.table.read().count():
+            self.table.rewrite(self._last_rows, skip=1)
+        else:
+            self.table.rewrite(lambda rows: self._last_rows(rows).where("_alive"))
+
+    def _last_rows(self, rows: DataFrame) -> DataFrame:
+        return dedup_keep_last(rows, self.keys, [*self.newest_by, "_version", "_alive"])
 
     @staticmethod
     def _stamped(rows: DataFrame, version: int, alive: bool = True) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterloom.functions.text import clean_text, or_blank, slugify
 from rosterloom.operators.entities import disambiguate_keys
 from rosterloom.operators.extract import extract_records, spread
-from rosterloom.site import CARD_FIELDS, RINGSIDE, Site
+from rosterloom.sites import CARD_FIELDS, RINGSIDE, Site
 from rosterloom.sources.inputs import read_input
 
 CARD_ORDER = ("listing_id", "page_no", "card_pos")

@@ -9,11 +9,11 @@ from rosterloom.operators.attributes import narrow_attributes, widen_attributes
 from rosterloom.operators.columns import split_record
 from rosterloom.operators.ordering import with_row_index
 from rosterloom.plans.cards import CARD_ORDER
-from rosterloom.plans.curate import athlete_table
-from rosterloom.site import CARD_FIELDS
+from rosterloom.plans.curate import ROW_INDEX, SOURCE_ROW, curate, read_stages, table_cells
+from rosterloom.sites import CARD_FIELDS
 from rosterloom.sources.formats import INDEXED_CSV, JSON_LINES, PARQUET
 from rosterloom.sources.inputs import input_path, read_input, read_inputs
-from rosterloom.sources.jdbc import replace_table
+from rosterloom.sources.jdbc import Database
 from rosterloom.sources.scratch import is_local
 from rosterloom.sources.tables import Store
 
@@ -45,7 +45,9 @@ def declared_stats(
     cells = stats.where(F.col("label").isin(labels) & is_present("val"))
     texts = widen_attributes(cells, "slug", "val", labels).toDF("slug", *columns)
     typed = {name: _READERS[kind](name) for name, (_, kind) in columns.items()}
-    rejected = sum((F.isnotnull(name) & value.isNull()).cast("int") for name, value in typed.items())
+    rejected = sum(
+        (F.isnotnull(name) & value.isNull()).cast("int") for name, value in typed.items()
+    )
     return (
         roster.select("slug")
         .join(texts, "slug", "left")
@@ -100,10 +102,14 @@ def cards_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def serving_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the table ``athletes`` in the database behind the API with the curated table.
 
-    The JDBC URL comes from the setting ``spark.rosterloom.serving.url``. A local session may leave
-    it out, and then loads an in-memory database of its own.
+    Returns what the database then holds, one cell per row. The JDBC URL comes from the setting
+    ``spark.rosterloom.serving.url``. A local session may leave it out, and then loads an in-memory
+    database of its own.
     """
     url = spark.conf.get(SERVING_URL_SETTING, _TRIAL_DATABASE if is_local(spark) else None)
     if not url:
         raise ValueError(f"set {SERVING_URL_SETTING} to the JDBC URL of the serving database")
-    return replace_table(athlete_table(spark, data_dir), url, "athletes")
+    database, curated = Database(spark, url), curate(*read_stages(spark, data_dir))
+    rows = database.replace_table(curated.drop(SOURCE_ROW), "athletes", [ROW_INDEX, "slug"])
+    served = table_cells(database.read("athletes", ROW_INDEX, rows), keys=1)
+    return served.withColumnRenamed(ROW_INDEX, "row_index")

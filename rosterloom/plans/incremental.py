@@ -10,7 +10,7 @@ from rosterloom.operators.attributes import with_cells
 from rosterloom.operators.calendar import distinct_dates
 from rosterloom.operators.frontier import is_good_page, latest_pages
 from rosterloom.operators.upsert import KeyedTable
-from rosterloom.site import RINGSIDE, Site
+from rosterloom.sites import RINGSIDE, Site
 from rosterloom.sources.inputs import read_input
 from rosterloom.sources.scratch import materialize
 from rosterloom.sources.tables import Store

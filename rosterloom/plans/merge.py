@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rosterloom.operators.attributes import split_value, with_cells
 from rosterloom.operators.frontier import is_good_page, latest_pages
 from rosterloom.plans.roster import read_listings, surviving_cards
-from rosterloom.site import CARD_FIELDS, RINGSIDE, Site
+from rosterloom.sites import CARD_FIELDS, RINGSIDE, Site
 from rosterloom.sources.inputs import read_inputs
 from rosterloom.sources.scratch import materialize
 from rosterloom.sources.tables import Store
@@ -39,8 +39,8 @@ def merge_roster(stored: DataFrame, crawled: DataFrame) -> DataFrame:
 
 def merge_stats(stored: DataFrame, fetches: DataFrame, site: Site = RINGSIDE) -> DataFrame:
     """Replace all cells of each slug whose latest good page has any; keep those of the others."""
-    profiles = fetches.where(is_good_page()).withColumn("slug", site.slug_of()).dropna(subset="slug")
-    parsed = with_cells(latest_pages(profiles, ["slug"]), site.sections)
+    profiles = fetches.withColumn("slug", site.slug_of()).dropna(subset="slug")
+    parsed = with_cells(latest_pages(profiles.where(is_good_page()), ["slug"]), site.sections)
     crawled = materialize(parsed).where(F.size("cells") > 0)
     known = stored.select("slug", F.lit("replaced").alias("action")).distinct()
     renewed = (

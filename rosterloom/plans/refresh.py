@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 
 from rosterloom.functions.numbers import RECORD_PARTS
 from rosterloom.operators.attributes import narrow_attributes, split_value
-from rosterloom.operators.frontier import key_frontier
 from rosterloom.plans.curate import ROW_INDEX, curate, publish_curated, source_rows, table_cells
-from rosterloom.plans.roster import EmptyRoster, prepare_roster
-from rosterloom.plans.stats import store_stats
-from rosterloom.site import RINGSIDE, Site
+from rosterloom.plans.roster import EmptyRoster, prepare_roster, read_listings, surviving_cards
+from rosterloom.plans.stats import store_stats, unfetched_profiles
+from rosterloom.sites import RINGSIDE, Site
 from rosterloom.sources.files import Journal, list_names
 from rosterloom.sources.formats import INDEXED_CSV
-from rosterloom.sources.inputs import read_input
+from rosterloom.sources.inputs import read_input, read_inputs
 from rosterloom.sources.tables import Store, empty_frame
 
 log = logging.getLogger(__name__)
@@ -103,10 +102,8 @@ class Refresh:
         return read_input(self.store.spark, self.data_dir, name)
 
     def _require_complete(self, roster: DataFrame) -> None:
-        fetched = self._input("profile_fetches").where("html IS NOT NULL").select("url").distinct()
-        wanted = key_frontier(roster.select("slug"), "slug", self.site.profile_base)
-        unfetched = wanted.join(fetched, "url", "left_anti").select("slug", "url")
-        self.store.table("profile_gaps").replace(unfetched)
+        unfetched = unfetched_profiles(roster, self._input("profile_fetches"), self.site)
+        self.store.table("profile_gaps").replace(unfetched.select("slug", "url"))
         for report in map(self.store.table, ("listing_gaps", "profile_gaps")):
             if not report.read().isEmpty():
                 raise IncompleteCrawl(f"the crawl has gaps; see {report.path}")
@@ -165,6 +162,17 @@ def published_summary(store: Store) -> DataFrame:
     )
 
 
+def crawl_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What would stop a strict refresh: unreadable counters, and wanted pages without a body."""
+    listing_fetches, profile_fetches, rules = read_inputs(
+        spark, data_dir, "listing_fetches", "profile_fetches", "slug_rules"
+    )
+    listings = read_listings(listing_fetches)
+    athletes = surviving_cards(listings.cards, rules)
+    profiles = unfetched_profiles(athletes, profile_fetches)
+    return listings.gaps.union(profiles.select(F.lit("missing_profile"), "listing_id", "url"))
+
+
 def full_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:

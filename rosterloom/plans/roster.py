@@ -13,7 +13,7 @@ from rosterloom.operators.extract import flatten_records, records_of
 from rosterloom.operators.frontier import fill_template, latest_pages, page_frontier
 from rosterloom.operators.ordering import with_row_index
 from rosterloom.plans.cards import CARD_ORDER, clean_cards, with_slugs
-from rosterloom.site import CARD_FIELDS, RINGSIDE, Site
+from rosterloom.sites import CARD_FIELDS, RINGSIDE, Site
 from rosterloom.sources.inputs import SCHEMAS, read_inputs
 from rosterloom.sources.scratch import materialize
 from rosterloom.sources.tables import Store

@@ -7,25 +7,36 @@ from rosterloom.functions.text import or_blank
 from rosterloom.operators.attributes import (
     find_labels,
     narrow_attributes,
+    page_cells,
     split_value,
     widen_cells,
     with_cells,
 )
-from rosterloom.operators.extract import extract_sections, spread
+from rosterloom.operators.extract import extract_sections, read_sections, spread
 from rosterloom.operators.frontier import key_frontier, resolve_pages
-from rosterloom.site import RINGSIDE, Site
+from rosterloom.sites import RINGSIDE, Site
 from rosterloom.sources.inputs import read_input, read_inputs
 from rosterloom.sources.scratch import materialize
 from rosterloom.sources.tables import Store
 
 
+def roster_pages(roster: DataFrame, fetches: DataFrame, site: Site = RINGSIDE) -> DataFrame:
+    """Each roster ``slug`` with its ``url`` and latest ``html``, null if there is none."""
+    return resolve_pages(key_frontier(roster.select("slug"), "slug", site.profile_base), fetches)
+
+
 def read_profiles(
     roster: DataFrame, fetches: DataFrame, site: Site = RINGSIDE, compat: bool = False
 ) -> DataFrame:
     """Each roster ``slug`` with its ``url``, whether it ``has_page``, and that page's ``cells``."""
-    pages = resolve_pages(key_frontier(roster.select("slug"), "slug", site.profile_base), fetches)
-    flagged = pages.withColumn("has_page", F.col("html").isNotNull())
-    return materialize(with_cells(flagged, site.sections, compat))
+    pages = roster_pages(roster, fetches, site).withColumn("has_page", F.isnotnull("html"))
+    return materialize(with_cells(pages, site.sections, compat))
+
+
+def unfetched_profiles(athletes: DataFrame, fetches: DataFrame, site: Site = RINGSIDE) -> DataFrame:
+    """The athletes whose profile ``url`` has no body in the log. Nothing is parsed for this."""
+    fetched = fetches.where("html IS NOT NULL").select("url").distinct()
+    return key_frontier(athletes, "slug", site.profile_base).join(fetched, "url", "left_anti")
 
 
 def build_stats(profiles: DataFrame) -> DataFrame:
@@ -60,6 +71,19 @@ def stats_build_compat(spark: SparkSession, data_dir: str, out_dir: str | None =
     return stats_build(spark, data_dir, out_dir, compat=True)
 
 
+def percent_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells that change when percents are read in full instead of by two characters."""
+    pages = roster_pages(*read_inputs(spark, data_dir, "stored_roster", "profile_fetches"))
+    old, new = (page_cells(F.col("found"), RINGSIDE.sections, compat) for compat in (True, False))
+    both = F.map_zip_with(old, new, lambda _, before, after: F.array(before, after))
+    return (
+        pages.select("slug", read_sections("html", RINGSIDE.sections).alias("found"))
+        .select("slug", F.explode(both).alias("label", "cell"))
+        .selectExpr("slug", "label", "cell[0] AS compat_value", "cell[1] AS full_value")
+        .where("compat_value IS DISTINCT FROM full_value")
+    )
+
+
 def section_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels and values of every container of every fetched profile, before any rule."""
     fetches = read_input(spark, data_dir, "profile_fetches").where("html IS NOT NULL")

@@ -39,7 +39,8 @@ cells(origin, source_name, val) AS (
     SELECT 'stats', label, val FROM stored_stats SEMI JOIN athletes USING (slug)
     WHERE label IS NOT NULL
 )
-SELECT origin, source_name, {column_type("number", "if(number IS NULL, text, NULL)")} AS column_type,
+SELECT origin, source_name,
+       {column_type("number", "if(number IS NULL, text, NULL)")} AS column_type,
        count(text) AS present, (SELECT count(*) FROM athletes) - count(text) AS missing,
        count(DISTINCT text) AS distinct_values, count(number) AS numbers,
        min(number) AS min_value, max(number) AS max_value

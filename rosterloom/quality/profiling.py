@@ -9,7 +9,7 @@ from rosterloom.history.visits import visit_cells
 from rosterloom.operators.calendar import distinct_dates, next_date
 from rosterloom.operators.columns import narrowest_type
 from rosterloom.operators.skew import salted_join
-from rosterloom.site import CARD_FIELDS
+from rosterloom.sites import CARD_FIELDS
 from rosterloom.sources.inputs import read_input, read_inputs
 from rosterloom.sources.scratch import materialize
 
@@ -61,7 +61,8 @@ def track_labels(cells: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("visits"), narrowest_type("value", "number").alias("value_type"))
     )
     following = next_date(distinct_dates(daily, "run_day"), "run_day")
-    before = daily.select(following, "label", "value_type").toDF("run_day", "label", "previous_type")
+    previous_type = F.col("value_type").alias("previous_type")
+    before = daily.select(following.alias("run_day"), "label", previous_type)
     change = (
         F.when(F.isnull("previous_type"), "added")
         .when(F.isnull("value_type"), "removed")

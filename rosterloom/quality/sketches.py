@@ -18,10 +18,12 @@ def raw_pairs(blocks: DataFrame) -> DataFrame:
 
 
 def estimate_cardinalities(pairs: DataFrame) -> DataFrame:
-    """Distinct slugs and values per label and month. The period ``all`` merges the months' sketches."""
+    """Distinct slugs and values per label and month. The period ``all`` merges the months."""
     counted = {"slugs": "slug", "distinct_values": "raw_value"}
     # The sketch skips empty strings, so it is fed hashes.
-    sketches = [F.hll_sketch_agg(F.xxhash64(of), _HLL_BITS).alias(name) for name, of in counted.items()]
+    sketches = [
+        F.hll_sketch_agg(F.xxhash64(of), _HLL_BITS).alias(name) for name, of in counted.items()
+    ]
     month = F.trunc(F.col("seen_at").cast("date"), "month")
     periods = F.array(F.date_format("month", "yyyy-MM"), F.lit("all"))
     return (
@@ -54,5 +56,8 @@ def label_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_values_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each label's dominant raw values, which give placeholders away: all above 5%, none below 4%."""
+    """Each label's dominant raw values, which give placeholders away.
+
+    Every value above 5% of its label's pairs is listed, and none below 4%.
+    """
     return estimate_frequent_values(raw_pairs(read_input(spark, data_dir, "block_archive")))

@@ -38,17 +38,22 @@ def find_violations(roster: DataFrame, stats: DataFrame) -> DataFrame:
     label = F.col("label")
     facts = stats.groupBy("slug").agg(
         F.bool_or(label.isNotNull() & is_present("val")).alias("has_values"),
-        *(F.max(F.when(label == text, to_number("val"))).alias(name) for name, text in _COUNTS.items()),
+        *(
+            F.max(F.when(label == text, to_number("val"))).alias(name)
+            for name, text in _COUNTS.items()
+        ),
     )
     athletes = split_record(roster, "record").withColumn("in_roster", F.lit(True))
     broken = F.array_compact(F.array(*(F.when(F.expr(test), rule) for rule, test in RULES.items())))
-    return athletes.join(facts, "slug", "full").select("slug", F.explode(broken).alias("rule"), "name")
+    slugs = athletes.join(facts, "slug", "full")
+    return slugs.select("slug", F.explode(broken).alias("rule"), "name")
 
 
 def stage_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Put offending slugs into ``stage_quarantine``; its commit notes the count for every rule."""
     table = Store(spark, out_dir).table("stage_quarantine")
-    draft = table.stage(find_violations(*read_inputs(spark, data_dir, "stored_roster", "stored_stats")))
+    stages = read_inputs(spark, data_dir, "stored_roster", "stored_stats")
+    draft = table.stage(find_violations(*stages))
     violations = draft.read()
     counts = dict.fromkeys(RULES, 0) | dict(violations.groupBy("rule").count().collect())
     draft.commit(violations=counts)

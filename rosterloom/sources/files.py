@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 
 from pyspark.sql import SparkSession
 
@@ -28,17 +29,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 class Journal:
-    """A folder of numbered JSON entries. An entry appears whole or not at all, and never changes."""
+    """A folder of numbered JSON entries. Each appears whole or not at all, and never changes."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
     def __len__(self) -> int:
-        system, folder = _locate(self.spark, self.folder)
-        if not system.exists(folder):
-            return 0
-        only_entries = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")("*.json")
-        return len(system.listStatus(folder, only_entries))
+        # Entries have no gaps, so a few probes find the end without listing a long history.
+        bound = 1
+        while not self._lacks(bound - 1):
+            bound *= 2
+        return bisect_left(range(bound - 1), True, lo=bound // 2, key=self._lacks)
 
     def read(self, number: int) -> dict:
         """The entry with this number, counted from 0."""
@@ -61,5 +62,8 @@ class Journal:
         if system.exists(path) or not system.rename(pending, path):
             raise FileExistsError(f"another writer has added {self._path(number)}")
 
+    def _lacks(self, number: int) -> bool:
+        return not is_file(self.spark, self._path(number))
+
     def _path(self, number: int) -> str:
         return f"{self.folder}/{number:08d}.json"

@@ -18,7 +18,7 @@ _URL_SAFE = "%/:?#[]@!$&'()*+,;=~"
 
 @dataclass(frozen=True)
 class HttpFetcher:
-    """Gets a page, following redirects and verifying certificates. Retries wait longer each time."""
+    """Gets a page, following redirects and verifying certificates. Retries back off."""
 
     timeout_seconds: float = 30.0
     backoff_seconds: float = 1.0

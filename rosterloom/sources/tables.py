@@ -12,6 +12,7 @@ Each table has one writer at a time.
 """
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby
@@ -66,15 +67,16 @@ class Table:
         names = list_names(self.spark, f"{self.path}/_data")
         return [self._located(name) for name in names if name not in used]
 
-    def read(self, if_absent: StructType | str | None = None) -> DataFrame:
+    def read(self, if_absent: StructType | str | None = None, skip: int = 0) -> DataFrame:
         """The table as it is now; later commits do not affect the frame.
 
-        Before the first commit this is an error, unless ``if_absent`` gives a schema.
+        Before the first commit this is an error, unless ``if_absent`` gives a schema. ``skip``
+        leaves out that many of the oldest folders.
         """
         version = self.version()
         if version:
             manifest = self._manifest(version)
-            return self._scan(manifest["folders"], StructType.fromJson(manifest["schema"]))
+            return self._scan(manifest["folders"][skip:], StructType.fromJson(manifest["schema"]))
         if if_absent is None:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
         return empty_frame(self.spark, if_absent)
@@ -106,6 +108,11 @@ class Table:
         stored = self._manifest(draft.version)["folders"]
         draft.commit(keep=[name for name in stored if name.split("/")[1] not in renewed], **marks)
 
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], skip: int = 0) -> None:
+        """Merge all folders but the oldest ``skip`` into one, by way of ``change``."""
+        kept = self._manifest(self.version())["folders"][:skip]
+        self.stage(change(self.read(skip=skip))).commit(keep=kept)
+
     def partitions(self) -> list[str]:
         """The values, as text, that :meth:`replace_partitions` has stored a folder for."""
         return sorted(folder.rpartition("=")[2] for folder in self.folders())

@@ -30,39 +30,45 @@ def latest_visits(blocks: DataFrame) -> DataFrame:
 
 
 def _contributions(blocks: DataFrame, sign: int) -> DataFrame:
-    tests = [F.lit(True), F.isnotnull("number_value"), ~is_whole("number_value"), is_present("text_value")]
-    counts = [(F.count_if(test) * sign).alias(name) for name, test in zip(_COUNTS, tests)]
+    counted = {
+        "slugs": F.lit(True),
+        "numbers": F.isnotnull("number_value"),
+        "fractions": ~is_whole("number_value"),
+        "words": is_present("text_value"),
+    }
+    counts = [(F.count_if(counted[name]) * sign).alias(name) for name in _COUNTS]
     return split_value(visit_cells(blocks)).groupBy("label").agg(*counts)
 
 
+def _types_from(contributions: DataFrame) -> DataFrame:
+    column_type = (
+        F.when(F.col("words") > 0, "string")
+        .when(F.col("fractions") > 0, "double")
+        .otherwise("bigint")
+    )
+    counts = contributions.groupBy("label").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    return counts.where("slugs > 0").withColumn("column_type", column_type)
+
+
 def apply_blocks(arrived: DataFrame, batch_id: int, store: Store) -> None:
     """Move the counts in ``column_types`` by a batch, then store its slugs' latest containers.
 
     The counts go first because they are worked out from the old containers.
     """
-    types = store.table("column_types")
-    containers = KeyedTable(
-        store.table("latest_containers"), SCHEMAS["block_archive"], ["slug", "section_no", "block_pos"]
-    )
+    types, place = store.table("column_types"), ["slug", "section_no", "block_pos"]
+    containers = KeyedTable(store.table("latest_containers"), SCHEMAS["block_archive"], place)
     if has_batch(containers, batch_id):
         return
-    old = containers.read(matching=arrived.select("slug").distinct())
-    new = materialize(latest_visits(old.unionByName(arrived)))
+    old = None
+    if containers.table.exists():
+        old = materialize(containers.read(matching=arrived.select("slug").distinct()))
+        arrived = arrived.unionByName(old)
+    new = materialize(latest_visits(arrived))
     if not has_batch(types, batch_id):
-        column_type = (
-            F.when(F.col("words") > 0, "string").when(F.col("fractions") > 0, "double").otherwise("bigint")
-        )
-        types.replace(
-            types.read(if_absent=_TYPES)
-            .drop("column_type")
-            .union(_contributions(old, -1))
-            .union(_contributions(new, 1))
-            .groupBy("label")
-            .agg(*(F.sum(name).alias(name) for name in _COUNTS))
-            .where("slugs > 0")
-            .withColumn("column_type", column_type),
-            batch=batch_id,
-        )
+        counts = _contributions(new, 1)
+        if old is not None:
+            counts = counts.union(_contributions(old, -1)).union(types.read().drop("column_type"))
+        types.replace(_types_from(counts), batch=batch_id)
     containers.upsert(new, delete=old, batch=batch_id)
 
 
@@ -75,7 +81,9 @@ def start_column_types(streams: Streams) -> StreamingQuery:
     )
 
 
-def stream_type_inference(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_type_inference(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Bring ``column_types`` up to date: each label's type over all athletes' current cells."""
     store = Store(spark, out_dir)
     finish(start_column_types(Streams(data_dir, store)))

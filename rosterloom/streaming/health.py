@@ -13,7 +13,8 @@ from rosterloom.operators.skew import salted_join
 from rosterloom.operators.upsert import KeyedTable
 from rosterloom.sources.scratch import materialize
 from rosterloom.sources.tables import Store
-from rosterloom.streaming.runner import Streams, finish, has_batch, time_range
+from rosterloom.streaming.runner import Streams, finish, has_batch
+from rosterloom.streaming.timeline import recall, remember, time_range
 
 BURST_GAP = timedelta(minutes=10)
 MIN_OUTAGE_FAILURES = 5
@@ -84,26 +85,28 @@ def _spans(intervals: DataFrame, start: str, end: str) -> DataFrame:
 
 def apply_failures(arrived: DataFrame, batch_id: int, store: Store) -> None:
     """Store a batch of failures, and work out anew only the bursts that it can touch."""
-    failures, bursts = store.table("failures"), failure_bursts(store)
-    if has_batch(bursts, batch_id):
-        return
+    past, bursts = f"{store.path}/stream_history/failures", failure_bursts(store)
     arrived = materialize(arrived)
-    if not has_batch(failures, batch_id):
-        failures.append(arrived, batch=batch_id)
+    if has_batch(bursts, batch_id) or arrived.isEmpty():
+        return
+    remember(arrived, past)
     if not bursts.table.exists():
         bursts.upsert(find_bursts(arrived), batch=batch_id)
         return
 
+    start, end = F.col("start"), F.col("end")
     spans, stored = _spans(arrived, "fetched_at", "fetched_at"), bursts.read()
-    near = (F.col("ended_at") > F.col("start") - BURST_GAP) & (F.col("started_at") < F.col("end") + BURST_GAP)
+    near = (F.col("ended_at") > start - BURST_GAP) & (F.col("started_at") < end + BURST_GAP)
     touched = materialize(stored.join(spans, "listing_id").where(near).select(*stored.columns))
     widened = spans.union(touched.select("listing_id", "started_at", "ended_at"))
     spans = materialize(_spans(widened, "start", "end"))
-    nearby = failures.read().where(F.col("fetched_at").between(*time_range(spans, "start", "end")))
-    inside = salted_join(nearby, spans, ["listing_id"], ["fetch_id"]).where(
-        F.col("fetched_at").between(F.col("start"), F.col("end"))
+    failures = (
+        recall(arrived, past, *time_range(spans, "start", "end"))
+        .transform(salted_join, spans, ["listing_id"], ["fetch_id"])
+        .where(F.col("fetched_at").between(start, end))
+        .select(*arrived.columns)
     )
-    bursts.upsert(find_bursts(inside.select(*arrived.columns)), delete=touched, batch=batch_id)
+    bursts.upsert(find_bursts(failures), delete=touched, batch=batch_id)
 
 
 def start_outages(streams: Streams) -> StreamingQuery:
@@ -116,7 +119,9 @@ def start_outages(streams: Streams) -> StreamingQuery:
     )
 
 
-def stream_fetch_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_fetch_health(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Bring ``fetch_health`` up to date: requests, failures and response times per ten minutes."""
     store = Store(spark, out_dir)
     finish(start_health(Streams(data_dir, store)))

@@ -50,7 +50,9 @@ def landed(store: Store, destination: str) -> DataFrame:
     return rows.withColumn("destination", F.lit(destination))
 
 
-def stream_fetch_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_fetch_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Land the profile fetches that have arrived, and list where each one went."""
     streams = Streams(data_dir, Store(spark, out_dir))
     finish(start_pages(streams), start_quarantine(streams))

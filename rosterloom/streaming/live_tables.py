@@ -12,7 +12,7 @@ from rosterloom.operators.attributes import split_value, with_cells
 from rosterloom.operators.frontier import FETCH_ORDER, is_good_page, latest_pages
 from rosterloom.operators.upsert import KeyedTable
 from rosterloom.plans.cards import extract_cards, with_slugs
-from rosterloom.site import CARD_FIELDS, RINGSIDE, Site
+from rosterloom.sites import CARD_FIELDS, RINGSIDE, Site
 from rosterloom.sources.inputs import read_input
 from rosterloom.sources.tables import Store
 from rosterloom.streaming.runner import Streams, finish
@@ -37,10 +37,10 @@ def live_stats(store: Store) -> KeyedTable:
 def start_roster(streams: Streams, site: Site = RINGSIDE) -> StreamingQuery:
     """Upsert the slugs on arriving listing pages. A late page counts but overwrites nothing."""
     rules = read_input(streams.store.spark, streams.data_dir, "slug_rules")
-    pages = streams.read("listing_fetches").select(*FETCH_ORDER, "html").dropDuplicates(["fetch_id"])
+    pages = streams.read("listing_fetches").select(*FETCH_ORDER, "html")
     newest = F.max_by(F.struct(*CARD_FIELDS, "fetch_id"), F.struct(*FETCH_ORDER, "card_pos"))
     athletes = (
-        with_slugs(extract_cards(pages, site), rules)
+        with_slugs(extract_cards(pages.dropDuplicates(["fetch_id"]), site), rules)
         .groupBy("slug")
         .agg(
             newest.alias("card"),
@@ -61,8 +61,8 @@ def start_stats(streams: Streams, site: Site = RINGSIDE) -> StreamingQuery:
     def apply(fetches: DataFrame, _: int) -> None:
         table.upsert(with_cells(latest_pages(fetches, ["url"], *FETCH_ORDER), site.sections))
 
-    pages = streams.read("profile_fetches").where(is_good_page()).select("url", *FETCH_ORDER, "html")
-    return streams.each_batch(pages, "live_stats", apply)
+    pages = streams.read("profile_fetches").where(is_good_page())
+    return streams.each_batch(pages.select("url", *FETCH_ORDER, "html"), "live_stats", apply)
 
 
 def stream_roster(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -72,7 +72,9 @@ def stream_roster(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return live_roster(store).read()
 
 
-def stream_stats_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_stats_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Bring ``live_stats`` up to date, and return it one cell per row."""
     store = Store(spark, out_dir)
     finish(start_stats(Streams(data_dir, store)))

@@ -16,11 +16,12 @@ from rosterloom.operators.ordering import with_running
 from rosterloom.operators.skew import salted_join
 from rosterloom.operators.upsert import KeyedTable
 from rosterloom.plans.cards import extract_cards, with_slugs
-from rosterloom.site import RINGSIDE, Site
+from rosterloom.sites import RINGSIDE, Site
 from rosterloom.sources.inputs import read_input
 from rosterloom.sources.scratch import materialize
 from rosterloom.sources.tables import Store
-from rosterloom.streaming.runner import Streams, finish, has_batch, time_range
+from rosterloom.streaming.runner import Streams, finish, has_batch
+from rosterloom.streaming.timeline import instant, recall, remember, time_range
 
 MAX_WAIT = timedelta(hours=1)
 
@@ -57,25 +58,21 @@ def match_cards(sightings: DataFrame) -> DataFrame:
 
 def apply_sightings(arrived: DataFrame, batch_id: int, store: Store) -> None:
     """Store a batch of cards and profile fetches, and match anew the cards that it can affect."""
-    sightings, matches = store.table("sightings"), card_matches(store)
-    if has_batch(matches, batch_id):
+    past, matches = f"{store.path}/stream_history/sightings", card_matches(store)
+    affected = arrived = materialize(arrived)
+    if has_batch(matches, batch_id) or arrived.isEmpty():
         return
-    arrived = materialize(arrived)
-    if not has_batch(sightings, batch_id):
-        sightings.append(arrived, batch=batch_id)
-    if not matches.table.exists():
-        matches.upsert(match_cards(arrived), batch=batch_id)
-        return
-
-    # A card from up to an hour before the batch may gain a match, and a card in the batch may find
-    # one up to an hour after it.
-    earliest, latest = time_range(arrived, "fetched_at", "fetched_at")
-    affected = (
-        sightings.read()
-        .where(F.col("fetched_at").between(earliest - MAX_WAIT, latest + MAX_WAIT))
-        .where(~F.col("is_card") | (F.col("fetched_at") <= latest))
-    )
-    affected = salted_join(affected, arrived.select(*_ATHLETE).distinct(), _ATHLETE, ["fetch_id"], "left_semi")
+    remember(arrived, past)
+    if matches.table.exists():
+        # A card from up to an hour before the batch may gain a match, and a card in the batch may
+        # find one up to an hour after it.
+        earliest, latest = time_range(arrived, "fetched_at", "fetched_at")
+        athletes = arrived.select(*_ATHLETE).distinct()
+        affected = (
+            recall(arrived, past, earliest - MAX_WAIT, latest + MAX_WAIT)
+            .where(~F.col("is_card") | (F.col("fetched_at") <= instant(latest)))
+            .transform(salted_join, athletes, _ATHLETE, ["fetch_id"], "left_semi")
+        )
     matches.upsert(match_cards(affected), batch=batch_id)
 
 
@@ -83,11 +80,14 @@ def start_matching(streams: Streams, site: Site = RINGSIDE) -> StreamingQuery:
     """Keep ``card_matches`` current. Either side may arrive first, however late."""
     rules = read_input(streams.store.spark, streams.data_dir, "slug_rules")
     pages = streams.read("listing_fetches").select("listing_id", *FETCH_ORDER, "html")
-    cards = with_slugs(extract_cards(pages, site), rules)
-    profiles = streams.read("profile_fetches").where("status = 200").withColumn("slug", site.slug_of())
-    sightings = cards.select(*_ATHLETE, *FETCH_ORDER, F.lit(True).alias("is_card")).union(
-        profiles.select(*_ATHLETE, *FETCH_ORDER, F.lit(False)).where("slug IS NOT NULL")
+    cards = with_slugs(extract_cards(pages, site), rules).withColumn("is_card", F.lit(True))
+    profiles = (
+        streams.read("profile_fetches")
+        .withColumns({"slug": site.slug_of(), "is_card": F.lit(False)})
+        .where("status = 200 AND slug IS NOT NULL")
     )
+    columns = [*_ATHLETE, *FETCH_ORDER, "is_card"]
+    sightings = cards.select(*columns).union(profiles.select(*columns))
     return streams.each_batch(
         sightings,
         "card_matches",

@@ -12,11 +12,12 @@ from html.parser import HTMLParser
 from operator import itemgetter
 
 from rosterloom.plans.web_pages import BLOCKS, FIELDS
-from rosterloom.site import CARD_FIELDS, RINGSIDE
+from rosterloom.sites import CARD_FIELDS, RINGSIDE
 from tests.helpers import load
 from tests.made_up import BASE
 
 when = itemgetter("fetched_at", "fetch_id")
+listing_url = "https://ringside.example/athletes/all?listing={}&page={}".format
 
 
 class Element:
@@ -24,7 +25,11 @@ class Element:
         self.tag, self.attributes, self.descendants, self.text = tag, dict(attributes), [], ""
 
     def find(self, selector):
-        return [inner for inner in self.descendants if inner.tag == selector.tag and inner.fits(selector)]
+        return [
+            inner
+            for inner in self.descendants
+            if inner.tag == selector.tag and inner.fits(selector)
+        ]
 
     def fits(self, selector):
         classes = (self.attributes.get("class") or "").split()
@@ -36,7 +41,10 @@ class Element:
 
     def values(self, selector):
         found = self.find(selector)
-        return [(one.attributes.get(selector.attr) or "") if selector.attr else one.text for one in found]
+        return [
+            (one.attributes.get(selector.attr) or "") if selector.attr else one.text
+            for one in found
+        ]
 
     def first(self, selector):
         return next(iter(self.values(selector)), "")
@@ -80,7 +88,11 @@ def parse(html):
 def number(text):
     text = (text or "").strip(" \t\n\r\f\v")
     try:
-        return float(text) if set(text) <= set("0123456789+-.eE") and math.isfinite(float(text)) else None
+        return (
+            float(text)
+            if set(text) <= set("0123456789+-.eE") and math.isfinite(float(text))
+            else None
+        )
     except ValueError:
         return None
 
@@ -109,6 +121,10 @@ def latest(rows, *keys):
     return {itemgetter(*keys)(row): row for row in rows}
 
 
+def listing_pages(data_dir):
+    return latest(fetches(data_dir, "listing"), "listing_id", "page_no")
+
+
 def total_on(page):
     return page and count_in(parse(page["html"]).first(RINGSIDE.counter).partition(" ")[0])
 
@@ -118,7 +134,9 @@ def cards_on(html):
         text = card.first(RINGSIDE.card_fields[name])
         return text if name in ("img", "record") else re.sub("[\"']", "", text.strip())
 
-    return [tuple(field(card, name) for name in CARD_FIELDS) for card in parse(html).find(RINGSIDE.card)]
+    return [
+        tuple(field(card, name) for name in CARD_FIELDS) for card in parse(html).find(RINGSIDE.card)
+    ]
 
 
 def slugger(data_dir):
@@ -193,10 +211,9 @@ def section_extract(data_dir):
 
 
 def listing_frontier(data_dir):
-    pages = latest(fetches(data_dir, "listing"), "listing_id", "page_no")
-    url = "https://ringside.example/athletes/all?listing={}&page={}".format
+    pages = listing_pages(data_dir)
     return [
-        (listing, page_no, total, url(listing, page_no), (listing, page_no) in pages)
+        (listing, page_no, total, listing_url(listing, page_no), (listing, page_no) in pages)
         for listing in sorted({listing for listing, _ in pages})
         if (total := total_on(pages.get((listing, 0)))) is not None
         for page_no in range(total // 11 + 1)
@@ -204,7 +221,7 @@ def listing_frontier(data_dir):
 
 
 def roster_build(data_dir):
-    pages, slug_of = latest(fetches(data_dir, "listing"), "listing_id", "page_no"), slugger(data_dir)
+    pages, slug_of = listing_pages(data_dir), slugger(data_dir)
     roster = {}
     for listing, page_no, _, _, has_page in listing_frontier(data_dir):
         for card in cards_on(pages[listing, page_no]["html"]) if has_page else []:
@@ -214,7 +231,9 @@ def roster_build(data_dir):
 
 
 def stored_roster(data_dir):
-    return [itemgetter("slug", "row_no", *CARD_FIELDS)(row) for row in load(data_dir, "stored_roster")]
+    return [
+        itemgetter("slug", "row_no", *CARD_FIELDS)(row) for row in load(data_dir, "stored_roster")
+    ]
 
 
 def stored_stats(data_dir):
@@ -238,6 +257,16 @@ def stats_build_compat(data_dir):
     return stats_build(data_dir, compat=True)
 
 
+def percent_corrections(data_dir):
+    old, new = (crawled_stats(data_dir, stored_roster(data_dir), mode) for mode in (True, False))
+    return [
+        (slug, label, old[slug].get(label), new[slug].get(label))
+        for slug in new
+        for label in old[slug] | new[slug]
+        if old[slug].get(label) != new[slug].get(label)
+    ]
+
+
 def column_names(roster, stats):
     """The origin, source name, wanted name and final name of each source column."""
     fields = ["slug", "img", "nick-name", "name", "weight-class", "record"]
@@ -258,7 +287,8 @@ def curated_column_names(data_dir):
     columns = column_names(stored_roster(data_dir), stored_stats(data_dir))
     parts = ["wins", "losses", "draws"]
     rows = [(name, origin, source) for origin, source, _, name in columns[:5] + columns[6:]]
-    rows = [row for row in rows if row[0] not in parts] + [(name, "record", "record") for name in parts]
+    rows = [row for row in rows if row[0] not in parts]
+    rows += [(name, "record", "record") for name in parts]
     return [(*row, at) for at, row in enumerate(sorted(rows))]
 
 
@@ -282,7 +312,8 @@ def curated_cells(roster, stats):
     for at, (origin, source, _, name) in enumerate(column_names(roster, stats)):
         if (origin, source) != ("roster", "record"):
             table[name] = [
-                stats[slug].get(source) if origin == "stats" else [slug, *card][at] for slug, _, *card in rows
+                stats[slug].get(source) if origin == "stats" else [slug, *card][at]
+                for slug, _, *card in rows
             ]
     for at, name in enumerate(["wins", "losses", "draws"]):
         table[name] = [str((record_of(row[-1]) or [-1] * 3)[at]) for row in rows]
@@ -294,7 +325,8 @@ def curated_cells(roster, stats):
             kind, values = "string", [(None, text or "-") for text in texts]
         else:
             whole = all(value.is_integer() and abs(value) <= 2**53 for value in numbers)
-            kind, values = "bigint" if whole else "double", [(float(text or -1), None) for text in texts]
+            kind = "bigint" if whole else "double"
+            values = [(float(text or -1), None) for text in texts]
         cells += [(rows[at][0], at, name, kind, *value) for at, value in enumerate(values)]
     return cells
 
@@ -329,10 +361,32 @@ def refresh_resume(data_dir):
     ]
 
 
+def crawl_gaps(data_dir):
+    pages, slug_of = listing_pages(data_dir), slugger(data_dir)
+    gaps = [
+        ("unreadable_counter", listing, listing_url(listing, 0))
+        for listing in {row["listing_id"] for row in load(data_dir, "listing_fetches")}
+        if total_on(pages.get((listing, 0))) is None
+    ]
+    listed_in = {}
+    for listing, page_no, _, url, has_page in listing_frontier(data_dir):
+        if not has_page:
+            gaps.append(("missing_listing_page", listing, url))
+            continue
+        for card in cards_on(pages[listing, page_no]["html"]):
+            listed_in[BASE + slug_of(card)] = listing
+    unfetched = listed_in.keys() - latest(fetches(data_dir, "profile"), "url")
+    return gaps + [("missing_profile", listed_in[url], url) for url in unfetched]
+
+
 def roster_upsert(data_dir):
-    old, new = ({slug: card for slug, _, *card in read(data_dir)} for read in (stored_roster, roster_build))
+    old, new = (
+        {slug: card for slug, _, *card in read(data_dir)} for read in (stored_roster, roster_build)
+    )
     actions = dict.fromkeys(old, "kept") | dict.fromkeys(new, "inserted")
-    actions |= {slug: "unchanged" if old[slug] == new[slug] else "updated" for slug in old.keys() & new}
+    actions |= {
+        slug: "unchanged" if old[slug] == new[slug] else "updated" for slug in old.keys() & new
+    }
     return [(slug, actions[slug], *card) for slug, card in (old | new).items()]
 
 
@@ -361,7 +415,9 @@ def stats_incremental(data_dir):
         old, new = cells_on(before.get(url)), cells_on(page["html"])
         changed = sum(not equal(old[label], new[label]) for label in old.keys() & new)
         counts = [len(new.keys() - old), len(old.keys() - new), changed]
-        action = "skipped" if before.get(url) == page["html"] else "changed" if any(counts) else "same"
+        action = (
+            "skipped" if before.get(url) == page["html"] else "changed" if any(counts) else "same"
+        )
         rows.append((url, run_date, action if url in before else "new", len(new), *counts))
         before[url] = page["html"]
     return rows
@@ -369,7 +425,7 @@ def stats_incremental(data_dir):
 
 def listing_completeness(data_dir):
     pages, rows = latest(fetches(data_dir, "listing"), "listing_id", "run_date", "page_no"), []
-    for crawl in {(row["listing_id"], row["run_date"]) for row in load(data_dir, "listing_fetches")}:
+    for crawl in latest(load(data_dir, "listing_fetches"), "listing_id", "run_date"):
         total = total_on(pages.get((*crawl, 0)))
         if total is None:
             rows.append((*crawl, None, None, None, None, None, "no_counter"))
@@ -390,7 +446,11 @@ def selector_drift(data_dir):
         for name, selector in RINGSIDE.selectors(kind).items():
             previous = None
             for run in sorted({page["run_date"] for page in pages}):
-                hits = [len(parse(page["html"]).find(selector)) for page in pages if page["run_date"] == run]
+                hits = [
+                    len(parse(page["html"]).find(selector))
+                    for page in pages
+                    if page["run_date"] == run
+                ]
                 hit = len(hits) - hits.count(0)
                 rows.append((kind, run, name, len(hits), hit, sum(hits), hit / len(hits), previous))
                 previous = hit / len(hits)
@@ -399,7 +459,10 @@ def selector_drift(data_dir):
 
 def opponent_links(data_dir):
     pages = latest(fetches(data_dir, "profile", good=True), "url")
-    return {url: set(parse(page["html"]).values(RINGSIDE.opponent_link)) - {""} for url, page in pages.items()}
+    return {
+        url: set(parse(page["html"]).values(RINGSIDE.opponent_link)) - {""}
+        for url, page in pages.items()
+    }
 
 
 def link_discovery(data_dir):
@@ -408,7 +471,11 @@ def link_discovery(data_dir):
     seen, rows, depth = set(level), [], 0
     while level:
         depth += 1
-        level = {url: parent for parent in sorted(level, reverse=True) for url in links.get(parent, set()) - seen}
+        level = {
+            url: parent
+            for parent in sorted(level, reverse=True)
+            for url in links.get(parent, set()) - seen
+        }
         rows += [(url, depth, parent, url in links) for url, parent in level.items()]
         seen |= level.keys()
     return rows
@@ -423,7 +490,9 @@ def opponent_rank(data_dir):
         for url, targets in links.items():
             received.update({target: scores[url] / len(targets) for target in targets})
         unshared = sum(scores[url] for url, targets in links.items() if not targets)
-        scores = {url: (0.15 + 0.85 * unshared) / len(links) + 0.85 * received[url] for url in links}
+        scores = {
+            url: (0.15 + 0.85 * unshared) / len(links) + 0.85 * received[url] for url in links
+        }
     links_in = Counter(target for targets in links.values() for target in targets)
     return [(url, links_in[url], len(links[url]), scores[url]) for url in links]
 
@@ -442,14 +511,20 @@ def slug_repair(data_dir):
     served = {url.removeprefix(BASE) for url in urls if url.startswith(BASE)}
     slugs, rows = {slug for slug, *_ in stored_roster(data_dir)}, []
     for slug in slugs - served - {""}:
-        near = [(edits, other) for other in served - slugs if (edits := edit_distance(slug, other)) <= 2]
+        near = [
+            (edits, other) for other in served - slugs if (edits := edit_distance(slug, other)) <= 2
+        ]
         rows.append((slug, *min(near, default=(None, None))[::-1], len(near)))
     return rows
 
 
 def sightings(data_dir):
     slug_of = slugger(data_dir)
-    return [(slug_of(card), card, row) for row in fetches(data_dir, "listing") for card in cards_on(row["html"])]
+    return [
+        (slug_of(card), card, row)
+        for row in fetches(data_dir, "listing")
+        for card in cards_on(row["html"])
+    ]
 
 
 def stream_roster(data_dir):
@@ -475,6 +550,8 @@ def stream_card_profile_join(data_dir):
             profiles[row["listing_id"], row["url"]].append(when(row))
     for slug, _, page in sightings(data_dir):
         listed_at, options = page["fetched_at"], profiles[page["listing_id"], BASE + slug]
-        in_time = [option for option in options if listed_at <= option[0] <= listed_at + timedelta(hours=1)]
+        in_time = [
+            option for option in options if listed_at <= option[0] <= listed_at + timedelta(hours=1)
+        ]
         rows.add((page["fetch_id"], slug, listed_at, *min(in_time, default=(None, None))[::-1]))
     return list(rows)

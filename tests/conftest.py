@@ -6,7 +6,7 @@ import pytest
 from rosterloom.session import build_session
 from rosterloom.sources.inputs import SCHEMAS
 from rosterloom.sources.tables import Store
-from tests.helpers import load, settings, write_inputs
+from tests.helpers import add_file, load, settings, write_inputs
 from tests.made_up import awkward_tables
 
 # Tiny tables would otherwise be broadcast, and merged into a single partition.
@@ -86,13 +86,13 @@ def mixed_dir(tmp_path_factory):
     folder = write_inputs(tmp_path_factory.mktemp("mixed"), **awkward)
     for name, rows in awkward.items():
         taken = {row["slug"] for row in rows if "slug" in row}
-        write_inputs(folder, **{name: [row for row in load(sample, name) if row.get("slug") not in taken]})
+        add_file(folder, name, [row for row in load(sample, name) if row.get("slug") not in taken])
     return folder
 
 
 @pytest.fixture
 def data_dir(request):
-    """A data folder to compare jobs on. Those with awkward rows are planned as if they were large."""
+    """A data folder to compare jobs on. Awkward rows are planned as if there were many."""
     if request.param in ("awkward", "mixed"):
         request.getfixturevalue("as_if_large")
     return request.getfixturevalue(f"{request.param}_dir")

@@ -67,7 +67,9 @@ def assert_rows(actual, expected):
     """Compare a DataFrame with tuples in any order, allowing for rounding in doubles."""
 
     def order(row):
-        return repr([float(f"{cell:.6g}") + 0.0 if isinstance(cell, float) else cell for cell in row])
+        return repr(
+            [float(f"{cell:.6g}") + 0.0 if isinstance(cell, float) else cell for cell in row]
+        )
 
     def same(one, other):
         if isinstance(one, float) and isinstance(other, float):

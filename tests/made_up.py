@@ -4,7 +4,7 @@ import random
 from datetime import date, datetime, timedelta
 from itertools import count
 
-from rosterloom.site import CARD_FIELDS, RINGSIDE
+from rosterloom.sites import CARD_FIELDS, RINGSIDE
 
 BASE = RINGSIDE.profile_base
 START = datetime(2024, 3, 3)
@@ -65,18 +65,65 @@ def athlete(slug, row_no, **columns):
     return {"slug": slug, "row_no": row_no, **dict.fromkeys(CARD_FIELDS, ""), **columns}
 
 
+def bio_field(slug, label, value, seen_at=START):
+    """An archived container from the last section of a profile."""
+    place = {"slug": slug, "seen_at": seen_at, "section_no": 4, "block_pos": 0}
+    return place | {"label_texts": [label], "value_texts": [value]}
+
+
 def stats(slug, values):
     return [{"slug": slug, "label": label, "val": str(val)} for label, val in values.items()]
 
 
-NAMES = ["Ana Reyes", " Kit O'Dell\n", "José  Lima Jr.", "\xa0Мира Вук", '" Ace "', "None", "", None]
+NAMES = [
+    "Ana Reyes",
+    " Kit O'Dell\n",
+    "José  Lima Jr.",
+    "\xa0Мира Вук",
+    '" Ace "',
+    "None",
+    "",
+    None,
+]
 NAMES += ["Ana Reye", "😀 Zed", "ｚ Wide", "12", "a", *(f"Extra {letter}" for letter in "abcdefgh")]
 NICKNAMES = ['"Twin"', "Twin", "twin", "Big Gear", "", None, "None", 'a,"b"\r\nc\\']
 CLASSES = ["Flyweight", "Flyweight", "\nFlyweight\n", "flyweight", "Women's", "-", "None", "", None]
-BROKEN_RECORDS = ["", None, "20-3", " 1-2-3", "1–2–3", "1-2-3x", "1-2-3\n", "1234567890-0-0", "1-2-3-x"]
-LABELS = ["Age", "AGE", " Age\xa0", "Height", "Weight", "Reach", "KO/TKO", "KO TKO", "ko-tko-2", "SUB"]
+BROKEN_RECORDS = [
+    "",
+    None,
+    "20-3",
+    " 1-2-3",
+    "1–2–3",
+    "1-2-3x",
+    "1-2-3\n",
+    "1234567890-0-0",
+    "1-2-3-x",
+]
+LABELS = [
+    "Age",
+    "AGE",
+    " Age\xa0",
+    "Height",
+    "Weight",
+    "Reach",
+    "KO/TKO",
+    "KO TKO",
+    "ko-tko-2",
+    "SUB",
+]
 LABELS += ["DEC", "Sig. Str. Landed", "sig-str-landed-pm", "Sig. Strikes Landed", "Status", "slug"]
-LABELS += ["Sig. Strikes Attempted", "name", "Name", "record", "Wins", "wins", "`a`.b", ".", "", " "]
+LABELS += [
+    "Sig. Strikes Attempted",
+    "name",
+    "Name",
+    "record",
+    "Wins",
+    "wins",
+    "`a`.b",
+    ".",
+    "",
+    " ",
+]
 NUMBERS = ["0", "-0", "1", "2", "3", "72", "72.00", " 72. ", ".5", "+7.2e1", "-1", "1e17", "500"]
 WORDS = ["", "None", "none", "-", "1,200", "1_000", "nan", "inf", "12d", "0x1p3", "1e999", "１２"]
 WORDS += ["57%", "57.9%", "100%", "5%", "5 %", "%", "x%", "4 (57%)", " 4", 'say "hi",\nthen é']
@@ -126,7 +173,15 @@ def awkward_tables(seed):
 
     slugs = [(name or "").strip().replace("'", "").lower().replace(" ", "-") for name in NAMES]
     slugs = list(dict.fromkeys(slugs + ["ana-reyes-twin"] + [f"ana-rey{at}" for at in range(25)]))
-    counters = ["23 Athletes", "22", "10 Athletes", "0 Athletes", " 5 Athletes", "1,200 Athletes", None]
+    counters = [
+        "23 Athletes",
+        "22",
+        "10 Athletes",
+        "0 Athletes",
+        " 5 Athletes",
+        "1,200 Athletes",
+        None,
+    ]
     listing_fetches = [
         listing_fetch(
             page_no=rng.choice([0, 0, 1, 2, 3, -1]),
@@ -135,7 +190,8 @@ def awkward_tables(seed):
         for _ in range(120)
     ]
     bodies = [
-        "".join(container(rng.randint(0, 4), *texts()) for _ in range(8)) + links(*rng.sample(slugs, 1))
+        "".join(container(rng.randint(0, 4), *texts()) for _ in range(8))
+        + links(*rng.sample(slugs, 1))
         for _ in slugs
     ]
     profile_fetches = []
@@ -144,17 +200,28 @@ def awkward_tables(seed):
         html = skewed([own, own, own + "<!-- served at noon -->", rng.choice(bodies)])
         target = BASE + rng.choice(slugs) if rng.random() < 0.6 else None
         profile_fetches.append(profile_fetch(slug=slug, redirect_to=target, **request(html)))
-    profile_fetches.append(profile_fetch(next(ids), "", bodies[1], url="https://elsewhere.example/a"))
+    profile_fetches.append(
+        profile_fetch(next(ids), "", bodies[1], url="https://elsewhere.example/a")
+    )
 
     runs = [date(2023, 4, 9) + timedelta(days) for days in (0, 1, 30, 61, 62, 200, 300)]
     steady = [card_fields() | {"name": f"Steady {at}"} for at in range(4)]
     card_archive = [
-        {"listing_id": -(at // 12), "run_date": run, "page_no": at // 4 % 3, "card_pos": at % 4, **fields}
+        {
+            "listing_id": -(at // 12),
+            "run_date": run,
+            "page_no": at // 4 % 3,
+            "card_pos": at % 4,
+            **fields,
+        }
         for run in runs
         for at, fields in enumerate(rng.sample(steady, 3) + [card_fields() for _ in range(30)])
     ]
     visits = {
-        (skewed(slugs[:12]), datetime.fromordinal(rng.choice(runs).toordinal()) + timedelta(hours=hour))
+        (
+            skewed(slugs[:12]),
+            datetime.fromordinal(rng.choice(runs).toordinal()) + timedelta(hours=hour),
+        )
         for hour in rng.choices([0, 0, 5, 23], k=60)
     }
     block_archive = [
@@ -164,15 +231,26 @@ def awkward_tables(seed):
         for at in rng.sample(range(15), rng.choice([1, 10, 15]))
     ]
     stored_roster = [
-        athlete(slug, rng.randint(0, 50), **{name: text or "" for name, text in card_fields().items()})
+        athlete(
+            slug, rng.randint(0, 50), **{name: text or "" for name, text in card_fields().items()}
+        )
         for slug in slugs[:22] + slugs[-4:]
     ]
     stored_stats = [
-        {"slug": slug, "label": label, "val": value(label) if label and rng.random() < 0.95 else None}
+        {
+            "slug": slug,
+            "label": label,
+            "val": value(label) if label and rng.random() < 0.95 else None,
+        }
         for slug in slugs[2:30]
         for label in skewed([rng.sample(LABELS[:-2], 20)] * 5 + [[None]])
     ]
-    rules = [("ana-reyes", "Twin"), ("ana-reyes", "Twin"), ("ana-reyes-twin", "Twin"), ("", "Big Gear")]
+    rules = [
+        ("ana-reyes", "Twin"),
+        ("ana-reyes", "Twin"),
+        ("ana-reyes-twin", "Twin"),
+        ("", "Big Gear"),
+    ]
     return {
         "listing_fetches": with_copies(listing_fetches),
         "profile_fetches": with_copies(profile_fetches),
@@ -181,14 +259,49 @@ def awkward_tables(seed):
         "stored_roster": stored_roster,
         "stored_stats": stored_stats + stats(slugs[29], {"Only outside the roster": 1}),
         "slug_rules": [{"slug": slug, "nick_name": nick_name} for slug, nick_name in rules],
-        "pages": [{"page_id": next(ids), "html": tag_soup(rng) if at else None} for at in range(200)],
+        "pages": [
+            {"page_id": next(ids), "html": tag_soup(rng) if at else None} for at in range(200)
+        ],
     }
 
 
-SOUP = ["<p>", "</p>", "<P >", "<li>", "</li>", "<h1>", "</h1>", "<footer>", "</footer>", "</div>", "<b>"]
-SOUP += ['<div class="x ad">', "<DIV CLASS=ad>", "<div class='Ad'>", '<div class="add">', "<div class=ad/>"]
-SOUP += ['<div title="a>b" class="ad"/>', "<br>", "</br>", "<p/>", "<img>", '<img src="a&amp;b">', "<a>"]
-SOUP += ["<a href=/x/>", "<a HREF = 'y'>", "<a href>", "</a>", '<html lang="de">', "<!DOCTYPE html>"]
+SOUP = [
+    "<p>",
+    "</p>",
+    "<P >",
+    "<li>",
+    "</li>",
+    "<h1>",
+    "</h1>",
+    "<footer>",
+    "</footer>",
+    "</div>",
+    "<b>",
+]
+SOUP += [
+    '<div class="x ad">',
+    "<DIV CLASS=ad>",
+    "<div class='Ad'>",
+    '<div class="add">',
+    "<div class=ad/>",
+]
+SOUP += [
+    '<div title="a>b" class="ad"/>',
+    "<br>",
+    "</br>",
+    "<p/>",
+    "<img>",
+    '<img src="a&amp;b">',
+    "<a>",
+]
+SOUP += [
+    "<a href=/x/>",
+    "<a HREF = 'y'>",
+    "<a href>",
+    "</a>",
+    '<html lang="de">',
+    "<!DOCTYPE html>",
+]
 SOUP += ["<!-- <p>no</p> -->", '<script>"</p><p>"</script>', "<STYLE>p>li{}</STYLE>", "<script/>"]
 SOUP += ["text ", " é\n", "&amp;", "&#8217;", "&nbsp;", "a < b", "&unknown; ", "<?pi?>", "</>"]
 

@@ -13,9 +13,17 @@ from rosterloom.crawl import live, page_store, selectors
 from rosterloom.operators.attributes import with_cells
 from rosterloom.operators.fetch import fetch_pages
 from rosterloom.plans.cards import extract_cards
-from rosterloom.site import RINGSIDE
+from rosterloom.sites import RINGSIDE
 from rosterloom.sources.http import HttpFetcher
-from tests.helpers import Stopped, assert_rows, frame, load, rows_of, stop_before_commit, write_inputs
+from tests.helpers import (
+    Stopped,
+    assert_rows,
+    frame,
+    load,
+    rows_of,
+    stop_before_commit,
+    write_inputs,
+)
 from tests.made_up import card, listing, listing_fetch, profile, profile_fetch
 
 DAY = 1440
@@ -27,7 +35,9 @@ def test_failures_are_retried_and_answers_are_not(spark):
             raise TimeoutError
         return {"gone": 404, "busy": 503}.get(url, 200), url
 
-    attempts = fetch_pages(frame(spark, "url string", "ok", "slow", "dead", "gone", "busy"), fetcher).checkpoint()
+    attempts = fetch_pages(
+        frame(spark, "url string", "ok", "slow", "dead", "gone", "busy"), fetcher
+    ).checkpoint()
     assert attempts.count() == 13
     assert_rows(
         attempts.where("is_last").select("url", "attempt", "status", "html", "error"),
@@ -66,18 +76,30 @@ def test_a_restart_fetches_only_what_is_not_stored(spark, store):
 
 
 def test_a_crawl_logs_every_request_and_mends_itself_when_run_again(spark, tmp_path):
-    pages = {"7-0": listing("11 Athletes", card("José Lima")), "7-1": listing(None, card("Kit")), "josé-lima": "é"}
+    pages = {
+        "7-0": listing("11 Athletes", card("José Lima")),
+        "7-1": listing(None, card("Kit")),
+        "josé-lima": "é",
+    }
     for name, html in pages.items():
         (tmp_path / name).write_text(html, encoding="utf-8")
     root = tmp_path.as_uri()
     site = replace(RINGSIDE, listing_url=root + "/{listing_id}-{page_no}", profile_base=root + "/")
-    crawl = live.Crawl(spark, str(tmp_path / "logs"), date(2024, 3, 3), HttpFetcher(backoff_seconds=0), site)
+    crawl = live.Crawl(
+        spark, str(tmp_path / "logs"), date(2024, 3, 3), HttpFetcher(backoff_seconds=0), site
+    )
 
     def run():
-        requests = crawl.run(frame(spark, "listing_id bigint", 7), frame(spark, "slug string, nick_name string"))
+        requests = crawl.run(
+            frame(spark, "listing_id bigint", 7), frame(spark, "slug string, nick_name string")
+        )
         return requests.select("kind", F.substring_index("url", "/", -1), "attempt", "status")
 
-    logged = [("listing", "7-0", 1, 200), ("listing", "7-1", 1, 200), ("profile", "josé-lima", 1, 200)]
+    logged = [
+        ("listing", "7-0", 1, 200),
+        ("listing", "7-1", 1, 200),
+        ("profile", "josé-lima", 1, 200),
+    ]
     logged += [("profile", "kit", attempt, None) for attempt in (1, 2, 3, 4)]
     assert_rows(run(), logged)
     (tmp_path / "kit").write_text("back")
@@ -90,15 +112,23 @@ def test_a_crawl_logs_every_request_and_mends_itself_when_run_again(spark, tmp_p
 def test_the_page_store_keeps_each_version_unaltered(spark, store, awkward_dir):
     page_store.page_store_compact(spark, awkward_dir, store.path)
     stored = rows_of(store.table("page_versions").read().select("html", "html_sha256"))
-    assert stored and all(hashlib.sha256(html.encode()).hexdigest() == digest for html, digest in stored)
+    assert (
+        stored
+        and all(hashlib.sha256(html.encode()).hexdigest() == digest for html, digest in stored)
+    )
 
 
 def test_selectors_learned_from_some_pages_read_pages_never_seen(spark, tmp_path):
     def redesigned(html):
-        return html.replace("c-bio__text", "bio-value wide").replace("image-style-teaser", "portrait")
+        return html.replace("c-bio__text", "bio-value wide").replace(
+            "image-style-teaser", "portrait"
+        )
 
     def biography(at):
-        return f'<h1 class="town">Town {at}</h1>' + profile((4, "Age", at), (4, "Hometown", f"Town {at}"))
+        return (
+            f'<h1 class="town">Town {at}</h1>'
+            + profile((4, "Age", at), (4, "Hometown", f"Town {at}"))
+        )
 
     cards = listing("6", *(card(f"Name {at}", img=f"/{at}.png") for at in range(6)))
     data = write_inputs(
@@ -114,7 +144,12 @@ def test_selectors_learned_from_some_pages_read_pages_never_seen(spark, tmp_path
         [("img", "img", "portrait", 1.0, True), ("meta_value", "div", "bio-value wide", 1.0, True)],
     )
 
+    recovered = selectors.stats_recovered(spark, data).where("label = 'Age'")
+    assert_rows(recovered.select("number_value"), [(float(at),) for at in range(8)])
+
     site, unseen = selectors.repaired_site(proposals), biography(50) + card("New", img="/new.png")
     pages = frame(spark, "html string", unseen, redesigned(unseen))
-    assert_rows(with_cells(pages, site.sections).select(F.map_values("cells")), [(["50", "Town 50"],)] * 2)
+    assert_rows(
+        with_cells(pages, site.sections).select(F.map_values("cells")), [(["50", "Town 50"],)] * 2
+    )
     assert_rows(extract_cards(pages, site).select("img"), [("/new.png",)] * 2)

@@ -10,7 +10,7 @@ from rosterloom.analytics.duckdb_sql import NUMERIC_STATS
 from rosterloom.history.duckdb_sql import POSITIONS
 from rosterloom.quality import sketches
 from tests.helpers import load, rows_of, run_sql, write_inputs
-from tests.made_up import START, athlete, stats
+from tests.made_up import athlete, bio_field, stats
 
 PAIRS = f"""
 SELECT strftime(seen_at, '%Y-%m'), label, slug, raw_value FROM ({POSITIONS})
@@ -23,8 +23,7 @@ def archive_dir(awkward_dir, tmp_path_factory):
     """The awkward containers, and a label with more different values than a sketch has room for."""
     shares = ["five"] * 50 + ["under four"] * 39 + [""] * 200
     crowd = [
-        {"slug": f"s{at}", "seen_at": START, "section_no": 4, "block_pos": 0, "label_texts": ["Purse"]}
-        | {"value_texts": [shares[at % 1000] if at % 1000 < len(shares) else str(at)]}
+        bio_field(f"s{at}", "Purse", shares[at % 1000] if at % 1000 < len(shares) else str(at))
         for at in range(60_000)
     ]
     blocks = load(awkward_dir, "block_archive") + crowd
@@ -37,7 +36,9 @@ def test_distinct_counts_are_within_five_percent(spark, archive_dir):
         for period in (month, "all"):
             groups[period, label].append(pair)
     estimates = rows_of(sketches.label_cardinality_approx(spark, archive_dir))
-    assert sorted(row[:3] for row in estimates) == sorted((*key, len(groups[key])) for key in groups)
+    assert (
+        sorted(row[:3] for row in estimates) == sorted((*key, len(groups[key])) for key in groups)
+    )
     for period, label, _, *counts in estimates:
         for estimate, column in zip(counts, zip(*groups[period, label])):
             assert estimate == pytest.approx(len(set(column)), rel=0.05, abs=2)
@@ -57,7 +58,8 @@ def test_quantiles_are_within_one_percent_in_rank(spark, awkward_dir, tmp_path):
     purses = np.random.default_rng(0).lognormal(size=20_000)
     data = write_inputs(
         tmp_path,
-        stored_roster=load(awkward_dir, "stored_roster") + [athlete(f"s{at}", at) for at in range(20_000)],
+        stored_roster=load(awkward_dir, "stored_roster")
+        + [athlete(f"s{at}", at) for at in range(20_000)],
         stored_stats=load(awkward_dir, "stored_stats")
         + [cell for at, purse in enumerate(purses) for cell in stats(f"s{at}", {"Purse": purse})],
     )
@@ -65,7 +67,9 @@ def test_quantiles_are_within_one_percent_in_rank(spark, awkward_dir, tmp_path):
     for _, label, weight_class, value in rows_of(run_sql(data, NUMERIC_STATS)):
         groups["-" if weight_class in ("", "None") else weight_class, label].append(value)
     estimates = rows_of(distributions.stat_quantiles_approx(spark, data))
-    assert sorted(row[:3] for row in estimates) == sorted((*key, len(groups[key])) for key in groups)
+    assert (
+        sorted(row[:3] for row in estimates) == sorted((*key, len(groups[key])) for key in groups)
+    )
     for weight_class, label, size, *quantiles in estimates:
         values = np.array(groups[weight_class, label])
         assert quantiles == sorted(quantiles) and set(quantiles) <= set(values)
@@ -82,13 +86,22 @@ def test_similar_athletes_are_nearly_always_the_nearest(spark, as_if_large, tmp_
     data = write_inputs(
         tmp_path,
         stored_roster=[athlete(str(at), at, weight_class=name) for at, name in enumerate(classes)]
-        + [athlete("no class", 0, weight_class="None"), athlete("one word", 0, weight_class="Lone")],
-        stored_stats=[cell for at, point in enumerate(points) for cell in stats(str(at), dict(zip(labels, point)))]
+        + [
+            athlete("no class", 0, weight_class="None"),
+            athlete("one word", 0, weight_class="Lone"),
+        ],
+        stored_stats=[
+            cell
+            for at, point in enumerate(points)
+            for cell in stats(str(at), dict(zip(labels, point)))
+        ]
         + stats("no class", dict.fromkeys(labels, 9))
         + stats("one word", dict(zip(labels, "12345x"))),
     )
     found = defaultdict(list)
-    for slug, place, _, other, distance in sorted(rows_of(similar.similar_athletes_approx(spark, data))):
+    for slug, place, _, other, distance in sorted(
+        rows_of(similar.similar_athletes_approx(spark, data))
+    ):
         assert place == len(found[int(slug)]) + 1
         found[int(slug)].append((distance, other))
 

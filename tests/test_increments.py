@@ -35,7 +35,9 @@ def test_merging_a_roster_again_changes_no_field(spark, store, tmp_path):
     first = merge.roster_upsert(spark, data, store.path)
     actions = [("a", "unchanged"), ("b", "updated"), ("c", "kept"), ("d", "inserted")]
     assert_rows(first.select("slug", "action"), actions)
-    assert_rows(merge.roster_upsert(spark, data, store.path).drop("action"), rows_of(first.drop("action")))
+    assert_rows(
+        merge.roster_upsert(spark, data, store.path).drop("action"), rows_of(first.drop("action"))
+    )
     assert store.table("merged_roster").marks() == {"actions": {"unchanged": 3, "kept": 1}}
 
 
@@ -49,7 +51,10 @@ def test_failed_and_empty_pages_wipe_no_stats(spark, store, tmp_path):
             profile_fetch(3, "c", ""),
         ],
     )
-    expected = [("a", "Never seen", "replaced", 1.0, None), *((slug, "Age", "kept", 30.0, None) for slug in "bc")]
+    expected = [
+        ("a", "Never seen", "replaced", 1.0, None),
+        *((slug, "Age", "kept", 30.0, None) for slug in "bc"),
+    ]
     for _ in range(2):
         assert_rows(merge.stats_upsert(spark, data, store.path), expected)
 
@@ -62,10 +67,15 @@ def test_incremental_stats_survive_a_stop_between_their_two_commits(spark, store
     with stop_before_commit("profile_cells", skip=1), pytest.raises(Stopped):
         incremental.stats_incremental(spark, data, store.path)
     for _ in range(2):
-        assert_rows(incremental.stats_incremental(spark, data, store.path), brute_force.stats_incremental(data))
+        assert_rows(
+            incremental.stats_incremental(spark, data, store.path),
+            brute_force.stats_incremental(data),
+        )
     assert store.table("profile_cells").version() == store.table("profile_changes").version() == 2
     cells = incremental.current_cells(store).read().select("url", F.explode("cells"))
-    assert_rows(cells, [(BASE + "a", "Age", "31"), (BASE + "b", "Age", "30"), (BASE + "b", "Gone", "x")])
+    assert_rows(
+        cells, [(BASE + "a", "Age", "31"), (BASE + "b", "Age", "30"), (BASE + "b", "Gone", "x")]
+    )
 
     write_inputs(data, profile_fetches=[profile_fetch(5, "a", old)])
     with pytest.raises(incremental.RunOutOfOrder):
@@ -79,7 +89,9 @@ def test_an_identical_page_is_not_parsed_again(spark):
     assert_rows(compared.select("action", F.explode("cells")), [("skipped", "Stored", "1")])
 
 
-def test_a_backfill_goes_on_where_it_stopped_and_redoes_only_what_it_is_told(spark, store, awkward_dir):
+def test_a_backfill_goes_on_where_it_stopped_and_redoes_only_what_it_is_told(
+    spark, store, awkward_dir
+):
     table, archive = store.table("roster_snapshots"), snapshots.read_archive(spark, awkward_dir)
     with stop_before_commit("roster_snapshots", skip=1), pytest.raises(Stopped):
         snapshots.backfill(*archive, table, runs_per_commit=4)
@@ -94,14 +106,18 @@ def test_a_backfill_goes_on_where_it_stopped_and_redoes_only_what_it_is_told(spa
     assert_matches_sql(table.read(), awkward_dir, duckdb_sql.ROSTER_BACKFILL)
 
 
-def test_history_merged_run_by_run_equals_history_built_at_once(spark, store, awkward_dir, tmp_path):
+def test_history_merged_run_by_run_equals_history_built_at_once(
+    spark, store, awkward_dir, tmp_path
+):
     cards = load(awkward_dir, "card_archive")
     runs = sorted({row["run_date"] for row in cards})
     data = write_inputs(tmp_path, slug_rules=load(awkward_dir, "slug_rules"))
     late, nothing = runs[1:2], []
     for arrived in (runs[:1], runs[2:4], runs[4:], late, nothing):
         write_inputs(data, card_archive=[row for row in cards if row["run_date"] in arrived])
-        assert_matches_sql(snapshots.roster_history(spark, data, store.path), data, duckdb_sql.ROSTER_HISTORY)
+        assert_matches_sql(
+            snapshots.roster_history(spark, data, store.path), data, duckdb_sql.ROSTER_HISTORY
+        )
     assert store.table("roster_history").version() == 4
 
 

@@ -16,14 +16,17 @@ from rosterloom.operators.clustering import k_means
 from rosterloom.sources.inputs import read_inputs
 from tests import brute_force
 from tests.helpers import add_file, assert_rows, frame, load, rows_of, run_sql, write_inputs
-from tests.made_up import athlete, stats
+from tests.made_up import athlete, bio_field, stats
 
 
 @pytest.fixture(scope="module")
 def numbers(sample_dir):
     """Each slug's numbers by label."""
     cells = brute_force.stored_stats(sample_dir)
-    return {slug: {label: brute_force.number(text) for label, text in cells[slug].items()} for slug in cells}
+    return {
+        slug: {label: brute_force.number(text) for label, text in cells[slug].items()}
+        for slug in cells
+    }
 
 
 @pytest.fixture(scope="module")
@@ -49,10 +52,14 @@ def held_out(row):
     return "train" if row["row_no"] % 5 else "test"
 
 
-def test_weight_classes_are_about_as_accurate_as_weight_bands(spark, store, sample_dir, rearranged_dir, numbers):
+def test_weight_classes_are_about_as_accurate_as_weight_bands(
+    spark, store, sample_dir, rearranged_dir, numbers
+):
     rows = rows_of(weight_class.weight_class_model(spark, sample_dir, store.path))
     assert {row[0]: row[1:3] for row in rows} == {
-        row["slug"]: (held_out(row), row["weight_class"]) if row["weight_class"] not in ("", "None") else ("unlabelled", None)
+        row["slug"]: ("unlabelled", None)
+        if row["weight_class"] in ("", "None")
+        else (held_out(row), row["weight_class"])
         for row in measured(sample_dir, numbers, "Weight")
     }
     bands = defaultdict(Counter)
@@ -62,20 +69,31 @@ def test_weight_classes_are_about_as_accurate_as_weight_bands(spark, store, samp
     commonest = {band: max(sorted(counts), key=counts.get) for band, counts in bands.items()}
     tested = [row for row in rows if row[1] == "test"]
     accuracy = fmean(actual == predicted for _, _, actual, predicted in tested)
-    baseline = fmean(actual == commonest.get(numbers[slug]["Weight"] // 10) for slug, _, actual, _ in tested)
+    baseline = fmean(
+        actual == commonest.get(numbers[slug]["Weight"] // 10) for slug, _, actual, _ in tested
+    )
     assert len(tested) >= 50 and accuracy >= baseline - 0.08
-    expected = {"version": 0, "test_rows": len(tested), "accuracy": accuracy, "baseline_accuracy": baseline}
+    expected = {
+        "version": 0,
+        "test_rows": len(tested),
+        "accuracy": accuracy,
+        "baseline_accuracy": baseline,
+    }
     assert reported(store, "weight_class") == pytest.approx(expected)
     assert_rows(weight_class.weight_class_model(spark, rearranged_dir), rows)
 
 
-def test_reach_is_about_as_accurate_as_height_plus_a_constant(spark, store, sample_dir, rearranged_dir, numbers):
+def test_reach_is_about_as_accurate_as_height_plus_a_constant(
+    spark, store, sample_dir, rearranged_dir, numbers
+):
     rows = rows_of(reach.reach_imputation(spark, sample_dir, store.path))
     assert {row[0]: row[1] for row in rows} == {
         row["slug"]: held_out(row) if (numbers[row["slug"]].get("Reach") or 0) > 0 else "missing"
         for row in measured(sample_dir, numbers, "Height")
     }
-    excess = median(known - numbers[slug]["Height"] for slug, split, known, _ in rows if split == "train")
+    excess = median(
+        known - numbers[slug]["Height"] for slug, split, known, _ in rows if split == "train"
+    )
     tested = [row for row in rows if row[1] == "test"]
     error = fmean(abs(known - predicted) for _, _, known, predicted in tested)
     baseline = fmean(abs(known - numbers[slug]["Height"] - excess) for slug, _, known, _ in tested)
@@ -95,7 +113,10 @@ def test_bout_chances_are_about_as_good_as_the_record_so_far(spark, store, sampl
     last_runs = sorted({row["run_date"] for row in load(sample_dir, "card_archive")})[-3:]
     rows = rows_of(next_bout.next_bout_model(spark, sample_dir, store.path))
     assert sorted((slug, run, won) for slug, run, _, won, _ in rows) == sorted(prior)
-    assert all((split == "test") == (run in last_runs) and 0 <= chance <= 1 for _, run, split, _, chance in rows)
+    assert all(
+        (split == "test") == (run in last_runs) and 0 <= chance <= 1
+        for _, run, split, _, chance in rows
+    )
 
     tested = [row for row in rows if row[2] == "test"]
     error = fmean((chance - won) ** 2 for *_, won, chance in tested)
@@ -110,14 +131,15 @@ def test_bout_features_end_with_the_day_of_the_previous_run(spark, tmp_path):
     ages = {datetime(2023, 1, 1, 23, 59): "30", datetime(2023, 1, 2): "31"}
     data = write_inputs(
         tmp_path,
-        card_archive=[place | {"run_date": date(2023, at, 1), "record": f"{at}-0-0"} for at in range(1, 6)],
-        block_archive=[
-            {"slug": "a", "seen_at": seen_at, "section_no": 4, "block_pos": 0, "label_texts": ["Age"], "value_texts": [age]}
-            for seen_at, age in ages.items()
+        card_archive=[
+            place | {"run_date": date(2023, at, 1), "record": f"{at}-0-0"} for at in range(1, 6)
         ],
+        block_archive=[bio_field("a", "Age", age, seen_at) for seen_at, age in ages.items()],
         slug_rules=[],
     )
-    bouts = next_bout.single_bouts(*read_inputs(spark, data, "card_archive", "slug_rules", "block_archive")).checkpoint()
+    bouts = next_bout.single_bouts(
+        *read_inputs(spark, data, "card_archive", "slug_rules", "block_archive")
+    ).checkpoint()
     assert_rows(bouts.select("split", "age"), [("train", 30.0)] + [("test", 31.0)] * 3)
     from_one_win = next_bout.predict_next_bout(bouts, next_bout.fit_next_bout(bouts))
     assert from_one_win.where("win_probability BETWEEN 0.5 AND 0.99").count() == 4
@@ -129,20 +151,30 @@ def test_body_models_cope_with_no_training_rows_and_with_one(spark, tmp_path):
     data = write_inputs(
         tmp_path,
         stored_roster=[athlete("metric", 5), athlete("absurd", 10)],
-        stored_stats=stats("metric", {"Weight": 70, "Height": 177.8}) + stats("absurd", {"Weight": 1e300, "Height": 1e300}),
+        stored_stats=stats("metric", {"Weight": 70, "Height": 177.8})
+        + stats("absurd", {"Weight": 1e300, "Height": 1e300}),
+    )
+    assert_rows(
+        weight_class.weight_class_model(spark, data).select("predicted_class"), [(None,)] * 2
     )
-    assert_rows(weight_class.weight_class_model(spark, data).select("predicted_class"), [(None,)] * 2)
     assert_rows(reach.reach_imputation(spark, data).select("predicted_reach"), [(None,)] * 2)
     write_inputs(
         data,
         stored_roster=[athlete("only", 1, weight_class="Lightweight")],
         stored_stats=stats("only", {"Weight": 155, "Height": 70, "Reach": 72}),
     )
-    assert_rows(weight_class.weight_class_model(spark, data).select("predicted_class"), [("Lightweight",)] * 3)
-    assert_rows(reach.reach_imputation(spark, data).selectExpr("round(predicted_reach)"), [(72.0,)] * 3)
+    assert_rows(
+        weight_class.weight_class_model(spark, data).select("predicted_class"),
+        [("Lightweight",)] * 3,
+    )
+    assert_rows(
+        reach.reach_imputation(spark, data).selectExpr("round(predicted_reach)"), [(72.0,)] * 3
+    )
 
 
-def test_styles_are_settled_and_tighter_than_any_quartile_cut(spark, store, sample_dir, rearranged_dir, numbers):
+def test_styles_are_settled_and_tighter_than_any_quartile_cut(
+    spark, store, sample_dir, rearranged_dir, numbers
+):
     rows = rows_of(styles.style_clusters(spark, sample_dir, store.path))
     rates = {slug: list(map(cells.get, RATES.values())) for slug, cells in numbers.items()}
     slugs, clusters, distances = map(np.array, zip(*rows))
@@ -160,7 +192,10 @@ def test_styles_are_settled_and_tighter_than_any_quartile_cut(spark, store, samp
     for axis in points.T:
         cut = np.searchsorted(np.quantile(axis, [0.25, 0.5, 0.75]), axis)
         assert sum(distances**2) <= sum(np.choose(cut, distances_to_means(cut).T) ** 2)
-    summary = [(at, int(sum(clusters == at)), *raw[clusters == at].mean(axis=0).tolist()) for at in range(4)]
+    summary = [
+        (at, int(sum(clusters == at)), *raw[clusters == at].mean(axis=0).tolist())
+        for at in range(4)
+    ]
     assert_rows(store.table("styles").read(), summary)
     assert_rows(styles.style_clusters(spark, rearranged_dir), rows)
 

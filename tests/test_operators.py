@@ -36,7 +36,11 @@ def test_page_frontier_asks_for_one_page_beyond_a_full_one(spark):
     sizes = {0: 1, 10: 1, 11: 2, 22: 3, 30_000: 2728}
     assert_rows(
         pages,
-        [(total, at, f"/a%20b?of={total}&page={at}") for total in sizes for at in range(sizes[total])],
+        [
+            (total, at, f"/a%20b?of={total}&page={at}")
+            for total in sizes
+            for at in range(sizes[total])
+        ],
     )
 
 
@@ -63,7 +67,9 @@ def test_row_index_has_no_gaps_whatever_the_keys_and_the_layout(spark, many_part
 def series():
     rng = random.Random(1)
     lengths = {"a": 3, "hot": 900, "y": 1, "z": 60}
-    values = {key: [rng.choice([1, 1, 1, 1, 2]) for _ in range(size)] for key, size in lengths.items()}
+    values = {
+        key: [rng.choice([1, 1, 1, 1, 2]) for _ in range(size)] for key, size in lengths.items()
+    }
     values["hot"][200:600] = [1] * 400
     return values
 
@@ -74,14 +80,20 @@ def as_frame(spark, series):
 
 
 def test_running_totals_carry_across_the_slices_of_a_hot_key(spark, many_partitions, series):
-    totals = ordering.with_running(as_frame(spark, series), ["key"], ["at"], F.sum, F.col("value"), "sum")
-    expected = [(key, *total) for key, values in series.items() for total in enumerate(accumulate(values))]
+    totals = ordering.with_running(
+        as_frame(spark, series), ["key"], ["at"], F.sum, F.col("value"), "sum"
+    )
+    expected = [
+        (key, *total) for key, values in series.items() for total in enumerate(accumulate(values))
+    ]
     assert_rows(totals.drop("value"), expected)
     assert largest_share(totals) < 0.2
 
 
 def test_series_continue_across_the_slices_of_a_hot_key(spark, many_partitions, series):
-    numbered = ordering.number_series(as_frame(spark, series), ["key"], ["at"], "value", operator.ne, "no")
+    numbered = ordering.number_series(
+        as_frame(spark, series), ["key"], ["at"], "value", operator.ne, "no"
+    )
     expected = []
     for key, values in series.items():
         numbers = [number for number, (_, run) in enumerate(groupby(values), 1) for _ in run]
@@ -113,14 +125,17 @@ def test_components_of_a_long_chain_and_a_large_star(spark):
     chain = random.Random(2).sample(range(120), 120)
     star = [(999, leaf) for leaf in range(500, 900)]
     edges = frame(spark, "src int, dst int", *pairwise(chain), *star, (2000, 2000))
-    expected = [(node, 0) for node in range(1, 120)] + [(node, 500) for node in [*range(501, 900), 999]]
+    expected = [(node, 0) for node in range(1, 120)]
+    expected += [(node, 500) for node in [*range(501, 900), 999]]
     assert_rows(graph.connected_components(edges), expected)
 
 
 def test_pointers_are_followed_up_to_the_limit(spark):
     pointers = frame(spark, "src int, dst int", *pairwise(range(13)), (20, 21), (21, 20), (30, 30))
     along_chain = [(src, min(src + 10, 12), min(10, 12 - src)) for src in range(12)]
-    assert_rows(graph.follow_pointers(pointers, 10), along_chain + [(at, at, 10) for at in (20, 21, 30)])
+    assert_rows(
+        graph.follow_pointers(pointers, 10), along_chain + [(at, at, 10) for at in (20, 21, 30)]
+    )
 
 
 def test_no_near_match_is_missed_at_any_length(spark):
@@ -138,7 +153,8 @@ def test_no_near_match_is_missed_at_any_length(spark):
         (word, candidate, distance)
         for word in words
         for candidate in candidates
-        if abs(len(word) - len(candidate)) <= 2 and (distance := edit_distance(word, candidate)) <= 2
+        if abs(len(word) - len(candidate)) <= 2
+        and (distance := edit_distance(word, candidate)) <= 2
     ]
     sides = frame(spark, "word string", *words), frame(spark, "candidate string", *candidates)
     assert_rows(near_matches(*sides), expected)

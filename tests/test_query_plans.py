@@ -10,14 +10,17 @@ from rosterloom.history import careers, visits
 from rosterloom.operators.attributes import with_cells
 from rosterloom.operators.frontier import is_good_page, latest_pages
 from rosterloom.plans import cards, exports, stats
-from rosterloom.site import RINGSIDE
+from rosterloom.sites import RINGSIDE
 from rosterloom.sources.inputs import read_input
 from tests.helpers import plan_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
-@pytest.mark.parametrize("job, logs", [(cards.card_extract, 1), (stats.section_extract, 1), (selectors.selector_drift, 2)])
+@pytest.mark.parametrize(
+    "job, logs",
+    [(cards.card_extract, 1), (stats.section_extract, 1), (selectors.selector_drift, 2)],
+)
 def test_pages_are_parsed_once_and_in_batches(spark, sample_dir, job, logs):
     plan = plan_of(job(spark, sample_dir))
     assert re.findall(r"\w+EvalPython", plan) == ["ArrowEvalPython"] * logs
@@ -26,7 +29,11 @@ def test_pages_are_parsed_once_and_in_batches(spark, sample_dir, job, logs):
 def test_from_log_to_cells_there_is_one_shuffle_with_a_reduction_before_it(spark, sample_dir):
     fetches = read_input(spark, sample_dir, "profile_fetches").where(is_good_page())
     plan = plan_of(with_cells(latest_pages(fetches, ["url"]), RINGSIDE.sections))
-    assert re.findall("ArrowEvalPython|Exchange|partial_max_by", plan) == ["ArrowEvalPython", "Exchange", "partial_max_by"]
+    assert re.findall("ArrowEvalPython|Exchange|partial_max_by", plan) == [
+        "ArrowEvalPython",
+        "Exchange",
+        "partial_max_by",
+    ]
     assert "EqualTo(status,200)" in plan and "elapsed_ms" not in plan
 
 
@@ -47,4 +54,6 @@ def test_the_leaderboard_is_cut_before_its_shuffle(spark, sample_dir):
 
 
 def test_declared_labels_are_filtered_in_the_scan(spark, sample_dir):
-    assert re.search(r"PushedFilters: .*In\(label", plan_of(exports.attributes_widen(spark, sample_dir)))
+    assert re.search(
+        r"PushedFilters: .*In\(label", plan_of(exports.attributes_widen(spark, sample_dir))
+    )

@@ -12,7 +12,17 @@ from rosterloom.sources.formats import INDEXED_CSV
 from rosterloom.sources.tables import Store
 from tests import brute_force
 from tests.helpers import Stopped, assert_rows, frame, load, stop_before_commit, write_inputs
-from tests.made_up import BASE, athlete, card, container, listing, listing_fetch, profile, profile_fetch, stats
+from tests.made_up import (
+    BASE,
+    athlete,
+    card,
+    container,
+    listing,
+    listing_fetch,
+    profile,
+    profile_fetch,
+    stats,
+)
 
 OUTPUTS = ("roster", "stats", "curated", "curated_csv")
 
@@ -84,14 +94,18 @@ def versions(store):
 
 def outcomes(journal):
     entries = map(journal.read, range(len(journal)))
-    return [(entry["stage"], entry["outcome"]) for entry in entries if entry["outcome"] != "started"]
+    return [
+        (entry["stage"], entry["outcome"]) for entry in entries if entry["outcome"] != "started"
+    ]
 
 
 def assert_published(store):
     curated, rows = store.table("curated").read(), list(zip(*CURATED.values()))
     assert curated.dtypes == list(CURATED)
     assert_rows(curated, rows)
-    assert_rows(store.table("curated_csv", INDEXED_CSV).read(), [(at, *row) for at, row in enumerate(rows)])
+    assert_rows(
+        store.table("curated_csv", INDEXED_CSV).read(), [(at, *row) for at, row in enumerate(rows)]
+    )
 
 
 def test_a_refresh_publishes_the_typed_table_and_its_reports(published):
@@ -128,7 +142,11 @@ def test_roster_and_stats_are_retried_three_times_and_curate_never(store):
                 run.run()
     failures = [("roster", "failed")] * 3, [("stats", "failed")] * 4
     assert outcomes(run.journal(0)) == [*failures[0], ("roster", "finished"), *failures[1]]
-    assert outcomes(run.journal(1)) == [("roster", "finished"), ("stats", "finished"), ("curate", "failed")]
+    assert outcomes(run.journal(1)) == [
+        ("roster", "finished"),
+        ("stats", "finished"),
+        ("curate", "failed"),
+    ]
     assert run.journal(0).read(1).keys() == {"stage", "attempt", "outcome", "seconds", "error"}
 
 
@@ -142,7 +160,9 @@ def test_an_empty_roster_replaces_nothing_and_the_report_says_why(spark, publish
     assert_rows(refresh.full_refresh(spark, broken, published.path), [])
     assert roster.roster_build(spark, broken, published.path).count() == 4
     assert versions(published) == [1, 1, 1, 1]
-    gaps = published.table("listing_gaps").read().selectExpr("problem", "listing_id", "right(url, 1)")
+    gaps = (
+        published.table("listing_gaps").read().selectExpr("problem", "listing_id", "right(url, 1)")
+    )
     expected = [("unreadable_counter", 1, "0"), ("unreadable_counter", 2, "0")]
     assert_rows(gaps, [*expected, ("missing_listing_page", 3, "1")])
 
@@ -154,19 +174,25 @@ def test_strict_mode_waits_for_the_last_page(spark, crawl, published, tmp_path):
 
     mended = shutil.copytree(crawl, tmp_path / "mended")
     write_inputs(mended, profile_fetches=[profile_fetch(9, "kit-odell", "")])
-    cli.main(["refresh", "--only", "roster", "--strict", "--data", str(mended), "--out", published.path])
+    cli.main(
+        ["refresh", "--only", "roster", "--strict", "--data", str(mended), "--out", published.path]
+    )
     assert versions(published) == [2, 1, 1, 1]
 
 
 @pytest.mark.parametrize("slugs", [["a"], ["a", "b", "c"], ["a", "b", "b"]])
 def test_stages_must_hold_the_same_slugs(spark, slugs):
     with pytest.raises(refresh.StageMismatch):
-        refresh.check_same_slugs(frame(spark, "slug string", "a", "b"), frame(spark, "slug string", *slugs))
+        refresh.check_same_slugs(
+            frame(spark, "slug string", "a", "b"), frame(spark, "slug string", *slugs)
+        )
 
 
 def test_strict_curating_publishes_only_without_obstacles(spark, store, tmp_path):
     data = write_inputs(
-        tmp_path, stored_roster=[athlete("a", 0, record="1-2-3")], stored_stats=stats("a", {"KO/TKO": 1})
+        tmp_path,
+        stored_roster=[athlete("a", 0, record="1-2-3")],
+        stored_stats=stats("a", {"KO/TKO": 1}),
     )
     assert_rows(curate.curate_strict(spark, data, store.path), [])
     write_inputs(data, stored_stats=stats("a", {"KO TKO": 2}))

@@ -43,24 +43,32 @@ def test_the_second_of_two_writers_fails(spark, store):
     assert_rows(store.table("t").read(), [(1,)])
 
 
-def test_upserts_deletes_and_compaction(spark, store):
-    schema = "key string, n int"
+def test_upserts_and_deletes_survive_both_kinds_of_compaction(spark, store):
+    schema, expected, folders = "n int, key string", {}, []
     table = KeyedTable(store.table("t"), schema, ["key"], max_folders=2)
     assert_rows(table.read(), [])
-    table.upsert(frame(spark, schema, ("a", 1), ("b", 1), ("c", 1)))
-    table.upsert(frame(spark, schema, ("a", 0)), delete=table.read().where("key != 'c'"), batch=1)
-    assert_rows(table.read(), [("a", 0), ("c", 1)])
-    table.upsert(frame(spark, schema, ("d", 1)))
-    assert len(table.table.folders()) == 1 and table.marks() == {"batch": 1}
-    table.upsert(frame(spark, schema, ("d", 2)))
-    assert_rows(table.read(matching=frame(spark, "key string", "b", "c", "d")), [("c", 1), ("d", 2)])
+    for batch, (put, gone) in enumerate([("abcdef", ""), ("a", "ab"), ("g", ""), ("chij", "d")]):
+        rows = frame(spark, schema, *((batch, key) for key in put))
+        table.upsert(rows, delete=table.read(frame(spark, "key string", *gone)), batch=batch)
+        expected = {key: n for key, n in expected.items() if key not in gone}
+        expected |= dict.fromkeys(put, batch)
+        assert_rows(table.read(), [(n, key) for key, n in expected.items()])
+        folders.append(table.table.folders())
+    assert list(map(len, folders)) == [1, 2, 2, 1] and folders[2][0] == folders[0][0]
+    assert table.marks() == {"batch": 3}
 
 
 def test_csv_gives_back_every_character_to_spark_and_to_other_readers(spark, store):
-    rng, pieces = random.Random(0), ['"', ",", "\n", "\r", "\\", " ", "\t", "a", "😀", "#", "\0", "﻿"]
-    rows = [(at, *("".join(rng.choices(pieces, k=rng.randint(0, 5))) for _ in "ab")) for at in range(5000)]
+    rng = random.Random(0)
+    pieces = ['"', ",", "\n", "\r", "\\", " ", "\t", "a", "😀", "#", "\0", "\ufeff"]
+    rows = [
+        (at, *("".join(rng.choices(pieces, k=rng.randint(0, 5))) for _ in "ab"))
+        for at in range(5000)
+    ]
     table = store.table("t", INDEXED_CSV)
-    assert_rows(table.replace(frame(spark, "n int, a string, `b,c` string", *rows)).fillna(""), rows)
+    assert_rows(
+        table.replace(frame(spark, "n int, a string, `b,c` string", *rows)).fillna(""), rows
+    )
 
     read = []
     for path in Path(*table.folders()).glob("*.csv"):
@@ -84,12 +92,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_a_load_replaces_the_previous_one_or_leaves_it_alone(spark):
-    jdbc.replace_table(frame(spark, "n int", 1, 2), DATABASE, "numbers")
-    assert_rows(jdbc.replace_table(frame(spark, "`a-b` string", "x"), DATABASE, "numbers"), [("x",)])
+    database = jdbc.Database(spark, DATABASE)
+    assert database.replace_table(frame(spark, "n int", 1, 2), "numbers") == 2
+    assert database.replace_table(frame(spark, "`a-b` string", "x"), "numbers", ["a-b"]) == 1
 
     doubled = frame(spark, "n int", 3, 3)
     with patch.object(type(doubled), "count", return_value=1), pytest.raises(jdbc.LoadMismatch):
-        jdbc.replace_table(doubled, DATABASE, "numbers")
+        database.replace_table(doubled, "numbers")
     assert_rows(spark.read.jdbc(DATABASE, "numbers"), [("x",)])
     names = spark.read.jdbc(DATABASE, "sys.systables").where("tablename LIKE 'NUMBERS%'")
     assert names.count() == 1
@@ -98,5 +107,4 @@ def test_a_load_replaces_the_previous_one_or_leaves_it_alone(spark):
 def test_the_serving_database_holds_the_curated_table(spark, sample_dir):
     with settings(spark, {exports.SERVING_URL_SETTING: DATABASE}):
         served = exports.serving_database_load(spark, sample_dir)
-    assert served.columns == [name for name, *_ in brute_force.curated_column_names(sample_dir)]
-    assert_rows(served, brute_force.athlete_table(sample_dir))
+    assert_rows(served, [cell[1:] for cell in brute_force.curate_athletes(sample_dir)])

@@ -32,7 +32,9 @@ STREAMS = [
 @pytest.fixture(scope="module")
 def scattered_dir(awkward_dir, tmp_path_factory):
     """The awkward rows dealt into three files, so that copies and neighbours arrive apart."""
-    folder = write_inputs(tmp_path_factory.mktemp("scattered"), slug_rules=load(awkward_dir, "slug_rules"))
+    folder = write_inputs(
+        tmp_path_factory.mktemp("scattered"), slug_rules=load(awkward_dir, "slug_rules")
+    )
     for name in LOGS:
         for part in range(3):
             add_file(folder, name, load(awkward_dir, name)[part::3])
@@ -70,7 +72,9 @@ def test_a_late_failure_joins_two_bursts_and_leaves_the_others(spark, store, tmp
         bursts = health.stream_outages(spark, data, store.path)
         return bursts.selectExpr("minute(started_at)", "failures")
 
-    assert_rows(arrive(1, 2, 3, 4, 5, 15, 16, 17, 18, 19, 29, 30, 31, 32, 33), [(1, 5), (15, 5), (29, 5)])
+    assert_rows(
+        arrive(1, 2, 3, 4, 5, 15, 16, 17, 18, 19, 29, 30, 31, 32, 33), [(1, 5), (15, 5), (29, 5)]
+    )
     assert_rows(arrive(10, 3), [(1, 11), (29, 5)])
 
 
@@ -96,5 +100,7 @@ def test_a_type_narrows_when_its_words_are_withdrawn(spark, store, tmp_path):
         data = write_inputs(tmp_path / "in", block_archive=blocks)
         return column_types.stream_type_inference(spark, data, store.path)
 
-    assert_rows(arrive(("a", 0, ["Age"], ["old"]), ("b", 0, ["Age"], ["3"])), [("Age", 2, 1, 1, "string")])
+    assert_rows(
+        arrive(("a", 0, ["Age"], ["old"]), ("b", 0, ["Age"], ["3"])), [("Age", 2, 1, 1, "string")]
+    )
     assert_rows(arrive(("a", 1, [], [])), [("Age", 1, 1, 0, "bigint")])
