@@ -10,6 +10,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import SparkSession
 
 from rosterloom.crawl.live import Crawl
+from rosterloom.crawl.selectors import repaired_site, selector_repair
 from rosterloom.jobs import JOBS, STREAMS
 from rosterloom.plans.exports import export_stages
 from rosterloom.plans.refresh import RETRIES, Refresh
@@ -32,7 +33,10 @@ def _crawl(spark: SparkSession, args: Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
-    refresh = Refresh(args.data, Store(spark, args.out), _site(args), args.strict, args.compat)
+    site = _site(args)
+    if args.repair:
+        site = repaired_site(selector_repair(spark, args.data), site)
+    refresh = Refresh(args.data, Store(spark, args.out), site, args.strict, args.compat)
     if args.only:
         getattr(refresh, args.only)()
     else:
@@ -90,6 +94,7 @@ def _parser() -> ArgumentParser:
         "--strict", action="store_true", help="replace nothing if pages are missing"
     )
     refresh.add_argument("--compat", action="store_true", help="read percents by two characters")
+    refresh.add_argument("--repair", action="store_true", help="mend broken selectors first")
 
     command("jobs", None, "list the jobs")
     run = command("run", _run, "run a job and show its first rows", data, out)

@@ -74,58 +74,63 @@ def lost_values(pages: DataFrame, latest: DataFrame, selectors: dict[str, Select
     )
 
 
-def propose_selectors(fetches: DataFrame, kind: str, site: Site = RINGSIDE) -> DataFrame:
-    """The best replacement for each selector that has stopped matching on some pages.
+def candidate_values(pages: DataFrame, attrs: set[str]) -> DataFrame:
+    """Per URL, tag and class list: the values that such elements hold under each of ``attrs``.
 
-    Every tag and class list on such a page is a candidate. Its ``score`` is the overlap (Dice
-    coefficient) between the values it holds and those that the old selector last found at the same
-    URL. Between equal scores, the classes spelled most like the old ones win.
+    A blank ``attr`` stands for the text.
     """
-    selectors = site.selectors(kind)
-    good = fetches.where(is_good_page())
-    pages = latest_pages(good, ["url", "run_date"])
-    latest = latest_pages(good, ["url"], "run_date")
-    lost = materialize(lost_values(pages, latest, selectors))
-    attrs = sorted({selector.attr or "" for selector in selectors.values()})
-    outlines = {f"@{attr}": Outline(Selector("*", r"\S", "regex", attr)) for attr in attrs}
+    any_class = {f"@{attr}": Outline(Selector("*", r"\S", "regex", attr)) for attr in sorted(attrs)}
     classes = F.regexp_replace(strip("classes"), r"\s+", " ").alias("classes")
-    candidates = (
-        latest.join(lost.hint("merge"), "url", "left_semi")
-        .select("url", read_html("html", outlines).alias("found"))
+    return (
+        pages.select("url", read_html("html", any_class).alias("found"))
         .select("url", "found.*")
-        .unpivot("url", list(outlines), "attr", "elements")
-        .select("url", "attr", F.inline("elements"))
+        .unpivot("url", list(any_class), "attr", "elements")
+        .select("url", F.substr("attr", F.lit(2)).alias("attr"), F.inline("elements"))
         .groupBy("url", "tag", classes, "attr")
         .agg(F.collect_set(_fingerprint("value")).alias("held"))
     )
-    old = small_frame(
-        fetches.sparkSession,
-        [(name, one.classes or "", f"@{one.attr or ''}") for name, one in selectors.items()],
-        "selector string, old_classes string, old_attr string",
-    )
+
+
+def _best_candidates(compared: DataFrame) -> DataFrame:
     recovered = F.sum(F.size(F.array_intersect("held", "known")))
-    scored = (
-        candidates.join(lost.join(old, "selector"), "url")
-        .where("attr = old_attr")
-        .groupBy("selector", "old_classes", "tag", "classes")
-        .agg(
-            F.count("*").alias("pages"),
-            recovered.alias("values_recovered"),
-            (2 * recovered / F.sum(F.size("held") + F.size("known"))).alias("score"),
-        )
-        .where("values_recovered > 0")
-        .withColumn(
-            "accepted", (F.col("score") >= MIN_SCORE) & (F.col("values_recovered") >= MIN_VALUES)
-        )
+    score = 2 * recovered / F.sum(F.size("held") + F.size("known"))
+    scored = compared.groupBy("selector", "old_classes", "tag", "classes").agg(
+        F.count("*").alias("pages"),
+        recovered.alias("values_recovered"),
+        score.alias("score"),
+        ((score >= MIN_SCORE) & (recovered >= MIN_VALUES)).alias("accepted"),
     )
-    likeness = -F.levenshtein("classes", "old_classes")
     evidence = F.col("score") * F.col("values_recovered")
-    best = dedup_keep_last(scored, ["selector"], ["accepted", evidence, likeness, "tag", "classes"])
+    likeness = -F.levenshtein("classes", "old_classes")
+    merit = ["accepted", evidence, likeness, "tag", "classes"]
+    return dedup_keep_last(scored.where("values_recovered > 0"), ["selector"], merit)
+
+
+def propose_selectors(fetches: DataFrame, kind: str, site: Site = RINGSIDE) -> DataFrame:
+    """The best replacement for each selector that has stopped matching on some pages.
+
+    Every tag and class list on such a page is a candidate. Its ``score`` is the overlap (Dice
+    coefficient) between the values it holds and those that the old selector last found at the same
+    URL. Between equal scores, the classes spelled most like the old ones win.
+    """
+    selectors, good = site.selectors(kind), fetches.where(is_good_page())
+    latest = latest_pages(good, ["url"], "run_date")
+    lost = materialize(lost_values(latest_pages(good, ["url", "run_date"]), latest, selectors))
+
+    old = [(name, one.classes or "", one.attr or "") for name, one in selectors.items()]
+    schema = "selector string, old_classes string, attr string"
+    wanted = lost.join(F.broadcast(small_frame(fetches.sparkSession, old, schema)), "selector")
+    broken_pages = latest.join(lost.hint("merge"), "url", "left_semi")
+    candidates = candidate_values(broken_pages, {attr for *_, attr in old})
+    best = _best_candidates(candidates.join(wanted, ["url", "attr"]))
     return best.select(F.lit(kind).alias("kind"), "*")
 
 
 def repaired_site(proposals: DataFrame, site: Site = RINGSIDE) -> Site:
-    """The site with each accepted proposal as an alternative, so that old pages still read too."""
+    """The site with each accepted proposal as an alternative, so that old pages still read too.
+
+    There is at most one proposal per selector.
+    """
     current = site.selectors("listing") | site.selectors("profile")
     changes = {}
     for row in proposals.where("accepted").collect():

@@ -3,43 +3,26 @@
 Spark has no tolerant HTML reader, so finding elements is the one step that leaves the JVM. It
 works on whole Arrow batches and hands back raw texts; cleaning, pairing and typing are left to
 Spark expressions.
-
-Elements close by these rules: void elements and ``<x/>`` close at once; an end tag closes the
-nearest open element of its name and all inside it, or else means nothing; the end of the page
-closes the rest. Comments, scripts and styles hold neither elements nor text.
 """
 
 import re
 import sys
-from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
-from html import unescape
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from rosterloom.functions.tags import PageBatch
+
 # This module travels with each task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The elements that HTML defines as having no content.
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-
-_HIDDEN = r"(?is)<!--.*?(?:--\s*>|$)" + "".join(
-    rf"|<{name}(?:\s(?:[^>]*[^/>])?)?>.*?(?:</\s*{name}\s*>|$)" for name in ("script", "style")
-)
-_BRACKET_IN_TAG = r"""<[a-zA-Z/?][^<>]*(?:<|=\s*(?:"[^"]*|'[^']*)>)"""
-_MARKUP = re.compile(_HIDDEN + r"""|<([a-z/?](?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(>?)""")
-_TAG_AND_TEXT = re.compile(r"([a-zA-Z/!?][^>]*)>(.*)", re.DOTALL)
-_TAG_NAME = re.compile(r"(/?)\s*([^\s/]*)")
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-
 
 @dataclass(frozen=True)
 class Selector:
@@ -73,148 +56,25 @@ class Selector:
         return classes == self.classes.split() if self.match == "exact" else self.classes in classes
 
 
-def _escape_brackets(markup: re.Match) -> str:
-    inside = markup[1]
-    return "<" + inside.replace("<", "&lt;").replace(">", "&gt;") + markup[2] if inside else "<!>"
-
-
-def _cut_at_tags(pages: pa.Array) -> pa.ListArray:
-    """Each page as pieces ``tag>text``, of which the first stands for the page itself."""
-    pages = pages.cast(pa.string()).fill_null("")
-    tangled = pc.match_substring_regex(pages, _BRACKET_IN_TAG)
-    mended = [_MARKUP.sub(_escape_brackets, page) for page in pages.filter(tangled).to_pylist()]
-    pages = pc.replace_with_mask(pages, tangled, pa.array(mended)) if mended else pages
-    visible = pc.replace_substring_regex(pages, _HIDDEN, "<!>")
-    return pc.split_pattern(pc.binary_join_element_wise("!", visible, ">"), "<")
-
-
-def _decode(text: str) -> str:
-    try:
-        return unescape(text)
-    except ValueError:
-        # A character number with thousands of digits must not fail the whole job.
-        return text
-
-
-def _split_piece(piece: str) -> tuple[str, str]:
-    parts = _TAG_AND_TEXT.match(piece)
-    return (parts[1], _decode(parts[2])) if parts else ("!", _decode("<" + piece))
-
-
-def _read_tag(tag: str) -> tuple[str, int, dict[str, str] | None]:
-    """A tag's name, its effect on the depth, and its attributes if it starts an element."""
-    head = _TAG_NAME.match(tag)
-    name, rest = head[2].lower(), tag[head.end() :]
-    if head[1] or tag[0] in "!?":
-        return name, -len(head[1]), None
-    attributes = {key.lower(): _decode("".join(value)) for key, *value in _ATTRIBUTE.findall(rest)}
-    closed = name in _VOID or (rest.endswith("/") and _ATTRIBUTE.sub("=", rest).endswith("/"))
-    return name, int(not closed), attributes
-
-
-def _encode(values: Iterable) -> tuple[np.ndarray, list]:
-    """The different values, preceded by each value's position among them."""
-    known = {}
-    return np.int32([known.setdefault(value, len(known)) for value in values]), list(known)
-
-
-def _ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """List offsets, and the numbers from each start up to its stop, end to end."""
-    offsets = np.concatenate([[0], np.cumsum(stops - starts)])
-    return offsets, np.repeat(starts - offsets[:-1], stops - starts) + np.arange(offsets[-1])
-
-
-def _find_ends(steps: np.ndarray, names: np.ndarray, page_ends: np.ndarray) -> np.ndarray:
-    """For each tag, the position of the tag at which its element ends."""
-    ends = np.where(steps > 0, page_ends, np.arange(len(steps)))
-    # Peel off the start tags that their end tag follows directly, for as long as that pays.
-    left, before = np.flatnonzero(steps), np.inf
-    while len(left) < 0.9 * before:
-        step, name, page = (np.diff(column[left]) for column in (steps, names, page_ends))
-        pairs = np.flatnonzero((step < 0) & (name == 0) & (page == 0))
-        ends[left[pairs]] = left[pairs + 1]
-        left, before = np.delete(left, [pairs, pairs + 1]), len(left)
-    # What is left is badly nested, and needs a stack.
-    current = None
-    tags = np.column_stack([left, steps[left], names[left], page_ends[left]])
-    for at, step, name, page in tags.tolist():
-        if page != current:
-            current, unclosed, depth = page, [], defaultdict(int)
-        if step > 0:
-            unclosed.append((at, name))
-            depth[name] += 1
-        elif depth[name]:
-            inner = None
-            while inner != name:
-                start, inner = unclosed.pop()
-                ends[start] = at
-                depth[inner] -= 1
-    return ends
-
-
-class _Batch:
-    """Pages as one sequence of tags. An element is known by the position of its start tag.
-
-    The pages of a site repeat the same few tags, so each different one is taken apart only once.
-    """
-
-    def __init__(self, pages: pa.Array):
-        cut = _cut_at_tags(pages)
-        pieces = cut.flatten().dictionary_encode()
-        tags, texts = zip(*map(_split_piece, pieces.dictionary.to_pylist()))
-        self.texts = pa.DictionaryArray.from_arrays(pieces.indices, pa.array(texts), safe=False)
-        tag_codes, tags = _encode(tags)
-        self.tags = tag_codes[pieces.indices.to_numpy()]
-        self.names, steps, self.attributes = zip(*map(_read_tag, tags))
-
-        is_start = np.array([attributes is not None for attributes in self.attributes])
-        classes = [(attributes or {}).get("class", "") for attributes in self.attributes]
-        kind_codes, self.kinds = _encode(zip(self.names, classes))
-        self.starts = np.flatnonzero(is_start[self.tags])
-        self.start_kinds = kind_codes[self.tags[self.starts]]
-
-        edges = cut.offsets.to_numpy()
-        names, page_ends = _encode(self.names)[0][self.tags], np.repeat(edges[1:], np.diff(edges))
-        self.ends = _find_ends(np.int8(steps)[self.tags], names, page_ends)
-        self.pages = edges[:-1]
-        self.ends[self.pages] = edges[1:]
-
-    def find(self, selector: Selector, scopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """List offsets, and the matching descendants of each scope in document order."""
-        picks = np.array([selector.picks(*kind) for kind in self.kinds])
-        picked = self.starts[picks[self.start_kinds]]
-        first, stop = picked.searchsorted(scopes + 1), picked.searchsorted(self.ends[scopes])
-        offsets, found = _ranges(first, np.maximum(first, stop))
-        return offsets, picked[found]
-
-    def values(self, elements: np.ndarray, attr: str | None) -> pa.Array:
-        if attr:
-            found = [self.attributes[tag].get(attr.lower()) for tag in self.tags[elements].tolist()]
-            return pa.array(found, pa.string())
-        offsets, pieces = _ranges(elements, self.ends[elements])
-        texts = self.texts.take(pieces).dictionary_decode()
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, texts), "")
-
-
 @dataclass(frozen=True)
 class Every:
     """The values of all matches in document order; null where the attribute is absent."""
 
     selector: Selector
 
-    def read(self, batch: _Batch, scopes: np.ndarray) -> pa.Array:
-        offsets, found = batch.find(self.selector, scopes)
+    def read(self, batch: PageBatch, scopes: np.ndarray) -> pa.Array:
+        offsets, found = batch.find(self.selector.picks, scopes)
         return pa.ListArray.from_arrays(offsets, self.describe(batch, found))
 
-    def describe(self, batch: _Batch, elements: np.ndarray) -> pa.Array:
+    def describe(self, batch: PageBatch, elements: np.ndarray) -> pa.Array:
         return batch.values(elements, self.selector.attr)
 
 
 class First(Every):
     """The value of the first match; null if there is none, or if it lacks the attribute."""
 
-    def read(self, batch: _Batch, scopes: np.ndarray) -> pa.Array:
-        offsets, found = batch.find(self.selector, scopes)
+    def read(self, batch: PageBatch, scopes: np.ndarray) -> pa.Array:
+        offsets, found = batch.find(self.selector.picks, scopes)
         has_any = np.diff(offsets) > 0
         firsts = self.describe(batch, found[offsets[:-1][has_any]])
         return firsts.take(pa.array(np.cumsum(has_any) - 1, mask=~has_any))
@@ -223,14 +83,14 @@ class First(Every):
 class Count(Every):
     """The number of matches."""
 
-    def read(self, batch: _Batch, scopes: np.ndarray) -> pa.Array:
-        return pa.array(np.diff(batch.find(self.selector, scopes)[0]))
+    def read(self, batch: PageBatch, scopes: np.ndarray) -> pa.Array:
+        return pa.array(np.diff(batch.find(self.selector.picks, scopes)[0]))
 
 
 class Outline(Every):
     """The ``tag``, ``classes`` and ``value`` of all matches."""
 
-    def describe(self, batch: _Batch, elements: np.ndarray) -> pa.Array:
+    def describe(self, batch: PageBatch, elements: np.ndarray) -> pa.Array:
         tags = pa.array(batch.names).take(batch.tags[elements])
         columns = [tags, batch.values(elements, "class"), super().describe(batch, elements)]
         return pa.StructArray.from_arrays(columns, ["tag", "classes", "value"])
@@ -242,11 +102,11 @@ class Within(Every):
 
     fields: Mapping[str, Every]
 
-    def describe(self, batch: _Batch, elements: np.ndarray) -> pa.Array:
+    def describe(self, batch: PageBatch, elements: np.ndarray) -> pa.Array:
         return _read_fields(self.fields, batch, elements)
 
 
-def _read_fields(fields: Mapping[str, Every], batch: _Batch, scopes: np.ndarray) -> pa.Array:
+def _read_fields(fields: Mapping[str, Every], batch: PageBatch, scopes: np.ndarray) -> pa.Array:
     columns = [field.read(batch, scopes) for field in fields.values()]
     return pa.StructArray.from_arrays(columns, list(fields))
 
@@ -255,7 +115,7 @@ def read_html(html: Column | str, fields: Mapping[str, Every]) -> Column:
     """A struct of the wanted ``fields``, from one pass over each page. Null reads as ``''``."""
 
     def read_pages(pages: pa.Array) -> pa.Array:
-        batch = _Batch(pages)
+        batch = PageBatch(pages)
         return _read_fields(fields, batch, batch.pages)
 
     struct = from_arrow_type(read_pages(pa.array([""])).type)

@@ -44,7 +44,9 @@ def number_snapshots(snapshots: DataFrame) -> DataFrame:
     firsts = list(zip(sizes, accumulate(sizes.values(), initial=0)))
     starts = small_frame(snapshots.sparkSession, firsts, "run_date date, first bigint")
     row_no = (F.col("index") - F.col("first")).alias("row_no")
-    return indexed.join(starts, "run_date").select("run_date", "slug", row_no, *CARD_FIELDS)
+    # The starts are one row per run.
+    numbered = indexed.join(F.broadcast(starts), "run_date")
+    return numbered.select("run_date", "slug", row_no, *CARD_FIELDS)
 
 
 def backfill(

@@ -44,6 +44,23 @@ def breadth_first(edges: DataFrame, starts: DataFrame) -> DataFrame:
         edges.unpersist()
 
 
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Lead each edge on to its target's least neighbour, counting how many were ``moved``."""
+    onward = edges.groupBy(F.col("src").alias("dst")).agg(F.min("dst").alias("least"))
+    return (
+        salted_join(edges, onward, ["dst"], ["src"], "left")
+        .groupBy("src", F.coalesce("least", "dst").alias("dst"))
+        .agg(F.count("least").alias("moved"))
+    )
+
+
+def _small_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Link each node, and all its other targets, to the ``least`` of its targets."""
+    source = F.when(F.col("dst") == F.col("least"), F.col("src")).otherwise(F.col("dst"))
+    linked = salted_join(edges, nodes, ["src"], ["dst"]).select(source, "least")
+    return linked.toDF("src", "dst").distinct()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component`` of each ``node``, named after its least node, which is itself left out.
 
@@ -56,26 +73,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
         .distinct()
     )
+    settled = ((F.sum("moved") == 0) & (F.count("*") == 1)).alias("settled")
     for step in count(1):
-        least = edges.groupBy("src").agg(F.min("dst").alias("least"))
-        large = salted_join(edges, least.toDF("dst", "least"), ["dst"], ["src"], "left")
-        large = materialize(
-            large.groupBy("src", F.coalesce("least", "dst").alias("dst")).agg(
-                F.count("least").alias("moved")
-            )
-        )
-        least = materialize(
-            large.groupBy("src").agg(
-                F.min("dst").alias("least"), (F.sum("moved") + F.count("*") > 1).alias("unsettled")
-            )
-        )
-        if least.where("unsettled").isEmpty():
-            return least.select("src", "least").toDF("node", "component")
-        small = salted_join(large, least, ["src"], ["dst"]).select(
-            F.when(F.col("dst") == F.col("least"), F.col("src")).otherwise(F.col("dst")), "least"
-        )
+        edges = materialize(_large_star(edges))
+        nodes = materialize(edges.groupBy("src").agg(F.min("dst").alias("least"), settled))
+        if nodes.where("NOT settled").isEmpty():
+            return nodes.select("src", "least").toDF("node", "component")
         store = spill if step % _STEPS_PER_SPILL == 0 else materialize
-        edges = store(small.toDF("src", "dst").distinct())
+        edges = store(_small_star(edges, nodes))
 
 
 def follow_pointers(pointers: DataFrame, max_hops: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rosterloom.functions.numbers import RECORD_PARTS, to_number, to_whole_number
 from rosterloom.functions.text import is_present, present
 from rosterloom.operators.attributes import narrow_attributes, widen_attributes
-from rosterloom.operators.columns import split_record
+from rosterloom.operators.columns import number_repeats, split_record
 from rosterloom.operators.ordering import with_row_index
 from rosterloom.plans.cards import CARD_ORDER
 from rosterloom.plans.curate import ROW_INDEX, SOURCE_ROW, curate, read_stages, table_cells
@@ -20,6 +20,8 @@ from rosterloom.sources.tables import Store
 SERVING_URL_SETTING = "spark.rosterloom.serving.url"
 # An embedded database for trying the load out. Only the process that opens it can see it.
 _TRIAL_DATABASE = "jdbc:derby:memory:rosterloom;create=true"
+# PostgreSQL allows 63 bytes, and a repeated name needs room for its number.
+_MAX_NAME_BYTES = 56
 
 # Each declared column with the label it comes from and its type.
 DECLARED_COLUMNS = {
@@ -72,6 +74,12 @@ def athlete_documents(roster: DataFrame, stats: DataFrame) -> DataFrame:
     )
 
 
+def with_database_names(table: DataFrame) -> DataFrame:
+    """Mend the column names that a database would refuse: blank, quoted or very long ones."""
+    names = [name.replace('"', "").encode()[:_MAX_NAME_BYTES] for name in table.columns]
+    return table.toDF(*number_repeats([name.decode(errors="ignore") or "-" for name in names]))
+
+
 def export_stages(store: Store, data_dir: str) -> None:
     """Copy a store's roster and stats into a new data folder, as input for the other jobs."""
     stats = narrow_attributes(store.table("stats").read(), "val")
@@ -110,6 +118,7 @@ def serving_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     if not url:
         raise ValueError(f"set {SERVING_URL_SETTING} to the JDBC URL of the serving database")
     database, curated = Database(spark, url), curate(*read_stages(spark, data_dir))
-    rows = database.replace_table(curated.drop(SOURCE_ROW), "athletes", [ROW_INDEX, "slug"])
+    athletes = with_database_names(curated.drop(SOURCE_ROW))
+    rows = database.replace_table(athletes, "athletes", index_on=[ROW_INDEX, "slug"])
     served = table_cells(database.read("athletes", ROW_INDEX, rows), keys=1)
     return served.withColumnRenamed(ROW_INDEX, "row_index")

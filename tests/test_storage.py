@@ -108,3 +108,10 @@ def test_the_serving_database_holds_the_curated_table(spark, sample_dir):
     with settings(spark, {exports.SERVING_URL_SETTING: DATABASE}):
         served = exports.serving_database_load(spark, sample_dir)
     assert_rows(served, [cell[1:] for cell in brute_force.curate_athletes(sample_dir)])
+
+
+def test_any_label_makes_a_column_that_the_database_accepts(spark):
+    table = frame(spark, "a int, b int, c int, d int", (1, 2, 3, 4))
+    named = exports.with_database_names(table.toDF("", 'a"b', "é" * 200, "é" * 201))
+    assert named.columns == ["-", "ab", "é" * 28, "é" * 28 + "-2"]
+    assert jdbc.Database(spark, DATABASE).replace_table(named, "odd_names") == 1
