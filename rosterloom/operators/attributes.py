@@ -41,6 +41,11 @@ def _is_valid(label: Column, value: Column) -> Column:
     return (label != "") & value.isNotNull()
 
 
+def container_salt() -> list[Column]:
+    """What spreads a hot key's containers. Copies differ only in the split they were read from."""
+    return [F.col("block_pos"), F.spark_partition_id()]
+
+
 def mark_broken_sections(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``is_broken``: whether some container of the row's section has no label element.
 
@@ -48,8 +53,7 @@ def mark_broken_sections(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     unlabelled = blocks.where(F.size("label_texts") == 0)
     broken = unlabelled.groupBy(*keys).agg(F.collect_set("section_no").alias("_broken"))
-    # Copies of one container are alike in every column, so only their source can spread them.
-    joined = salted_join(blocks, broken, keys, ["block_pos", F.spark_partition_id()], "left")
+    joined = salted_join(blocks, broken, keys, container_salt(), "left")
     is_broken = F.coalesce(F.array_contains("_broken", F.col("section_no")), F.lit(False))
     return joined.withColumn("is_broken", is_broken).drop("_broken")
 

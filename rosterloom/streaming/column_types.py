@@ -4,14 +4,15 @@ A type cannot be taken back, but counts can. So each label keeps counts of its c
 subtracts what its slugs used to contribute and adds what they contribute now.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterloom.functions.numbers import is_whole
 from rosterloom.functions.text import is_present
-from rosterloom.history.visits import visit_cells
-from rosterloom.operators.attributes import split_value
+from rosterloom.history.visits import VISIT, visit_cells
+from rosterloom.operators.attributes import container_salt, split_value
+from rosterloom.operators.skew import salted_join
 from rosterloom.operators.upsert import KeyedTable
 from rosterloom.sources.inputs import SCHEMAS
 from rosterloom.sources.scratch import materialize
@@ -24,9 +25,8 @@ _TYPES = f"label string, {', '.join(f'{name} bigint' for name in _COUNTS)}, colu
 
 def latest_visits(blocks: DataFrame) -> DataFrame:
     """The distinct containers of each slug's latest visit."""
-    # Spark drops older visits in each task before the shuffle, so a busy slug sends few rows.
-    recency = F.rank().over(Window.partitionBy("slug").orderBy(F.desc("seen_at")))
-    return blocks.distinct().withColumn("recency", recency).where("recency = 1").drop("recency")
+    latest = blocks.groupBy("slug").agg(F.max("seen_at").alias("seen_at"))
+    return salted_join(blocks, latest, VISIT, container_salt(), "left_semi").distinct()
 
 
 def _contributions(blocks: DataFrame, sign: int) -> DataFrame:

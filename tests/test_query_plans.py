@@ -12,7 +12,6 @@ from rosterloom.operators.frontier import is_good_page, latest_pages
 from rosterloom.plans import cards, exports, stats
 from rosterloom.sites import RINGSIDE
 from rosterloom.sources.inputs import read_input
-from rosterloom.streaming.column_types import latest_visits
 from tests.helpers import plan_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -54,11 +53,6 @@ def test_the_leaderboard_is_cut_before_its_shuffle(spark, sample_dir):
     assert "img" not in plan
 
 
-def test_old_visits_are_dropped_before_they_are_shuffled_by_slug(spark, sample_dir):
-    plan = plan_of(latest_visits(read_input(spark, sample_dir, "block_archive")))
-    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
-
-
 def test_declared_labels_are_filtered_in_the_scan(spark, sample_dir):
     assert re.search(
         r"PushedFilters: .*In\(label", plan_of(exports.attributes_widen(spark, sample_dir))
