@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from rosterloom.crawl.live import Crawl
 from rosterloom.crawl.selectors import repaired_site, selector_repair
+from rosterloom.history.snapshots import roster_backfill
 from rosterloom.jobs import JOBS, STREAMS
 from rosterloom.plans.exports import export_stages
 from rosterloom.plans.refresh import RETRIES, Refresh
@@ -43,6 +44,10 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
         refresh.run(args.resume)
 
 
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    roster_backfill(spark, args.data, args.out, args.redo).groupBy("run_date").count().show()
+
+
 def _run(spark: SparkSession, args: Namespace) -> None:
     job = JOBS[args.job]
     stores_tables = "out_dir" in inspect.signature(job).parameters
@@ -96,6 +101,9 @@ def _parser() -> ArgumentParser:
     refresh.add_argument("--compat", action="store_true", help="read percents by two characters")
     refresh.add_argument("--repair", action="store_true", help="mend broken selectors first")
 
+    backfill = command("backfill", _backfill, "store the roster of each archived run", data, out)
+    backfill.add_argument("--redo", type=date.fromisoformat, nargs="+", default=(), metavar="DATE")
+
     command("jobs", None, "list the jobs")
     run = command("run", _run, "run a job and show its first rows", data, out)
     run.add_argument("job", choices=JOBS, metavar="JOB")

@@ -115,8 +115,10 @@ def read_html(html: Column | str, fields: Mapping[str, Every]) -> Column:
     """A struct of the wanted ``fields``, from one pass over each page. Null reads as ``''``."""
 
     def read_pages(pages: pa.Array) -> pa.Array:
-        batch = PageBatch(pages)
-        return _read_fields(fields, batch, batch.pages)
+        # Error pages and much-fetched pages fill a log with copies, which are read only once.
+        distinct = pages.cast(pa.string()).fill_null("").dictionary_encode()
+        batch = PageBatch(distinct.dictionary)
+        return _read_fields(fields, batch, batch.pages).take(distinct.indices)
 
     struct = from_arrow_type(read_pages(pa.array([""])).type)
     # The mark keeps Catalyst from copying the call into filters, which would parse pages twice.

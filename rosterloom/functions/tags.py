@@ -41,7 +41,6 @@ def _escape_brackets(markup: re.Match) -> str:
 
 def _cut_at_tags(pages: pa.Array) -> pa.ListArray:
     """Each page as pieces ``tag>text``, of which the first stands for the page itself."""
-    pages = pages.cast(pa.string()).fill_null("")
     tangled = pc.match_substring_regex(pages, _BRACKET_IN_TAG)
     mended = [_MARKUP.sub(_escape_brackets, page) for page in pages.filter(tangled).to_pylist()]
     pages = pc.replace_with_mask(pages, tangled, pa.array(mended)) if mended else pages

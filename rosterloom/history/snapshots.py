@@ -122,10 +122,12 @@ def merge_history(history: DataFrame, snapshots: DataFrame, runs: Sequence[date]
     return closed.unionByName(versions).withColumn("version", version).select(*history.columns)
 
 
-def roster_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def roster_backfill(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, redo: Collection[date] = ()
+) -> DataFrame:
     """Rebuild the roster of every archived run into ``roster_snapshots``, one folder per run."""
     table = Store(spark, out_dir).table("roster_snapshots")
-    backfill(*read_archive(spark, data_dir), table)
+    backfill(*read_archive(spark, data_dir), table, redo)
     return table.read(if_absent=_SNAPSHOTS)
 
 

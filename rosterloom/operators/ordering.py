@@ -11,6 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterloom.operators.skew import shuffle_partitions
 from rosterloom.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -21,9 +22,9 @@ def _slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(df.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
 
 
-def _one_task_per_slice(rows: DataFrame, slices: DataFrame) -> DataFrame:
+def _one_task_per_slice(rows: DataFrame) -> DataFrame:
     # Hashing the slice numbers would send several slices to some tasks and none to others.
-    return rows.repartitionById(max(slices.rdd.getNumPartitions(), 1), _SLICE)
+    return rows.repartitionById(shuffle_partitions(rows), _SLICE)
 
 
 def with_row_index(df: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
@@ -65,7 +66,7 @@ def with_running(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        _one_task_per_slice(rows.unionByName(carried, allowMissingColumns=True), rows)
+        _one_task_per_slice(rows.unionByName(carried, allowMissingColumns=True))
         .withColumn(name, aggregate(name).over(so_far))
         .where(F.col("_carried").isNull())
         .drop(_SLICE, "_carried")
@@ -85,8 +86,7 @@ def number_series(
     ``breaks(before, after)`` tells from the non-null ``value`` of two neighbouring rows whether a
     new series starts between them.
     """
-    rows = _slices(df, [*keys, *order_by])
-    rows = _one_task_per_slice(rows, rows)
+    rows = _one_task_per_slice(_slices(df, [*keys, *order_by]))
     in_slice = Window.partitionBy(_SLICE, *keys).orderBy(*order_by)
     broken = breaks(F.lag(value).over(in_slice), F.col(value))
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)

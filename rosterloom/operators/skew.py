@@ -11,6 +11,11 @@ _PIECES_PER_PARTITION = 4
 _MIN_PIECE_ROWS = 10_000
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """How many tasks a frame's session spreads a shuffle over."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -27,7 +32,7 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of the lookup rows")
-    pieces = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_PARTITION
+    pieces = shuffle_partitions(rows) * _PIECES_PER_PARTITION
     bucket = F.pmod(F.xxhash64(*keys), F.lit(pieces * 4))
     sizes = dict(rows.groupBy(bucket).count().collect())
     piece_rows = max(sum(sizes.values()) / pieces, _MIN_PIECE_ROWS)

@@ -114,7 +114,7 @@ def _attempt(stage: str, work: Callable[[], None], retries: int, journal: Journa
         entry = {"stage": stage, "attempt": attempt, "outcome": outcome}
         entry |= {"seconds": time.monotonic() - started, "error": error and repr(error)}
         journal.write(len(journal), entry)
-        log.info("%(stage)s, attempt %(attempt)d: %(outcome)s after %(seconds).1f s", entry)
+        log.info("%(stage)s, attempt %(attempt)d: %(outcome)s (%(seconds).1f s)", entry)
 
     for attempt in range(1, retries + 2):
         started = time.monotonic()

@@ -34,7 +34,7 @@ WITH athletes AS (SELECT * FROM stored_roster SEMI JOIN stored_stats USING (slug
 cells(origin, source_name, val) AS (
     SELECT 'roster', unnest(['slug', 'img', 'nick_name', 'name', 'weight_class', 'record']),
            unnest([slug, img, nick_name, name, weight_class, record])
-    FROM athletes
+    FROM (SELECT * FROM athletes UNION ALL BY NAME SELECT NULL AS slug)
     UNION ALL
     SELECT 'stats', label, val FROM stored_stats SEMI JOIN athletes USING (slug)
     WHERE label IS NOT NULL

@@ -12,12 +12,17 @@ from rosterloom.operators.skew import salted_join
 from rosterloom.sites import CARD_FIELDS
 from rosterloom.sources.inputs import read_input, read_inputs
 from rosterloom.sources.scratch import materialize
+from rosterloom.sources.tables import small_frame
 
 
 def profile_columns(roster: DataFrame, stats: DataFrame) -> DataFrame:
     """Type, fill and range of each column of the joined table, without ever widening it."""
     athletes = roster.join(stats.select("slug").distinct(), "slug", "left_semi")
-    fields = athletes.unpivot([], ["slug", *CARD_FIELDS], "source_name", "val")
+    names = ["slug", *CARD_FIELDS]
+    fields = athletes.unpivot([], names, "source_name", "val")
+    # One missing cell each, so that the roster's columns are listed even without any athlete.
+    blanks = [(name, None) for name in names]
+    fields = fields.union(small_frame(roster.sparkSession, blanks, "name string, val string"))
     labelled = stats.where("label IS NOT NULL").join(roster.select("slug"), "slug", "left_semi")
     cells = fields.select(F.lit("roster").alias("origin"), "source_name", "val").union(
         labelled.select(F.lit("stats"), "label", "val")

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Pages compress twentyfold, so a split of the default size would unpack to gigabytes.
+    "spark.sql.files.maxPartitionBytes": "32m",
     # Spark drops the files of a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams remember every fetch id, which outgrows the heap of an executor.

@@ -1,6 +1,7 @@
 """Building small inputs, and comparing results."""
 
 import math
+import re
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
@@ -10,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from rosterloom.sources.formats import Format
 from rosterloom.sources.inputs import SCHEMAS
 from rosterloom.sources.tables import Draft, small_frame
 
@@ -84,7 +86,7 @@ def assert_rows(actual, expected):
 
 def assert_matches_sql(actual, data_dir, sql):
     expected = run_sql(data_dir, sql)
-    assert actual.columns == expected.column_names
+    assert actual.columns == expected.column_names, actual.columns
     assert_rows(actual, rows_of(expected))
 
 
@@ -112,6 +114,28 @@ def plan_of(df):
         return df._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_scalable(df):
+    """Refuse joins of all pairs, row-at-a-time Python, and sorts or windows in a single task."""
+    forbidden = r"Cartesian|NestedLoop|BatchEvalPython|Sort \[.*\n.*Exchange SinglePartition"
+    assert not re.findall(forbidden, plan_of(df))
+    return df
+
+
+def run_job(job, spark, data_dir):
+    """A job's result, after checking its plan and that of everything it writes or checkpoints."""
+    frames, write = type(spark.range(0)), Format.write
+    checkpoint = frames.checkpoint
+
+    def checked_write(format, df, *args):
+        write(format, assert_scalable(df), *args)
+
+    with (
+        patch.object(frames, "checkpoint", lambda df: checkpoint(assert_scalable(df))),
+        patch.object(Format, "write", checked_write),
+    ):
+        return assert_scalable(job(spark, data_dir))
+
+
 @contextmanager
 def settings(spark, changes):
     """Change session settings for the length of a block."""

@@ -14,7 +14,7 @@ from rosterloom.quality import duckdb_sql as quality_sql
 from rosterloom.quality import profiling, validation
 from rosterloom.streaming import column_types, health, ingest
 from rosterloom.streaming import duckdb_sql as streaming_sql
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, run_job
 
 STATEMENTS = {
     exports.attributes_widen: plans_sql.ATTRIBUTES_WIDEN,
@@ -53,4 +53,4 @@ STATEMENTS = {
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 def test_job_matches_its_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), data_dir, STATEMENTS[job])
+    assert_matches_sql(run_job(job, spark, data_dir), data_dir, STATEMENTS[job])

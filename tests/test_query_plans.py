@@ -12,7 +12,7 @@ from rosterloom.operators.frontier import is_good_page, latest_pages
 from rosterloom.plans import cards, exports, stats
 from rosterloom.sites import RINGSIDE
 from rosterloom.sources.inputs import read_input
-from tests.helpers import plan_of
+from tests.helpers import assert_scalable, plan_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -53,6 +53,13 @@ def test_the_leaderboard_is_cut_before_its_shuffle(spark, sample_dir):
     assert "img" not in plan
 
 
+def test_the_check_that_all_compared_jobs_pass_does_catch_bad_plans(spark):
+    numbers = spark.range(10)
+    for bad in (numbers.crossJoin(numbers), numbers.selectExpr("rank() OVER (ORDER BY id)")):
+        with pytest.raises(AssertionError):
+            assert_scalable(bad)
+
+
 def test_declared_labels_are_filtered_in_the_scan(spark, sample_dir):
     assert re.search(
         r"PushedFilters: .*In\(label", plan_of(exports.attributes_widen(spark, sample_dir))

@@ -188,6 +188,13 @@ def test_stages_must_hold_the_same_slugs(spark, slugs):
         )
 
 
+def test_curating_can_take_declared_types_and_keep_nulls(published):
+    stages = [published.table(name).read() for name in ("roster", "stats")]
+    curated = curate.curate(*stages, types={"age": "double"}, number_filler=None, text_filler="?")
+    expected = [(32.0, "4", 7), (33.0, "?", 9), (None, "?", None), (29.0, "?", 11)]
+    assert_rows(curated.select("age", "ko-tko", "wins"), expected)
+
+
 def test_strict_curating_publishes_only_without_obstacles(spark, store, tmp_path):
     data = write_inputs(
         tmp_path,
