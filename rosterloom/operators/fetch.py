@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rosterloom.sources.scratch import materialize
+from rosterloom.sources.scratch import is_local, materialize
 
 # This module travels with each task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -85,7 +85,8 @@ def fetch_pages(
     context = frontier.sparkSession.sparkContext
     if max_open < 1:
         raise ValueError("max_open must be at least 1")
-    if context.getConf().get("spark.speculation", "false").lower() == "true":
+    speculates = context.getConf().get("spark.speculation", "false").lower() == "true"
+    if speculates and not is_local(frontier.sparkSession):
         raise ValueError("turn spark.speculation off: copies of a task would exceed the cap")
     tasks = min(max_open, context.defaultParallelism)
     schema = StructType([*frontier.schema, *StructType.fromDDL(_ATTEMPT_COLUMNS)])

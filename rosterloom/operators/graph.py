@@ -32,12 +32,12 @@ def breadth_first(edges: DataFrame, starts: DataFrame) -> DataFrame:
             frontier = materialize(
                 edges.join(frontier.select(F.col("node").alias("src")), "src", "left_semi")
                 .groupBy(F.col("dst").alias("node"))
-                .agg(F.min("src").alias("parent"), F.lit(depth).alias("depth"))
+                .agg(F.min("src").alias("parent"))
                 .join(visited.select("node"), "node", "left_anti")
             )
             if frontier.isEmpty():
                 return visited
-            visited = visited.unionByName(frontier)
+            visited = visited.unionByName(frontier.withColumn("depth", F.lit(depth)))
             if depth % _LEVELS_PER_MERGE == 0:
                 visited = spill(visited)
     finally:

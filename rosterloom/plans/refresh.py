@@ -103,7 +103,7 @@ class Refresh:
 
     def _require_complete(self, roster: DataFrame) -> None:
         unfetched = unfetched_profiles(roster, self._input("profile_fetches"), self.site)
-        self.store.table("profile_gaps").replace(unfetched.select("slug", "url"))
+        self.store.report("profile_gaps", unfetched.select("slug", "url"))
         for report in map(self.store.table, ("listing_gaps", "profile_gaps")):
             if not report.read().isEmpty():
                 raise IncompleteCrawl(f"the crawl has gaps; see {report.path}")

@@ -86,10 +86,10 @@ def prepare_roster(
 ) -> DataFrame:
     """Store the report ``listing_gaps``, and return a roster that is fit to be stored."""
     listings = read_listings(fetches, site)
-    store.table("listing_gaps").replace(listings.gaps)
+    store.report("listing_gaps", listings.gaps)
     roster = build_roster(listings.cards, rules)
     if roster.isEmpty():
-        raise EmptyRoster(f"no athletes found; see {store.table('listing_gaps').path}")
+        raise EmptyRoster("the listing pages hold no athletes")
     return roster
 
 

@@ -50,7 +50,7 @@ def store_stats(
 ) -> DataFrame:
     """Replace the table ``stats``, and the report ``profile_gaps`` of athletes without a page."""
     profiles = read_profiles(roster, fetches, site, compat)
-    store.table("profile_gaps").replace(profiles.where("NOT has_page").select("slug", "url"))
+    store.report("profile_gaps", profiles.where("NOT has_page").select("slug", "url"))
     return store.table("stats").replace(build_stats(profiles))
 
 

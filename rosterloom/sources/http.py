@@ -16,6 +16,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _URL_SAFE = "%/:?#[]@!$&'()*+,;=~"
 
 
+def _decode(body: bytes, charset: str) -> str:
+    try:
+        return body.decode(charset, "replace")
+    except LookupError:
+        return body.decode("utf-8", "replace")
+
+
 @dataclass(frozen=True)
 class HttpFetcher:
     """Gets a page, following redirects and verifying certificates. Retries back off."""
@@ -34,4 +41,4 @@ class HttpFetcher:
             response = error_page
         with response:
             charset = response.headers.get_content_charset("utf-8")
-            return response.status or 200, response.read().decode(charset, "replace")
+            return response.status or 200, _decode(response.read(), charset)

@@ -11,6 +11,7 @@ table. Nothing is ever deleted: :meth:`Table.unused_folders` lists what a retent
 Each table has one writer at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -26,6 +27,8 @@ from rosterloom.sources.files import Journal, list_names
 from rosterloom.sources.formats import PARQUET, Format
 from rosterloom.sources.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 
 def small_frame(spark: SparkSession, rows: list[tuple], schema: StructType | str) -> DataFrame:
     """A few rows as a frame whose size Catalyst knows, and which needs no Python worker."""
@@ -164,3 +167,10 @@ class Store:
 
     def table(self, name: str, format: Format = PARQUET) -> Table:
         return Table(self.spark, f"{self.path}/{name}", format)
+
+    def report(self, name: str, problems: DataFrame) -> DataFrame:
+        """Replace a table of problems, and log a warning if there are any."""
+        stored = self.table(name).replace(problems)
+        if not stored.isEmpty():
+            log.warning("found %s; see %s", name.replace("_", " "), self.table(name).path)
+        return stored
