@@ -10,6 +10,8 @@ from rosterloom.functions.text import as_column, first_token
 
 # Plain decimal and exponent forms. A bare cast would also accept "12d", "0x1p3" and "NaN".
 NUMBER = r"^\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
+# Nearly all numbers look like this. They cannot overflow, which saves a second cast.
+_SHORT_NUMBER = r"^\d{1,18}+(?:\.\d*+)?\z"
 LEADING_COUNT = r"^\d{1,9}(?: |\z)"
 RECORD = r"^\d{1,9}-\d{1,9}-\d{1,9}(?:[- ]|\z)"
 RECORD_PARTS = ("wins", "losses", "draws")
@@ -22,7 +24,8 @@ def to_number(text: Column | str) -> Column:
     """The finite double that a text spells, else null."""
     text = as_column(text)
     number = text.try_cast("double")
-    return F.when(text.rlike(NUMBER) & (F.abs(number) < float("inf")), number)
+    finite = F.when(F.abs(number) < float("inf"), number)
+    return F.when(text.rlike(_SHORT_NUMBER), number).when(text.rlike(NUMBER), finite)
 
 
 def is_whole(number: Column | str) -> Column:
