@@ -83,7 +83,10 @@ def apply_run(fetches: DataFrame, run_date: date, store: Store, site: Site = RIN
 
 
 def stats_incremental(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the runs not yet in ``profile_cells``, and return the log of what each changed."""
+    """Apply the runs not yet in ``profile_cells``, and return the log of what each changed.
+
+    A run is applied once, so start this after its late rows are in.
+    """
     store, fetches = Store(spark, out_dir), read_input(spark, data_dir, "profile_fetches")
     applied = [date.fromisoformat(run) for run in current_cells(store).marks().get("runs", [])]
     for run_date in distinct_dates(fetches.where("status = 200"), "run_date"):

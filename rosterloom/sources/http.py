@@ -2,10 +2,12 @@
 
 import sys
 import time
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from functools import cached_property
+from threading import local
 from urllib.error import HTTPError
 from urllib.parse import quote
-from urllib.request import Request, urlopen
+from urllib.request import HTTPHandler, HTTPSHandler, Request, build_opener, getproxies
 
 from pyspark import cloudpickle
 
@@ -16,6 +18,32 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _URL_SAFE = "%/:?#[]@!$&'()*+,;=~"
 
 
+class _KeepAlive(HTTPHandler, HTTPSHandler):
+    """Keeps one connection per thread and host, where urllib would shake hands for every page."""
+
+    def __init__(self):
+        HTTPSHandler.__init__(self)
+        self._of_thread = local()
+
+    def do_open(self, connection_class, request: Request, **options):
+        connections, origin = vars(self._of_thread), f"{request.type}://{request.host}"
+        if origin not in connections:
+            connections[origin] = connection_class(request.host, timeout=request.timeout, **options)
+        connection = connections[origin]
+        was_idle = connection.sock is not None
+        try:
+            connection.request("GET", request.selector, headers=dict(request.header_items()))
+            response = connection.getresponse()
+        except Exception as error:
+            connection.close()
+            # Servers hang up on idle connections, which says nothing about the page.
+            if was_idle and not isinstance(error, TimeoutError):
+                return self.do_open(connection_class, request, **options)
+            raise
+        response.url, response.msg = request.full_url, response.reason
+        return response
+
+
 def _decode(body: bytes, charset: str) -> str:
     try:
         return body.decode(charset, "replace")
@@ -36,9 +64,17 @@ class HttpFetcher:
             time.sleep(self.backoff_seconds * 2 ** (attempt - 2))
         request = Request(quote(url, _URL_SAFE), headers={"User-Agent": self.user_agent})
         try:
-            response = urlopen(request, timeout=self.timeout_seconds)
+            response = self._opener.open(request, timeout=self.timeout_seconds)
         except HTTPError as error_page:
             response = error_page
         with response:
             charset = response.headers.get_content_charset("utf-8")
             return response.status or 200, _decode(response.read(), charset)
+
+    @cached_property
+    def _opener(self):
+        return build_opener() if getproxies() else build_opener(_KeepAlive)
+
+    def __reduce__(self):
+        # Open connections stay behind, and each task makes its own.
+        return HttpFetcher, astuple(self)

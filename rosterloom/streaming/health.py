@@ -95,7 +95,8 @@ def apply_failures(arrived: DataFrame, batch_id: int, store: Store) -> None:
         return
 
     start, end = F.col("start"), F.col("end")
-    spans, stored = _spans(arrived, "fetched_at", "fetched_at"), bursts.read()
+    spans = _spans(arrived, "fetched_at", "fetched_at")
+    stored = bursts.read(matching=spans.select("listing_id"))
     near = (F.col("ended_at") > start - BURST_GAP) & (F.col("started_at") < end + BURST_GAP)
     touched = materialize(stored.join(spans, "listing_id").where(near).select(*stored.columns))
     widened = spans.union(touched.select("listing_id", "started_at", "ended_at"))

@@ -10,6 +10,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rosterloom.sources.formats import Format
 from rosterloom.sources.inputs import SCHEMAS
@@ -86,7 +87,8 @@ def assert_rows(actual, expected):
 
 def assert_matches_sql(actual, data_dir, sql):
     expected = run_sql(data_dir, sql)
-    assert actual.columns == expected.column_names, actual.columns
+    types = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
+    assert actual.schema.simpleString() == types, f"{actual.schema.simpleString()} != {types}"
     assert_rows(actual, rows_of(expected))
 
 

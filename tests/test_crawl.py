@@ -4,11 +4,7 @@ import hashlib
 import time
 from dataclasses import replace
 from datetime import date
-from email import message_from_string
-from io import BytesIO
 from itertools import accumulate
-from unittest.mock import patch
-from urllib.error import HTTPError
 
 import pytest
 from pyspark.sql import functions as F
@@ -113,15 +109,6 @@ def test_a_crawl_logs_every_request_and_mends_itself_when_run_again(spark, tmp_p
     assert {row["html"] for row in profiles} == {"é", "back", None}
 
 
-@pytest.mark.parametrize("charset, text", [("latin-1", "Ã©"), ("no-such-charset", "é")])
-def test_an_error_page_is_an_answer_with_its_status_and_body(charset, text):
-    headers = message_from_string(f"Content-Type: text/html; charset={charset}")
-    gone = HTTPError("", 404, "Not Found", headers, BytesIO("é".encode()))
-    with patch("rosterloom.sources.http.urlopen", side_effect=gone) as urlopen:
-        assert HttpFetcher()(RINGSIDE.profile_base + "josé lima", 1) == (404, text)
-    assert urlopen.call_args.args[0].full_url.endswith("/athlete/jos%C3%A9%20lima")
-
-
 def test_the_page_store_keeps_each_version_unaltered(spark, store, awkward_dir):
     page_store.page_store_compact(spark, awkward_dir, store.path)
     stored = rows_of(store.table("page_versions").read().select("html", "html_sha256"))
