@@ -58,7 +58,8 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
-    streams = Streams(args.data, Store(spark, args.out), args.interval, args.files_per_batch)
+    store = Store(spark, args.out)
+    streams = Streams(args.data, store, args.interval, args.files_per_batch, args.max_lateness)
     finish(*(STREAMS[name](streams) for name in args.streams))
 
 
@@ -113,6 +114,7 @@ def _parser() -> ArgumentParser:
     follow.add_argument("streams", choices=STREAMS, nargs="+")
     follow.add_argument("--interval", help="keep running, with a batch every '1 minute' or so")
     follow.add_argument("--files-per-batch", type=int)
+    follow.add_argument("--max-lateness", help="forget fetch ids after '30 days' or so")
 
     export = command("export", _export, "copy the roster and stats into a new data folder", out)
     export.add_argument("--to", required=True)

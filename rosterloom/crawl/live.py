@@ -48,6 +48,7 @@ class Crawl:
     run_date: date
     fetcher: Fetcher = HttpFetcher()
     site: Site = RINGSIDE
+    backoff_seconds: float = 1.0
     wave_size: int = WAVE_SIZE
 
     def run(self, listings: DataFrame, rules: DataFrame) -> DataFrame:
@@ -84,7 +85,8 @@ class Crawl:
         for wave in pending_waves(frontier, answered, self.wave_size):
             log = self._log(name)
             first_id = (log.agg(F.max("fetch_id")).first()[0] or 0) + 1
-            requests = fetch_pages(wave, self.fetcher, max_open).withColumns(
+            pages = fetch_pages(wave, self.fetcher, max_open, backoff_seconds=self.backoff_seconds)
+            requests = pages.withColumns(
                 {
                     "fetch_id": F.monotonically_increasing_id() + first_id,
                     "run_date": F.lit(self.run_date),

@@ -8,7 +8,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from rosterloom.operators.calendar import distinct_dates, next_date, previous_date
+from rosterloom.operators.calendar import (
+    distinct_dates,
+    from_mark,
+    next_date,
+    previous_date,
+    rows_per_date,
+    split_runs,
+    to_mark,
+)
 from rosterloom.operators.ordering import with_row_index
 from rosterloom.plans.cards import CARD_ORDER, clean_cards
 from rosterloom.plans.roster import surviving_cards
@@ -56,15 +64,16 @@ def backfill(
     redo: Collection[date] = (),
     runs_per_commit: int = 16,
 ) -> None:
-    """Store a folder for each run that has none, and anew for the runs in ``redo``.
+    """Store a folder for each run that has none, has gained late rows, or is named in ``redo``.
 
     Runs are committed in groups, which bounds the work that a stopped backfill loses.
     """
-    done = set(map(date.fromisoformat, table.partitions())) - set(redo)
-    pending = [run for run in distinct_dates(cards, "run_date") if run not in done]
+    done, available = from_mark(table.marks().get("runs")), rows_per_date(cards, "run_date")
+    pending = [run for run, rows in available.items() if done.get(run) != rows or run in redo]
     for runs in batched(pending, runs_per_commit):
         snapshots = snapshots_of(cards.where(F.col("run_date").isin(*runs)), rules)
-        table.replace_partitions(number_snapshots(snapshots), "run_date")
+        done |= {run: available[run] for run in runs}
+        table.replace_partitions(number_snapshots(snapshots), "run_date", runs=to_mark(done))
 
 
 def snapshot_changes(snapshots: DataFrame, runs: Sequence[date]) -> DataFrame:
@@ -93,14 +102,18 @@ def snapshot_changes(snapshots: DataFrame, runs: Sequence[date]) -> DataFrame:
     )
 
 
+def history_as_of(history: DataFrame, run: date) -> DataFrame:
+    """The card versions as they stood when ``run`` was the last one merged."""
+    closed_by_then = F.when(F.col("valid_to") <= run, F.col("valid_to"))
+    return history.where(F.col("valid_from") <= run).withColumn("valid_to", closed_by_then)
+
+
 def merge_history(history: DataFrame, snapshots: DataFrame, runs: Sequence[date]) -> DataFrame:
-    """Extend stored card versions by the snapshots of further runs.
+    """Extend card versions by the snapshots of further runs.
 
     ``runs`` starts with the last run that ``history`` covers, if it covers any. The open versions
     stand in for that run's snapshot, so no earlier card is read again.
     """
-    if not runs:
-        return history
     still_open = history.where("valid_to IS NULL").withColumn("run_date", F.lit(runs[0]))
     columns = ["slug", "run_date", "valid_from", F.struct(*CARD_FIELDS).alias("card")]
     rows = still_open.select(*columns).union(
@@ -140,21 +153,15 @@ def roster_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def roster_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring ``roster_history`` up to date: every version of each card, and when it was valid.
 
-    Only runs not yet merged are read, unless one of them is older than a merged run. The history
-    is then rebuilt from the whole archive.
+    Cards are read only from the first run on that is new or has gained late rows.
     """
     cards, rules = read_archive(spark, data_dir)
     table = Store(spark, out_dir).table("roster_history")
-    history = table.read(if_absent=_HISTORY)
-    merged = [date.fromisoformat(run) for run in table.marks().get("runs", [])]
-    runs = distinct_dates(cards, "run_date")
-    new = [run for run in runs if run not in merged]
-    if not new:
+    history, merged = table.read(if_absent=_HISTORY), from_mark(table.marks().get("runs"))
+    standing, pending = split_runs(merged, rows_per_date(cards, "run_date"))
+    if not pending:
         return history
-    if merged and new[0] < merged[-1]:
-        if not set(merged) <= set(runs):
-            raise ValueError(f"the late run {new[0]} needs a rebuild from the whole archive")
-        history, merged, new = history.limit(0), [], runs
-    snapshots = snapshots_of(cards.where(F.col("run_date") >= new[0]), rules)
-    extended = merge_history(history, snapshots, merged[-1:] + new)
-    return table.replace(extended, runs=[str(run) for run in merged + new])
+    history = history_as_of(history, max(standing)) if standing else history.limit(0)
+    snapshots = snapshots_of(cards.where(F.col("run_date") >= min(pending)), rules)
+    extended = merge_history(history, snapshots, [*list(standing)[-1:], *pending])
+    return table.replace(extended, runs=to_mark(standing | pending))

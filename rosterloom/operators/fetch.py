@@ -6,6 +6,7 @@ import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, as_completed, wait
 from datetime import UTC, datetime
+from functools import partial
 from itertools import islice
 
 import pyarrow as pa
@@ -31,7 +32,7 @@ _ATTEMPT_COLUMNS = (
 _ROWS_PER_BATCH = 256
 
 
-def _attempts(fetcher: Fetcher, row: dict, retries: int) -> list[dict]:
+def _attempts(fetcher: Fetcher, retries: int, backoff_seconds: float, row: dict) -> list[dict]:
     made = []
     for attempt in range(1, retries + 2):
         started, clock = datetime.now(UTC).replace(tzinfo=None), time.monotonic()
@@ -53,18 +54,18 @@ def _attempts(fetcher: Fetcher, row: dict, retries: int) -> list[dict]:
                 "is_last": answered or attempt > retries,
             }
         )
-        if answered:
+        if made[-1]["is_last"]:
             break
+        time.sleep(backoff_seconds * 2 ** (attempt - 1))
     return made
 
 
-def _fetch_all(
-    rows: Iterator[dict], fetcher: Fetcher, threads: int, retries: int
-) -> Iterator[dict]:
+def _in_threads(work: Callable, rows: Iterator[dict], threads: int) -> Iterator[dict]:
+    """The rows that ``work`` makes of each row. Only a few wait at a time, to bound memory."""
     with ThreadPoolExecutor(threads) as pool:
         waiting = set()
         for row in rows:
-            waiting.add(pool.submit(_attempts, fetcher, row, retries))
+            waiting.add(pool.submit(work, row))
             if len(waiting) >= 4 * threads:
                 done, waiting = wait(waiting, return_when=FIRST_COMPLETED)
                 for future in done:
@@ -74,13 +75,17 @@ def _fetch_all(
 
 
 def fetch_pages(
-    frontier: DataFrame, fetcher: Fetcher, max_open: int = 100, retries: int = 3
+    frontier: DataFrame,
+    fetcher: Fetcher,
+    max_open: int = 100,
+    retries: int = 3,
+    backoff_seconds: float = 0.0,
 ) -> DataFrame:
     """Request each row's ``url``: one row per attempt, with ``is_last`` on the final one.
 
-    Transport errors, throttling and server errors are retried. The cap is shared out among the
-    tasks as threads, so it holds over the whole cluster. Every action on the result fetches
-    again: write it once, and read what was written.
+    Transport errors, throttling and server errors are retried, after a wait that doubles each
+    time. The cap is shared out among the tasks as threads, so it holds over the whole cluster.
+    Every action on the result fetches again: write it once, and read what was written.
     """
     context = frontier.sparkSession.sparkContext
     if max_open < 1:
@@ -95,7 +100,7 @@ def fetch_pages(
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         threads = len(range(TaskContext.get().partitionId(), max_open, tasks))
         rows = (row for batch in batches for row in batch.to_pylist())
-        attempts = _fetch_all(rows, fetcher, threads, retries)
+        attempts = _in_threads(partial(_attempts, fetcher, retries, backoff_seconds), rows, threads)
         while chunk := list(islice(attempts, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 

@@ -1,5 +1,6 @@
 """Keeping the stats current run by run, parsing only the profiles whose bytes have changed."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,14 +8,16 @@ from pyspark.sql import functions as F
 
 from rosterloom.functions.numbers import to_number
 from rosterloom.operators.attributes import with_cells
-from rosterloom.operators.calendar import distinct_dates
-from rosterloom.operators.frontier import is_good_page, latest_pages
+from rosterloom.operators.calendar import from_mark, rows_per_date, split_runs, to_mark
+from rosterloom.operators.entities import dedup_keep_last
+from rosterloom.operators.frontier import FETCH_ORDER, is_good_page, latest_pages
 from rosterloom.operators.upsert import KeyedTable
 from rosterloom.sites import RINGSIDE, Site
 from rosterloom.sources.inputs import read_input
 from rosterloom.sources.scratch import materialize
 from rosterloom.sources.tables import Store
 
+_STORED = ("url", "html_sha256", "cells")
 _CELLS = "url string, html_sha256 string, cells map<string,string>"
 _CHANGES = (
     "url string, run_date date, action string, label_count bigint, labels_added bigint, "
@@ -23,10 +26,6 @@ _CHANGES = (
 _TOLERANCE = 1e-9
 
 
-class RunOutOfOrder(RuntimeError):
-    """A run turned up that is older than one already applied."""
-
-
 def current_cells(store: Store) -> KeyedTable:
     """The table of each profile URL's cells, with the digest of the page they came from."""
     return KeyedTable(store.table("profile_cells"), _CELLS, ["url"])
@@ -61,38 +60,49 @@ def compare_pages(pages: DataFrame, stored: DataFrame, site: Site = RINGSIDE) ->
         .transform(with_cells, site.sections)
         .withColumn("cells", F.when(identical, old).otherwise(new))
         .withColumns({name: count.cast("bigint") for name, count in counts.items()})
-        .select("url", "html_sha256", "cells", action.alias("action"), *counts)
+        .select(*_STORED, action.alias("action"), *counts)
     )
 
 
-def apply_run(fetches: DataFrame, run_date: date, store: Store, site: Site = RINGSIDE) -> None:
-    """Log what one run changed, then upsert its cells.
-
-    The log goes first because it is computed from the old cells. A stop between the two commits is
-    mended by applying the run again, which then skips the log.
-    """
-    cells, changes, run = current_cells(store), store.table("profile_changes"), str(run_date)
+def apply_run(
+    fetches: DataFrame, runs: Mapping[date, int], store: Store, site: Site = RINGSIDE
+) -> None:
+    """Log what the last of ``runs`` changed, and upsert its cells."""
+    cells, run_date = current_cells(store), max(runs)
     pages = latest_pages(fetches.where(is_good_page() & (F.col("run_date") == run_date)), ["url"])
     compared = materialize(compare_pages(pages, cells.read(), site))
-    if changes.marks().get("last_run") != run:
-        counts = compared.drop("url", "html_sha256", "cells").columns
-        entries = compared.select("url", F.lit(run_date).alias("run_date"), *counts)
-        changes.append(entries, last_run=run)
-    renewed = compared.where("action != 'skipped'").select("url", "html_sha256", "cells")
-    cells.upsert(renewed, runs=[*cells.marks().get("runs", []), run])
+    figures = compared.drop(*_STORED).columns
+    entries = compared.select("url", F.lit(run_date).alias("run_date"), *figures)
+    store.table("profile_changes").append(entries, runs=to_mark(runs))
+    cells.upsert(compared.where("action != 'skipped'").select(*_STORED), runs=to_mark(runs))
+
+
+def rewind(
+    fetches: DataFrame, runs: Mapping[date, int], store: Store, site: Site = RINGSIDE
+) -> None:
+    """Take back whatever the log or the cells hold beyond ``runs``, after a stop or late rows."""
+    cells, changes, mark = current_cells(store), store.table("profile_changes"), to_mark(runs)
+    stands = F.col("run_date").isin(list(runs))
+    if changes.marks().get("runs", {}) != mark:
+        changes.replace(changes.read().where(stands), runs=mark)
+    if cells.marks().get("runs", {}) != mark:
+        good = fetches.where(is_good_page()).select("url", "run_date", *FETCH_ORDER, "html")
+        ahead = cells.read(matching=good.where(~stands).select("url").distinct())
+        earlier = dedup_keep_last(good.where(stands), ["url"], ["run_date", *FETCH_ORDER])
+        restored = compare_pages(earlier.join(ahead, "url", "left_semi"), ahead, site)
+        cells.upsert(restored.select(*_STORED), delete=ahead, runs=mark)
 
 
 def stats_incremental(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the runs not yet in ``profile_cells``, and return the log of what each changed.
 
-    A run is applied once, so start this after its late rows are in.
+    A run that has gained late rows is applied anew, and so are the runs after it.
     """
     store, fetches = Store(spark, out_dir), read_input(spark, data_dir, "profile_fetches")
-    applied = [date.fromisoformat(run) for run in current_cells(store).marks().get("runs", [])]
-    for run_date in distinct_dates(fetches.where("status = 200"), "run_date"):
-        if run_date in applied:
-            continue
-        if applied and run_date < applied[-1]:
-            raise RunOutOfOrder(f"{run_date} came after {applied[-1]}; rebuild in a new folder")
-        apply_run(fetches, run_date, store)
+    applied = from_mark(current_cells(store).marks().get("runs"))
+    runs, pending = split_runs(applied, rows_per_date(fetches.where("status = 200"), "run_date"))
+    rewind(fetches, runs, store)
+    for run_date, rows in pending.items():
+        runs[run_date] = rows
+        apply_run(fetches, runs, store)
     return store.table("profile_changes").read(if_absent=_CHANGES)

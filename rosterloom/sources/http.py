@@ -1,7 +1,6 @@
 """The fetcher that talks to a live site."""
 
 import sys
-import time
 from dataclasses import astuple, dataclass
 from functools import cached_property
 from threading import local
@@ -53,15 +52,12 @@ def _decode(body: bytes, charset: str) -> str:
 
 @dataclass(frozen=True)
 class HttpFetcher:
-    """Gets a page, following redirects and verifying certificates. Retries back off."""
+    """Gets a page, following redirects and verifying certificates."""
 
     timeout_seconds: float = 30.0
-    backoff_seconds: float = 1.0
     user_agent: str = "rosterloom"
 
-    def __call__(self, url: str, attempt: int) -> tuple[int, str]:
-        if attempt > 1:
-            time.sleep(self.backoff_seconds * 2 ** (attempt - 2))
+    def __call__(self, url: str, _attempt: int) -> tuple[int, str]:
         request = Request(quote(url, _URL_SAFE), headers={"User-Agent": self.user_agent})
         try:
             response = self._opener.open(request, timeout=self.timeout_seconds)

@@ -116,10 +116,6 @@ class Table:
         kept = self._manifest(self.version())["folders"][:skip]
         self.stage(change(self.read(skip=skip))).commit(keep=kept)
 
-    def partitions(self) -> list[str]:
-        """The values, as text, that :meth:`replace_partitions` has stored a folder for."""
-        return sorted(folder.rpartition("=")[2] for folder in self.folders())
-
     def _manifest(self, version: int) -> dict:
         return self._commits.read(version - 1) if version else {"folders": [], "marks": {}}
 

@@ -1,6 +1,6 @@
 """Tables that stay current while the crawl is still running.
 
-Rows may arrive days late and more than once, so no stream here drops anything by watermark. Each
+Rows may arrive days late and more than once, so by default no stream here has a watermark. Each
 ``start_*`` function starts a stream and returns it. The ``stream_*`` job beside it works through
 the files that have arrived, stops, and returns the stored table; run on the same ``out_dir``, it
 goes on where it left off.

@@ -44,7 +44,7 @@ def start_health(streams: Streams) -> StreamingQuery:
     requests = both_logs(streams.read("listing_fetches"), streams.read("profile_fetches"))
     windows = (
         requests.select("kind", *FETCH_ORDER, "attempt", "status", "elapsed_ms")
-        .dropDuplicates(["kind", "fetch_id"])
+        .transform(streams.distinct, "kind", "fetch_id")
         .groupBy("kind", F.window("fetched_at", "10 minutes")["start"].alias("window_start"))
         .agg(
             F.count("*").alias("requests"),

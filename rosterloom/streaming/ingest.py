@@ -29,7 +29,7 @@ def _start_landing(streams: Streams, destination: str, condition: str) -> Stream
     committed, so readers never see the files of an unfinished batch.
     """
     fetches = streams.read("profile_fetches").withColumn("reason", rejection_reason())
-    writer = streams.writer(fetches.where(condition).dropDuplicates(["fetch_id"]), destination)
+    writer = streams.writer(streams.distinct(fetches.where(condition), "fetch_id"), destination)
     return writer.partitionBy("run_date").start(f"{streams.store.path}/{destination}", "parquet")
 
 

@@ -35,12 +35,15 @@ def live_stats(store: Store) -> KeyedTable:
 
 
 def start_roster(streams: Streams, site: Site = RINGSIDE) -> StreamingQuery:
-    """Upsert the slugs on arriving listing pages. A late page counts but overwrites nothing."""
+    """Upsert the slugs on arriving listing pages. A late page counts but overwrites nothing.
+
+    The slug rules are read once, when the stream starts.
+    """
     rules = read_input(streams.store.spark, streams.data_dir, "slug_rules")
     pages = streams.read("listing_fetches").select(*FETCH_ORDER, "html")
     newest = F.max_by(F.struct(*CARD_FIELDS, "fetch_id"), F.struct(*FETCH_ORDER, "card_pos"))
     athletes = (
-        with_slugs(extract_cards(pages.dropDuplicates(["fetch_id"]), site), rules)
+        with_slugs(extract_cards(streams.distinct(pages, "fetch_id"), site), rules)
         .groupBy("slug")
         .agg(
             newest.alias("card"),

@@ -19,16 +19,30 @@ class Streams:
 
     With an ``interval`` such as ``"1 minute"`` a stream keeps running. Without one it stops after
     the files that are there. Its checkpoint lies in the store, beside the tables it belongs to.
+
+    Streams that drop copies remember every fetch id. A ``max_lateness`` such as ``"30 days"`` lets
+    them forget older ids, at the price of ignoring rows that arrive later than that.
     """
 
     data_dir: str
     store: Store
     interval: str | None = None
     files_per_batch: int | None = None
+    max_lateness: str | None = None
 
     def read(self, name: str) -> DataFrame:
         return stream_input(self.store.spark, self.data_dir, name, self.files_per_batch)
 
+    def distinct(self, fetches: DataFrame, *keys: str) -> DataFrame:
+        if not self.max_lateness:
+            return fetches.dropDuplicates(list(keys))
+        return (
+            fetches.withColumn("_event_time", fetches["fetched_at"].cast("timestamp"))
+            .withWatermark("_event_time", self.max_lateness)
+            .dropDuplicatesWithinWatermark(list(keys))
+            .drop("_event_time")
+        )
+
     def writer(self, rows: DataFrame, name: str) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = f"{self.store.path}/stream_checkpoints/{name}"

@@ -14,7 +14,6 @@ from rosterloom.operators.attributes import with_cells
 from rosterloom.operators.fetch import fetch_pages
 from rosterloom.plans.cards import extract_cards
 from rosterloom.sites import RINGSIDE
-from rosterloom.sources.http import HttpFetcher
 from tests.helpers import (
     Stopped,
     assert_rows,
@@ -85,9 +84,7 @@ def test_a_crawl_logs_every_request_and_mends_itself_when_run_again(spark, tmp_p
         (tmp_path / name).write_text(html, encoding="utf-8")
     root = tmp_path.as_uri()
     site = replace(RINGSIDE, listing_url=root + "/{listing_id}-{page_no}", profile_base=root + "/")
-    crawl = live.Crawl(
-        spark, str(tmp_path / "logs"), date(2024, 3, 3), HttpFetcher(backoff_seconds=0), site
-    )
+    crawl = live.Crawl(spark, f"{tmp_path}/logs", date(2024, 3, 3), site=site, backoff_seconds=0)
 
     def run():
         requests = crawl.run(

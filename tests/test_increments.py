@@ -1,11 +1,13 @@
 """Jobs that build on their own earlier output: repeats change nothing, and stops lose nothing."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from rosterloom.history import duckdb_sql, snapshots
+from rosterloom.operators.calendar import split_runs
 from rosterloom.plans import incremental, merge
 from rosterloom.quality import validation
 from tests import brute_force
@@ -59,27 +61,35 @@ def test_failed_and_empty_pages_wipe_no_stats(spark, store, tmp_path):
         assert_rows(merge.stats_upsert(spark, data, store.path), expected)
 
 
-def test_incremental_stats_survive_a_stop_between_their_two_commits(spark, store, tmp_path):
+def test_incremental_stats_survive_a_stop_and_late_rows(spark, store, tmp_path):
     old, new = profile((4, "Age", "30"), (4, "Gone", "x")), profile((4, "Age", "31"))
     fetches = [profile_fetch(1, "a", old, DAY), profile_fetch(2, "b", old, DAY)]
-    fetches += [profile_fetch(3, "a", new, 2 * DAY), profile_fetch(4, "b", old, 2 * DAY)]
+    fetches += [profile_fetch(at, slug, new, 2 * DAY) for at, slug in enumerate("ac", 3)]
     data = write_inputs(tmp_path, profile_fetches=fetches)
+
+    def assert_current(**cells):
+        log = incremental.stats_incremental(spark, data, store.path)
+        assert_rows(log, brute_force.stats_incremental(data))
+        stored = incremental.current_cells(store).read().select("url", F.map_values("cells"))
+        assert_rows(stored, [(BASE + slug, values) for slug, values in cells.items()])
+        return store.table("profile_cells").version(), store.table("profile_changes").version()
+
     with stop_before_commit("profile_cells", skip=1), pytest.raises(Stopped):
         incremental.stats_incremental(spark, data, store.path)
-    for _ in range(2):
-        assert_rows(
-            incremental.stats_incremental(spark, data, store.path),
-            brute_force.stats_incremental(data),
-        )
-    assert store.table("profile_cells").version() == store.table("profile_changes").version() == 2
-    cells = incremental.current_cells(store).read().select("url", F.explode("cells"))
-    assert_rows(
-        cells, [(BASE + "a", "Age", "31"), (BASE + "b", "Age", "30"), (BASE + "b", "Gone", "x")]
-    )
+    restarted, repeated = (assert_current(a=["31"], b=["30", "x"], c=["31"]) for _ in range(2))
+    assert restarted == repeated and restarted[0] == 2
+
+    write_inputs(data, profile_fetches=[profile_fetch(5, "b", new, 2 * DAY)])
+    assert_current(a=["31"], b=["31"], c=["31"])
+    write_inputs(data, profile_fetches=[profile_fetch(6, "c", old, DAY)])
+    assert_current(a=["31"], b=["31"], c=["31"])
 
-    write_inputs(data, profile_fetches=[profile_fetch(5, "a", old)])
-    with pytest.raises(incremental.RunOutOfOrder):
-        incremental.stats_incremental(spark, data, store.path)
+
+def test_late_rows_cannot_be_applied_once_the_later_runs_are_gone():
+    first, second = date(2024, 3, 3), date(2024, 3, 7)
+    assert split_runs({first: 5, second: 5}, {second: 6}) == ({first: 5}, {second: 6})
+    with pytest.raises(ValueError, match="gone"):
+        split_runs({first: 5, second: 5}, {first: 6})
 
 
 def test_an_identical_page_is_not_parsed_again(spark):
@@ -106,19 +116,20 @@ def test_a_backfill_goes_on_where_it_stopped_and_redoes_only_what_it_is_told(
     assert_matches_sql(table.read(), awkward_dir, duckdb_sql.ROSTER_BACKFILL)
 
 
-def test_history_merged_run_by_run_equals_history_built_at_once(
-    spark, store, awkward_dir, tmp_path
-):
+def test_runs_and_cards_may_arrive_in_any_order(spark, store, awkward_dir, tmp_path):
     cards = load(awkward_dir, "card_archive")
     runs = sorted({row["run_date"] for row in cards})
     data = write_inputs(tmp_path, slug_rules=load(awkward_dir, "slug_rules"))
-    late, nothing = runs[1:2], []
-    for arrived in (runs[:1], runs[2:4], runs[4:], late, nothing):
-        write_inputs(data, card_archive=[row for row in cards if row["run_date"] in arrived])
-        assert_matches_sql(
-            snapshots.roster_history(spark, data, store.path), data, duckdb_sql.ROSTER_HISTORY
-        )
-    assert store.table("roster_history").version() == 4
+    on_time, late = cards[:-40], cards[-40:]
+    groups = (runs[:1], runs[2:4], runs[4:], runs[1:2])
+    files = [[row for row in on_time if row["run_date"] in group] for group in groups]
+    for arrived in [*files, [row for row in late if row["run_date"] >= runs[3]], []]:
+        write_inputs(data, card_archive=arrived)
+        history = snapshots.roster_history(spark, data, store.path)
+        assert_matches_sql(history, data, duckdb_sql.ROSTER_HISTORY)
+        backfilled = snapshots.roster_backfill(spark, data, store.path)
+        assert_matches_sql(backfilled, data, duckdb_sql.ROSTER_BACKFILL)
+    assert store.table("roster_history").version() == store.table("roster_snapshots").version() == 5
 
 
 def test_validation_counts_every_rule_even_at_zero(spark, store, tmp_path):

@@ -65,6 +65,16 @@ def test_copies_that_arrive_after_a_restart_land_only_once(spark, store, awkward
     assert (tmp_path / "out/pages/run_date=2024-03-03").is_dir()
 
 
+@pytest.mark.parametrize("max_lateness, requests", [(None, 4), ("1 hour", 3)])
+def test_only_a_limit_on_lateness_loses_rows(store, tmp_path, max_lateness, requests):
+    data = write_inputs(tmp_path / "in", listing_fetches=[])
+    # The second file brings a very late fetch, a slightly late one, and a copy.
+    for minutes in ([0, 600], [1, 570, 600]):
+        add_file(data, "profile_fetches", [profile_fetch(at, "a", "", at) for at in minutes])
+        finish(health.start_health(Streams(data, store, max_lateness=max_lateness)))
+    assert_rows(health.fetch_health(store).read().groupBy().sum("requests"), [(requests,)])
+
+
 def test_a_late_failure_joins_two_bursts_and_leaves_the_others(spark, store, tmp_path):
     def arrive(*minutes):
         failures = [profile_fetch(minute, "a", None, minute, status=None) for minute in minutes]
