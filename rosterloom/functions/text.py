@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 # Unicode white space, no-break space included. Spark's own trim removes only U+0020.
 WHITESPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
-_ASCII_WHITESPACE = "".join(filter(str.isascii, WHITESPACE))
+# Reversed to put the space first, since Spark searches the set from its start.
+_ASCII_WHITESPACE = "".join(filter(str.isascii, reversed(WHITESPACE)))
 
 # The texts that stand for "no value" on the site.
 MISSING_TOKENS = ("", "None")
