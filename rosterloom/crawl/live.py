@@ -14,10 +14,9 @@ from rosterloom.operators.fetch import Fetcher, fetch_pages, pending_waves
 from rosterloom.operators.frontier import is_failure, key_frontier, page_frontier
 from rosterloom.plans.roster import read_listings, surviving_cards
 from rosterloom.sites import RINGSIDE, Site
-from rosterloom.sources.files import list_names
 from rosterloom.sources.http import HttpFetcher
-from rosterloom.sources.inputs import SCHEMAS, input_path, read_input
-from rosterloom.sources.tables import Table, empty_frame
+from rosterloom.sources.inputs import input_path, read_input
+from rosterloom.sources.tables import Table
 
 WAVE_SIZE = 1_000_000
 
@@ -73,9 +72,7 @@ class Crawl:
         self._fetch("listing_fetches", pages, self.site.max_open_listings)
 
     def _log(self, name: str) -> DataFrame:
-        if list_names(self.spark, input_path(self.data_dir, name)):
-            return read_input(self.spark, self.data_dir, name)
-        return empty_frame(self.spark, SCHEMAS[name])
+        return read_input(self.spark, self.data_dir, name, optional=True)
 
     def _logged(self, name: str) -> DataFrame:
         return self._log(name).where(F.col("run_date") == self.run_date)

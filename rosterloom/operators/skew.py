@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 # A hot key is cut into pieces of a quarter of a partition, and never into tiny ones.
 _PIECES_PER_PARTITION = 4
 _MIN_PIECE_ROWS = 10_000
+# Buckets are finer still, so that one without a hot key is never overfull.
+_BUCKETS_PER_PIECE = 4
 
 
 def shuffle_partitions(df: DataFrame) -> int:
@@ -33,7 +35,7 @@ def salted_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of the lookup rows")
     pieces = shuffle_partitions(rows) * _PIECES_PER_PARTITION
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(pieces * 4))
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(pieces * _BUCKETS_PER_PIECE))
     sizes = dict(rows.groupBy(bucket).count().collect())
     piece_rows = max(sum(sizes.values()) / pieces, _MIN_PIECE_ROWS)
     hot = {at: math.ceil(size / piece_rows) for at, size in sizes.items() if size > piece_rows}

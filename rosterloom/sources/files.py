@@ -12,6 +12,12 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a file or a folder."""
+    system, located = _locate(spark, path)
+    return system.exists(located)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether a path names a single file rather than a folder or nothing."""
     system, located = _locate(spark, path)
@@ -63,7 +69,7 @@ class Journal:
             raise FileExistsError(f"another writer has added {self._path(number)}")
 
     def _lacks(self, number: int) -> bool:
-        return not is_file(self.spark, self._path(number))
+        return not exists(self.spark, self._path(number))
 
     def _path(self, number: int) -> str:
         return f"{self.folder}/{number:08d}.json"

@@ -5,8 +5,9 @@ A data folder holds each as ``NAME.parquet``, which may be one file or a folder
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterloom.sources.files import is_file
+from rosterloom.sources.files import exists, is_file
 from rosterloom.sources.formats import PARQUET
+from rosterloom.sources.tables import empty_frame
 
 _REQUEST = (
     "url string, run_date date, attempt int, fetched_at timestamp_ntz, elapsed_ms int, "
@@ -38,9 +39,12 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan an input table."""
-    return PARQUET.read(spark, input_path(data_dir, name), SCHEMAS[name])
+def read_input(spark: SparkSession, data_dir: str, name: str, optional: bool = False) -> DataFrame:
+    """Scan an input table. An ``optional`` one, as the slug rules always are, may be absent."""
+    path = input_path(data_dir, name)
+    if (optional or name == "slug_rules") and not exists(spark, path):
+        return empty_frame(spark, SCHEMAS[name])
+    return PARQUET.read(spark, path, SCHEMAS[name])
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

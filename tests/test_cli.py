@@ -3,14 +3,14 @@
 from rosterloom import cli
 from rosterloom.streaming.health import fetch_health
 from rosterloom.streaming.live_tables import live_roster
-from tests.helpers import assert_rows, write_inputs
+from tests.helpers import assert_rows
 from tests.made_up import card, listing
 
 
 def test_streams_follow_the_logs_that_a_crawl_writes(store, tmp_path):
     (tmp_path / "0").write_text(listing("1 Athletes", card("Kit")))
     (tmp_path / "kit").write_text("<h1>Kit</h1>")
-    data, root = write_inputs(tmp_path / "in", slug_rules=[]), tmp_path.as_uri() + "/"
+    data, root = str(tmp_path / "in"), tmp_path.as_uri() + "/"
     site = ["--listing-url", root + "{page_no}", "--profile-base", root]
     cli.main(["crawl", "1", "--data", data, *site])
     cli.main(["follow", "live_roster", "fetch_health", "--data", data, "--out", store.path])

@@ -15,7 +15,7 @@ from tests.test_against_sql import STATEMENTS
 @pytest.fixture
 def losses(spark, request):
     """Keeps taking single shuffle outputs away, as the loss of an executor would; lists them."""
-    if not request.config.getoption("thorough"):
+    if not request.config.getoption("thorough", False):
         pytest.skip("depends on timing, so it runs only with --thorough")
     tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
     rng, lost, done = random.Random(0), [], Event()
