@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Pages compress twentyfold, so a split of the default size would unpack to gigabytes.
     "spark.sql.files.maxPartitionBytes": "32m",
+    # A task holds one sketch per label and month, and past this many it would sort its input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Spark drops the files of a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams remember every fetch id, which outgrows the heap of an executor.

@@ -1,8 +1,10 @@
 import os
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
+from rosterloom.operators import skew
 from rosterloom.session import build_session
 from rosterloom.sources.inputs import SCHEMAS
 from rosterloom.sources.tables import Store
@@ -55,7 +57,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    with settings(spark, AS_IF_LARGE):
+    """Plan and salt small tables the way large ones would be."""
+    with settings(spark, AS_IF_LARGE), patch.object(skew, "_MIN_PIECE_ROWS", 1):
         yield
 
 

@@ -12,9 +12,13 @@ from rosterloom.operators.frontier import is_good_page, latest_pages
 from rosterloom.plans import cards, exports, stats
 from rosterloom.sites import RINGSIDE
 from rosterloom.sources.inputs import read_input
-from tests.helpers import assert_scalable, plan_of
+from tests.helpers import assert_scalable, plan_of, settings
 
-pytestmark = pytest.mark.usefixtures("as_if_large")
+
+@pytest.fixture(autouse=True)
+def without_broadcasts(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
 
 
 @pytest.mark.parametrize(
@@ -37,7 +41,7 @@ def test_from_log_to_cells_there_is_one_shuffle_with_a_reduction_before_it(spark
     assert "EqualTo(status,200)" in plan and "elapsed_ms" not in plan
 
 
-def test_archived_containers_are_shuffled_once(spark, sample_dir):
+def test_containers_of_ordinary_visits_are_shuffled_once(spark, sample_dir):
     # The other shuffle carries only the sections that are broken.
     for job in (visits.visit_cells, visits.discarded_pairs):
         assert plan_of(job(read_input(spark, sample_dir, "block_archive"))).count("Exchange") == 2
