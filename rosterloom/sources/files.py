@@ -3,6 +3,8 @@
 import json
 import uuid
 from bisect import bisect_left
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +36,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+@contextmanager
+def own_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name in ``parent``, and remove that one when the block ends."""
+    path = f"{parent}/rosterloom-{uuid.uuid4().hex}"
+    system, located = _locate(spark, path)
+    system.mkdirs(located)
+    try:
+        yield path
+    finally:
+        system.delete(located, True)
+
+
 class Journal:
     """A folder of numbered JSON entries. Each appears whole or not at all, and never changes."""
 

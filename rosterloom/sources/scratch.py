@@ -5,9 +5,12 @@ Nothing lives only on an executor, so losing one costs a task and not the job.
 
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterloom.sources.files import own_folder
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs all its tasks in one process."""
@@ -33,6 +36,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/rosterloom-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder in the shared folder, which is removed again when the block ends."""
+    return own_folder(spark, shared_folder(spark))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage, for results that several steps read."""
     shared_folder(df.sparkSession)
