@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rosterloom.functions.numbers import RECORD_PARTS, to_number, to_whole_number
 from rosterloom.functions.text import is_present, present
 from rosterloom.operators.attributes import narrow_attributes, widen_attributes
-from rosterloom.operators.columns import number_repeats, split_record
+from rosterloom.operators.columns import rename_columns, split_record
 from rosterloom.operators.ordering import with_row_index
 from rosterloom.plans.cards import CARD_ORDER
 from rosterloom.plans.curate import ROW_INDEX, SOURCE_ROW, curate, read_stages, table_cells
@@ -15,13 +15,11 @@ from rosterloom.sources.formats import INDEXED_CSV, JSON_LINES, PARQUET
 from rosterloom.sources.inputs import input_path, read_input, read_inputs
 from rosterloom.sources.jdbc import Database
 from rosterloom.sources.scratch import is_local
-from rosterloom.sources.tables import Store
+from rosterloom.sources.tables import Store, small_frame
 
 SERVING_URL_SETTING = "spark.rosterloom.serving.url"
 # An embedded database for trying the load out. Only the process that opens it can see it.
 _TRIAL_DATABASE = "jdbc:derby:memory:rosterloom;create=true"
-# PostgreSQL allows 63 bytes, and a repeated name needs room for its number.
-_MAX_NAME_BYTES = 56
 
 # Each declared column with the label it comes from and its type.
 DECLARED_COLUMNS = {
@@ -74,10 +72,19 @@ def athlete_documents(roster: DataFrame, stats: DataFrame) -> DataFrame:
     )
 
 
-def with_database_names(table: DataFrame) -> DataFrame:
-    """Mend the column names that a database would refuse: blank, quoted or very long ones."""
-    names = [name.replace('"', "").encode()[:_MAX_NAME_BYTES] for name in table.columns]
-    return table.toDF(*number_repeats([name.decode(errors="ignore") or "-" for name in names]))
+def load_athletes(curated: DataFrame, database: Database) -> DataFrame:
+    """Replace ``athletes`` in a database, and return it as read back under the curated names.
+
+    No name is ever shortened. One that the database refuses is replaced, and the table
+    ``athlete_columns`` tells the ``curated_name`` of every ``column_name``.
+    """
+    athletes = curated.drop(SOURCE_ROW)
+    names = database.column_names(athletes.columns)
+    schema = "column_name string, curated_name string"
+    legend = small_frame(database.spark, list(zip(names, athletes.columns)), schema)
+    tables = {"athletes": athletes.toDF(*names), "athlete_columns": legend}
+    rows = database.replace_tables(tables, index_on=[ROW_INDEX, "slug"])
+    return database.read("athletes", ROW_INDEX, rows["athletes"]).toDF(*athletes.columns)
 
 
 def export_stages(store: Store, data_dir: str) -> None:
@@ -117,8 +124,5 @@ def serving_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     url = spark.conf.get(SERVING_URL_SETTING, _TRIAL_DATABASE if is_local(spark) else None)
     if not url:
         raise ValueError(f"set {SERVING_URL_SETTING} to the JDBC URL of the serving database")
-    database, curated = Database(spark, url), curate(*read_stages(spark, data_dir))
-    athletes = with_database_names(curated.drop(SOURCE_ROW))
-    rows = database.replace_table(athletes, "athletes", index_on=[ROW_INDEX, "slug"])
-    served = table_cells(database.read("athletes", ROW_INDEX, rows), keys=1)
-    return served.withColumnRenamed(ROW_INDEX, "row_index")
+    served = load_athletes(curate(*read_stages(spark, data_dir)), Database(spark, url))
+    return rename_columns(table_cells(served, keys=1), {ROW_INDEX: "row_index"})

@@ -36,6 +36,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file another path on the same file system. It never takes another file's place."""
+    system, old = _locate(spark, source)
+    _, new = _locate(spark, target)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 @contextmanager
 def own_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a folder with a new name in ``parent``, and remove that one when the block ends."""

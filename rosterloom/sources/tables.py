@@ -9,11 +9,13 @@ a new folder, and a small manifest then names the folders that make up the table
 A job that stops halfway leaves a folder that no manifest names, so readers keep seeing the old
 table. Nothing is ever deleted: :meth:`Table.unused_folders` lists what a retention job may expire.
 Each table has one writer at a time.
+
+The tables in ``OUTPUTS`` are for other programs, and are also shown at a plain, fixed path.
 """
 
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby
@@ -23,12 +25,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rosterloom.sources.files import Journal, list_names
+from rosterloom.sources.files import Journal, list_names, move
 from rosterloom.sources.formats import PARQUET, Format
 from rosterloom.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
+OUTPUTS = ("roster", "stats", "curated", "curated_csv", "athlete_documents", "cards_csv")
+
 
 def small_frame(spark: SparkSession, rows: list[tuple], schema: StructType | str) -> DataFrame:
     """A few rows as a frame whose size Catalyst knows, and which needs no Python worker."""
@@ -48,7 +52,7 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str, format: Format = PARQUET):
         self.spark, self.path, self.format = spark, path, format
-        self._commits = Journal(spark, f"{path}/_commits")
+        self._commits = Journal(spark, f"{self._home()}/_commits")
 
     def exists(self) -> bool:
         return self.version() > 0
@@ -67,7 +71,7 @@ class Table:
     def unused_folders(self) -> list[str]:
         """The folders of earlier versions and of unfinished writes, running ones included."""
         used = {name.split("/")[0] for name in self._manifest(self.version())["folders"]}
-        names = list_names(self.spark, f"{self.path}/_data")
+        names = list_names(self.spark, f"{self._home()}/_data")
         return [self._located(name) for name in names if name not in used]
 
     def read(self, if_absent: StructType | str | None = None, skip: int = 0) -> DataFrame:
@@ -119,8 +123,14 @@ class Table:
     def _manifest(self, version: int) -> dict:
         return self._commits.read(version - 1) if version else {"folders": [], "marks": {}}
 
+    def _commit(self, version: int, manifest: dict) -> None:
+        self._commits.write(version, manifest)
+
+    def _home(self) -> str:
+        return self.path
+
     def _located(self, name: str) -> str:
-        return f"{self.path}/_data/{name}"
+        return f"{self._home()}/_data/{name}"
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         scans = []
@@ -132,6 +142,42 @@ class Table:
         return reduce(DataFrame.union, scans) if scans else empty_frame(self.spark, schema)
 
 
+class PublishedTable(Table):
+    """A table whose current files lie right at its path, where any ordinary reader finds them.
+
+    Its manifests and version folders are beside the path, in ``_versions``. A commit moves the
+    files of the last version back to their folder, where they are kept, and then moves the new
+    ones in. Files that the table did not write are never touched.
+
+    An outside reader that lists the path during those moves sees part of one version, though never
+    a mix of two. :meth:`read` always sees a whole version, and the next commit repairs a stop.
+    """
+
+    def folders(self) -> list[str]:
+        return [self.path] if self.exists() else []
+
+    def _home(self) -> str:
+        parent, slash, name = self.path.rpartition("/")
+        return f"{parent}{slash}_versions/{name}"
+
+    def _commit(self, version: int, manifest: dict) -> None:
+        super()._commit(version, manifest)
+        retired = set(self.unused_folders())
+        # A shown file's name starts with that of its version folder.
+        for shown in list_names(self.spark, self.path):
+            folder, _, name = shown.partition("-")
+            if self._located(folder) in retired:
+                move(self.spark, f"{self.path}/{shown}", f"{self._located(folder)}/{name}")
+        for folder in manifest["folders"]:
+            for name in list_names(self.spark, self._located(folder)):
+                move(self.spark, f"{self._located(folder)}/{name}", f"{self.path}/{folder}-{name}")
+
+    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        shown = {name.partition("-")[0] for name in list_names(self.spark, self.path)}
+        paths = [f"{self.path}/{folder}-*" for folder in folders if folder in shown]
+        return self.format.read(self.spark, [*paths, *map(self._located, folders)], schema)
+
+
 @dataclass(frozen=True)
 class Draft:
     """Rows that are written but not yet part of their table."""
@@ -151,18 +197,29 @@ class Draft:
             "marks": self.table._manifest(self.version)["marks"] | marks,
             "schema": self.schema.jsonValue(),
         }
-        self.table._commits.write(self.version, manifest)
+        self.table._commit(self.version, manifest)
 
 
 class Store:
-    """A folder of output tables. Without a path it is a new folder in the shared scratch space."""
-
-    def __init__(self, spark: SparkSession, path: str | None = None):
-        self.spark = spark
+    """A folder of output tables. Without a path it is a new folder in the shared scratch space.
+
+    ``addresses`` gives some of the ``OUTPUTS`` a path of their own, which may lie anywhere.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str | None = None,
+        addresses: Mapping[str, str] | None = None,
+    ):
+        self.spark, self.addresses = spark, dict(addresses or {})
         self.path = str(path) if path else scratch_folder(spark)
+        if unknown := self.addresses.keys() - OUTPUTS:
+            raise ValueError(f"only {OUTPUTS} can have an address, not {sorted(unknown)}")
 
     def table(self, name: str, format: Format = PARQUET) -> Table:
-        return Table(self.spark, f"{self.path}/{name}", format)
+        path = str(self.addresses.get(name, f"{self.path}/{name}")).rstrip("/")
+        return (PublishedTable if name in OUTPUTS else Table)(self.spark, path, format)
 
     def report(self, name: str, problems: DataFrame) -> DataFrame:
         """Replace a table of problems, and log a warning if there are any."""

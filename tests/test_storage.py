@@ -5,14 +5,15 @@ import random
 from pathlib import Path
 from unittest.mock import Mock, patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from rosterloom.operators.upsert import KeyedTable
 from rosterloom.plans import exports
-from rosterloom.sources import jdbc, scratch
+from rosterloom.sources import files, jdbc, scratch, tables
 from rosterloom.sources.formats import INDEXED_CSV
 from tests import brute_force
-from tests.helpers import assert_rows, frame, settings
+from tests.helpers import Stopped, assert_rows, frame, settings
 
 # The embedded database lives in the test's own process and opens no port.
 DATABASE = "jdbc:derby:memory:tests;create=true"
@@ -35,6 +36,31 @@ def test_readers_see_the_old_table_until_the_new_one_is_committed(spark, store):
     assert len(table.folders()) == 1 and len(table.unused_folders()) == 2
 
 
+def test_plain_readers_find_the_latest_table_at_its_address_even_after_a_stop(spark, tmp_path):
+    address = tmp_path / "site" / "athletes"
+    table = tables.Store(spark, tmp_path / "out", {"curated": address}).table("curated")
+    table.replace(frame(spark, "old int", 1, 2))
+    (address / "_notes.txt").write_text("someone else's")
+
+    def stop_at_the_second_new_file(spark, source, target):
+        if "part-00001" in target and Path(target).parent == address:
+            raise Stopped
+        files.move(spark, source, target)
+
+    with patch.object(tables, "move", stop_at_the_second_new_file), pytest.raises(Stopped):
+        table.replace(spark.range(2, numPartitions=2))
+    assert_rows(table.read(), [(0,), (1,)])
+
+    table.replace(frame(spark, "new string", "a", "b"))
+    for reading in (spark.read.parquet(str(address)), pq.read_table(address), table.read()):
+        assert_rows(reading, [("a",), ("b",)])
+    assert sorted(pq.read_table(folder).num_rows for folder in table.unused_folders()) == [2, 2]
+
+    (address / "read-me.txt").write_text("someone else's")
+    assert_rows(table.replace(frame(spark, "new string")), [])
+    assert [path.read_text() for path in address.glob("*.txt")] == ["someone else's"] * 2
+
+
 def test_the_second_of_two_writers_fails(spark, store):
     first, second = (store.table("t").stage(frame(spark, "n int", n)) for n in (1, 2))
     first.commit()
@@ -93,12 +119,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 def test_a_load_replaces_the_previous_one_or_leaves_it_alone(spark):
     database = jdbc.Database(spark, DATABASE)
-    assert database.replace_table(frame(spark, "n int", 1, 2), "numbers") == 2
-    assert database.replace_table(frame(spark, "`a-b` string", "x"), "numbers", ["a-b"]) == 1
+    assert database.replace_tables({"numbers": frame(spark, "n int", 1, 2)}) == {"numbers": 2}
+    words = {"numbers": frame(spark, "`a-b` string", "x")}
+    assert database.replace_tables(words, ["a-b"]) == {"numbers": 1}
 
     doubled = frame(spark, "n int", 3, 3)
     with patch.object(type(doubled), "count", return_value=1), pytest.raises(jdbc.LoadMismatch):
-        database.replace_table(doubled, "numbers")
+        database.replace_tables({"numbers": doubled})
     assert_rows(spark.read.jdbc(DATABASE, "numbers"), [("x",)])
     names = spark.read.jdbc(DATABASE, "sys.systables").where("tablename LIKE 'NUMBERS%'")
     assert names.count() == 1
@@ -110,8 +137,11 @@ def test_the_serving_database_holds_the_curated_table(spark, sample_dir):
     assert_rows(served, [cell[1:] for cell in brute_force.curate_athletes(sample_dir)])
 
 
-def test_any_label_makes_a_column_that_the_database_accepts(spark):
-    table = frame(spark, "a int, b int, c int, d int", (1, 2, 3, 4))
-    named = exports.with_database_names(table.toDF("", 'a"b', "é" * 200, "é" * 201))
-    assert named.columns == ["-", "ab", "é" * 28, "é" * 28 + "-2"]
-    assert jdbc.Database(spark, DATABASE).replace_table(named, "odd_names") == 1
+def test_names_that_the_database_refuses_stay_whole_in_its_legend(spark):
+    names = ["row index", "", 'a"b', "x" * 90, "é" * 200 + "-landed", "é" * 200 + "-absorbed"]
+    table = spark.sql("SELECT 0, 1, 2, 3, 4, 5").toDF(*names)
+    served = exports.load_athletes(table, jdbc.Database(spark, DATABASE))
+    assert served.first().asDict() == {name: at for at, name in enumerate(names)}
+    stored = ["row index", "column 1", "column 2", "x" * 90, "column 4", "column 5"]
+    assert spark.read.jdbc(DATABASE, "athletes").columns == stored
+    assert_rows(spark.read.jdbc(DATABASE, "athlete_columns"), list(zip(stored, names)))
