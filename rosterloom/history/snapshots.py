@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from rosterloom.operators.calendar import (
+    digest_per_date,
     distinct_dates,
     from_mark,
     next_date,
     previous_date,
-    rows_per_date,
     split_runs,
     to_mark,
 )
@@ -64,12 +64,12 @@ def backfill(
     redo: Collection[date] = (),
     runs_per_commit: int = 16,
 ) -> None:
-    """Store a folder for each run that has none, has gained late rows, or is named in ``redo``.
+    """Store a folder for each run that has none, has changed, or is named in ``redo``.
 
     Runs are committed in groups, which bounds the work that a stopped backfill loses.
     """
-    done, available = from_mark(table.marks().get("runs")), rows_per_date(cards, "run_date")
-    pending = [run for run, rows in available.items() if done.get(run) != rows or run in redo]
+    done, available = from_mark(table.marks().get("runs")), digest_per_date(cards, "run_date")
+    pending = [run for run, digest in available.items() if done.get(run) != digest or run in redo]
     for runs in batched(pending, runs_per_commit):
         snapshots = snapshots_of(cards.where(F.col("run_date").isin(*runs)), rules)
         done |= {run: available[run] for run in runs}
@@ -153,12 +153,12 @@ def roster_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def roster_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring ``roster_history`` up to date: every version of each card, and when it was valid.
 
-    Cards are read only from the first run on that is new or has gained late rows.
+    Cards are read only from the first run on that is new or has changed.
     """
     cards, rules = read_archive(spark, data_dir)
     table = Store(spark, out_dir).table("roster_history")
     history, merged = table.read(if_absent=_HISTORY), from_mark(table.marks().get("runs"))
-    standing, pending = split_runs(merged, rows_per_date(cards, "run_date"))
+    standing, pending = split_runs(merged, digest_per_date(cards, "run_date"))
     if not pending:
         return history
     history = history_as_of(history, max(standing)) if standing else history.limit(0)

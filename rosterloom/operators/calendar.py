@@ -8,24 +8,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def rows_per_date(df: DataFrame, column: str) -> dict[date, int]:
-    """The dates in a column, in order, each with its number of rows."""
-    return dict(sorted(df.groupBy(column).count().dropna().collect()))
+def digest_per_date(df: DataFrame, column: str) -> dict[date, int]:
+    """The dates in a column, in order, each with a digest of its distinct rows.
+
+    The order of the rows and their copies leave it as it is; any other change alters it.
+    """
+    # A hash passes over nulls, so it is also told where they are.
+    row = F.xxhash64(*df.columns, *map(F.isnull, df.columns)).alias("row")
+    digests = df.select(column, row).distinct().groupBy(column).agg(F.bit_xor("row"))
+    return dict(sorted(digests.dropna().collect()))
 
 
 def distinct_dates(df: DataFrame, column: str) -> list[date]:
     """The dates in a column, in order."""
-    return list(rows_per_date(df, column))
+    return sorted(day for (day,) in df.select(column).dropna().distinct().collect())
 
 
 def to_mark(runs: Mapping[date, int]) -> dict[str, int]:
-    """Rows per run, in the form in which a table's commit notes what it was built from."""
-    return {str(run): rows for run, rows in sorted(runs.items())}
+    """Digests of runs, in the form in which a table's commit notes what it was built from."""
+    return {str(run): digest for run, digest in sorted(runs.items())}
 
 
 def from_mark(mark: Mapping[str, int] | None) -> dict[date, int]:
     """Undo :func:`to_mark`. A table without the mark was built from nothing."""
-    return {date.fromisoformat(run): rows for run, rows in (mark or {}).items()}
+    return {date.fromisoformat(run): digest for run, digest in (mark or {}).items()}
 
 
 def split_runs(
@@ -33,14 +39,14 @@ def split_runs(
 ) -> tuple[dict[date, int], dict[date, int]]:
     """The applied runs that still stand, and the runs to apply after them.
 
-    Each run builds on the one before. So the first run that is new, or has gained late rows since
-    it was applied, takes all later ones with it.
+    Each run builds on the one before. So the first run that is new, or has changed since it was
+    applied, takes all later ones with it.
     """
     first = min((run for run in available if applied.get(run) != available[run]), default=date.max)
     if gone := [str(run) for run in applied if run >= first and run not in available]:
         raise ValueError(f"the run of {first} has changed, but the runs after it are gone: {gone}")
-    standing = {run: rows for run, rows in applied.items() if run < first}
-    return standing, {run: rows for run, rows in available.items() if run >= first}
+    standing = {run: digest for run, digest in applied.items() if run < first}
+    return standing, {run: digest for run, digest in available.items() if run >= first}
 
 
 def next_date(dates: Sequence[date], column: Column | str) -> Column:

@@ -1,20 +1,21 @@
 """Keeping the stats current run by run, parsing only the profiles whose bytes have changed."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterloom.functions.numbers import to_number
 from rosterloom.operators.attributes import with_cells
-from rosterloom.operators.calendar import from_mark, rows_per_date, split_runs, to_mark
+from rosterloom.operators.calendar import digest_per_date, from_mark, split_runs, to_mark
 from rosterloom.operators.entities import dedup_keep_last
 from rosterloom.operators.frontier import FETCH_ORDER, is_good_page, latest_pages
 from rosterloom.operators.upsert import KeyedTable
 from rosterloom.sites import RINGSIDE, Site
 from rosterloom.sources.inputs import read_input
-from rosterloom.sources.scratch import materialize
+from rosterloom.sources.scratch import spill
 from rosterloom.sources.tables import Store
 
 _STORED = ("url", "html_sha256", "cells")
@@ -64,45 +65,82 @@ def compare_pages(pages: DataFrame, stored: DataFrame, site: Site = RINGSIDE) ->
     )
 
 
+def _pages_of(fetches: DataFrame, run: date) -> DataFrame:
+    return latest_pages(fetches.where(F.col("run_date") == run), ["url"])
+
+
+def _log_entries(compared: DataFrame, run: date) -> DataFrame:
+    figures = compared.drop(*_STORED).columns
+    return compared.select("url", F.lit(run).alias("run_date"), *figures, "html_sha256")
+
+
 def apply_run(
     fetches: DataFrame, runs: Mapping[date, int], store: Store, site: Site = RINGSIDE
 ) -> None:
-    """Log what the last of ``runs`` changed, and upsert its cells."""
-    cells, run_date = current_cells(store), max(runs)
-    pages = latest_pages(fetches.where(is_good_page() & (F.col("run_date") == run_date)), ["url"])
-    compared = materialize(compare_pages(pages, cells.read(), site))
-    figures = compared.drop(*_STORED).columns
-    entries = compared.select("url", F.lit(run_date).alias("run_date"), *figures)
-    store.table("profile_changes").append(entries, runs=to_mark(runs))
+    """Log what the good fetches of the last of ``runs`` changed, and upsert their cells."""
+    cells, run = current_cells(store), max(runs)
+    compared = spill(compare_pages(_pages_of(fetches, run), cells.read(), site))
+    store.table("profile_changes").append(_log_entries(compared, run), runs=to_mark(runs))
     cells.upsert(compared.where("action != 'skipped'").select(*_STORED), runs=to_mark(runs))
 
 
-def rewind(
+def outdated_urls(fetches: DataFrame, log: DataFrame, runs: Sequence[date]) -> DataFrame:
+    """The URLs whose page in one of ``runs`` is no longer the one that the log was made from."""
+    page, in_runs = ["url", "run_date"], F.col("run_date").isin(*runs)
+    digests = fetches.where(in_runs).select(*page, *FETCH_ORDER, F.sha2("html", 256).alias("now"))
+    both = dedup_keep_last(digests, page, FETCH_ORDER).join(log.where(in_runs), page, "full")
+    return both.where("now IS DISTINCT FROM html_sha256").select("url").distinct()
+
+
+def correct_runs(
     fetches: DataFrame, runs: Mapping[date, int], store: Store, site: Site = RINGSIDE
 ) -> None:
-    """Take back whatever the log or the cells hold beyond ``runs``, after a stop or late rows."""
-    cells, changes, mark = current_cells(store), store.table("profile_changes"), to_mark(runs)
-    stands = F.col("run_date").isin(list(runs))
-    if changes.marks().get("runs", {}) != mark:
-        changes.replace(changes.read().where(stands), runs=mark)
-    if cells.marks().get("runs", {}) != mark:
-        good = fetches.where(is_good_page()).select("url", "run_date", *FETCH_ORDER, "html")
-        ahead = cells.read(matching=good.where(~stands).select("url").distinct())
-        earlier = dedup_keep_last(good.where(stands), ["url"], ["run_date", *FETCH_ORDER])
-        restored = compare_pages(earlier.join(ahead, "url", "left_semi"), ahead, site)
-        cells.upsert(restored.select(*_STORED), delete=ahead, runs=mark)
+    """Take in late and corrected fetches of runs that are already behind us.
+
+    Only the URLs that they concern are worked through again, and that happens aside: each table
+    then changes in one commit. The log comes last, so a stop in between is noticed on restart.
+    """
+    cells, changes = current_cells(store), store.table("profile_changes")
+    logged = from_mark(changes.marks().get("runs"))
+    standing, pending = split_runs(logged, runs)
+    if not pending:
+        return
+    changed = [run for run in pending if logged.get(run) != pending[run]]
+    urls = spill(outdated_urls(fetches, changes.read(), changed))
+    theirs, stands = spill(fetches.join(urls, "url", "left_semi")), F.col("run_date") < min(pending)
+
+    earlier = dedup_keep_last(theirs.where(stands), ["url"], ["run_date", *FETCH_ORDER])
+    current = cells.read(matching=urls)
+    state, entries = spill(compare_pages(earlier, current, site).select(*_STORED)), []
+    for run in pending:
+        compared = spill(compare_pages(_pages_of(theirs, run), state, site))
+        entries.append(_log_entries(compared, run))
+        state = spill(compared.select(*_STORED).union(state.join(compared, "url", "left_anti")))
+
+    log, mark = changes.read(), to_mark(standing | pending)
+    entries += [log.where(stands), log.where(~stands).join(urls, "url", "left_anti")]
+    cells.upsert(state, delete=current, runs=mark)
+    changes.replace(reduce(DataFrame.unionByName, entries), runs=mark)
 
 
 def stats_incremental(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the runs not yet in ``profile_cells``, and return the log of what each changed.
 
-    A run that has gained late rows is applied anew, and so are the runs after it.
+    A repeated fetch changes nothing. A late or corrected one has its own URL read again.
     """
     store, fetches = Store(spark, out_dir), read_input(spark, data_dir, "profile_fetches")
+    fetches = fetches.where(is_good_page()).select("url", "run_date", *FETCH_ORDER, "html")
+    changes, runs = store.table("profile_changes"), digest_per_date(fetches, "run_date")
     applied = from_mark(current_cells(store).marks().get("runs"))
-    runs, pending = split_runs(applied, rows_per_date(fetches.where("status = 200"), "run_date"))
-    rewind(fetches, runs, store)
-    for run_date, rows in pending.items():
-        runs[run_date] = rows
-        apply_run(fetches, runs, store)
-    return store.table("profile_changes").read(if_absent=_CHANGES)
+    if from_mark(changes.marks().get("runs")).keys() - applied.keys():
+        # A run was logged, but stopped before its cells were stored.
+        entries = changes.read().where(F.col("run_date").isin(list(applied)))
+        changes.replace(entries, runs=to_mark(applied))
+
+    behind = {run: runs[run] for run in runs if run <= max(applied, default=date.min)}
+    correct_runs(fetches, behind, store)
+    applied |= behind
+    for run in sorted(runs.keys() - behind.keys()):
+        applied[run] = runs[run]
+        apply_run(fetches, applied, store)
+    return changes.read(if_absent=_CHANGES).drop("html_sha256")

@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,10 +80,34 @@ def test_incremental_stats_survive_a_stop_and_late_rows(spark, store, tmp_path):
     restarted, repeated = (assert_current(a=["31"], b=["30", "x"], c=["31"]) for _ in range(2))
     assert restarted == repeated and restarted[0] == 2
 
+    write_inputs(data, profile_fetches=fetches[:1])
+    assert assert_current(a=["31"], b=["30", "x"], c=["31"]) == repeated
+
     write_inputs(data, profile_fetches=[profile_fetch(5, "b", new, 2 * DAY)])
-    assert_current(a=["31"], b=["31"], c=["31"])
-    write_inputs(data, profile_fetches=[profile_fetch(6, "c", old, DAY)])
-    assert_current(a=["31"], b=["31"], c=["31"])
+    with patch.object(incremental, "compare_pages", wraps=incremental.compare_pages) as compare:
+        assert_current(a=["31"], b=["31"], c=["31"])
+    read_again = {row.url for call in compare.mock_calls for row in call.args[0].collect()}
+    assert read_again == {BASE + "b"}
+
+    late = [profile_fetch(6, "c", old, DAY), profile_fetch(7, "d", new)]
+    write_inputs(data, profile_fetches=late)
+    with stop_before_commit("profile_changes"), pytest.raises(Stopped):
+        incremental.stats_incremental(spark, data, store.path)
+    assert_current(a=["31"], b=["31"], c=["31"], d=["31"])
+
+
+def test_a_corrected_run_of_the_same_size_is_taken_in(spark, store, tmp_path):
+    place = {"listing_id": 1, "run_date": date(2024, 3, 3), "page_no": 0, "card_pos": 0}
+    for name in ("Old", "New"):
+        data = write_inputs(
+            tmp_path / name,
+            card_archive=[place | {"name": name}],
+            profile_fetches=[profile_fetch(1, "a", profile((4, "Status", name)))],
+        )
+        for job in (snapshots.roster_history, snapshots.roster_backfill):
+            assert_rows(job(spark, data, store.path).select("name"), [(name,)])
+        incremental.stats_incremental(spark, data, store.path)
+        assert_rows(incremental.current_cells(store).read().select("cells.Status"), [(name,)])
 
 
 def test_late_rows_cannot_be_applied_once_the_later_runs_are_gone():
