@@ -1,6 +1,6 @@
 """Guessing the weight class from body measurements, for cards that show none."""
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -45,13 +45,14 @@ def _with_features(athletes: DataFrame, typical: Typical) -> DataFrame:
 
 
 def fit_weight_class(athletes: DataFrame) -> Fitted:
-    """Fit a normal distribution per class (Gaussian naive Bayes), in one pass over the rows."""
+    """Fit a decision tree. It goes by rank alone, so weights in the wrong unit do it no harm."""
     rows = training_rows(athletes, "slug")
     if rows is None:
         return Fitted(None, {})
     typical = typical_values(rows)
     indexer = StringIndexer(inputCol="actual_class", outputCol="label").fit(rows)
-    model = NaiveBayes(modelType="gaussian").fit(_with_features(indexer.transform(rows), typical))
+    tree = DecisionTreeClassifier(maxDepth=8, maxBins=128, minInstancesPerNode=5, seed=0)
+    model = tree.fit(_with_features(indexer.transform(rows), typical))
     return Fitted(model, {"classes": indexer.labels, "typical": typical})
 
 
@@ -89,7 +90,7 @@ def score_weight_class(scored: DataFrame) -> dict:
 
 def weight_class_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train and store the model ``weight_class``, and predict every weighed athlete's class."""
-    shelf = ModelShelf(Store(spark, out_dir), "weight_class", NaiveBayesModel)
+    shelf = ModelShelf(Store(spark, out_dir), "weight_class", DecisionTreeClassificationModel)
     stages = read_inputs(spark, data_dir, "stored_roster", "stored_stats")
     athletes = materialize(weighed_athletes(*stages))
     shelf.save(fit_weight_class(athletes))

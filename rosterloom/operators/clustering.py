@@ -17,6 +17,10 @@ Centre = Sequence[float]
 _SAME_POINT = 1e-18
 
 
+class NotSettled(RuntimeError):
+    """The iterations ran out before the clusters came to rest."""
+
+
 def _squared_distance(axes: Sequence[str], centre: Centre) -> str:
     return " + ".join(f"pow({axis} - {at!r}D, 2)" for axis, at in zip(axes, centre))
 
@@ -69,7 +73,8 @@ def k_means(
     """Add each point's ``cluster``, from 0, and its ``distance`` to that cluster's mean.
 
     ``points`` must be materialized, and its ``axes`` standardized. The search ends when at most
-    the share ``tolerance`` of the points is nearer to another cluster's mean.
+    the share ``tolerance`` of the points is nearer to another cluster's mean, and fails if that
+    takes more than ``max_iterations``.
     """
     size = points.count()
     if not size:
@@ -88,6 +93,8 @@ def k_means(
         rule, means = proposal, {row.cluster: list(map(steady, row.mean)) for row in clusters}
         centres = _refilled(points, axes, list(means.values()), k)
         proposal, is_full = _nearest(axes, centres), len(centres) == len(means)
+    else:
+        raise NotSettled(f"the clusters are still moving after {max_iterations} iterations")
 
     own = " ".join(f"WHEN {at} THEN {_squared_distance(axes, mean)}" for at, mean in means.items())
     clustered = points.withColumn("cluster", F.expr(rule))

@@ -12,7 +12,7 @@ from rosterloom.analytics.similar import RATES
 from rosterloom.history.duckdb_sql import RECORD_PROGRESS
 from rosterloom.models import next_bout, reach, styles, weight_class
 from rosterloom.models.storage import ModelShelf
-from rosterloom.operators.clustering import k_means
+from rosterloom.operators.clustering import NotSettled, k_means
 from rosterloom.sources.inputs import read_inputs
 from tests import brute_force
 from tests.helpers import add_file, assert_rows, frame, load, rows_of, run_sql, write_inputs
@@ -83,6 +83,24 @@ def test_weight_classes_are_about_as_accurate_as_weight_bands(
     assert_rows(weight_class.weight_class_model(spark, rearranged_dir), rows)
 
 
+@pytest.mark.parametrize("every", [100, 33])
+def test_weights_in_kilograms_do_not_spoil_the_classes(spark, store, sample_dir, tmp_path, every):
+    roster, cells = load(sample_dir, "stored_roster"), load(sample_dir, "stored_stats")
+    weights = [row for row in cells if row["label"] == "Weight" and brute_force.number(row["val"])]
+    for row in weights[::every]:
+        row["val"] = f"{float(row['val']) / 2.2046:.1f}"
+    data = write_inputs(tmp_path, stored_roster=roster, stored_stats=cells)
+    weight_class.weight_class_model(spark, data, store.path)
+    scores = reported(store, "weight_class")
+    assert scores["accuracy"] >= scores["baseline_accuracy"] - 0.08
+
+
+def test_clusters_that_have_not_settled_are_an_error(spark):
+    points = spark.range(50).selectExpr("sin(id) AS x", "cos(3 * id) AS y")
+    with pytest.raises(NotSettled):
+        k_means(points, ["x", "y"], 4, tolerance=0, max_iterations=2)
+
+
 def test_reach_is_about_as_accurate_as_height_plus_a_constant(
     spark, store, sample_dir, rearranged_dir, numbers
 ):
