@@ -1,66 +1,96 @@
 """An exact join on edit distance that never compares all pairs.
 
 Both sides are given keys such that any two words within two edits share one. Only words that meet
-on a key are compared.
+on a key are compared. Short words meet on what is left after deleting two characters, and long
+ones on a third that they have in common. Where many share a third, it is cut out of them all, and
+they are told apart by the rest.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterloom.operators.skew import salted_join
+from rosterloom.sources.scratch import spill
+
 MAX_EDITS = 2
 
 # Deletion keys are very selective, but their number grows with the square of a word's length.
 _LONG_WORD = 48
+# A third is crowded if more than this many words, and as many candidates, share it.
+_CROWD = 16
 
 
-def _deletion_keys(words: DataFrame, word: str) -> DataFrame:
-    """Every way of deleting up to two characters. Near words have one of these in common."""
-    once = f"concat(left({word}, i), substr({word}, i + 2))"
-    twice = "concat(left(rest, j), substr(rest, j + 2))"
-    return (
-        words.selectExpr(word, f"explode(sequence(0, length({word}))) AS i")
-        .selectExpr(word, "i", f"{once} AS rest")
-        .selectExpr(word, "rest", "explode(sequence(i, length(rest))) AS j")
-        .selectExpr(word, f"xxhash64({twice}) AS key")
-    )
+def _deletion_keys(entries: DataFrame) -> DataFrame:
+    """Every distinct result of deleting up to two characters. Near words have one in common."""
+    once = "concat(left(rest, i), substr(rest, i + 2))"
+    twice = f"xxhash64(key, overlay({once}, '', j + 1, 1))"
+    from_first = f"transform(sequence(i, length(rest)), j -> {twice})"
+    keys = f"array_distinct(flatten(transform(sequence(0, length(rest)), i -> {from_first})))"
+    return entries.selectExpr("text", "is_word", f"explode({keys}) AS key")
 
 
-def _third_keys(words: DataFrame, word: str, slack: int) -> DataFrame:
-    """The thirds of a word, for each length and offset within ``slack`` of its own.
+def _third_keys(entries: DataFrame) -> DataFrame:
+    """A ``key`` for each third of a candidate, and of a word at each nearby length and offset.
 
-    Two edits leave one third of a word intact, and move it by at most two places.
+    Two edits leave one third intact, and move it by at most two places. Without that third, the
+    ``rest`` of both is still within two edits.
     """
 
     def edge(third: Column) -> Column:
         return F.floor(F.col("size") * third / (MAX_EDITS + 1)).cast("int")
 
-    near = F.explode(F.sequence(F.lit(-slack), F.lit(slack)))
-    start, end = edge(F.col("third")), edge(F.col("third") + 1)
-    piece = F.substr(word, start + F.col("shift") + 1, end - start)
+    slack = F.col("is_word").cast("int") * MAX_EDITS
+    near = F.explode(F.sequence(-slack, slack))
+    start = edge(F.col("third")) + F.col("shift") + 1
+    length = edge(F.col("third") + 1) - edge(F.col("third"))
+    key = F.xxhash64("key", "size", "third", F.substr("rest", start, length)).alias("key")
     return (
-        words.withColumn("size", near)
-        .withColumn("size", F.length(word) + F.col("size"))
+        entries.withColumn("size", near)
+        .withColumn("size", F.length("rest") + F.col("size"))
         .withColumn("third", F.explode(F.sequence(F.lit(0), F.lit(MAX_EDITS))))
         .withColumn("shift", near)
-        .select(word, F.xxhash64("size", "third", piece).alias("key"))
+        .where(start > 0)
+        .select("text", "is_word", key, F.overlay("rest", F.lit(""), start, length).alias("rest"))
+        .distinct()
     )
 
 
+def meeting_keys(words: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The keys of each ``text``, which ``is_word`` or else a candidate."""
+    sides = [
+        side.selectExpr(f"{name} AS text", f"{is_word} AS is_word", "0L AS key", f"{name} AS rest")
+        for side, name, is_word in ((words, "word", True), (candidates, "candidate", False))
+    ]
+    entries, keys = DataFrame.union(*sides), []
+    # The candidate's length decides how a pair meets, so a word near the limit goes both ways.
+    length, slack = F.length("rest"), F.col("is_word").cast("int") * MAX_EDITS
+    fewer = F.least(F.count_if("is_word"), F.count_if(~F.col("is_word"))).alias("fewer")
+    while True:
+        keys.append(_deletion_keys(entries.where(length - slack <= _LONG_WORD)))
+        long = entries.where(length + slack > _LONG_WORD)
+        if long.isEmpty():
+            return reduce(DataFrame.union, keys)
+        thirds = spill(_third_keys(long))
+        shared = thirds.groupBy("key").agg(fewer).where("fewer > 0")
+        thirds = spill(salted_join(thirds, shared, ["key"], ["text"]))
+        keys.append(thirds.where(F.col("fewer") <= _CROWD).select("text", "is_word", "key"))
+        entries = thirds.where(F.col("fewer") > _CROWD)
+
+
 def near_matches(words: DataFrame, candidates: DataFrame) -> DataFrame:
     """All pairs of a ``word`` and a ``candidate`` within two edits, with their ``distance``.
 
     An edit inserts, deletes or substitutes one code point.
     """
-    word_length, is_long = F.length("word"), F.length("candidate") > _LONG_WORD
-    probes = _deletion_keys(words.where(word_length <= _LONG_WORD + MAX_EDITS), "word").union(
-        _third_keys(words.where(word_length > _LONG_WORD - MAX_EDITS), "word", MAX_EDITS)
-    )
-    index = _deletion_keys(candidates.where(~is_long), "candidate").union(
-        _third_keys(candidates.where(is_long), "candidate", 0)
-    )
+    keys = meeting_keys(words, candidates)
+    probes = keys.where("is_word").selectExpr("text AS word", "key")
+    index = keys.where("NOT is_word").selectExpr("text AS candidate", "key")
     # The planner does not see that each word became hundreds of keys, so it must not broadcast.
     return (
-        probes.join(index.hint("merge"), "key")
+        probes.hint("merge")
+        .join(index.hint("merge"), "key")
         .select(
             "word", "candidate", F.levenshtein("word", "candidate", MAX_EDITS).alias("distance")
         )

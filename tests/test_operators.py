@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rosterloom.operators import entities, frontier, graph, ordering
 from rosterloom.operators.skew import salted_join
-from rosterloom.operators.spelling import near_matches
+from rosterloom.operators.spelling import meeting_keys, near_matches
 from tests.brute_force import edit_distance
 from tests.helpers import assert_rows, frame, plan_of, rows_of, settings
 
@@ -158,3 +158,16 @@ def test_no_near_match_is_missed_at_any_length(spark):
     ]
     sides = frame(spark, "word string", *words), frame(spark, "candidate string", *candidates)
     assert_rows(near_matches(*sides), expected)
+
+
+def test_long_words_with_a_common_beginning_do_not_all_meet(spark):
+    rng = random.Random(4)
+    shared = "".join(rng.choices("abcdef", k=56))
+    endings = ["".join(rng.choices("ghijklmnop", k=8)) for _ in range(30)]
+    words = frame(spark, "word string", "a" * 40, *(shared[1:] + ending for ending in endings))
+    candidates = frame(spark, "candidate string", *(shared + ending + "x" for ending in endings))
+    keys = rows_of(meeting_keys(words, candidates))
+    assert max(Counter(key for _, _, key in keys).values()) <= 4
+    assert sum(text == "a" * 40 for text, _, _ in keys) == 3
+    expected = [(shared[1:] + ending, shared + ending + "x", 2) for ending in endings]
+    assert_rows(near_matches(words, candidates), expected)
