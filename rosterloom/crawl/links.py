@@ -5,21 +5,27 @@ from pyspark.sql import functions as F
 
 from rosterloom.functions.markup import Every, read_html
 from rosterloom.operators.entities import dedup_keep_last
-from rosterloom.operators.frontier import FETCH_ORDER, is_good_page, key_frontier, latest_pages
+from rosterloom.operators.frontier import (
+    FETCH_ORDER,
+    MAX_REDIRECTS,
+    is_good_page,
+    key_frontier,
+    latest_pages,
+)
 from rosterloom.operators.graph import breadth_first, follow_pointers, page_rank
 from rosterloom.operators.skew import salted_join
 from rosterloom.operators.spelling import near_matches
 from rosterloom.sites import RINGSIDE, Site
 from rosterloom.sources.inputs import read_input, read_inputs
-from rosterloom.sources.scratch import materialize
+from rosterloom.sources.scratch import materialize, spill
 
 
-def resolve_redirects(fetches: DataFrame, max_hops: int = 10) -> DataFrame:
+def resolve_redirects(fetches: DataFrame, max_hops: int = MAX_REDIRECTS) -> DataFrame:
     """Where each answered URL leads by its latest answer, as a live fetch would follow it."""
     answered = fetches.select("url", *FETCH_ORDER, "status", "redirect_to").dropna(subset="status")
-    answers = materialize(dedup_keep_last(answered, ["url"], FETCH_ORDER).drop(*FETCH_ORDER))
+    answers = spill(dedup_keep_last(answered, ["url"], FETCH_ORDER).drop(*FETCH_ORDER))
     redirects = answers.selectExpr("url AS src", "redirect_to AS dst").dropna()
-    paths = follow_pointers(redirects, max_hops)
+    paths = spill(follow_pointers(redirects, max_hops))
     arrived = F.col("redirect_to").isNull()
     followed = salted_join(paths, answers.withColumnRenamed("url", "dst"), ["dst"], ["src"], "left")
     moved = followed.select(

@@ -7,38 +7,35 @@ from pyspark.sql import functions as F
 
 from rosterloom.operators.frontier import FETCH_ORDER, is_good_page
 from rosterloom.operators.ordering import number_series
+from rosterloom.operators.skew import salted_join
 from rosterloom.sources.inputs import read_input
-from rosterloom.sources.scratch import materialize
+from rosterloom.sources.scratch import spill
 from rosterloom.sources.tables import Store
 
 
 def page_versions(fetches: DataFrame) -> DataFrame:
     """One row per URL and unbroken series of identical pages, with the page itself.
 
-    Versions are worked out on digests. The bodies join only at the end, by fetch id, so that a
-    URL with millions of fetches never gathers them in one place.
+    Versions are worked out on digests. The bodies join only at the end, by digest, and equal ones
+    collapse before they are shuffled.
     """
-    pages = fetches.where(is_good_page())
-    digests = pages.select("url", *FETCH_ORDER, F.sha2("html", 256).alias("html_sha256")).distinct()
+    pages = fetches.where(is_good_page()).withColumn("html_sha256", F.sha2("html", 256))
+    digests = pages.select("url", *FETCH_ORDER, "html_sha256").distinct()
     numbered = number_series(digests, ["url"], FETCH_ORDER, "html_sha256", operator.ne, "version")
-    versions = materialize(
+    versions = spill(
         numbered.groupBy("url", F.col("version").cast("int"), "html_sha256")
         .agg(
             F.min("fetched_at").alias("first_seen"),
             F.max("fetched_at").alias("last_seen"),
             F.count("*").alias("fetches"),
-            F.min("fetch_id").alias("fetch_id"),
         )
-        .select("url", "version", "first_seen", "last_seen", "fetches", "html_sha256", "fetch_id")
+        .select("url", "version", "first_seen", "last_seen", "fetches", "html_sha256")
     )
     superseded = versions.selectExpr("url", "version - 1 AS version", "false AS is_current")
-    bodies = pages.select("fetch_id", "html").dropDuplicates(["fetch_id"])
-    return (
-        versions.join(superseded.where("version > 0"), ["url", "version"], "left")
-        .fillna({"is_current": True})
-        .join(bodies.hint("merge"), "fetch_id")
-        .drop("fetch_id")
-    )
+    flagged = spill(versions.join(superseded.where("version > 0"), ["url", "version"], "left"))
+    bodies = pages.select("html_sha256", "html").dropDuplicates(["html_sha256"])
+    stored = salted_join(flagged, bodies.hint("merge"), ["html_sha256"], ["url", "version"])
+    return stored.select(*flagged.columns, "html").fillna({"is_current": True})
 
 
 def page_store_compact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

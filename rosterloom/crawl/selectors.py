@@ -10,10 +10,10 @@ from rosterloom.functions.text import strip
 from rosterloom.operators.attributes import page_cells, split_value
 from rosterloom.operators.entities import dedup_keep_last
 from rosterloom.operators.extract import read_sections, select_blocks, spread
-from rosterloom.operators.frontier import is_good_page, latest_pages
+from rosterloom.operators.frontier import FETCH_ORDER, bodies_of, is_good_page, latest_pages
 from rosterloom.sites import RINGSIDE, Site
 from rosterloom.sources.inputs import read_input
-from rosterloom.sources.scratch import materialize
+from rosterloom.sources.scratch import spill
 from rosterloom.sources.tables import small_frame
 
 KINDS = ("listing", "profile")
@@ -50,20 +50,23 @@ def _fingerprint(text: str) -> Column:
     return F.when(strip(text) != "", F.xxhash64(strip(text)))
 
 
-def lost_values(pages: DataFrame, latest: DataFrame, selectors: dict[str, Selector]) -> DataFrame:
+def lost_values(good: DataFrame, latest: DataFrame, selectors: dict[str, Selector]) -> DataFrame:
     """Per URL and selector that finds nothing on the latest page: the values it last found there.
 
-    Earlier pages are parsed only for those URLs.
+    Earlier pages are taken from the ``good`` fetches, and only for those URLs.
     """
     counts = read_html("html", {name: Count(selector) for name, selector in selectors.items()})
-    silent = materialize(
+    silent = spill(
         latest.withColumn("counts", counts)
         .select("url", "run_date", "counts.*")
         .unpivot(["url", "run_date"], list(selectors), "selector", "matches")
         .where("matches = 0")
     )
-    suspects = silent.selectExpr("url", "run_date AS latest_run").distinct().hint("merge")
-    earlier = pages.join(suspects, "url").where("run_date < latest_run").drop("latest_run")
+    suspects = silent.selectExpr("url", "run_date AS latest_run").distinct()
+    page = ["url", "run_date"]
+    by_run = dedup_keep_last(good.select(*page, *FETCH_ORDER), page, FETCH_ORDER)
+    wanted = spill(by_run.join(suspects, "url").where("run_date < latest_run"))
+    earlier = bodies_of(good, wanted, *page).drop("fetch_id")
     return (
         select_blocks(earlier, selectors)
         .join(silent, ["url", "selector"], "left_semi")
@@ -106,21 +109,27 @@ def _best_candidates(compared: DataFrame) -> DataFrame:
     return dedup_keep_last(scored.where("values_recovered > 0"), ["selector"], merit)
 
 
-def propose_selectors(fetches: DataFrame, kind: str, site: Site = RINGSIDE) -> DataFrame:
-    """The best replacement for each selector that has stopped matching on some pages.
+def current_pages(fetches: DataFrame) -> DataFrame:
+    """Each URL's latest good page and its run, stored once for all the steps that read it."""
+    return spill(latest_pages(fetches.where(is_good_page()), ["url"], "run_date"))
+
+
+def propose_selectors(
+    fetches: DataFrame, latest: DataFrame, kind: str, site: Site = RINGSIDE
+) -> DataFrame:
+    """The best replacement for each selector that has stopped matching on some ``latest`` pages.
 
     Every tag and class list on such a page is a candidate. Its ``score`` is the overlap (Dice
     coefficient) between the values it holds and those that the old selector last found at the same
     URL. Between equal scores, the classes spelled most like the old ones win.
     """
     selectors, good = site.selectors(kind), fetches.where(is_good_page())
-    latest = latest_pages(good, ["url"], "run_date")
-    lost = materialize(lost_values(latest_pages(good, ["url", "run_date"]), latest, selectors))
+    lost = spill(lost_values(good, latest, selectors))
 
     old = [(name, one.classes or "", one.attr or "") for name, one in selectors.items()]
     schema = "selector string, old_classes string, attr string"
     wanted = lost.join(F.broadcast(small_frame(fetches.sparkSession, old, schema)), "selector")
-    broken_pages = latest.join(lost.hint("merge"), "url", "left_semi")
+    broken_pages = latest.join(lost, "url", "left_semi")
     candidates = candidate_values(broken_pages, {attr for *_, attr in old})
     best = _best_candidates(candidates.join(wanted, ["url", "attr"]))
     return best.select(F.lit(kind).alias("kind"), "*")
@@ -148,14 +157,15 @@ def selector_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def selector_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replacements for broken selectors, learned from the values known from earlier runs."""
     logs = {kind: read_input(spark, data_dir, f"{kind}_fetches") for kind in KINDS}
-    return DataFrame.union(*(propose_selectors(fetches, kind) for kind, fetches in logs.items()))
+    proposals = (propose_selectors(log, current_pages(log), kind) for kind, log in logs.items())
+    return DataFrame.union(*proposals)
 
 
 def stats_recovered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of the latest profiles that only the repaired selectors can read."""
     fetches = read_input(spark, data_dir, "profile_fetches")
-    repaired = repaired_site(propose_selectors(fetches, "profile"))
-    pages = latest_pages(fetches.where(is_good_page()), ["url"])
+    pages = current_pages(fetches)
+    repaired = repaired_site(propose_selectors(fetches, pages, "profile"))
     # Both sets of selectors are applied in one pass over each page.
     found = read_sections("html", RINGSIDE.sections + repaired.sections)
     size = len(RINGSIDE.sections)

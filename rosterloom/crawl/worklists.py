@@ -99,7 +99,7 @@ def listing_frontier(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     store, fetches = Store(spark, out_dir), read_input(spark, data_dir, "listing_fetches")
     totals = materialize(listing_totals(fetches))
-    store.report("unreadable_counters", unreadable_counters(fetches, totals, RINGSIDE))
+    store.report("unreadable_counters", unreadable_counters(fetches, totals))
     page = ["listing_id", "page_no"]
     fetched = fetches.groupBy(*page).agg(F.bool_or(F.isnotnull("html")).alias("has_page"))
     return store.table("listing_frontier").replace(

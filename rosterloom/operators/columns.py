@@ -1,18 +1,24 @@
 """Naming, typing and filling the columns of a table whose schema comes from its data.
 
 Scraped labels hold dots, backticks and twins that differ only in case, so these operators address
-columns by position. Those named in ``keep`` pass through untouched.
+columns by position.
 """
 
+import sys
+from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from itertools import count
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterloom.functions.numbers import is_readable_record, is_whole, record_parts, to_number
 from rosterloom.functions.text import MISSING_TOKENS, is_present, or_blank
 
+# This module travels with each task, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _NAME_PUNCTUATION = str.maketrans(" /", "--", ".")
 
 
@@ -23,9 +29,9 @@ def by_position(df: DataFrame, prefix: str = "_") -> DataFrame:
 
 def number_repeats(names: Sequence[str], fold: Callable[[str], str] = str) -> list[str]:
     """Give a name that is already taken the first of ``-2``, ``-3``, ... that makes it new."""
-    taken, unique = set(), []
+    taken, unique, untried = set(), [], defaultdict(lambda: count(2))
     for name in names:
-        candidate, numbers = name, count(2)
+        candidate, numbers = name, untried[fold(name)]
         while fold(candidate) in taken:
             candidate = f"{name}-{next(numbers)}"
         taken.add(fold(candidate))
@@ -50,11 +56,16 @@ def merge_on_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
 
 def normalize_columns(df: DataFrame, keep: Collection[str] = ()) -> DataFrame:
-    """Lower-case the names, turn spaces and slashes into hyphens, and delete dots."""
+    """But for ``keep``: lower-case names, turn spaces and slashes into hyphens, delete dots."""
     names = set(df.columns).difference(keep)
     return rename_columns(df, {name: name.lower().translate(_NAME_PUNCTUATION) for name in names})
 
 
+def normalize_label(label: Column) -> Column:
+    """What :func:`normalize_columns` does to names, for labels that are still values."""
+    return F.translate(F.lower(label), " /.", "--")
+
+
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Rename by exact name. Names that the table lacks are ignored."""
     return df.toDF(*(mapping.get(name, name) for name in df.columns))

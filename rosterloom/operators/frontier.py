@@ -7,9 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterloom.operators.entities import dedup_keep_last
+from rosterloom.operators.graph import follow_pointers
+from rosterloom.sources.scratch import spill
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
+MAX_REDIRECTS = 10
 _PAGES_PER_RANGE = 1024
+_MAX_BROADCAST_IDS = 2_000_000
 
 
 def is_good_page() -> Column:
@@ -62,9 +66,27 @@ def latest_pages(fetches: DataFrame, keys: Sequence[str], *carried: str) -> Data
     return dedup_keep_last(bodies, keys, FETCH_ORDER).select(*keys, *carried, "html")
 
 
-def resolve_pages(
-    frontier: DataFrame, fetches: DataFrame, keys: Sequence[str] = ("url",)
-) -> DataFrame:
-    """Add to each row of a work list its latest stored ``html``, null if there is none."""
-    # A small file of pages can be many times larger in memory, so they are never broadcast.
-    return frontier.join(latest_pages(fetches, keys).hint("merge"), list(keys), "left")
+def resolve_pages(frontier: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Add to each row of a work list the ``fetch_id`` of its page, null if there is none.
+
+    A URL's answer is its latest fetch with a body, and its page is the answer that at most
+    ``MAX_REDIRECTS`` redirects lead to. No body is moved for this; see :func:`bodies_of`.
+    """
+    answered = fetches.where("html IS NOT NULL").select("url", *FETCH_ORDER, "redirect_to")
+    answers = spill(dedup_keep_last(answered, ["url"], FETCH_ORDER))
+    redirects = answers.selectExpr("url AS src", "redirect_to AS dst").dropna()
+    moved = follow_pointers(redirects, MAX_REDIRECTS).selectExpr("src AS url", "dst AS _reached")
+    pages = answers.where("redirect_to IS NULL").selectExpr("url AS _reached", "fetch_id")
+    reached = frontier.join(moved, "url", "left").withColumn("_reached", F.nvl("_reached", "url"))
+    return spill(reached.join(pages, "_reached", "left").select(*frontier.columns, "fetch_id"))
+
+
+def bodies_of(fetches: DataFrame, wanted: DataFrame, *carried: str) -> DataFrame:
+    """The ``html`` and ``carried`` columns of each ``fetch_id`` in a stored frame, without a sort.
+
+    A list that is counted and found short goes to the scan, so that unwanted bodies never move.
+    """
+    ids = wanted.select("fetch_id")
+    strategy = "broadcast" if ids.count() <= _MAX_BROADCAST_IDS else "shuffle_hash"
+    bodies = fetches.select("fetch_id", *carried, "html").dropna(subset="html")
+    return bodies.join(ids.distinct().hint(strategy), "fetch_id", "left_semi").distinct()

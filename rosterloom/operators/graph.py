@@ -87,19 +87,18 @@ def follow_pointers(pointers: DataFrame, max_hops: int) -> DataFrame:
     """Where each ``src`` ends up (``dst``) after at most ``max_hops`` pointers, and in how many.
 
     Each ``src`` has one pointer. Paths are doubled, so the joins grow with the logarithm of the
-    limit; a loop simply uses it up.
+    limit; a loop simply uses it up. They form one plan, in which a hot target is on the left side
+    of each join, where adaptive execution splits it.
     """
     if max_hops < 1:
         raise ValueError("max_hops must be at least 1")
 
     def chain(first: DataFrame, then: DataFrame) -> DataFrame:
-        joined = salted_join(first, then.toDF("dst", "next", "more"), ["dst"], ["src"], "left")
+        joined = first.join(then.toDF("dst", "next", "more"), "dst", "left")
         hops = F.col("hops") + F.coalesce("more", F.lit(0))
-        return materialize(
-            joined.select("src", F.coalesce("next", "dst"), hops).toDF(*first.columns)
-        )
+        return joined.select("src", F.coalesce("next", "dst"), hops).toDF(*first.columns)
 
-    paths = single = materialize(pointers.select("src", "dst", F.lit(1).alias("hops")))
+    paths = single = pointers.select("src", "dst", F.lit(1).alias("hops"))
     for digit in f"{max_hops:b}"[1:]:
         paths = chain(paths, paths)
         if digit == "1":

@@ -7,20 +7,27 @@ Each stage reads what the one before it stored. Every attempt is written to the
 import logging
 import time
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterloom.functions.numbers import RECORD_PARTS
-from rosterloom.operators.attributes import narrow_attributes, split_value
-from rosterloom.plans.curate import ROW_INDEX, curate, publish_curated, source_rows, table_cells
+from rosterloom.functions.numbers import RECORD_PARTS, to_number
+from rosterloom.operators.attributes import TooManyLabels, narrow_attributes
+from rosterloom.operators.frontier import fill_template
+from rosterloom.plans.curate import (
+    SOURCE_ROW,
+    curate,
+    curated_cells,
+    publish_curated,
+    source_rows,
+    stage_curated,
+)
 from rosterloom.plans.roster import EmptyRoster, prepare_roster, read_listings, surviving_cards
 from rosterloom.plans.stats import store_stats, unfetched_profiles
 from rosterloom.sites import RINGSIDE, Site
 from rosterloom.sources.files import Journal, list_names
-from rosterloom.sources.formats import INDEXED_CSV
 from rosterloom.sources.inputs import read_input, read_inputs
 from rosterloom.sources.tables import Store, empty_frame
 
@@ -40,6 +47,10 @@ class IncompleteCrawl(RuntimeError):
     """A strict refresh found unreadable counters, or wanted pages that were never fetched."""
 
 
+class OptionMismatch(ValueError):
+    """A run was to be resumed with other options than it began with."""
+
+
 class StageMismatch(RuntimeError):
     """The roster, the stats and the curated table do not hold the same athletes."""
 
@@ -68,7 +79,7 @@ class Refresh:
     compat: bool = False
 
     def roster(self) -> None:
-        fetches, rules = self._input("listing_fetches"), self._input("slug_rules")
+        fetches, rules = self._listing_fetches(), self._input("slug_rules")
         roster = prepare_roster(fetches, rules, self.store, self.site)
         if self.strict:
             self._require_complete(roster)
@@ -76,34 +87,66 @@ class Refresh:
 
     def stats(self) -> None:
         roster = self.store.table("roster").read()
-        store_stats(roster, self._input("profile_fetches"), self.store, self.site, self.compat)
+        store_stats(roster, self._profile_fetches(roster), self.store, self.site, self.compat)
 
     def curate(self) -> None:
         roster, stats = self.store.table("roster").read(), self.store.table("stats").read()
-        curated = curate(roster, stats)
-        check_same_slugs(roster, stats, source_rows(curated))
-        publish_curated(curated, self.store)
+        # The check makes sure that no roster row is lost, so ``row_no`` is the row index.
+        staged = stage_curated(curate(roster, stats, renumber=False), self.store)
+        check_same_slugs(roster, stats, source_rows(staged.read()))
+        publish_curated(staged, self.store)
 
     def run(self, resume: bool = False) -> None:
-        """Start a new run, or with ``resume`` do what the latest run has left unfinished."""
+        """Start a new run, or with ``resume`` do what the latest run has left unfinished.
+
+        A resumed run keeps the site and the options that it began with. Options left at their
+        defaults are taken from it, and asking for others is an error.
+        """
         runs = len(list_names(self.store.spark, f"{self.store.path}/refresh_runs"))
         journal = self.journal(max(runs - 1, 0) if resume else runs)
+        refresh = self._as_begun(Journal(self.store.spark, f"{journal.folder}/options"))
         entries = map(journal.read, range(len(journal)))
         finished = {entry["stage"] for entry in entries if entry["outcome"] == "finished"}
         for stage, retries in RETRIES.items():
             if stage not in finished:
-                _attempt(stage, getattr(self, stage), retries, journal)
+                _attempt(stage, getattr(refresh, stage), retries, journal)
+
+    def publishes(self, resume: bool = False) -> bool:
+        """Run, and tell whether there were athletes to publish."""
+        try:
+            self.run(resume)
+        except EmptyRoster as problem:
+            log.error("nothing was published: %s", problem)
+            return False
+        return True
 
     def journal(self, run: int) -> Journal:
         """The stage attempts of a run; runs count from 0."""
         return Journal(self.store.spark, f"{self.store.path}/refresh_runs/{run:08d}")
 
+    def _as_begun(self, noted: Journal) -> "Refresh":
+        """This refresh with the options that its run has noted. A new run notes its own."""
+        if not len(noted):
+            noted.write(0, dict(site=asdict(self.site), strict=self.strict, compat=self.compat))
+        options = noted.read(0)
+        options["site"] = Site.from_dict(options["site"])
+        for name, value in options.items():
+            if getattr(self, name) not in (value, getattr(Refresh, name)):
+                raise OptionMismatch(f"the run began with another value of {name}")
+        return replace(self, **options)
+
     def _input(self, name: str) -> DataFrame:
         return read_input(self.store.spark, self.data_dir, name)
 
+    def _listing_fetches(self) -> DataFrame:
+        return self._input("listing_fetches")
+
+    def _profile_fetches(self, roster: DataFrame) -> DataFrame:
+        return self._input("profile_fetches")
+
     def _require_complete(self, roster: DataFrame) -> None:
-        unfetched = unfetched_profiles(roster, self._input("profile_fetches"), self.site)
-        self.store.report("profile_gaps", unfetched.select("slug", "url"))
+        unfetched = unfetched_profiles(roster[["slug"]], self._profile_fetches(roster), self.site)
+        self.store.report("profile_gaps", unfetched)
         for report in map(self.store.table, ("listing_gaps", "profile_gaps")):
             if not report.read().isEmpty():
                 raise IncompleteCrawl(f"the crawl has gaps; see {report.path}")
@@ -123,75 +166,66 @@ def _attempt(stage: str, work: Callable[[], None], retries: int, journal: Journa
             work()
         except Exception as error:
             record(attempt, "failed", started, error)
-            if attempt > retries or isinstance(error, EmptyRoster | IncompleteCrawl):
+            would_recur = isinstance(error, EmptyRoster | IncompleteCrawl | TooManyLabels)
+            if attempt > retries or would_recur:
                 raise
         else:
             record(attempt, "finished", started)
             return
 
 
-def _published_with_slugs(store: Store) -> DataFrame:
-    """The CSV copy, with each row's untouched slug after the index."""
-    published = store.table("curated_csv", INDEXED_CSV).read()
-    slugs = store.table("roster").read().select("row_no", "slug").toDF(ROW_INDEX, "roster slug")
-    return slugs.join(published, ROW_INDEX)
-
-
-def published_cells(store: Store) -> DataFrame:
-    """The published table, one cell per row. Numbers in text columns are given as numbers too."""
-    cells = table_cells(_published_with_slugs(store), keys=2)
-    cells = split_value(cells.toDF("row_index", "slug", "name", "type", "typed", "value"))
-    return cells.selectExpr(
-        "slug",
-        "row_index",
-        "name AS column_name",
-        "type AS column_type",
-        "coalesce(typed, number_value) AS number_value",
-        "text_value",
-    )
+def numbers_or_texts(cells: DataFrame) -> DataFrame:
+    """Move the numbers that cells of text columns hold from ``text_value`` to ``number_value``."""
+    number = F.coalesce("number_value", to_number("text_value"))
+    text = F.when(number.isNull(), F.col("text_value"))
+    return cells.withColumns({"number_value": number, "text_value": text})
+
+
+def refreshed_cells(refresh: Refresh) -> DataFrame:
+    """Run a refresh, and return what it published one cell per row."""
+    if not refresh.publishes():
+        return empty_frame(refresh.store.spark, _CELLS)
+    return numbers_or_texts(curated_cells(refresh.store.table("curated_rows").read()))
 
 
 def published_summary(store: Store) -> DataFrame:
     """One row per athlete across the stored outputs: roster place, number of stats, and record."""
-    records = _published_with_slugs(store).select("roster slug", ROW_INDEX, *RECORD_PARTS)
+    records = store.table("curated_rows").read().select(f"{SOURCE_ROW}.slug", *RECORD_PARTS)
     cells = narrow_attributes(store.table("stats").read())
-    return (
-        records.toDF("slug", "row_no", *RECORD_PARTS)
-        .join(cells.groupBy("slug").agg(F.count("label").alias("stat_count")), "slug")
-        .select("slug", "row_no", "stat_count", *RECORD_PARTS)
-    )
+    counts = cells.groupBy("slug").agg(F.count("label").alias("stat_count"))
+    return store.table("roster").read()["slug", "row_no"].join(counts, "slug").join(records, "slug")
 
 
 def crawl_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What would stop a strict refresh: unreadable counters, and wanted pages without a body."""
+    """What would stop a strict refresh: unreadable counters, and wanted pages without a body.
+
+    Neighbouring listing pages are one row, with the ``url`` of the first and how many ``pages``.
+    """
     listing_fetches, profile_fetches, rules = read_inputs(
         spark, data_dir, "listing_fetches", "profile_fetches", "slug_rules"
     )
     listings = read_listings(listing_fetches)
-    athletes = surviving_cards(listings.cards, rules)
+    ranges = listings.gaps.withColumn("page_no", F.col("first_page")).select(
+        "problem",
+        "listing_id",
+        fill_template(RINGSIDE.listing_url).alias("url"),
+        F.expr("last_page - first_page + 1 AS pages"),
+    )
+    athletes = surviving_cards(listings.cards, rules).select("slug", "listing_id")
     profiles = unfetched_profiles(athletes, profile_fetches)
-    return listings.gaps.union(profiles.select(F.lit("missing_profile"), "listing_id", "url"))
+    return ranges.union(profiles.select(F.lit("missing_profile"), "listing_id", "url", F.lit(1)))
 
 
 def full_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Run all three stages, and return the published table one cell per row."""
-    store = Store(spark, out_dir)
-    try:
-        Refresh(data_dir, store, strict=strict).run()
-    except EmptyRoster as problem:
-        log.error("nothing was published: %s", problem)
-        return empty_frame(spark, _CELLS)
-    return published_cells(store)
+    return refreshed_cells(Refresh(data_dir, Store(spark, out_dir), strict=strict))
 
 
 def refresh_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Finish the latest refresh from its first unfinished stage, and sum up what is stored."""
     store = Store(spark, out_dir)
-    try:
-        Refresh(data_dir, store).run(resume=True)
-    except EmptyRoster as problem:
-        log.error("nothing was published: %s", problem)
+    if not Refresh(data_dir, store).publishes(resume=True):
         return empty_frame(spark, _SUMMARY)
     return published_summary(store)

@@ -3,42 +3,57 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterloom.functions.markup import First, read_html
 from rosterloom.functions.numbers import leading_count
 from rosterloom.operators.entities import dedup_keep_last
 from rosterloom.operators.extract import flatten_records, records_of
-from rosterloom.operators.frontier import fill_template, latest_pages, page_frontier
+from rosterloom.operators.frontier import latest_pages
 from rosterloom.operators.ordering import with_row_index
+from rosterloom.operators.skew import salted_join
 from rosterloom.plans.cards import CARD_ORDER, clean_cards, with_slugs
 from rosterloom.sites import CARD_FIELDS, RINGSIDE, Site
 from rosterloom.sources.inputs import SCHEMAS, read_inputs
-from rosterloom.sources.scratch import materialize
+from rosterloom.sources.scratch import spill
 from rosterloom.sources.tables import Store
 
 log = logging.getLogger(__name__)
 
 _PAGE = ["listing_id", "page_no"]
+_GAP = ["problem", "listing_id", "first_page", "last_page"]
 
 
 class EmptyRoster(RuntimeError):
     """The pages hold no athletes. That is a broken crawl, and must not replace a good roster."""
 
 
-def unreadable_counters(fetches: DataFrame, totals: DataFrame, site: Site) -> DataFrame:
+def unreadable_counters(fetches: DataFrame, totals: DataFrame) -> DataFrame:
     """A report row for each listing in the log that has no readable total."""
     readable = totals.where("total IS NOT NULL").select("listing_id")
+    listings = fetches.select("listing_id").distinct().join(readable, "listing_id", "left_anti")
+    return listings.selectExpr("'unreadable_counter'", "listing_id", "0L", "0L").toDF(*_GAP)
+
+
+def missing_pages(pages: DataFrame) -> DataFrame:
+    """A report row for each range of pages up to ``final_page`` that a listing lacks.
+
+    Page 0 must be there. Each page would end a gap before it and start one after it. Between
+    neighbours those cancel out, so only the edges of real gaps reach the window.
+    """
+    ends = pages.where("page_no = 0").selectExpr("listing_id", "final_page + 1", "-1")
+    edges = pages.selectExpr("listing_id", "stack(2, page_no, -1, page_no + 1, 1) AS (at, step)")
+    next_edge = F.lead("at").over(Window.partitionBy("listing_id").orderBy("at"))
     return (
-        fetches.select("listing_id", F.lit(0).alias("page_no"))
-        .distinct()
-        .join(readable, "listing_id", "left_anti")
-        .select(
-            F.lit("unreadable_counter").alias("problem"),
-            "listing_id",
-            fill_template(site.listing_url).alias("url"),
-        )
+        edges.union(ends)
+        .groupBy("listing_id", "at")
+        .agg(F.sum("step").alias("step"))
+        .where("step != 0")
+        .withColumn("last_page", next_edge - 1)
+        .where("step > 0")
+        .select(F.lit("missing_listing_pages"), "listing_id", "at", "last_page")
+        .toDF(*_GAP)
     )
 
 
@@ -51,22 +66,23 @@ class Listings:
 
 
 def read_listings(fetches: DataFrame, site: Site = RINGSIDE) -> Listings:
-    """Parse the latest version of each listing page, once, for both its counter and its cards."""
+    """Parse the latest version of each listing page, once, for both its counter and its cards.
+
+    The work depends on the pages in the log, and not on how many a counter claims.
+    """
     wanted = {"counter": First(site.counter), "cards": records_of(site.card, site.card_fields)}
-    parsed = materialize(
+    parsed = spill(
         latest_pages(fetches, _PAGE)
         .withColumn("found", read_html("html", wanted))
         .select(*_PAGE, leading_count("found.counter").alias("total"), "found.cards")
     )
     totals = parsed.where("page_no = 0").select("listing_id", "total")
-    frontier = page_frontier(totals, site.listing_url, site.page_size)
-    pages = parsed.select(*_PAGE, "cards").join(frontier.hint("merge"), _PAGE, "left_semi")
-    missing = frontier.join(parsed.select(*_PAGE), _PAGE, "left_anti").select(
-        F.lit("missing_listing_page").alias("problem"), "listing_id", "url"
-    )
+    limits = totals.selectExpr("listing_id", f"total div {int(site.page_size)} AS final_page")
+    pages = salted_join(parsed, limits, ["listing_id"], ["page_no"])
+    pages = pages.where("page_no BETWEEN 0 AND final_page")
     return Listings(
-        cards=clean_cards(flatten_records(pages, "cards", "card_pos")),
-        gaps=unreadable_counters(fetches, totals, site).union(missing),
+        cards=clean_cards(flatten_records(pages.select(*_PAGE, "cards"), "cards", "card_pos")),
+        gaps=unreadable_counters(fetches, totals).union(missing_pages(pages)),
     )
 
 

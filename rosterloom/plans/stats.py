@@ -13,30 +13,35 @@ from rosterloom.operators.attributes import (
     with_cells,
 )
 from rosterloom.operators.extract import extract_sections, read_sections, spread
-from rosterloom.operators.frontier import key_frontier, resolve_pages
+from rosterloom.operators.frontier import bodies_of, key_frontier, resolve_pages
+from rosterloom.operators.skew import salted_join
 from rosterloom.sites import RINGSIDE, Site
 from rosterloom.sources.inputs import read_input, read_inputs
-from rosterloom.sources.scratch import materialize
+from rosterloom.sources.scratch import spill
 from rosterloom.sources.tables import Store
 
 
-def roster_pages(roster: DataFrame, fetches: DataFrame, site: Site = RINGSIDE) -> DataFrame:
-    """Each roster ``slug`` with its ``url`` and latest ``html``, null if there is none."""
-    return resolve_pages(key_frontier(roster.select("slug"), "slug", site.profile_base), fetches)
+def profile_pages(athletes: DataFrame, fetches: DataFrame, site: Site = RINGSIDE) -> DataFrame:
+    """Add each ``slug``'s profile ``url``, and the ``fetch_id`` of the page that it leads to."""
+    return resolve_pages(key_frontier(athletes, "slug", site.profile_base), fetches)
+
+
+def _for_each_slug(pages: DataFrame, parsed: DataFrame) -> DataFrame:
+    # Many profiles may redirect to one page, which is parsed only once.
+    return salted_join(pages, spill(parsed), ["fetch_id"], ["slug"], "left")
 
 
 def read_profiles(
     roster: DataFrame, fetches: DataFrame, site: Site = RINGSIDE, compat: bool = False
 ) -> DataFrame:
-    """Each roster ``slug`` with its ``url``, whether it ``has_page``, and that page's ``cells``."""
-    pages = roster_pages(roster, fetches, site).withColumn("has_page", F.isnotnull("html"))
-    return materialize(with_cells(pages, site.sections, compat))
+    """Each roster ``slug`` with its ``url``, and its page's ``fetch_id`` and ``cells`` or nulls."""
+    pages = profile_pages(roster.select("slug"), fetches, site)
+    return _for_each_slug(pages, with_cells(bodies_of(fetches, pages), site.sections, compat))
 
 
 def unfetched_profiles(athletes: DataFrame, fetches: DataFrame, site: Site = RINGSIDE) -> DataFrame:
-    """The athletes whose profile ``url`` has no body in the log. Nothing is parsed for this."""
-    fetched = fetches.where("html IS NOT NULL").select("url").distinct()
-    return key_frontier(athletes, "slug", site.profile_base).join(fetched, "url", "left_anti")
+    """The athletes whose profile ``url`` leads to no page. Nothing is parsed for this."""
+    return profile_pages(athletes, fetches, site).where("fetch_id IS NULL").drop("fetch_id")
 
 
 def build_stats(profiles: DataFrame) -> DataFrame:
@@ -50,7 +55,7 @@ def store_stats(
 ) -> DataFrame:
     """Replace the table ``stats``, and the report ``profile_gaps`` of athletes without a page."""
     profiles = read_profiles(roster, fetches, site, compat)
-    store.report("profile_gaps", profiles.where("NOT has_page").select("slug", "url"))
+    store.report("profile_gaps", profiles.where("fetch_id IS NULL").select("slug", "url"))
     return store.table("stats").replace(build_stats(profiles))
 
 
@@ -73,12 +78,14 @@ def stats_build_compat(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def percent_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that change when percents are read in full instead of by two characters."""
-    pages = roster_pages(*read_inputs(spark, data_dir, "stored_roster", "profile_fetches"))
+    roster, fetches = read_inputs(spark, data_dir, "stored_roster", "profile_fetches")
+    pages = profile_pages(roster.select("slug"), fetches)
+    found = bodies_of(fetches, pages).withColumn("found", read_sections("html", RINGSIDE.sections))
     old, new = (page_cells(F.col("found"), RINGSIDE.sections, compat) for compat in (True, False))
     both = F.map_zip_with(old, new, lambda _, before, after: F.array(before, after))
     return (
-        pages.select("slug", read_sections("html", RINGSIDE.sections).alias("found"))
-        .select("slug", F.explode(both).alias("label", "cell"))
+        _for_each_slug(pages, found.select("fetch_id", both.alias("both")))
+        .select("slug", F.explode("both").alias("label", "cell"))
         .selectExpr("slug", "label", "cell[0] AS compat_value", "cell[1] AS full_value")
         .where("compat_value IS DISTINCT FROM full_value")
     )

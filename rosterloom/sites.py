@@ -46,6 +46,21 @@ class Site:
     max_open_listings: int = 10
     max_open_profiles: int = 100
 
+    @classmethod
+    def from_dict(cls, fields: Mapping) -> "Site":
+        """Undo ``dataclasses.asdict``, also after a trip through JSON."""
+
+        def selector(own: Mapping) -> Selector:
+            return Selector(**{**own, "alternatives": tuple(map(selector, own["alternatives"]))})
+
+        def section(own: Mapping) -> Section:
+            return Section(**{**own, **{part: selector(own[part]) for part in _SECTION_PARTS}})
+
+        nested = {name: selector(fields[name]) for name in ("counter", "card", "opponent_link")}
+        nested["card_fields"] = {name: selector(own) for name, own in fields["card_fields"].items()}
+        nested["sections"] = tuple(map(section, fields["sections"]))
+        return cls(**{**fields, **nested})
+
     def slug_of(self, url: str = "url") -> Column:
         """The slug in a profile URL; null for any other URL."""
         slug = F.substr(url, F.lit(len(self.profile_base) + 1))

@@ -11,6 +11,8 @@ from functools import cache
 from html.parser import HTMLParser
 from operator import itemgetter
 
+import pytest
+
 from rosterloom.plans.web_pages import BLOCKS, FIELDS
 from rosterloom.sites import CARD_FIELDS, RINGSIDE
 from tests.helpers import load
@@ -243,8 +245,19 @@ def stored_stats(data_dir):
     return dict(stats)
 
 
+def profile_pages(data_dir):
+    answers, pages = latest(fetches(data_dir, "profile"), "url"), {}
+    for url, answer in answers.items():
+        for _ in range(10):
+            if answer and answer["redirect_to"] is not None:
+                answer = answers.get(answer["redirect_to"])
+        if answer and answer["redirect_to"] is None:
+            pages[url] = answer
+    return pages
+
+
 def crawled_stats(data_dir, roster, compat=False):
-    pages = latest(fetches(data_dir, "profile"), "url")
+    pages = profile_pages(data_dir)
     return {slug: cells_on(pages.get(BASE + slug, {}).get("html"), compat) for slug, *_ in roster}
 
 
@@ -352,6 +365,26 @@ def full_refresh(data_dir):
     return [cell if cell[5] is None else (*cell[:4], *number_or_text(cell[5])) for cell in cells]
 
 
+def curated_republish(data_dir):
+    def visible(cells):
+        slugs = {cell[1]: cell[5] for cell in cells if cell[2] == "slug"}
+        return {
+            (slugs[at], name): (value, None) if text is None else number_or_text(text)
+            for _, at, name, _, value, text in cells
+            if slugs[at] not in ("-", None)
+        }
+
+    refreshed, absent = full_refresh(data_dir), (None, None)
+    old, new = visible(curate_athletes(data_dir)), visible(refreshed)
+    changes = dict.fromkeys(old, "removed") | dict.fromkeys(new, "added")
+    changes |= dict.fromkeys(old.keys() & new, "changed")
+    return [
+        (*cell, change, *old.get(cell, absent), *new.get(cell, absent))
+        for cell, change in changes.items()
+        if refreshed and old.get(cell) != pytest.approx(new.get(cell), rel=0, abs=1e-9)
+    ]
+
+
 def refresh_resume(data_dir):
     roster = roster_build(data_dir)
     stats = crawled_stats(data_dir, roster)
@@ -364,19 +397,21 @@ def refresh_resume(data_dir):
 def crawl_gaps(data_dir):
     pages, slug_of = listing_pages(data_dir), slugger(data_dir)
     gaps = [
-        ("unreadable_counter", listing, listing_url(listing, 0))
+        ("unreadable_counter", listing, listing_url(listing, 0), 1)
         for listing in {row["listing_id"] for row in load(data_dir, "listing_fetches")}
         if total_on(pages.get((listing, 0))) is None
     ]
     listed_in = {}
     for listing, page_no, _, url, has_page in listing_frontier(data_dir):
         if not has_page:
-            gaps.append(("missing_listing_page", listing, url))
+            if (listing, page_no - 1) in pages:
+                gaps.append(["missing_listing_pages", listing, url, 0])
+            gaps[-1][3] += 1
             continue
         for card in cards_on(pages[listing, page_no]["html"]):
             listed_in[BASE + slug_of(card)] = listing
-    unfetched = listed_in.keys() - latest(fetches(data_dir, "profile"), "url")
-    return gaps + [("missing_profile", listed_in[url], url) for url in unfetched]
+    unfetched = listed_in.keys() - profile_pages(data_dir)
+    return gaps + [("missing_profile", listed_in[url], url, 1) for url in unfetched]
 
 
 def roster_upsert(data_dir):

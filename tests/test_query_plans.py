@@ -7,6 +7,7 @@ import pytest
 from rosterloom.analytics import divisions
 from rosterloom.crawl import selectors
 from rosterloom.history import careers, visits
+from rosterloom.operators import frontier
 from rosterloom.operators.attributes import with_cells
 from rosterloom.operators.frontier import is_good_page, latest_pages
 from rosterloom.plans import cards, exports, stats
@@ -41,6 +42,14 @@ def test_from_log_to_cells_there_is_one_shuffle_with_a_reduction_before_it(spark
     assert "EqualTo(status,200)" in plan and "elapsed_ms" not in plan
 
 
+@pytest.mark.parametrize("limit, join", [(10**6, "BroadcastHashJoin"), (1, "ShuffledHashJoin")])
+def test_bodies_are_chosen_by_id_and_never_sorted(spark, sample_dir, monkeypatch, limit, join):
+    monkeypatch.setattr(frontier, "_MAX_BROADCAST_IDS", limit)
+    fetches = read_input(spark, sample_dir, "profile_fetches")
+    plan = plan_of(frontier.bodies_of(fetches, spark.range(9).toDF("fetch_id")))
+    assert re.findall(r"\w+Join|Sort", plan) == [join]
+
+
 def test_containers_of_ordinary_visits_are_shuffled_once(spark, sample_dir):
     # The other shuffle carries only the sections that are broken.
     for job in (visits.visit_cells, visits.discarded_pairs):

@@ -1,17 +1,29 @@
 """The three stages on a hand-worked crawl: results, retries, restarts and refusals."""
 
 import shutil
+from dataclasses import replace
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from rosterloom import cli
+from rosterloom.operators.attributes import TooManyLabels
 from rosterloom.plans import curate, refresh, roster
 from rosterloom.plans.refresh import Refresh
+from rosterloom.sites import RINGSIDE
 from rosterloom.sources.formats import INDEXED_CSV
 from rosterloom.sources.tables import Store
 from tests import brute_force
-from tests.helpers import Stopped, assert_rows, frame, load, stop_before_commit, write_inputs
+from tests.helpers import (
+    Stopped,
+    assert_rows,
+    frame,
+    load,
+    rows_of,
+    stop_before_commit,
+    write_inputs,
+)
 from tests.made_up import (
     BASE,
     athlete,
@@ -103,6 +115,7 @@ def assert_published(store):
     curated, rows = store.table("curated").read(), list(zip(*CURATED.values()))
     assert curated.dtypes == list(CURATED)
     assert_rows(curated, rows)
+    assert_rows(pq.read_table(f"{store.path}/curated"), rows)
     assert_rows(
         store.table("curated_csv", INDEXED_CSV).read(), [(at, *row) for at, row in enumerate(rows)]
     )
@@ -160,16 +173,56 @@ def test_an_empty_roster_replaces_nothing_and_the_report_says_why(spark, publish
     assert_rows(refresh.full_refresh(spark, broken, published.path), [])
     assert roster.roster_build(spark, broken, published.path).count() == 4
     assert versions(published) == [1, 1, 1, 1]
-    gaps = (
-        published.table("listing_gaps").read().selectExpr("problem", "listing_id", "right(url, 1)")
-    )
-    expected = [("unreadable_counter", 1, "0"), ("unreadable_counter", 2, "0")]
-    assert_rows(gaps, [*expected, ("missing_listing_page", 3, "1")])
+    expected = [("unreadable_counter", 1, 0, 0), ("unreadable_counter", 2, 0, 0)]
+    expected.append(("missing_listing_pages", 3, 1, 1))
+    assert_rows(published.table("listing_gaps").read(), expected)
+
+
+def test_a_huge_counter_gives_ranges_of_missing_pages(spark, store, tmp_path):
+    pages = {0: listing("999999999 Athletes", card("A")), 4: card("B"), 5: "", 2**40: card("C")}
+    fetches = [listing_fetch(at, at, html) for at, html in pages.items()]
+    built = roster.roster_build(spark, write_inputs(tmp_path, listing_fetches=fetches), store.path)
+    assert_rows(built.select("slug", "row_no"), [("a", 0), ("b", 1)])
+    gaps = store.table("listing_gaps").read().select("first_page", "last_page")
+    assert_rows(gaps, [(1, 3), (6, 90_909_090)])
+
+
+def test_a_resumed_run_keeps_its_options_and_refuses_others(spark, crawl, store):
+    with stop_before_commit("stats", error=SystemExit), pytest.raises(SystemExit):
+        Refresh(crawl, store, replace(RINGSIDE, page_size=13), compat=True).run()
+    with pytest.raises(refresh.OptionMismatch, match="strict"):
+        Refresh(crawl, store, strict=True).run(resume=True)
+    refresh.refresh_resume(spark, crawl, store.path)
+    defenses = store.table("curated").read().select("sig-str-defense")
+    assert_rows(defenses, [(0.57,), (0.1,), (-1.0,)])
+
+
+def test_too_many_labels_are_not_retried_and_do_not_stop_the_reports(spark, store, tmp_path):
+    with (
+        patch.object(Refresh, "roster", side_effect=TooManyLabels) as stage,
+        pytest.raises(TooManyLabels),
+    ):
+        Refresh("unused", store).run()
+    assert stage.call_count == 1
+
+    labels = dict.fromkeys([*(f"L {at}" for at in range(10_000)), "l/7", "L", "l"], 1)
+    data = write_inputs(tmp_path, stored_roster=[athlete("a", 0)], stored_stats=stats("a", labels))
+    names = dict(rows_of(curate.curated_column_names(spark, data)["source_name", "column_name"]))
+    assert (names["L 7"], names["l/7"], names["l"]) == ("l-7", "l-7-2", "l-10000")
+    assert_rows(curate.curate_strict(spark, data).select("subject"), [("a",), ("l",), ("l-7",)])
+
+
+def test_labels_may_be_spelled_like_the_helper_columns(spark, tmp_path):
+    cells = stats("a", {curate.SOURCE_ROW: 1, f"{curate.SOURCE_ROW}-2": 2, curate.ROW_INDEX: 3})
+    data = write_inputs(tmp_path, stored_roster=[athlete("a", 0)], stored_stats=cells)
+    assert_rows(curate.curate_athletes(spark, data), brute_force.curate_athletes(data))
 
 
 def test_strict_mode_waits_for_the_last_page(spark, crawl, published, tmp_path):
     with pytest.raises(refresh.IncompleteCrawl, match="profile_gaps"):
         refresh.full_refresh(spark, crawl, published.path, strict=True)
+    with pytest.raises(refresh.IncompleteCrawl):
+        refresh.refresh_resume(spark, crawl, published.path)
     assert versions(published) == [1, 1, 1, 1]
 
     mended = shutil.copytree(crawl, tmp_path / "mended")
