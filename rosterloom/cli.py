@@ -10,6 +10,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import SparkSession
 
 from rosterloom.crawl.live import Crawl
+from rosterloom.crawl.publishing import LISTED_SITE, LiveRefresh
 from rosterloom.crawl.selectors import repaired_site, selector_repair
 from rosterloom.history.snapshots import roster_backfill
 from rosterloom.jobs import JOBS, STREAMS
@@ -26,6 +27,10 @@ def _site(args: Namespace) -> Site:
     return replace(RINGSIDE, listing_url=args.listing_url, profile_base=args.profile_base)
 
 
+def _store(spark: SparkSession, args: Namespace) -> Store:
+    return Store(spark, args.out, dict(args.at))
+
+
 def _crawl(spark: SparkSession, args: Namespace) -> None:
     listings = small_frame(spark, [(listing,) for listing in args.listings], "listing_id bigint")
     crawl = Crawl(spark, args.data, args.run_date, site=_site(args))
@@ -37,13 +42,19 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     site = _site(args)
     if args.repair:
         site = repaired_site(selector_repair(spark, args.data), site)
-    refresh = Refresh(args.data, Store(spark, args.out), site, args.strict, args.compat)
+    refresh = Refresh(args.data, _store(spark, args), site, args.strict, args.compat)
     if args.only:
         getattr(refresh, args.only)()
     else:
         refresh.run(args.resume)
 
 
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    site, store = replace(LISTED_SITE, profile_base=args.profile_base), _store(spark, args)
+    refresh = LiveRefresh(args.data, store, site, args.strict, args.compat, run_date=args.run_date)
+    refresh.run(args.resume)
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     roster_backfill(spark, args.data, args.out, args.redo).groupBy("run_date").count().show()
 
@@ -64,20 +75,31 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
-    export_stages(Store(spark, args.out), args.to)
+    export_stages(_store(spark, args), args.to)
 
 
 def _locate(spark: SparkSession, args: Namespace) -> None:
-    table = Store(spark, args.out).table(args.table)
+    table = _store(spark, args).table(args.table)
     print(*(table.unused_folders() if args.unused else table.folders()), sep="\n")
 
 
 def _parser() -> ArgumentParser:
-    data, out, site = (ArgumentParser(add_help=False) for _ in range(3))
+    data, out, at, listing, profile, day, modes = (ArgumentParser(add_help=False) for _ in range(7))
     data.add_argument("--data", required=True, help="the folder of the input tables")
     out.add_argument("--out", required=True, help="the folder of the output tables")
-    site.add_argument("--listing-url", default=RINGSIDE.listing_url, help="a URL template")
-    site.add_argument("--profile-base", default=RINGSIDE.profile_base, help="the URL before a slug")
+    at.add_argument(
+        "--at",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("TABLE", "PATH"),
+        help="the address of a published table that is not in the output folder",
+    )
+    listing.add_argument("--listing-url", default=RINGSIDE.listing_url, help="a URL template")
+    profile.add_argument("--profile-base", default=RINGSIDE.profile_base, help="precedes a slug")
+    day.add_argument("--run-date", type=date.fromisoformat, default=datetime.now(UTC).date())
+    modes.add_argument("--strict", action="store_true", help="replace nothing if pages are missing")
+    modes.add_argument("--compat", action="store_true", help="read percents by two characters")
     parser = ArgumentParser("rosterloom", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
@@ -86,20 +108,19 @@ def _parser() -> ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    crawl = command("crawl", _crawl, "fetch the site into the fetch logs", data, site)
+    summary = "crawl the site and publish the athlete table"
+    publish = command("publish", _publish, summary, data, out, at, profile, day, modes)
+    publish.add_argument("--resume", action="store_true", help="finish the latest run")
+
+    summary = "fetch the site into the fetch logs"
+    crawl = command("crawl", _crawl, summary, data, listing, profile, day)
     crawl.add_argument("listings", type=int, nargs="+", metavar="LISTING_ID")
-    crawl.add_argument("--run-date", type=date.fromisoformat, default=datetime.now(UTC).date())
 
-    refresh = command(
-        "refresh", _refresh, "publish the athlete table from the logs", data, out, site
-    )
+    summary = "publish the athlete table from the logs"
+    refresh = command("refresh", _refresh, summary, data, out, at, listing, profile, modes)
     extent = refresh.add_mutually_exclusive_group()
     extent.add_argument("--only", choices=RETRIES, help="run a single stage")
     extent.add_argument("--resume", action="store_true", help="finish the latest run")
-    refresh.add_argument(
-        "--strict", action="store_true", help="replace nothing if pages are missing"
-    )
-    refresh.add_argument("--compat", action="store_true", help="read percents by two characters")
     refresh.add_argument("--repair", action="store_true", help="mend broken selectors first")
 
     backfill = command("backfill", _backfill, "store the roster of each archived run", data, out)
@@ -116,10 +137,10 @@ def _parser() -> ArgumentParser:
     follow.add_argument("--files-per-batch", type=int)
     follow.add_argument("--max-lateness", help="forget fetch ids after '30 days' or so")
 
-    export = command("export", _export, "copy the roster and stats into a new data folder", out)
+    export = command("export", _export, "copy the roster and stats to a new data folder", out, at)
     export.add_argument("--to", required=True)
 
-    locate = command("locate", _locate, "print the folders that hold a table", out)
+    locate = command("locate", _locate, "print the folders that hold a table", out, at)
     locate.add_argument("table")
     locate.add_argument("--unused", action="store_true", help="those that no longer do")
     return parser

@@ -10,17 +10,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterloom.crawl.worklists import both_logs, listing_totals
-from rosterloom.operators.fetch import Fetcher, fetch_pages, pending_waves
+from rosterloom.operators.fetch import Fetcher, Retries, fetch_pages, pending_waves
 from rosterloom.operators.frontier import is_failure, key_frontier, page_frontier
 from rosterloom.plans.roster import read_listings, surviving_cards
 from rosterloom.sites import RINGSIDE, Site
+from rosterloom.sources.files import exists
+from rosterloom.sources.formats import PARQUET
 from rosterloom.sources.http import HttpFetcher
-from rosterloom.sources.inputs import input_path, read_input
-from rosterloom.sources.tables import Table
+from rosterloom.sources.inputs import SCHEMAS, input_path
+from rosterloom.sources.tables import Table, empty_frame
 
 WAVE_SIZE = 1_000_000
 
 _PAGES = "url string, attempts int, status int, html string, error string"
+# What a crawl logs beyond the columns that other jobs read: the URL that was wanted, before any
+# redirect, and whether the request was the last one made for it.
+_OWN_COLUMNS = {
+    "listing_fetches": "redirect_to string, target_url string, is_last boolean",
+    "profile_fetches": "target_url string, is_last boolean",
+}
+# The ids that ``monotonically_increasing_id`` sets aside for each task.
+_IDS_PER_TASK = 2**33
 
 
 def store_pages(
@@ -28,10 +38,10 @@ def store_pages(
     table: Table,
     fetcher: Fetcher,
     max_open: int = 100,
-    retries: int = 3,
+    retries: Retries = Retries(),
     wave_size: int = WAVE_SIZE,
 ) -> DataFrame:
-    """Fetch the URLs that ``table`` lacks, and return it: one row per URL, its last attempt."""
+    """Fetch the URLs that ``table`` lacks, and return it: one row per URL, its last request."""
     for wave in pending_waves(frontier.select("url"), table.read(if_absent=_PAGES), wave_size):
         last = fetch_pages(wave, fetcher, max_open, retries).where("is_last")
         table.append(last.selectExpr("url", "attempt AS attempts", "status", "html", "error"))
@@ -47,46 +57,73 @@ class Crawl:
     run_date: date
     fetcher: Fetcher = HttpFetcher()
     site: Site = RINGSIDE
-    backoff_seconds: float = 1.0
+    retries: Retries = Retries()
     wave_size: int = WAVE_SIZE
 
     def run(self, listings: DataFrame, rules: DataFrame) -> DataFrame:
-        """Read each ``listing_id``'s counter, then its pages, then the profile of every slug.
+        """Fetch the listings and then the profile of every slug on them.
 
-        Returns the requests of this run, without their bodies.
+        Returns the requests of this run, redirects and retries included, without their bodies.
         """
-        site = self.site
-        first_pages = listings.select("listing_id", F.lit(0).alias("total"))
-        self._fetch_listing_pages(first_pages)
-        self._fetch_listing_pages(listing_totals(self._logged("listing_fetches"), site))
-
-        cards = read_listings(self._logged("listing_fetches"), site).cards
-        athletes = surviving_cards(cards, rules)
-        profiles = key_frontier(athletes, "slug", site.profile_base).select("listing_id", "url")
-        self._fetch("profile_fetches", profiles, site.max_open_profiles)
-        requests = both_logs(self._logged("listing_fetches"), self._logged("profile_fetches"))
-        return requests.select("kind", *requests.drop("kind", "html", "redirect_to").columns)
-
-    def _fetch_listing_pages(self, totals: DataFrame) -> None:
-        pages = page_frontier(totals, self.site.listing_url, self.site.page_size).drop("total")
-        self._fetch("listing_fetches", pages, self.site.max_open_listings)
+        cards = read_listings(self.fetch_listings(listings), self.site).cards
+        self.fetch_profiles(surviving_cards(cards, rules))
+        requests = both_logs(*map(self._logged, _OWN_COLUMNS))
+        return requests.select("kind", *requests.drop("kind", "html").columns)
+
+    def fetch_listings(self, listings: DataFrame) -> DataFrame:
+        """Read each ``listing_id``'s counter, and return the pages that it calls for.
+
+        The listings also hold any other column that the site's URL template names.
+        """
+        name, site = "listing_fetches", self.site
+
+        def fetch(totals: DataFrame) -> DataFrame:
+            pages = page_frontier(totals, site.listing_url, site.page_size)
+            return self._fetch(name, pages["listing_id", "page_no", "url"], site.max_open_listings)
+
+        first_pages = fetch(listings.withColumn("total", F.lit(0)))
+        return fetch(listings.join(listing_totals(first_pages, site), "listing_id"))
+
+    def fetch_profiles(self, athletes: DataFrame) -> DataFrame:
+        """The profile page of each ``slug``, logged under its ``listing_id``."""
+        profiles = key_frontier(athletes, "slug", self.site.profile_base)["listing_id", "url"]
+        return self._fetch("profile_fetches", profiles, self.site.max_open_profiles)
 
     def _log(self, name: str) -> DataFrame:
-        return read_input(self.spark, self.data_dir, name, optional=True)
+        path, schema = input_path(self.data_dir, name), f"{SCHEMAS[name]}, {_OWN_COLUMNS[name]}"
+        if not exists(self.spark, path):
+            return empty_frame(self.spark, schema)
+        return PARQUET.read(self.spark, path, schema)
 
     def _logged(self, name: str) -> DataFrame:
         return self._log(name).where(F.col("run_date") == self.run_date)
 
-    def _fetch(self, name: str, frontier: DataFrame, max_open: int) -> None:
-        answered = self._logged(name).where(~is_failure())
-        for wave in pending_waves(frontier, answered, self.wave_size):
-            log = self._log(name)
-            first_id = (log.agg(F.max("fetch_id")).first()[0] or 0) + 1
-            pages = fetch_pages(wave, self.fetcher, max_open, backoff_seconds=self.backoff_seconds)
-            requests = pages.withColumns(
+    def _outcomes(self, name: str) -> DataFrame:
+        """The last request for each wanted URL, as if that URL had answered it."""
+        return self._logged(name).where("is_last").withColumn("url", F.col("target_url"))
+
+    def _fetch(self, name: str, frontier: DataFrame, max_open: int) -> DataFrame:
+        """Fetch what this run still lacks, and return all its pages under the URLs wanted."""
+        failed = is_failure() if self.retries.when_busy else F.isnull("status")
+        log = self._log(name)
+        first_id = (log.agg(F.max("fetch_id")).first()[0] or 0) + 1
+        for wave in pending_waves(frontier, self._outcomes(name).where(~failed), self.wave_size):
+            requests = fetch_pages(wave, self.fetcher, max_open, self.retries).withColumns(
                 {
                     "fetch_id": F.monotonically_increasing_id() + first_id,
                     "run_date": F.lit(self.run_date),
+                    "target_url": F.col("url"),
+                    "url": F.col("requested_url"),
                 }
             )
+            if name == "listing_fetches":
+                # Listing pages go by number, so a redirect's body would pass for the page.
+                requests = requests.withColumn("html", F.nvl2("redirect_to", F.lit(None), "html"))
             requests.to(log.schema).write.parquet(input_path(self.data_dir, name), mode="append")
+            first_id += max_open * _IDS_PER_TASK
+        return self._outcomes(name).withColumns(
+            {
+                "html": F.nvl2("redirect_to", F.lit(None), "html"),
+                "redirect_to": F.lit(None).cast("string"),
+            }
+        )

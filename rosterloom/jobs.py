@@ -1,7 +1,7 @@
 """The jobs that the command line can run by name."""
 
 from rosterloom.analytics import distributions, divisions, similar
-from rosterloom.crawl import links, monitoring, page_store, selectors, worklists
+from rosterloom.crawl import links, monitoring, page_store, publishing, selectors, worklists
 from rosterloom.history import careers, identity, snapshots, visits
 from rosterloom.models import next_bout, reach, styles, weight_class
 from rosterloom.plans import (
@@ -11,6 +11,7 @@ from rosterloom.plans import (
     incremental,
     merge,
     refresh,
+    republish,
     roster,
     stats,
     web_pages,
@@ -32,6 +33,8 @@ JOBS = {
         refresh.full_refresh,
         refresh.refresh_resume,
         refresh.crawl_gaps,
+        publishing.crawl_to_publish,
+        republish.curated_republish,
         merge.roster_upsert,
         merge.stats_upsert,
         incremental.stats_incremental,

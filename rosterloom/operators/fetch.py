@@ -8,6 +8,7 @@ from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, as_completed
 from datetime import UTC, datetime
 from functools import partial
 from itertools import islice
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
@@ -16,48 +17,64 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rosterloom.sources.scratch import is_local, materialize
+from rosterloom.operators.frontier import MAX_REDIRECTS
+from rosterloom.sources.files import list_names
+from rosterloom.sources.formats import PARQUET
+from rosterloom.sources.scratch import is_local, scratch_folder, spill
 
 # This module travels with each task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Takes a URL and the attempt's number, from 1, and returns the status and the body. It raises if
-# there is no answer. It is pickled to the executors and called from several threads.
-Fetcher = Callable[[str, int], tuple[int, str]]
+# Takes a URL and the attempt's number, from 1, and returns the status, the body and, for a
+# redirect, its absolute target. It raises if there is no answer. It is pickled to the executors
+# and called from several threads.
+Fetcher = Callable[[str, int], tuple[int, str] | tuple[int, str, str | None]]
 
-_ATTEMPT_COLUMNS = (
-    "attempt int, fetched_at timestamp_ntz, elapsed_ms int, status int, error string, "
-    "html string, is_last boolean"
+REQUEST_COLUMNS = (
+    "requested_url string, attempt int, fetched_at timestamp_ntz, elapsed_ms int, status int, "
+    "error string, redirect_to string, html string, is_last boolean"
 )
 _ROWS_PER_BATCH = 256
 
 
-def _attempts(fetcher: Fetcher, retries: int, backoff_seconds: float, row: dict) -> list[dict]:
+class Retries(NamedTuple):
+    """How often a URL is tried again after a transport error, with a wait that doubles each time.
+
+    ``when_busy`` also retries throttling and server errors. Without it, any status is an answer.
+    """
+
+    times: int = 3
+    backoff_seconds: float = 1.0
+    when_busy: bool = True
+
+    def applies_to(self, status: int | None) -> bool:
+        return status is None or (self.when_busy and (status == 429 or status >= 500))
+
+
+def _request(fetcher: Fetcher, url: str, attempt: int) -> dict:
+    started, clock = datetime.now(UTC).replace(tzinfo=None), time.monotonic()
+    try:
+        answer = dict(zip(("status", "html", "redirect_to"), fetcher(url, attempt)))
+    except Exception as failure:
+        answer = {"error": str(failure) or type(failure).__name__}
+    timing = {"fetched_at": started, "elapsed_ms": int((time.monotonic() - clock) * 1000)}
+    return {"requested_url": url, "attempt": attempt, **timing, **answer}
+
+
+def _attempts(fetcher: Fetcher, retries: Retries, row: dict) -> list[dict]:
+    """Every request made for a row. Each attempt follows the redirects from the start."""
     made = []
-    for attempt in range(1, retries + 2):
-        started, clock = datetime.now(UTC).replace(tzinfo=None), time.monotonic()
-        status = html = error = None
-        try:
-            status, html = fetcher(row["url"], attempt)
-        except Exception as failure:
-            error = str(failure) or type(failure).__name__
-        answered = status is not None and status != 429 and status < 500
-        made.append(
-            {
-                **row,
-                "attempt": attempt,
-                "fetched_at": started,
-                "elapsed_ms": int((time.monotonic() - clock) * 1000),
-                "status": status,
-                "error": error,
-                "html": html,
-                "is_last": answered or attempt > retries,
-            }
-        )
-        if made[-1]["is_last"]:
+    for attempt in range(1, retries.times + 2):
+        if made:
+            time.sleep(retries.backoff_seconds * 2 ** (attempt - 2))
+        url = row["url"]
+        for _ in range(MAX_REDIRECTS + 1):
+            made.append(_request(fetcher, url, attempt))
+            if (url := made[-1].get("redirect_to")) is None:
+                break
+        if not retries.applies_to(made[-1].get("status")):
             break
-        time.sleep(backoff_seconds * 2 ** (attempt - 1))
-    return made
+    return [row | request | {"is_last": request is made[-1]} for request in made]
 
 
 def _in_threads(work: Callable, rows: Iterator[dict], threads: int) -> Iterator[dict]:
@@ -75,17 +92,13 @@ def _in_threads(work: Callable, rows: Iterator[dict], threads: int) -> Iterator[
 
 
 def fetch_pages(
-    frontier: DataFrame,
-    fetcher: Fetcher,
-    max_open: int = 100,
-    retries: int = 3,
-    backoff_seconds: float = 0.0,
+    frontier: DataFrame, fetcher: Fetcher, max_open: int = 100, retries: Retries = Retries()
 ) -> DataFrame:
-    """Request each row's ``url``: one row per attempt, with ``is_last`` on the final one.
+    """Fetch each row's ``url``: one row per request, with ``is_last`` on the final one.
 
-    Transport errors, throttling and server errors are retried, after a wait that doubles each
-    time. The cap is shared out among the tasks as threads, so it holds over the whole cluster.
-    Every action on the result fetches again: write it once, and read what was written.
+    Redirects are followed, and each is a request of its own. The cap is shared out among the tasks
+    as threads, so it holds over the whole cluster. Every action on the result fetches again: write
+    it once, and read what was written.
     """
     context = frontier.sparkSession.sparkContext
     if max_open < 1:
@@ -94,13 +107,13 @@ def fetch_pages(
     if speculates and not is_local(frontier.sparkSession):
         raise ValueError("turn spark.speculation off: copies of a task would exceed the cap")
     tasks = min(max_open, context.defaultParallelism)
-    schema = StructType([*frontier.schema, *StructType.fromDDL(_ATTEMPT_COLUMNS)])
+    schema = StructType([*frontier.schema, *StructType.fromDDL(REQUEST_COLUMNS)])
     arrow_schema = to_arrow_schema(schema)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         threads = len(range(TaskContext.get().partitionId(), max_open, tasks))
         rows = (row for batch in batches for row in batch.to_pylist())
-        attempts = _in_threads(partial(_attempts, fetcher, retries, backoff_seconds), rows, threads)
+        attempts = _in_threads(partial(_attempts, fetcher, retries), rows, threads)
         while chunk := list(islice(attempts, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
@@ -108,13 +121,18 @@ def fetch_pages(
 
 
 def pending_waves(frontier: DataFrame, stored: DataFrame, wave_size: int) -> Iterator[DataFrame]:
-    """The URLs that ``stored`` lacks, once each, in parts of about ``wave_size``.
+    """The distinct rows whose ``url`` is not among the ``stored``, in parts of about ``wave_size``.
 
-    Storing each wave before starting the next bounds what a stopped crawl must fetch again.
+    Storing each wave before starting the next bounds what a stopped crawl must fetch again. The
+    list is stored by wave, so that each reads only its own part.
     """
-    pending = materialize(
-        frontier.dropDuplicates(["url"]).join(stored.select("url").distinct(), "url", "left_anti")
-    )
+    pending = spill(frontier.distinct().join(stored.select("url").distinct(), "url", "left_anti"))
     waves = math.ceil(pending.count() / wave_size)
-    for wave in range(waves):
-        yield pending.where(F.pmod(F.xxhash64("url"), F.lit(waves)) == wave)
+    if waves <= 1:
+        yield from [pending] * waves
+        return
+    spark, folder = frontier.sparkSession, scratch_folder(frontier.sparkSession)
+    dealt = pending.withColumn("wave", F.pmod(F.xxhash64("url"), F.lit(waves)))
+    PARQUET.write(dealt.repartition("wave"), folder, "wave")
+    for wave in list_names(spark, folder):
+        yield PARQUET.read(spark, f"{folder}/{wave}", pending.schema)

@@ -4,9 +4,15 @@ import sys
 from dataclasses import astuple, dataclass
 from functools import cached_property
 from threading import local
-from urllib.error import HTTPError
-from urllib.parse import quote
-from urllib.request import HTTPHandler, HTTPSHandler, Request, build_opener, getproxies
+from urllib.parse import quote, urljoin
+from urllib.request import (
+    HTTPErrorProcessor,
+    HTTPHandler,
+    HTTPSHandler,
+    Request,
+    build_opener,
+    getproxies,
+)
 
 from pyspark import cloudpickle
 
@@ -15,6 +21,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The characters that may stand in a URL as they are.
 _URL_SAFE = "%/:?#[]@!$&'()*+,;=~"
+_REDIRECTS = (301, 302, 303, 307, 308)
 
 
 class _KeepAlive(HTTPHandler, HTTPSHandler):
@@ -43,6 +50,15 @@ class _KeepAlive(HTTPHandler, HTTPSHandler):
         return response
 
 
+class _AnyStatus(HTTPErrorProcessor):
+    """Hands every response on, where urllib would follow redirects unseen and raise on errors."""
+
+    def http_response(self, _request: Request, response):
+        return response
+
+    https_response = http_response
+
+
 def _decode(body: bytes, charset: str) -> str:
     try:
         return body.decode(charset, "replace")
@@ -52,24 +68,21 @@ def _decode(body: bytes, charset: str) -> str:
 
 @dataclass(frozen=True)
 class HttpFetcher:
-    """Gets a page, following redirects and verifying certificates."""
+    """Makes one request, verifying certificates. A redirect is reported, not followed."""
 
     timeout_seconds: float = 30.0
     user_agent: str = "rosterloom"
 
-    def __call__(self, url: str, _attempt: int) -> tuple[int, str]:
+    def __call__(self, url: str, _attempt: int) -> tuple[int, str, str | None]:
         request = Request(quote(url, _URL_SAFE), headers={"User-Agent": self.user_agent})
-        try:
-            response = self._opener.open(request, timeout=self.timeout_seconds)
-        except HTTPError as error_page:
-            response = error_page
-        with response:
-            charset = response.headers.get_content_charset("utf-8")
-            return response.status or 200, _decode(response.read(), charset)
+        with self._opener.open(request, timeout=self.timeout_seconds) as response:
+            body = _decode(response.read(), response.headers.get_content_charset("utf-8"))
+            target = response.headers["Location"] if response.status in _REDIRECTS else None
+            return response.status or 200, body, urljoin(url, target) if target else None
 
     @cached_property
     def _opener(self):
-        return build_opener() if getproxies() else build_opener(_KeepAlive)
+        return build_opener(_AnyStatus) if getproxies() else build_opener(_AnyStatus, _KeepAlive)
 
     def __reduce__(self):
         # Open connections stay behind, and each task makes its own.

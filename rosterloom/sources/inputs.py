@@ -30,6 +30,7 @@ SCHEMAS = {
     "stored_roster": f"slug string, row_no bigint, {_CARD}",
     "stored_stats": "slug string, label string, val string",
     "slug_rules": "slug string, nick_name string",
+    "site_listings": "listing_id bigint, page_url string",
     "pages": "page_id bigint, url string, html string",
 }
 

@@ -1,10 +1,12 @@
 """The commands that the tests of the refresh do not already use."""
 
+import pyarrow.parquet as pq
+
 from rosterloom import cli
 from rosterloom.streaming.health import fetch_health
 from rosterloom.streaming.live_tables import live_roster
-from tests.helpers import assert_rows
-from tests.made_up import card, listing
+from tests.helpers import assert_rows, write_inputs
+from tests.made_up import card, listing, profile
 
 
 def test_streams_follow_the_logs_that_a_crawl_writes(store, tmp_path):
@@ -24,3 +26,13 @@ def test_a_backfill_repeats_a_run_only_when_asked(store, awkward_dir):
     for options, commits in ([], 1), ([], 1), (["--redo", "2023-04-09"], 2):
         cli.main(command + options)
         assert store.table("roster_snapshots").version() == commits
+
+
+def test_one_command_publishes_a_site_at_the_address_given(store, tmp_path):
+    (tmp_path / "0").write_text(listing("1 Athletes", card("Kit")))
+    (tmp_path / "kit").write_text(profile((4, "Age", "25")))
+    root, address = tmp_path.as_uri() + "/", str(tmp_path / "www" / "athletes")
+    data = write_inputs(tmp_path / "in", site_listings=[{"listing_id": 1, "page_url": root}])
+    folders = ["--data", data, "--out", store.path, "--at", "curated", address]
+    cli.main(["publish", *folders, "--profile-base", root])
+    assert_rows(pq.read_table(address, columns=["slug", "age"]), [("kit", 25)])

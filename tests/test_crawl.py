@@ -9,9 +9,9 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from rosterloom.crawl import live, page_store, selectors
+from rosterloom.crawl import links, live, page_store, publishing, selectors
 from rosterloom.operators.attributes import with_cells
-from rosterloom.operators.fetch import fetch_pages
+from rosterloom.operators.fetch import Retries, fetch_pages, pending_waves
 from rosterloom.plans.cards import extract_cards
 from rosterloom.sites import RINGSIDE
 from tests.helpers import (
@@ -23,9 +23,10 @@ from tests.helpers import (
     stop_before_commit,
     write_inputs,
 )
-from tests.made_up import card, listing, listing_fetch, profile, profile_fetch
+from tests.made_up import BASE, card, listing, listing_fetch, profile, profile_fetch
 
 DAY = 1440
+AT_ONCE = Retries(backoff_seconds=0)
 
 
 def test_failures_are_retried_and_answers_are_not(spark):
@@ -34,9 +35,10 @@ def test_failures_are_retried_and_answers_are_not(spark):
             raise TimeoutError
         return {"gone": 404, "busy": 503}.get(url, 200), url
 
-    attempts = fetch_pages(
-        frame(spark, "url string", "ok", "slow", "dead", "gone", "busy"), fetcher
-    ).checkpoint()
+    urls = frame(spark, "url string", "ok", "slow", "dead", "gone", "busy")
+    attempts = fetch_pages(urls, fetcher, retries=Retries(backoff_seconds=0.05)).checkpoint()
+    times = sorted(at for (at,) in rows_of(attempts.where("url = 'busy'").select("fetched_at")))
+    assert (times[-1] - times[0]).total_seconds() >= 0.05 + 0.1 + 0.2
     assert attempts.count() == 13
     assert_rows(
         attempts.where("is_last").select("url", "attempt", "status", "html", "error"),
@@ -84,7 +86,7 @@ def test_a_crawl_logs_every_request_and_mends_itself_when_run_again(spark, tmp_p
         (tmp_path / name).write_text(html, encoding="utf-8")
     root = tmp_path.as_uri()
     site = replace(RINGSIDE, listing_url=root + "/{listing_id}-{page_no}", profile_base=root + "/")
-    crawl = live.Crawl(spark, f"{tmp_path}/logs", date(2024, 3, 3), site=site, backoff_seconds=0)
+    crawl = live.Crawl(spark, f"{tmp_path}/logs", date(2024, 3, 3), site=site, retries=AT_ONCE)
 
     def run():
         requests = crawl.run(
@@ -106,6 +108,40 @@ def test_a_crawl_logs_every_request_and_mends_itself_when_run_again(spark, tmp_p
     assert {row["html"] for row in profiles} == {"é", "back", None}
 
 
+def test_each_wave_reads_only_its_own_files(spark):
+    urls = frame(spark, "url string", *map(str, range(30)))
+    files = [set(wave.inputFiles()) for wave in pending_waves(urls, urls.limit(0), wave_size=10)]
+    assert len(files) == 3 and sum(map(len, files)) == len(set.union(*files))
+
+
+def test_one_run_leads_from_the_site_to_the_curated_stats(spark, store, tmp_path):
+    # A made-up site with a moved listing page, a moved profile, a loop and a dead profile.
+    site = {
+        "list/0": (301, card("Decoy"), "new/0"),
+        "new/0": (200, listing("11 Athletes", card("Ana"), card("Loop")), None),
+        "list/1": (500, listing(None, card("Kit"), card("Dead")), None),
+        BASE + "ana": (302, "", BASE + "ana-b"),
+        BASE + "ana-b": (200, profile((4, "Age", "30")), None),
+        BASE + "loop": (301, profile((4, "Age", "99")), BASE + "loop"),
+    }
+    data = write_inputs(tmp_path, site_listings=[{"listing_id": 1, "page_url": "list/"}])
+    crawling = {"retries": Retries(1, 0, when_busy=False), "run_date": date(2024, 3, 17)}
+
+    def ages(site):
+        cells = publishing.crawl_to_publish(
+            spark, data, store.path, fetcher=lambda url, _: site[url], **crawling
+        )
+        return dict(rows_of(cells.where("column_name = 'age'").select("slug", "number_value")))
+
+    assert ages(site) == {"ana": 30, "loop": -1, "kit": -1, "dead": -1}
+    # The second run of the day finds the site gone, but asks only for what got no answer.
+    assert ages({BASE + "kit": (200, profile((4, "Age", "25")))})["kit"] == 25
+    assert_rows(store.table("profile_gaps").read().select("slug"), [("loop",), ("dead",)])
+    followed = links.redirect_resolve(spark, f"{store.path}/fetch_logs").where("hops > 0")
+    expected = [(BASE + "ana", "resolved", BASE + "ana-b"), (BASE + "loop", "too_many", None)]
+    assert_rows(followed.select("url", "outcome", "final_url"), expected)
+
+
 def test_the_page_store_keeps_each_version_unaltered(spark, store, awkward_dir):
     page_store.page_store_compact(spark, awkward_dir, store.path)
     stored = rows_of(store.table("page_versions").read().select("html", "html_sha256"))

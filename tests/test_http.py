@@ -35,8 +35,9 @@ def connect():
 def test_one_connection_serves_pages_redirects_and_error_pages(connect):
     socket = socket_with(reply(301, location="/new"), reply(200, "moved"), reply(404, "gone"))
     connect.side_effect, fetch = [socket], HttpFetcher()
-    assert fetch("http://site.example/josé lima", 1) == (200, "moved")
-    assert fetch("http://site.example/a?page=1", 1) == (404, "gone")
+    assert fetch("http://site.example/josé lima", 1) == (301, "", "http://site.example/new")
+    assert fetch("http://site.example/new", 1) == (200, "moved", None)
+    assert fetch("http://site.example/a?page=1", 1) == (404, "gone", None)
     assert paths_asked(socket) == ["/jos%C3%A9%20lima", "/new", "/a?page=1"]
 
 
@@ -51,12 +52,12 @@ def test_an_idle_connection_is_replaced_but_a_fresh_one_may_fail(connect):
 @pytest.mark.parametrize("charset, text", [("latin-1", "Ã©"), ("no-such-charset", "é")])
 def test_the_declared_charset_applies_if_it_exists(connect, charset, text):
     connect.return_value = socket_with(reply(200, "é", content_type=f"text/html;charset={charset}"))
-    assert HttpFetcher()("http://site.example/", 1) == (200, text)
+    assert HttpFetcher()("http://site.example/", 1) == (200, text, None)
 
 
 def test_certificates_are_verified(connect):
     secured = socket_with(reply(200, "a"))
     with patch("ssl.SSLContext.wrap_socket", autospec=True, return_value=secured) as wrap_socket:
-        assert HttpFetcher()("https://site.example/", 1) == (200, "a")
+        assert HttpFetcher()("https://site.example/", 1) == (200, "a", None)
     assert wrap_socket.call_args.args[0].check_hostname
     assert wrap_socket.call_args.kwargs["server_hostname"] == "site.example"
