@@ -19,6 +19,12 @@ AS_IF_LARGE = {
 JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
 
 
+def sample_folder(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / f"sf{scale}"
+
+
 def pytest_addoption(parser):
     parser.addoption(
         "--thorough",
@@ -69,7 +75,7 @@ def store(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(sample_folder(0.01))
 
 
 @pytest.fixture(scope="session")
@@ -85,7 +91,7 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def mixed_dir(tmp_path_factory):
     """The smallest sample together with awkward rows, which take over the slugs that both have."""
-    sample, awkward = Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", awkward_tables(seed=2)
+    sample, awkward = sample_folder(0.001), awkward_tables(seed=2)
     folder = write_inputs(tmp_path_factory.mktemp("mixed"), **awkward)
     for name, rows in awkward.items():
         taken = {row["slug"] for row in rows if "slug" in row}

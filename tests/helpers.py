@@ -51,7 +51,7 @@ def run_sql(data_dir, sql):
     """The result of DuckDB SQL over a data folder, as an Arrow table."""
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
-            if path.stem in SCHEMAS:
+            if path.stem in sql:
                 database.register(path.stem, pq.read_table(path))
         return pa.table(database.sql(sql))
 

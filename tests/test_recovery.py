@@ -13,10 +13,8 @@ from tests.test_against_sql import STATEMENTS
 
 
 @pytest.fixture
-def losses(spark, request):
+def losses(spark):
     """Keeps taking single shuffle outputs away, as the loss of an executor would; lists them."""
-    if not request.config.getoption("thorough", False):
-        pytest.skip("depends on timing, so it runs only with --thorough")
     tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
     rng, lost, done = random.Random(0), [], Event()
 
@@ -53,6 +51,8 @@ def losses(spark, request):
     ],
     ids=lambda job: job.__name__,
 )
-def test_lost_shuffle_outputs_change_nothing(spark, as_if_large, awkward_dir, losses, job):
+def test_lost_shuffle_outputs_change_nothing(spark, as_if_large, awkward_dir, losses, job, request):
+    if job is not snapshots.roster_backfill and not request.config.getoption("thorough", False):
+        pytest.skip("runs only with --thorough")
     assert_matches_sql(job(spark, awkward_dir), awkward_dir, STATEMENTS[job])
     assert losses
