@@ -367,11 +367,10 @@ def full_refresh(data_dir):
 
 def curated_republish(data_dir):
     def visible(cells):
-        slugs = {cell[1]: cell[5] for cell in cells if cell[2] == "slug"}
         return {
-            (slugs[at], name): (value, None) if text is None else number_or_text(text)
-            for _, at, name, _, value, text in cells
-            if slugs[at] not in ("-", None)
+            (slug, name): (value, None) if text is None else number_or_text(text)
+            for slug, _, name, _, value, text in cells
+            if slug not in ("", "None", "-")
         }
 
     refreshed, absent = full_refresh(data_dir), (None, None)
@@ -381,7 +380,7 @@ def curated_republish(data_dir):
     return [
         (*cell, change, *old.get(cell, absent), *new.get(cell, absent))
         for cell, change in changes.items()
-        if refreshed and old.get(cell) != pytest.approx(new.get(cell), rel=0, abs=1e-9)
+        if refreshed and old.get(cell) != pytest.approx(new.get(cell), abs=1e-9)
     ]
 
 
