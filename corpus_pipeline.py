@@ -4,12 +4,14 @@ Each stage takes a session, the documents that the stage before it kept, and the
 but the last return rows with the columns of ``documents``. A null text counts as an empty one.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterloom.llm.bpe import vocabulary_path
 from rosterloom.llm.exact_dedup import drop_exact_duplicates
-from rosterloom.llm.frames import read_table, stored
+from rosterloom.llm.frames import read_table, stored, stored_briefly
 from rosterloom.llm.near_dedup import drop_near_duplicates
 from rosterloom.llm.packing import document_pieces, pack_pieces
 from rosterloom.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, WORD_VOCABULARY
@@ -61,8 +63,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and reread."""
+    """Apply the stages to ``documents``.
+
+    Each result is written to the shared folder and read again. Only the last one is left there.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    *filters, last = (stage for _, stage in STAGES)
+    with ExitStack() as tables:
+        for stage in filters:
+            docs = tables.enter_context(stored_briefly(stage(spark, docs, sf_dir)))
+        return stored(last(spark, docs, sf_dir))
