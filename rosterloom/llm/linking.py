@@ -1,11 +1,11 @@
 """Connected components of a relation that is tested between the members of groups.
 
 No pairs are written out. Members are dealt onto tiles of bounded size, a task tests only those
-pairs of a tile that are not connected yet, and it returns a spanning forest.
+pairs of a tile that are not connected yet, and it returns one label per member.
 
-Each member of a crowded group lies on two of the group's tiles, so a crowd of mutually linked
-members is connected with linear work. Members left outside the crowd's largest component then
-meet all others in the group, tile by tile, so that no link is lost.
+A crowded group fills many tiles, and a few of its members, the pivots, lie on all of them. A crowd
+of mutually linked members is thus connected with linear work. Members left outside the crowd's
+largest component then meet all others in the group, tile by tile, so that no link is lost.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,29 +17,28 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterloom.llm.arrays import run_heads
 from rosterloom.llm.batches import Batches, map_batches, numbers, whole_groups
+from rosterloom.llm.components import components_of, unite
 from rosterloom.llm.frames import stored
-from rosterloom.operators.graph import connected_components
 from rosterloom.operators.skew import salted_join
 
 # Given a batch of members, makes the function that tells which pairs of its rows are linked.
 Relation = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 _BLOCK_BYTES = 2 << 20
+_PIVOTS = 4
+_LABELLED = "node bigint, crowd bigint, weight int, label bigint"
 
 
-def _unite(root: np.ndarray, first: np.ndarray, second: np.ndarray) -> None:
-    """Join pairs of trees in a forest where every element points straight at its root."""
-    while (apart := root[first] != root[second]).any():
-        first, second = root[first[apart]], root[second[apart]]
-        root[np.maximum(first, second)] = np.minimum(first, second)
-        while (root[root] != root).any():
-            root[:] = root[root]
+def _label_tiles(relation: Relation, batches: Batches) -> Iterator[list]:
+    """Give the connected members of a tile one label, which is a pivot's if possible.
 
-
-def _span_tiles(relation: Relation, batches: Batches) -> Iterator[list]:
+    Side 0 meets itself, and side 1 meets side -1. Returns the old and the new label of the members
+    for which they differ, and of all members of a ``crowd``.
+    """
     for block in whole_groups(batches, "tile", "payload", _BLOCK_BYTES):
         linked = relation(block)
-        tile, side, label = numbers(block, "tile", "side", "label")
+        tile, side, label, pivot = numbers(block, "tile", "side", "label", "pivot")
         labels, slot = np.unique(label, return_inverse=True)
         root, rows = np.arange(len(labels)), np.arange(len(block))
         tile_end = np.searchsorted(tile, tile, "right")
@@ -51,25 +50,45 @@ def _span_tiles(relation: Relation, batches: Batches) -> Iterator[list]:
             first = first[root[slot[first]] != root[slot[first + gap]]]
             if len(first):
                 first = first[linked(first, first + gap)]
-                _unite(root, slot[first], slot[first + gap])
-        moved = labels != labels[root]
-        yield [labels[moved], labels[root[moved]]]
+                unite(root, slot[first], slot[first + gap])
 
+        order, new = np.lexsort((label, -pivot, root[slot], tile)), np.empty_like(label)
+        heads = run_heads(tile[order], root[slot[order]])
+        new[order] = label[order[heads]][np.cumsum(heads) - 1]
+        told = (new != label) | block["crowd"].is_valid().to_numpy(zero_copy_only=False)
+        yield [*block.select(["label", "crowd", "weight"]).filter(told).columns, new[told]]
 
-def _links(placed: DataFrame, nodes: DataFrame, relation: Relation) -> DataFrame:
-    """Edges between labels. On a tile, side 0 meets itself, and side 1 meets side -1."""
-    tiles = placed.select("node", "tile", "side", "label").join(nodes, "node")
-    tiles = tiles.repartition("tile").sortWithinPartitions("tile")
-    return stored(map_batches(tiles, partial(_span_tiles, relation), "src bigint, dst bigint"))
 
+def _labelled(placed: DataFrame, nodes: DataFrame, relation: Relation) -> DataFrame:
+    needed = placed.select("node", "tile", "side", "label", "pivot", "crowd", "weight")
+    tiles = needed.join(nodes, "node").repartition("tile").sortWithinPartitions("tile")
+    return stored(map_batches(tiles, partial(_label_tiles, relation), _LABELLED))
 
-def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
-    joined = rows.join(components, "node", "left")
-    return joined.withColumn("label", F.coalesce("component", "node")).drop("component")
 
+def _deal(slices: Column) -> Column:
+    return F.pmod(F.xxhash64("node", "group"), slices)
 
-def _deal(tiles: Column, seed: int) -> Column:
-    return F.pmod(F.xxhash64("node", "group", F.lit(seed)), tiles)
+
+def _first_tiles(members: DataFrame, capacity: int) -> DataFrame:
+    """One tile per slice of a group, which also holds the group's pivots."""
+    pivots = F.array(*(F.min_by("node", F.xxhash64("node", F.lit(at))) for at in range(_PIVOTS)))
+    groups = members.groupBy("group").agg(
+        F.count("*").alias("size"),
+        F.ceil(F.sum("weight") / capacity).alias("slices"),
+        pivots.alias("pivots"),
+    )
+    slices, is_pivot = F.col("slices"), F.array_contains("pivots", F.col("node"))
+    dealt = F.when(is_pivot, F.sequence(F.lit(0), slices - 1)).otherwise(F.array(_deal(slices)))
+    shared = salted_join(members, groups.where("size > 1"), ["group"], ["node"])
+    return shared.withColumn("slice", F.explode(dealt)).withColumns(
+        {
+            "tile": F.xxhash64("group", "slice"),
+            "side": F.lit(0),
+            "label": F.col("node"),
+            "pivot": is_pivot.cast("int"),
+            "crowd": F.when(slices > 1, F.col("group")),
+        }
+    )
 
 
 def _straggler_tiles(crowds: DataFrame, capacity: int) -> DataFrame:
@@ -83,36 +102,31 @@ def _straggler_tiles(crowds: DataFrame, capacity: int) -> DataFrame:
     rows = salted_join(crowds, plans.where("outer > 0"), ["group"], ["node"])
     # Slices of stragglers are numbered first. A tile is two slices, at least one of stragglers.
     inner, outer, in_core = F.col("inner"), F.col("outer"), F.col("label") == F.col("core")
-    own = F.when(in_core, outer + _deal(inner, 0)).otherwise(_deal(outer, 0))
+    own = F.when(in_core, outer + _deal(inner)).otherwise(_deal(outer))
     others = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)
     rows = rows.withColumn("own", own).withColumn("other", F.explode(others))
-    tile = F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other"))
-    return rows.withColumns({"tile": tile, "side": F.sign(rows.own - rows.other).cast("int")})
+    return rows.withColumns(
+        {
+            "tile": F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")),
+            "side": F.sign(F.col("own") - F.col("other")).cast("int"),
+            "pivot": in_core.cast("int"),
+            "crowd": F.lit(None).cast("bigint"),
+        }
+    )
 
 
 def components_within(
     members: DataFrame, nodes: DataFrame, relation: Relation, capacity: int
 ) -> DataFrame:
-    """The ``component`` of each ``node`` that is linked to a lesser one, named after the least.
+    """The ``component`` of each ``node`` that is linked to another, named after one of them.
 
     ``members`` puts a ``node`` with some ``weight`` into a ``group``, and is read more than once.
     ``nodes`` has each node's binary ``payload`` and whatever else the relation reads. Two nodes
     are linked if they share a group and the relation holds. A slice weighs about ``capacity``.
     """
-    slices = F.ceil(F.sum("weight") / capacity).alias("slices")
-    groups = members.groupBy("group").agg(slices, F.count("*").alias("size")).where("size > 1")
-    shared = stored(salted_join(members, groups.drop("size"), ["group"], ["node"]))
-    dealt = F.array_distinct(F.array(*(_deal(F.col("slices"), seed) for seed in (1, 2))))
-    placed = shared.withColumn("slice", F.explode(dealt)).withColumns(
-        {"tile": F.xxhash64("group", "slice"), "side": F.lit(0), "label": F.col("node")}
-    )
-    components = connected_components(_links(placed, nodes, relation))
-
-    crowds = shared.where("slices > 1")
-    if crowds.isEmpty():
-        return components
-    crowds = stored(_labelled(crowds, components))
-    late = _links(_straggler_tiles(crowds, capacity), nodes, relation)
-    if late.isEmpty():
-        return components
-    return connected_components(late.union(components))
+    labelled = _labelled(_first_tiles(members, capacity), nodes, relation)
+    crowds = labelled.where("crowd IS NOT NULL").withColumnRenamed("crowd", "group")
+    if not crowds.isEmpty():
+        labelled = labelled.union(_labelled(_straggler_tiles(crowds, capacity), nodes, relation))
+    links = labelled.selectExpr("node AS src", "label AS dst").where("src != dst")
+    return components_of(links, 4 * capacity**2)

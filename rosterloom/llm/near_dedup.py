@@ -132,9 +132,7 @@ def _neighbourhoods(
     members = banded.select("node", band.alias("group"), F.lit(1).alias("weight"))
     sketches = nodes.select("node", "size", F.col("registers").alias("payload"))
     relation = partial(_plausible, threshold, "payload")
-    components = components_within(members, sketches, relation, tile_size)
-    roots = components.select("component", "component").distinct()
-    return components.union(roots).toDF("node", "group")
+    return components_within(members, sketches, relation, tile_size).toDF("node", "group")
 
 
 def _verified_components(sets: DataFrame, threshold: Fraction, tile_size: int) -> DataFrame:

@@ -1,10 +1,12 @@
 import random
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
 from rosterloom.llm import queries, setsketch
 from rosterloom.llm.arrays import Texts, offsets_of
+from rosterloom.llm.components import components_of
 from rosterloom.llm.near_dedup import near_duplicates
 from tests.helpers import assert_rows
 from tests.llm.brute_force import near_groups
@@ -40,6 +42,14 @@ def test_the_joint_estimate_is_unbiased_and_screens_soundly(own, similarity):
     assert passed.all() if similarity == 0.85 else not passed.any()
 
 
+def test_components_of_a_long_chain_and_a_large_star(spark, as_if_large):
+    links = [*pairwise(range(300)), *((1000, leaf) for leaf in range(500, 900)), (-1, 2**62)]
+    frame = spark.createDataFrame(links, "src bigint, dst bigint")
+    found = by_id(components_of(frame, tile_links=100), "component")
+    groups = {frozenset(node for node in found if found[node] == name) for name in found.values()}
+    assert groups == set(map(frozenset, [range(300), [1000, *range(500, 900)], [-1, 2**62]]))
+
+
 def test_the_query_matches_brute_force(spark, sample_dir):
     expected = near_groups(document_rows(sample_dir), 3, 0.85)
     assert by_id(queries.near_copies(spark, sample_dir), *RESULT) == expected
