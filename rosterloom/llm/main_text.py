@@ -1,8 +1,9 @@
 """The main text of web pages, found by their line-block distribution.
 
-Markup is stripped so that each block of text becomes one line, while layout, menus and other page
-furniture leave blank lines. The lengths of the lines are summed over a sliding window. An article
-shows as a surge of that sum and ends where the sum dives to zero, and the text between is kept.
+Markup and page furniture are stripped so that each block of text becomes one line, while links and
+the edges of layout boxes leave blank lines. The lengths of the lines are summed over a sliding
+window. An article begins with a surge of that sum and ends where it dives to zero, and the text
+between the two is kept.
 """
 
 import re
@@ -10,7 +11,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import partial
 from html import unescape
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -23,7 +24,7 @@ from rosterloom.llm.frames import valid_text
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote".split())
 _ITEMS = frozenset("li dt dd tr td th".split())
-_LAYOUT = frozenset("body main article section div center header footer nav aside form".split())
+_LAYOUT = frozenset("body main article section div center header footer nav aside form td".split())
 _OTHER_BLOCKS = "br hr ul ol dl table caption figure figcaption address details summary".split()
 _BLOCKS = _PROSE.union(_ITEMS, _LAYOUT, _OTHER_BLOCKS)
 _FURNITURE = frozenset(
@@ -48,29 +49,36 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _OVERLONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 _LANDMARKS = {"main": 1, "article": 2}
+_LINK_SHARE, _STORY_SHARE = 0.6, 0.3
+_BLANKS_BETWEEN_BOXES = 3
 
 
 class Line(NamedTuple):
-    """A block's text, the length it counts with, and the rank of the landmark around it."""
+    """A block's text, the length it counts with, and the landmark and layout box it lies in."""
 
     text: str = ""
     weight: int = 0
+    block: str = ""
     landmark: int = 0
+    box: int = 0
 
 
 class _Element(NamedTuple):
     """An open element, with what holds for the text inside it."""
 
     name: str = ""
+    first_line: int = 0
     block: str = ""
     hidden: bool = False
     linked: bool = False
     landmark: int = 0
+    box: int = 0
 
 
 def _is_furniture(name: str, attributes: str, landmark: int) -> bool:
-    # Inside an article, a header holds the headline.
-    if name in _FURNITURE or (name == "header" and not landmark):
+    # Inside an article, a header holds the headline, and another article is a comment on it.
+    nested = name == "article" and landmark == _LANDMARKS[name]
+    if name in _FURNITURE or (name == "header" and not landmark) or nested:
         return True
     if name in ("html", "body"):
         return False
@@ -87,95 +95,133 @@ def _is_furniture(name: str, attributes: str, landmark: int) -> bool:
 
 
 class _Stripper:
-    """Takes a page's text and tags in order, and collects its ``lines``."""
+    """Collects a page's ``lines``, and the ``stories``: ranges of lines boxed with a headline."""
 
-    def __init__(self):
+    def __init__(self, html: str):
         self.lines: list[Line] = []
+        self.stories: list[tuple[int, int]] = []
         self._open, self._open_names = [_Element()], Counter()
-        self._parts, self._link_chars = [], 0
-
-    def text(self, raw: str) -> None:
-        if not self._open[-1].hidden:
+        self._parts, self._link_chars, self._headline = [], 0, -1
+        read_to = 0
+        for tag in _MARKUP.finditer(html):
+            self._text(html[read_to : tag.start()])
+            read_to = tag.end()
+            _, closing, name, attributes = tag.groups()
+            if closing:
+                self._end(name.lower())
+            elif name:
+                self._start(name.lower(), attributes, place=read_to)
+        self._text(html[read_to:])
+        self._end_line()
+        while len(self._open) > 1:
+            self._end(self._open[-1].name)
+
+    def _text(self, raw: str) -> None:
+        if raw and not self._open[-1].hidden:
             self._parts.append(unescape(_OVERLONG_REFERENCE.sub(r"&#\1", raw)))
             self._link_chars += len(self._parts[-1].strip()) * self._open[-1].linked
 
-    def start(self, name: str, attributes: str) -> None:
+    def _start(self, name: str, attributes: str, place: int) -> None:
         if name in _BLOCKS:
             block = self._open[-1].block
             if (block == "p" and name != "br") or (block == name and name in _ITEMS):
-                self.end(block)
-            self.end_line(blanks=name in _LAYOUT)
+                self._end(block)
+            self._end_line()
         if name in _VOID or attributes.endswith(("'/", '"/', " /")) or attributes == "/":
             return
         outer = self._open[-1]
         hidden = outer.hidden or _is_furniture(name, attributes, outer.landmark)
-        hidden &= name != "main"
-        block = name if name in _BLOCKS else outer.block
-        landmark = max(outer.landmark, _LANDMARKS.get(name, 0))
-        self._open.append(_Element(name, block, hidden, outer.linked or name == "a", landmark))
+        # A marked article is one box, and a bare section only divides the text around it.
+        in_article = outer.landmark == _LANDMARKS["article"]
+        is_box = name in _LAYOUT and not in_article and (attributes or name != "section")
+        element = _Element(
+            name,
+            first_line=len(self.lines),
+            block=name if name in _BLOCKS else outer.block,
+            hidden=hidden and name != "main",
+            linked=outer.linked or name == "a",
+            landmark=max(outer.landmark, _LANDMARKS.get(name, 0)),
+            box=place if is_box else outer.box,
+        )
+        self._open.append(element)
         self._open_names[name] += 1
 
-    def end(self, name: str) -> None:
+    def _end(self, name: str) -> None:
         if not self._open_names[name]:
             return
-        # Layout that holds its text directly serves as a paragraph.
-        paragraph = name in _BLOCKS and self.end_line() and self._open[-1].block == name
-        closed = None
-        while closed != name:
-            closed = self._open.pop().name
-            self._open_names[closed] -= 1
-        if name in _LAYOUT and not paragraph:
-            self.end_line(blanks=2)
-
-    def end_line(self, blanks: int = 0) -> bool:
-        """Finish the current block. If it has no text, it leaves so many ``blanks``."""
+        if name in _BLOCKS:
+            self._end_line()
+        closed = _Element()
+        while closed.name != name:
+            closed = self._open.pop()
+            self._open_names[closed.name] -= 1
+            if closed.name in _LAYOUT:
+                self._end_box(closed)
+
+    def _end_box(self, box: _Element) -> None:
+        if box.first_line <= self._headline:
+            self.stories.append((box.first_line, len(self.lines)))
+        # Layout that holds nothing but one bare text serves as a paragraph of the box around it.
+        if box.first_line == len(self.lines) - 1 and self.lines[-1].block == box.name:
+            self.lines[-1] = self.lines[-1]._replace(box=self._open[-1].box)
+
+    def _end_line(self) -> None:
+        """Finish the current block. One made of links counts only as prose within a landmark."""
         inside, text = self._open[-1], " ".join("".join(self._parts).split())
-        prose, links = inside.block in _PROSE, self._link_chars > 0.8 * len(text)
-        if not text:
-            self.lines += [Line(landmark=inside.landmark)] * (0 if inside.hidden else blanks)
-        elif links and not (prose and inside.landmark):
-            self.lines.append(Line(text if prose else "", 0, inside.landmark))
-        else:
-            self.lines.append(Line(text, len(text), inside.landmark))
+        prose, links = inside.block in _PROSE, self._link_chars > _LINK_SHARE * len(text)
         self._parts, self._link_chars = [], 0
-        return bool(text)
+        if not text:
+            return
+        if inside.block == "h1":
+            self._headline = len(self.lines)
+        weight = 0 if links and not (prose and inside.landmark) else len(text)
+        shown = text if weight or prose else ""
+        self.lines.append(Line(shown, weight, inside.block, inside.landmark, inside.box))
+
+
+def _around_headline(page: _Stripper, landmark: int) -> list[Line]:
+    """The lines of the innermost box with a headline and a fair share of the text, or else all."""
+    body = (line.weight * (line.block != "h1" and line.landmark == landmark) for line in page.lines)
+    totals = list(accumulate(body, initial=0))
+    for start, end in page.stories:
+        if totals[end] - totals[start] >= _STORY_SHARE * totals[-1]:
+            return page.lines[start:end]
+    return page.lines
 
 
 def strip_markup(html: str) -> list[Line]:
-    """A page's lines. If it marks an article or a main part, everything outside that is blank."""
-    stripper, read_to = _Stripper(), 0
-    for tag in _MARKUP.finditer(html):
-        if tag.start() > read_to:
-            stripper.text(html[read_to : tag.start()])
-        read_to = tag.end()
-        _, closing, name, attributes = tag.groups()
-        if closing:
-            stripper.end(name.lower())
-        elif name:
-            stripper.start(name.lower(), attributes)
-    stripper.text(html[read_to:])
-    stripper.end_line()
-    best = max((line.landmark for line in stripper.lines if line.weight), default=0)
-    # Layout and lists of links within the article are no gaps in it.
-    lines = (line for line in stripper.lines if line.weight or not best or line.landmark != best)
-    return [line if line.landmark == best else Line() for line in lines]
+    """The lines that may hold a page's article, with blank ones where the layout parts them."""
+    page = _Stripper(html)
+    best = max((line.landmark for line in page.lines if line.weight), default=0)
+    marked = best == _LANDMARKS["article"]
+    lines = page.lines if marked else _around_headline(page, best)
+    # Links within a marked article are no gap in it, and neither is a box amid another's prose.
+    lines = [line for line in lines if line.landmark == best and (line.weight or not marked)]
+    prose_ends = {line.box: at for at, line in enumerate(lines) if line.block in _PROSE}
+    spaced, flows_to = [], 0
+    for at, line in enumerate(lines):
+        if at > flows_to and line.box != lines[at - 1].box:
+            spaced += [Line()] * _BLANKS_BETWEEN_BOXES
+        if line.block in _PROSE:
+            flows_to = max(flows_to, prose_ends[line.box], at + (line.block == "h1"))
+        spaced.append(line)
+    return spaced
 
 
 def surge_to_dive(lengths: Sequence[int], window: int, surge: float) -> slice:
-    """The lines from the foot of the first surge to the dive after the last one.
+    """The lines from the first surge point to the last dive point.
 
-    A block is ``window`` lines. It surges if it has at least the share ``surge`` of the text of
-    the fullest block, and dives if it has none.
+    A block is ``window`` lines. Their sum rises from zero at a surge point and returns to it at a
+    dive point. A surge counts if it has at least the share ``surge`` of the greatest one's text.
     """
     totals = list(accumulate([*[0] * window, *lengths, *[0] * window], initial=0))
     # Block ``at`` is the lines from ``at - window`` up to ``at``; the outermost two are empty.
     blocks = [after - before for before, after in zip(totals, totals[window:])]
-    level = max(max(blocks) * surge, 1)
-    surges = [at for at, size in enumerate(blocks) if size >= level]
-    if not surges:
-        return slice(0)
-    foot = max(at for at in range(surges[0]) if not blocks[at])
-    return slice(foot, blocks.index(0, surges[-1]) - window)
+    empty = (at for at, size in enumerate(blocks) if not size)
+    texts = {(foot, dive): totals[dive] - totals[foot] for foot, dive in pairwise(empty)}
+    level = max(max(texts.values()) * surge, 1)
+    surges = [points for points, size in texts.items() if size >= level]
+    return slice(surges[0][0], surges[-1][1] - window) if surges else slice(0)
 
 
 def main_text(html: str, window: int = 3, surge: float = 0.5) -> str:

@@ -34,8 +34,11 @@ def test_text_is_kept_from_the_foot_of_a_surge_to_its_dive():
         f"<script>let a = '<p>{LONG}</p>'</script><!-- <p>{LONG} --><STYLE>p {{}}</STYLE>{STORY}",
         f"<main><article>{STORY}<p hidden>x</article><article><p>A teaser</p></article></main>",
         f"<table><tr><td>{LINKS}{LINKS}<td>{STORY}</table>",
+        f"<div class=a>{LONG}</div><div class=b>{STORY}</div><div class=c><p>{LONG * 3}</div>",
+        f"<div>{STORY}</p>" + f"<div class=x><b>A reader</b><p>{LONG[:200]}</p></div>" * 9,
+        f"<div><h1>Title</h1></div><div><p>{LONG}<div><p>Yes.</div><p>{LONG}<section><p>Bye.",
     ],
-    ids=range(8),
+    ids=range(11),
 )
 def test_only_the_article_is_kept(page):
     assert main_text(page) == TEXT
