@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from rosterloom.llm.batches import Batches, map_batches
 from rosterloom.llm.bpe import ID_BYTES, LibraryCodec, encode
 from rosterloom.llm.frames import stored
+from rosterloom.operators.skew import shuffle_partitions
 
 SHARD_PIECES = 50_000
 _NO_SEQUENCE = 2**30
@@ -100,7 +101,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIEC
     shards = max(math.ceil(rows.count() / shard_pieces), 1)
     ordered = (
         rows.withColumn("shard", F.pmod("checksum", F.lit(shards)).cast("int"))
-        .repartitionById(shards, "shard")
+        .repartitionById(max(shards, shuffle_partitions(rows)), "shard")
         .sortWithinPartitions("shard", F.desc("length"), "checksum")
     )
     schema = StructType([rows.schema["row"], *StructType.fromDDL(_PLACE)])

@@ -1,10 +1,13 @@
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 import corpus_pipeline
-from rosterloom.llm import queries
+from rosterloom.llm import frames, queries
 from rosterloom.llm.frames import SCHEMAS, read_table, stored
+from tests.helpers import assert_scalable
 from tests.llm.corpora import by_id, documents, edited, words
 
 # A made-up word that stands in for an insult.
@@ -67,5 +70,16 @@ def conversation_digests(spark, folder):
         corpus_pipeline.run,
     ],
 )
-def test_empty_tables_give_empty_results(spark, empty_corpus, query):
-    assert query(spark, empty_corpus).collect() == []
+def test_empty_tables_give_empty_results_by_scalable_plans(spark, empty_corpus, monkeypatch, query):
+    written = frames._written
+    monkeypatch.setattr(frames, "_written", lambda df, path: written(assert_scalable(df), path))
+    assert assert_scalable(query(spark, empty_corpus)).collect() == []
+
+
+def test_a_briefly_stored_table_lies_in_the_shared_folder_until_its_block_ends(spark):
+    before = spark.conf.getAll
+    with frames.stored_briefly(spark.range(3, numPartitions=1)) as numbers:
+        path = Path(urlparse(*numbers.inputFiles()).path)
+        assert path.is_relative_to(spark.conf.get("spark.checkpoint.dir")) and path.exists()
+    assert not path.exists()
+    assert before.items() <= spark.conf.getAll.items()
