@@ -13,19 +13,20 @@ Term scores are whole multiples of ``QUANTUM``, so sums are exact in any order a
 tie exactly, whichever shards they are in.
 """
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from rosterloom.llm.arrays import Texts, offsets_of, owners, pack, ranges, run_heads, unpack
-from rosterloom.llm.batches import even_slices
+from rosterloom.llm.arrays import Texts, offsets_of, owners, pack, ranges, run_heads
 
 QUANTUM = 2.0**-28
-BLOCK_DOCS = 16
+BLOCK_DOCS = 4
 # A list is long if it holds more than this share of the shard's documents.
-_LONG_SHARE = 1 / 5
-_POSTINGS_AT_ONCE = 1 << 17
-_SKIPS_AT_ONCE = 1 << 17
+_LONG_SHARE = 1 / 10
+_SHORT, _ABSENT = -1, -2
+_QUERIES_AT_ONCE, _SKIPS_AT_ONCE = 32, 1 << 15
 
 
 class Shard(NamedTuple):
@@ -110,31 +111,36 @@ class _Lists:
         scores = np.ceil(np.repeat(queries.idf, sizes) * saturated / QUANTUM)
 
         long = sizes > max(len(shard.docs) * _LONG_SHARE, 1)
-        offsets, self.short_sizes = offsets_of(sizes), np.where(long, 0, sizes)
+        offsets, self.sizes = offsets_of(sizes), sizes
         # As rows of a binary column, the lists are gathered by block copies.
         self.places, self.scores = pack(places, offsets), pack(scores, offsets)
         # Long lists are laid out by document, so that skipping to one is a single lookup.
-        self.column = np.where(long, np.cumsum(long) - 1, -1)
+        self.column = np.where(sizes > 0, _SHORT, _ABSENT).astype(np.int32)
+        self.column[long] = np.arange(np.count_nonzero(long))
         blocks, entries = -(-len(shard.docs) // BLOCK_DOCS), ranges(offsets[:-1][long], sizes[long])
         self.long_scores = np.zeros((blocks * BLOCK_DOCS, np.count_nonzero(long)))
         self.long_scores[places[entries], owners(sizes[long])] = scores[entries]
         by_block = self.long_scores.reshape(blocks, BLOCK_DOCS, self.long_scores.shape[1])
         self.block_maxima = by_block.max(axis=1)
 
-    def walk_short(self, query: np.ndarray, slots: np.ndarray, queries: int) -> np.ndarray:
+    def walk_short(self, slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """What the short lists give to each document, one row per query."""
-        sizes, width = self.short_sizes[slots], len(self.long_scores)
-        present, per_query = slots[sizes > 0], np.bincount(query, sizes, queries).astype(np.int64)
-        cells = np.repeat(np.arange(queries) * width, per_query)
-        cells += unpack(self.places.take(present), np.int64).data
-        sums = np.bincount(cells, unpack(self.scores.take(present), float).data, queries * width)
-        return sums.astype(np.float64, copy=False).reshape(queries, width)
-
-    def long_terms(self, query: np.ndarray, slots: np.ndarray, queries: int) -> np.ndarray:
+        short = np.flatnonzero(self.column[slots] == _SHORT)
+        wanted, width = pa.array(slots[short]), len(self.long_scores)
+        sums, totals = np.zeros((len(offsets) - 1, width)), offsets_of(self.sizes[slots[short]])
+        for row, (start, end) in zip(sums, pairwise(np.searchsorted(short, offsets).tolist())):
+            if count := totals[end] - totals[start]:
+                own = wanted[start:end]
+                places = np.frombuffer(self.places.take(own).buffers()[2], np.int64, count)
+                scores = np.frombuffer(self.scores.take(own).buffers()[2], np.float64, count)
+                row[:] = np.bincount(places, scores, width)
+        return sums
+
+    def long_terms(self, slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """One row per query, with 1 for each long list that it asks for."""
         column = self.column[slots]
-        asked = np.zeros((queries, self.long_scores.shape[1]))
-        asked[query[column >= 0], column[column >= 0]] = 1
+        asked = np.zeros((len(offsets) - 1, self.long_scores.shape[1]))
+        asked[owners(np.diff(offsets))[column >= 0], column[column >= 0]] = 1
         return asked
 
     def skip_to(self, asked: np.ndarray, query: np.ndarray, place: np.ndarray) -> np.ndarray:
@@ -150,25 +156,20 @@ def search_shard(shard: Shard, queries: Queries, bm25: Bm25, top: TopK) -> None:
     if not len(shard.terms):
         return
     lists, k = _Lists(shard, queries, bm25), top.scores.shape[1]
-    work = np.diff(offsets_of(lists.short_sizes[queries.slots])[queries.offsets])
-    for part in even_slices(work + len(shard.docs), _POSTINGS_AT_ONCE):
-        offsets = queries.offsets[part.start : part.stop + 1]
-        terms = owners(np.diff(offsets)), queries.slots[offsets[0] : offsets[-1]], len(offsets) - 1
+    for first in range(0, len(queries.ids), _QUERIES_AT_ONCE):
+        part = slice(first, first + _QUERIES_AT_ONCE)
+        offsets = queries.offsets[first : part.stop + 1]
+        terms = queries.slots[offsets[0] : offsets[-1]], offsets - offsets[0]
         walked, asked = lists.walk_short(*terms), lists.long_terms(*terms)
-        bounds = walked + np.repeat(asked @ lists.block_maxima.T, BLOCK_DOCS, axis=1)
-
-        reaching = np.flatnonzero(bounds >= top.thresholds(part)[:, None])
-        query, place = np.divmod(reaching, bounds.shape[1])
-        turn = 2 * k
-        if len(query) > turn * len(asked):
-            promise = bounds.take(reaching)
-            place = place[np.argsort(2 * query - promise / promise.max())]
-        else:
-            turn = len(query)
-        while len(query):
-            now = np.arange(len(query)) - np.searchsorted(query, query) < turn
-            pivots = query[now], place[now]
-            scores = walked[pivots] + lists.skip_to(asked, *pivots)
-            top.offer(part.start + query[now], shard.docs.take(place[now], mode="clip"), scores)
-            later = ~now & (bounds[query, place] >= top.thresholds(part)[query])
-            query, place, turn = query[later], place[later], 8 * turn
+        bounds = np.repeat(asked @ lists.block_maxima.T, BLOCK_DOCS, axis=1)
+        bounds += walked
+
+        turn, crowded = 2 * k, True
+        while crowded:
+            pivots = bounds >= top.thresholds(part)[:, None]
+            if crowded := np.count_nonzero(pivots) > 2 * turn * len(asked):
+                pivots &= bounds >= np.partition(bounds, -turn, axis=1)[:, -turn, None]
+            query, place = np.divmod(np.flatnonzero(pivots), bounds.shape[1])
+            scores = walked[query, place] + lists.skip_to(asked, query, place)
+            top.offer(first + query, shard.docs.take(place, mode="clip"), scores)
+            bounds[query, place], turn = 0, 4 * turn
