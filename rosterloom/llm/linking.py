@@ -26,7 +26,6 @@ from rosterloom.operators.skew import salted_join
 # Given a batch of members, makes the function that tells which pairs of its rows are linked.
 Relation = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 _BLOCK_BYTES = 2 << 20
-_PIVOTS = 4
 _LABELLED = "node bigint, crowd bigint, weight int, label bigint"
 
 
@@ -71,13 +70,15 @@ def _deal(slices: Column) -> Column:
 
 def _first_tiles(members: DataFrame, capacity: int) -> DataFrame:
     """One tile per slice of a group, which also holds the group's pivots."""
-    pivots = F.array(*(F.min_by("node", F.xxhash64("node", F.lit(at))) for at in range(_PIVOTS)))
+    # The first and the last member in two arbitrary orders, which cost little to aggregate.
+    orders = [F.col("node"), F.hash("node")]
+    pivots = F.array(*(extreme(order) for order in orders for extreme in (F.min, F.max)))
     groups = members.groupBy("group").agg(
         F.count("*").alias("size"),
         F.ceil(F.sum("weight") / capacity).alias("slices"),
         pivots.alias("pivots"),
     )
-    slices, is_pivot = F.col("slices"), F.array_contains("pivots", F.col("node"))
+    slices, is_pivot = F.col("slices"), F.arrays_overlap("pivots", F.array(*orders))
     dealt = F.when(is_pivot, F.sequence(F.lit(0), slices - 1)).otherwise(F.array(_deal(slices)))
     shared = salted_join(members, groups.where("size > 1"), ["group"], ["node"])
     return shared.withColumn("slice", F.explode(dealt)).withColumns(
