@@ -6,10 +6,11 @@ pairs of a tile that are not connected yet, and it returns one label per member.
 A crowded group fills many tiles, and a few of its members, the pivots, lie on all of them. A crowd
 of mutually linked members is thus connected with linear work. Members left outside the crowd's
 largest component then meet all others in the group, tile by tile, so that no link is lost.
+Where those stragglers are many, that would take quadratic work, and the crowd is regrouped instead.
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import count
 
 import numpy as np
@@ -25,7 +26,10 @@ from rosterloom.operators.skew import salted_join
 
 # Given a batch of members, makes the function that tells which pairs of its rows are linked.
 Relation = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]
+# Given some nodes, makes finer groups in which any two of them that must be linked still meet.
+Regroup = Callable[[DataFrame], DataFrame]
 _BLOCK_BYTES = 2 << 20
+_STRAGGLER_SLICES = 16
 _LABELLED = "node bigint, crowd bigint, weight int, label bigint"
 
 
@@ -92,15 +96,19 @@ def _first_tiles(members: DataFrame, capacity: int) -> DataFrame:
     )
 
 
-def _straggler_tiles(crowds: DataFrame, capacity: int) -> DataFrame:
-    """Tiles on which the members outside a group's largest component meet all its members."""
+def _plans(crowds: DataFrame, capacity: int) -> DataFrame:
+    """Per group: the label of its ``core``, and the slices that the core and the others fill."""
     weights = crowds.groupBy("group", "label").agg(F.sum("weight").alias("weight"))
-    plans = weights.groupBy("group").agg(
+    return weights.groupBy("group").agg(
         F.max_by("label", F.struct("weight", "label")).alias("core"),
         F.ceil(F.max("weight") / capacity).alias("inner"),
         F.ceil((F.sum("weight") - F.max("weight")) / capacity).alias("outer"),
     )
-    rows = salted_join(crowds, plans.where("outer > 0"), ["group"], ["node"])
+
+
+def _straggler_tiles(crowds: DataFrame, capacity: int) -> DataFrame:
+    """Tiles on which the members outside a group's largest component meet all its members."""
+    rows = salted_join(crowds, _plans(crowds, capacity).where("outer > 0"), ["group"], ["node"])
     # Slices of stragglers are numbered first. A tile is two slices, at least one of stragglers.
     inner, outer, in_core = F.col("inner"), F.col("outer"), F.col("label") == F.col("core")
     own = F.when(in_core, outer + _deal(inner)).otherwise(_deal(outer))
@@ -116,8 +124,14 @@ def _straggler_tiles(crowds: DataFrame, capacity: int) -> DataFrame:
     )
 
 
+def _work_left(crowds: DataFrame, capacity: int) -> tuple[int, int]:
+    """The tiles that the stragglers need, and the most slices of them that one group has."""
+    tiles = F.sum(F.col("outer") * (F.col("outer") + F.col("inner")))
+    return _plans(crowds, capacity).agg(*map(F.zeroifnull, (tiles, F.max("outer")))).first()
+
+
 def components_within(
-    members: DataFrame, nodes: DataFrame, relation: Relation, capacity: int
+    members: DataFrame, nodes: DataFrame, relation: Relation, regroup: Regroup, capacity: int
 ) -> DataFrame:
     """The ``component`` of each ``node`` that is linked to another, named after one of them.
 
@@ -125,9 +139,26 @@ def components_within(
     ``nodes`` has each node's binary ``payload`` and whatever else the relation reads. Two nodes
     are linked if they share a group and the relation holds. A slice weighs about ``capacity``.
     """
-    labelled = _labelled(_first_tiles(members, capacity), nodes, relation)
-    crowds = labelled.where("crowd IS NOT NULL").withColumnRenamed("crowd", "group")
-    if not crowds.isEmpty():
-        labelled = labelled.union(_labelled(_straggler_tiles(crowds, capacity), nodes, relation))
-    links = labelled.selectExpr("node AS src", "label AS dst").where("src != dst")
-    return components_of(links, 4 * capacity**2)
+    passes = []
+
+    def crowds_after(tiles: DataFrame) -> DataFrame:
+        passes.append(_labelled(tiles, nodes, relation))
+        return passes[-1].where("crowd IS NOT NULL").withColumnRenamed("crowd", "group")
+
+    crowds = crowds_after(_first_tiles(members, capacity))
+    tiles, most = _work_left(crowds, capacity)
+    if most > _STRAGGLER_SLICES:
+        groups = _plans(crowds, capacity).where(F.col("outer") > _STRAGGLER_SLICES)
+        diverse, others = (
+            salted_join(crowds, groups, ["group"], ["node"], how)
+            for how in ("left_semi", "left_anti")
+        )
+        finer = crowds_after(_first_tiles(regroup(diverse.select("node").distinct()), capacity))
+        regrouped = stored(others.unionByName(finer))
+        if (fewer := _work_left(regrouped, capacity)[0]) < tiles:
+            crowds, tiles = regrouped, fewer
+    if tiles:
+        crowds_after(_straggler_tiles(crowds, capacity))
+
+    links = reduce(DataFrame.union, passes).selectExpr("node AS src", "label AS dst")
+    return components_of(links.where("src != dst"), 4 * capacity**2)

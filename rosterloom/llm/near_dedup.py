@@ -5,6 +5,9 @@
    decides which could be similar enough, and those form neighbourhoods.
 3. Only the documents of a neighbourhood are read again. Their links are verified on the full sets.
 
+A bucket or neighbourhood that a common passage has filled with unlike documents is divided, without
+loss, by their rarest shingles.
+
 With the default bands, a pair at a threshold of 0.85 is missed about once in a million, and at 0.8
 a few times as often. No link is ever made below the threshold.
 """
@@ -19,7 +22,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterloom.llm import setsketch
@@ -28,6 +31,7 @@ from rosterloom.llm.arrays import (
     gram_hashes,
     hash_ranges,
     offsets_of,
+    owners,
     pack,
     ranges,
     run_heads,
@@ -49,8 +53,9 @@ from rosterloom.operators.skew import salted_join
 
 _SKETCHES = "doc bigint, version int, size bigint, fingerprint binary, registers binary"
 _SETS = "node bigint, group bigint, size bigint, registers binary, payload binary"
+_SHINGLES = "node bigint, size bigint, group bigint"
 # A longer document takes up the room of several on a tile, so that tiles have bounded bytes.
-_SHINGLES_PER_PLACE = 4096
+_SHINGLES_PER_PLACE, _MOST_PLACES = 4096, 128
 
 
 def shingle_sets(column: pa.Array, width: int) -> Texts:
@@ -115,6 +120,13 @@ def _verified(threshold: Fraction, block: pa.RecordBatch) -> Callable:
     return linked
 
 
+def _shingle_rows(width: int, batches: Batches) -> Iterator[list]:
+    for batch in portions(batches, "text"):
+        shingles, offsets = shingle_sets(batch["text"], width)
+        row = owners(np.diff(offsets))
+        yield [batch["node"].take(row), np.diff(offsets)[row], shingles.view(np.int64)]
+
+
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
     """One numbered ``node`` for each non-empty set, with the key of its first document."""
     first = F.min(F.struct(*KEY, "size", "registers")).alias("first")
@@ -122,23 +134,38 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     return sets.select(F.monotonically_increasing_id().alias("node"), "fingerprint", "first.*")
 
 
-def _neighbourhoods(
-    nodes: DataFrame, threshold: Fraction, bands: int, band_width: int, tile_size: int
+def _weighed(members: DataFrame) -> DataFrame:
+    weight = F.least(F.ceil(F.col("size") / _SHINGLES_PER_PLACE), F.lit(_MOST_PLACES))
+    return members.select("node", "group", weight.alias("weight"))
+
+
+def _rare_shingles(
+    texts: DataFrame, nodes: DataFrame, width: int, threshold: Fraction, chosen: DataFrame
 ) -> DataFrame:
-    """The ``group`` of each ``node`` that its sketch links to another."""
+    """Group the ``chosen`` nodes by their rarest shingles (prefix filtering).
+
+    A similar set shares at least the threshold's part of a set, so it shares one shingle beyond the
+    commonest ones that fall just short of that part. A passage in many documents drops out.
+    """
+    keys = nodes.join(chosen, "node", "left_semi").select("node", *KEY)
+    wanted = texts.join(keys, KEY).dropDuplicates(KEY)
+    with stored_briefly(map_batches(wanted, partial(_shingle_rows, width), _SHINGLES)) as shingles:
+        counts = shingles.groupBy("group").count().where("count > 1")
+        rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "group"))
+        return stored(
+            salted_join(shingles, counts, ["group"], ["node"])
+            .withColumn("rank", rank.cast("bigint"))
+            .where(F.col("rank") * threshold.denominator >= F.col("size") * threshold.numerator)
+            .transform(_weighed)
+        )
+
+
+def _buckets(nodes: DataFrame, bands: int, band_width: int) -> DataFrame:
+    """Put each ``node`` into one ``group`` per band of its registers."""
     size = 2 * band_width
     band = F.xxhash64("band", F.substring("registers", F.col("band") * size + 1, size))
     banded = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
-    members = banded.select("node", band.alias("group"), F.lit(1).alias("weight"))
-    sketches = nodes.select("node", "size", F.col("registers").alias("payload"))
-    relation = partial(_plausible, threshold, "payload")
-    return components_within(members, sketches, relation, tile_size).toDF("node", "group")
-
-
-def _verified_components(sets: DataFrame, threshold: Fraction, tile_size: int) -> DataFrame:
-    weight = F.least(F.ceil(F.col("size") / _SHINGLES_PER_PLACE), F.lit(tile_size))
-    members = sets.select("node", "group", weight.alias("weight"))
-    return components_within(members, sets.drop("group"), partial(_verified, threshold), tile_size)
+    return banded.select("node", band.alias("group"), F.lit(1).alias("weight"))
 
 
 def near_duplicates(
@@ -168,10 +195,19 @@ def near_duplicates(
     with ExitStack() as tables:
         sketches = tables.enter_context(stored_briefly(sketches))
         nodes = tables.enter_context(stored_briefly(_distinct_sets(sketches)))
-        near = nodes.join(_neighbourhoods(nodes, threshold, bands, band_width, tile_size), "node")
+        regroup = partial(_rare_shingles, texts, nodes, shingle_words, threshold)
+        neighbourhoods = components_within(
+            _buckets(nodes, bands, band_width),
+            nodes.select("node", "size", F.col("registers").alias("payload")),
+            partial(_plausible, threshold, "payload"),
+            regroup,
+            tile_size,
+        )
+        near = nodes.join(neighbourhoods.toDF("node", "group"), "node")
         wanted = texts.join(near, KEY).dropDuplicates(KEY)
         with stored_briefly(map_batches(wanted, partial(_full_sets, shingle_words), _SETS)) as sets:
-            components = _verified_components(sets, threshold, tile_size)
+            verified = partial(_verified, threshold)
+            components = components_within(_weighed(sets), sets, verified, regroup, tile_size)
 
         linked = nodes.select("node", "fingerprint", *KEY).join(components, "node", "left")
         linked = stored(linked.withColumn("component", F.coalesce("component", "node")))

@@ -4,7 +4,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from rosterloom.llm import queries, setsketch
+from rosterloom.llm import linking, queries, setsketch
 from rosterloom.llm.arrays import Texts, offsets_of
 from rosterloom.llm.components import components_of
 from rosterloom.llm.near_dedup import near_duplicates
@@ -67,6 +67,25 @@ def test_no_link_is_lost_in_crowds_at_the_threshold(spark, as_if_large):
     assert by_id(result, *RESULT) == near_groups(rows, 5, 0.8)
 
 
+def test_a_common_passage_does_not_make_all_its_documents_meet(spark, monkeypatch):
+    rng = random.Random(5)
+    passage = words(rng, 100)
+    texts = [passage + words(rng, 40) for _ in range(400)]
+    texts += [edited(rng, text, 1 + at % 5) for at, text in enumerate(texts[:40])]
+    rows = list(enumerate(map(" ".join, texts)))
+    labelled, places = linking._labelled, []
+
+    def counting(placed, *rest):
+        places.append(placed.count())
+        return labelled(placed, *rest)
+
+    monkeypatch.setattr(linking, "_labelled", counting)
+    # With one register a band, a bucket of the passage holds most of the documents.
+    result = near_duplicates(documents(spark, rows), bands=8, band_width=1, tile_size=4)
+    assert by_id(result, *RESULT) == near_groups(rows, 5, 0.8)
+    assert sum(places) < 40 * len(rows)
+
+
 def test_odd_ids_and_texts(spark):
     rows = [(1, "a b"), (1, "a b"), (None, "A  b"), (1, "c"), (2, None), (3, " "), (None, "d")]
     expected = [(1, 1, 1, True)] * 3 + [(None, 1, 1, False), (None, 1, None, True)]
