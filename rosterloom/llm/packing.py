@@ -20,7 +20,8 @@ from rosterloom.llm.bpe import ID_BYTES, LibraryCodec, encode
 from rosterloom.llm.frames import stored
 from rosterloom.operators.skew import shuffle_partitions
 
-SHARD_PIECES = 50_000
+# Each shard ends in one partly filled sequence, which is one in thousands at this size.
+SHARD_PIECES = 16_000
 _NO_SEQUENCE = 2**30
 _PLACE = "sequence_id bigint, offset bigint"
 
