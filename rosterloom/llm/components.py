@@ -56,7 +56,7 @@ def _contract(tile_links: int, batches: Batches) -> Iterator[list]:
 def components_of(links: DataFrame, tile_links: int) -> DataFrame:
     """The ``component`` of each ``node`` of stored links, named after one of its nodes."""
     tiles = max(math.ceil(links.count() / tile_links), 1)
-    dealt = links.repartition(F.pmod(F.xxhash64("src"), F.lit(tiles)))
+    dealt = links.repartitionById(tiles, F.pmod(F.hash("src"), F.lit(tiles)))
     stars = stored(map_batches(dealt, partial(_contract, tile_links), _STARS))
     if tiles == 1:
         return stars.selectExpr("node", "root AS component")

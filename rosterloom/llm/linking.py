@@ -97,18 +97,19 @@ def _first_tiles(members: DataFrame, capacity: int) -> DataFrame:
 
 
 def _plans(crowds: DataFrame, capacity: int) -> DataFrame:
-    """Per group: the label of its ``core``, and the slices that the core and the others fill."""
+    """Per group with stragglers: the label of its ``core``, and the slices that both sides fill."""
     weights = crowds.groupBy("group", "label").agg(F.sum("weight").alias("weight"))
-    return weights.groupBy("group").agg(
+    plans = weights.groupBy("group").agg(
         F.max_by("label", F.struct("weight", "label")).alias("core"),
         F.ceil(F.max("weight") / capacity).alias("inner"),
         F.ceil((F.sum("weight") - F.max("weight")) / capacity).alias("outer"),
     )
+    return stored(plans.where("outer > 0"))
 
 
-def _straggler_tiles(crowds: DataFrame, capacity: int) -> DataFrame:
+def _straggler_tiles(crowds: DataFrame, plans: DataFrame) -> DataFrame:
     """Tiles on which the members outside a group's largest component meet all its members."""
-    rows = salted_join(crowds, _plans(crowds, capacity).where("outer > 0"), ["group"], ["node"])
+    rows = salted_join(crowds, plans, ["group"], ["node"])
     # Slices of stragglers are numbered first. A tile is two slices, at least one of stragglers.
     inner, outer, in_core = F.col("inner"), F.col("outer"), F.col("label") == F.col("core")
     own = F.when(in_core, outer + _deal(inner)).otherwise(_deal(outer))
@@ -124,10 +125,10 @@ def _straggler_tiles(crowds: DataFrame, capacity: int) -> DataFrame:
     )
 
 
-def _work_left(crowds: DataFrame, capacity: int) -> tuple[int, int]:
+def _work_left(plans: DataFrame) -> tuple[int, int]:
     """The tiles that the stragglers need, and the most slices of them that one group has."""
     tiles = F.sum(F.col("outer") * (F.col("outer") + F.col("inner")))
-    return _plans(crowds, capacity).agg(*map(F.zeroifnull, (tiles, F.max("outer")))).first()
+    return plans.agg(*map(F.zeroifnull, (tiles, F.max("outer")))).first()
 
 
 def components_within(
@@ -146,19 +147,21 @@ def components_within(
         return passes[-1].where("crowd IS NOT NULL").withColumnRenamed("crowd", "group")
 
     crowds = crowds_after(_first_tiles(members, capacity))
-    tiles, most = _work_left(crowds, capacity)
+    plans = _plans(crowds, capacity)
+    tiles, most = _work_left(plans)
     if most > _STRAGGLER_SLICES:
-        groups = _plans(crowds, capacity).where(F.col("outer") > _STRAGGLER_SLICES)
+        groups = plans.where(F.col("outer") > _STRAGGLER_SLICES)
         diverse, others = (
             salted_join(crowds, groups, ["group"], ["node"], how)
             for how in ("left_semi", "left_anti")
         )
         finer = crowds_after(_first_tiles(regroup(diverse.select("node").distinct()), capacity))
         regrouped = stored(others.unionByName(finer))
-        if (fewer := _work_left(regrouped, capacity)[0]) < tiles:
-            crowds, tiles = regrouped, fewer
+        replanned = _plans(regrouped, capacity)
+        if (fewer := _work_left(replanned)[0]) < tiles:
+            crowds, plans, tiles = regrouped, replanned, fewer
     if tiles:
-        crowds_after(_straggler_tiles(crowds, capacity))
+        crowds_after(_straggler_tiles(crowds, plans))
 
     links = reduce(DataFrame.union, passes).selectExpr("node AS src", "label AS dst")
     return components_of(links.where("src != dst"), 4 * capacity**2)
