@@ -1,5 +1,7 @@
 import os
+import random
 from pathlib import Path
+from threading import Event, Thread
 from unittest.mock import patch
 
 import pytest
@@ -68,6 +70,34 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def losses(spark):
+    """Keeps taking single shuffle outputs away, as the loss of an executor would; lists them."""
+    tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    rng, lost, done = random.Random(0), [], Event()
+
+    def lose_one_output_of_each_shuffle(shuffle: int) -> None:
+        unfinished = set()
+        while not done.wait(0.005):
+            while any(map(tracker.containsShuffle, range(shuffle, shuffle + 4))):
+                unfinished.add(shuffle)
+                shuffle += 1
+            for at in list(filter(tracker.containsShuffle, unfinished)):
+                status = tracker.shuffleStatuses().apply(at)
+                if (outputs := status.numAvailableMapOutputs()) == len(status.mapStatuses()) > 0:
+                    task = rng.randrange(outputs)
+                    tracker.unregisterMapOutput(at, task, status.mapStatuses()[task].location())
+                    unfinished.remove(at)
+                    lost.append(at)
+
+    first = spark.sparkContext._jsc.sc().newShuffleId()
+    thread = Thread(target=lose_one_output_of_each_shuffle, args=[first])
+    thread.start()
+    yield lost
+    done.set()
+    thread.join()
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, tmp_path / "out")
