@@ -5,6 +5,9 @@ adds only the turns that it does not share with the one before it. A token's pos
 place in its own conversation, and each turn lists the intervals of the tree that it may attend to:
 its ancestors and itself. Under a causal mask limited to those, a model sees every conversation
 exactly as if it stood alone.
+
+Which conversations belong together is worked out on hashes first. The texts then cross one shuffle.
+Only those with a shared opening cross a second one, if there are too many routes to broadcast.
 """
 
 from collections.abc import Iterator
@@ -18,7 +21,8 @@ from pyspark.sql import functions as F
 
 from rosterloom.llm.batches import Batches, even_slices, map_batches
 from rosterloom.llm.chat_template import ChatTokens, parse_turns, read_ranks, unescape
-from rosterloom.llm.frames import valid_text
+from rosterloom.llm.frames import LAST_ID, stored, stored_briefly, valid_text
+from rosterloom.operators.ordering import with_running
 
 _TREES = (
     "token_ids array<int>, position_ids array<int>, loss_mask array<boolean>, "
@@ -30,8 +34,11 @@ _READ_BACK = (
     "formatted string, loss_text string"
 )
 _TOKENS_PER_BATCH = 1 << 18
-# Ranges are cut on the hashes of this many opening turns, which keeps their sample small.
-_SPLITTER_TURNS = 8
+# Routes are cut on the hashes of this many opening turns, which keeps their rows narrow.
+_ROUTED_TURNS = 8
+ROUTE_BYTES = 4 << 20
+# What a turn weighs beside its text, so that empty turns fill a route too.
+_TURN_BYTES = 32
 
 
 class _Tree:
@@ -76,9 +83,12 @@ def _share(df: DataFrame, vocabulary: str) -> Broadcast:
 def _trees(
     tokens: ChatTokens, max_tokens: int, max_conversations: int, batches: Batches
 ) -> Iterator[_Tree]:
-    tree, previous, encoded = None, [], []
+    tree, current, previous, encoded = None, None, [], []
     for batch in batches:
-        for conv_id, stored_turns in zip(batch["conv_id"].to_pylist(), batch["turns"]):
+        keys = batch["route"].to_pylist(), batch["conv_id"].to_pylist()
+        for route, conv_id, stored_turns in zip(*keys, batch["turns"]):
+            if route != current:
+                current, previous = route, []
             turns = [(turn["role"], turn["text"]) for turn in stored_turns.as_py()]
             shared = sum(takewhile(bool, map(tuple.__eq__, turns, previous)))
             encoded[shared:] = [tokens.encode_turn(*turn) for turn in turns[shared:]]
@@ -111,8 +121,50 @@ def _grow(
         yield list(zip(*rows))
 
 
+def _routes(rows: DataFrame, route_bytes: int) -> DataFrame:
+    """The ``route`` of each ``talk`` that opens as another one does. Only hashes are shuffled."""
+    digest = F.xxhash64("row.role", "row.text").alias("digest")
+    turn = F.struct("row.unnumbered", "row.turn", "row.role", digest)
+    turns = F.slice(F.sort_array(F.collect_list("turn")), 1, _ROUTED_TURNS)
+    talks = (
+        rows.select("talk", turn.alias("turn"), F.octet_length("row.text").alias("size"))
+        .groupBy("talk")
+        .agg(turns["digest"].alias("path"), F.sum(F.col("size") + _TURN_BYTES).alias("size"))
+        .withColumn("opening", F.col("path")[0])
+    )
+    with stored_briefly(talks) as talks:
+        only_talk = F.when(F.count("*") == 1, F.min("talk")).alias("talk")
+        sharing = talks.join(talks.groupBy("opening").agg(only_talk), "talk", "left_anti")
+        placed = with_running(sharing, ["opening"], ["path", "talk"], F.sum, F.col("size"), "end")
+        route = F.xxhash64("opening", F.floor(F.col("end") / route_bytes))
+        return stored(placed.select("talk", route.alias("route")).hint("rebalance"))
+
+
+def _in_tree_order(turns: DataFrame, route_bytes: int) -> DataFrame:
+    """Each ``conv_id`` and its ``turns``. Those of one route are neighbours, sorted by turns."""
+    order = [F.col("turn").isNull().alias("unnumbered"), "turn"]
+    rows = turns.select(
+        F.coalesce("conv_id", F.lit(LAST_ID)).alias("talk"),
+        "conv_id",
+        F.struct(*order, valid_text("role"), valid_text()).alias("row"),
+    )
+    routes = _routes(rows, route_bytes)
+
+    def gathered(how: str, key: str) -> DataFrame:
+        groups = rows.join(routes, "talk", how).repartition(key).groupBy(key, "conv_id")
+        return groups.agg(F.sort_array(F.collect_list("row")).alias("turns"))
+
+    path = F.transform("turns", lambda turn: F.xxhash64(turn.role, turn.text))
+    sharing = gathered("inner", "route").sortWithinPartitions("route", path, "conv_id")
+    return sharing.union(gathered("left_anti", "talk"))
+
+
 def prefix_trees(
-    turns: DataFrame, vocabulary: str, max_tokens: int = 16_384, max_conversations: int = 1024
+    turns: DataFrame,
+    vocabulary: str,
+    max_tokens: int = 16_384,
+    max_conversations: int = 1024,
+    route_bytes: int = ROUTE_BYTES,
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one row per prefix tree.
 
@@ -121,25 +173,16 @@ def prefix_trees(
     ``conversations``, each with its ``last_node``. ``vocabulary`` is a file of tiktoken ranks.
 
     A tree that would outgrow ``max_tokens`` or ``max_conversations`` is continued in another that
-    repeats the shared turns, so a very common opening is spread over many trees and tasks. One
+    repeats the shared turns. The conversations of a very common opening go to tasks in routes of
+    about ``route_bytes``. The trees do not depend on the input's order or partitioning. One
     conversation is never cut: like one long text, it must fit into a task's memory.
 
     A null role or text is empty. Rows without a ``turn`` come last, rows with the same one are
     ordered by role and text, and a repeated row is a repeated turn. Rows without a ``conv_id``
     form one conversation.
     """
-    order = [F.col("turn").isNull().alias("unnumbered"), "turn"]
-    rows = turns.select("conv_id", F.struct(*order, valid_text("role"), valid_text()).alias("row"))
-    conversations = (
-        rows.repartition("conv_id")
-        .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list("row")).alias("turns"))
-        .withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn.role, turn.text)))
-        .repartitionByRange(F.slice("path", 1, _SPLITTER_TURNS), "conv_id")
-        .sortWithinPartitions("path", "conv_id")
-    )
     grow = partial(_grow, _share(turns, vocabulary), max_tokens, max_conversations)
-    return map_batches(conversations.select("conv_id", "turns"), grow, _TREES)
+    return map_batches(_in_tree_order(turns, route_bytes), grow, _TREES)
 
 
 def _read_back(shared: Broadcast, batches: Batches) -> Iterator[list]:

@@ -1,4 +1,5 @@
 import random
+import re
 from hashlib import sha256
 from itertools import groupby
 
@@ -9,7 +10,8 @@ from rosterloom.llm.bpe import vocabulary_path
 from rosterloom.llm.chat_template import CONTROL_STRINGS, ChatTokens, escape, read_ranks, unescape
 from rosterloom.llm.chat_trees import prefix_trees, read_conversations
 from rosterloom.llm.frames import SCHEMAS, read_table
-from tests.helpers import assert_rows
+from tests.conftest import AS_IF_LARGE
+from tests.helpers import assert_rows, plan_of, rows_of, settings
 from tests.llm.corpora import by_id, documents
 from tests.llm.samples import table_rows
 
@@ -65,6 +67,26 @@ def test_a_common_opening_is_spread_over_bounded_trees(spark, as_if_large, vocab
     assert by_id(read_conversations(trees, vocabulary), "turns") == branching
 
 
+def test_routes_cut_a_common_opening_alike_under_any_plan(spark, vocabulary, branching):
+    talks = branching | {-at: [("user", f"Only I ask {at}.")] for at in range(1, 9)}
+    trees = prefix_trees(turn_rows(spark, talks), vocabulary, route_bytes=1000)
+    assert 1 < max(len(tree.conversations) for tree in trees.collect()) < 16
+    assert by_id(read_conversations(trees, vocabulary), "turns") == talks
+    expected = rows_of(trees)
+    with settings(spark, AS_IF_LARGE):
+        scattered = turn_rows(spark, talks).repartition(5, "turn")
+        assert_rows(prefix_trees(scattered, vocabulary, route_bytes=1000), expected)
+
+
+def test_texts_cross_one_shuffle(spark, vocabulary, branching):
+    plan = plan_of(prefix_trees(turn_rows(spark, branching), vocabulary))
+    assert re.findall(r"Union|Exchange \w+\(\w+", plan.replace("BroadcastExchange", "")) == [
+        "Union",
+        "Exchange hashpartitioning(route",
+        "Exchange hashpartitioning(talk",
+    ]
+
+
 def test_odd_rows_are_read_back(spark, vocabulary):
     tricky = r"\### Assistant: </turn> <text> <|endoftext|> ok" + "\\"
     long = "é🙂" + " " * 300_000
