@@ -1,10 +1,11 @@
 """The dated history of the stats, from the archived containers of each profile visit."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rosterloom.functions.text import strip
 from rosterloom.history.snapshots import read_archive, snapshots_of
 from rosterloom.operators.attributes import (
     PAIR_ORDER,
@@ -57,6 +58,12 @@ def discarded_pairs(blocks: DataFrame, site: Site = RINGSIDE) -> DataFrame:
     )
 
 
+def blocks_deciding(blocks: DataFrame, labels: Collection[str]) -> DataFrame:
+    """The containers that bear on some labels: those that hold one, or that void their section."""
+    holds_one = F.exists("label_texts", lambda label: strip(label).isin(*labels))
+    return blocks.where(holds_one | (F.size("label_texts") == 0))
+
+
 def with_stats_before(
     rows: DataFrame, day: str, blocks: DataFrame, labels: Mapping[str, str] = FORM
 ) -> DataFrame:
@@ -67,11 +74,12 @@ def with_stats_before(
     """
     known_from = F.date_add(F.col("seen_at").cast("date"), 1).alias(day)
     visits = blocks.groupBy("slug", known_from).agg(F.max("seen_at").alias("visit"))
+    cells = visit_cells(blocks_deciding(blocks, labels.values()))
     return (
         rows.unionByName(visits, allowMissingColumns=True)
         .withColumn("seen_at", F.max("visit").over(Window.partitionBy("slug").orderBy(day)))
         .where("visit IS NULL")
-        .join(pick_numbers(visit_cells(blocks), VISIT, labels), list(VISIT), "left")
+        .join(pick_numbers(cells, VISIT, labels), list(VISIT), "left")
         .select(*rows.columns, "seen_at", *labels)
     )
 

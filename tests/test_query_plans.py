@@ -13,7 +13,7 @@ from rosterloom.operators.frontier import is_good_page, latest_pages
 from rosterloom.plans import cards, exports, stats
 from rosterloom.sites import RINGSIDE
 from rosterloom.sources.inputs import read_input
-from tests.helpers import assert_scalable, plan_of, settings
+from tests.helpers import assert_rows, assert_scalable, frame, plan_of, settings
 
 
 @pytest.fixture(autouse=True)
@@ -56,6 +56,12 @@ def test_containers_of_ordinary_visits_are_shuffled_once(spark, sample_dir):
         assert plan_of(job(read_input(spark, sample_dir, "block_archive"))).count("Exchange") == 2
 
 
+def test_only_containers_that_bear_on_a_wanted_label_move(spark):
+    bearing = [(["Reach", "\u00a0Age "],), ([],)]
+    blocks = frame(spark, "label_texts array<string>", *bearing, ["Reach"], ["age"], [""])
+    assert_rows(visits.blocks_deciding(blocks, ["Age"]), bearing)
+
+
 def test_windows_by_slug_share_one_shuffle(spark, sample_dir):
     assert plan_of(careers.win_streaks(spark, sample_dir)).count("Exchange hashpartitioning") == 2
 
