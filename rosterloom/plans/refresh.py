@@ -8,7 +8,7 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,8 +93,8 @@ class Refresh:
         roster, stats = self.store.table("roster").read(), self.store.table("stats").read()
         # The check makes sure that no roster row is lost, so ``row_no`` is the row index.
         staged = stage_curated(curate(roster, stats, renumber=False), self.store)
-        check_same_slugs(roster, stats, source_rows(staged.read()))
-        publish_curated(staged, self.store)
+        check = partial(check_same_slugs, roster, stats, source_rows(staged.read()))
+        publish_curated(staged, self.store, check)
 
     def run(self, resume: bool = False) -> None:
         """Start a new run, or with ``resume`` do what the latest run has left unfinished.

@@ -14,6 +14,7 @@ from rosterloom.operators.frontier import latest_pages
 from rosterloom.operators.ordering import with_row_index
 from rosterloom.operators.skew import salted_join
 from rosterloom.plans.cards import CARD_ORDER, clean_cards, with_slugs
+from rosterloom.plans.overlap import together
 from rosterloom.sites import CARD_FIELDS, RINGSIDE, Site
 from rosterloom.sources.inputs import SCHEMAS, read_inputs
 from rosterloom.sources.scratch import spill
@@ -102,8 +103,11 @@ def prepare_roster(
 ) -> DataFrame:
     """Store the report ``listing_gaps``, and return a roster that is fit to be stored."""
     listings = read_listings(fetches, site)
-    store.report("listing_gaps", listings.gaps)
-    roster = build_roster(listings.cards, rules)
+    roster, _ = together(
+        store.spark,
+        lambda: build_roster(listings.cards, rules),
+        lambda: store.report("listing_gaps", listings.gaps),
+    )
     if roster.isEmpty():
         raise EmptyRoster("the listing pages hold no athletes")
     return roster

@@ -15,6 +15,7 @@ from rosterloom.operators.attributes import (
 from rosterloom.operators.extract import extract_sections, read_sections, spread
 from rosterloom.operators.frontier import bodies_of, key_frontier, resolve_pages
 from rosterloom.operators.skew import salted_join
+from rosterloom.plans.overlap import together
 from rosterloom.sites import RINGSIDE, Site
 from rosterloom.sources.inputs import read_input, read_inputs
 from rosterloom.sources.scratch import spill
@@ -28,15 +29,7 @@ def profile_pages(athletes: DataFrame, fetches: DataFrame, site: Site = RINGSIDE
 
 def _for_each_slug(pages: DataFrame, parsed: DataFrame) -> DataFrame:
     # Many profiles may redirect to one page, which is parsed only once.
-    return salted_join(pages, spill(parsed), ["fetch_id"], ["slug"], "left")
-
-
-def read_profiles(
-    roster: DataFrame, fetches: DataFrame, site: Site = RINGSIDE, compat: bool = False
-) -> DataFrame:
-    """Each roster ``slug`` with its ``url``, and its page's ``fetch_id`` and ``cells`` or nulls."""
-    pages = profile_pages(roster.select("slug"), fetches, site)
-    return _for_each_slug(pages, with_cells(bodies_of(fetches, pages), site.sections, compat))
+    return salted_join(pages, parsed, ["fetch_id"], ["slug"], "left")
 
 
 def unfetched_profiles(athletes: DataFrame, fetches: DataFrame, site: Site = RINGSIDE) -> DataFrame:
@@ -44,9 +37,17 @@ def unfetched_profiles(athletes: DataFrame, fetches: DataFrame, site: Site = RIN
     return profile_pages(athletes, fetches, site).where("fetch_id IS NULL").drop("fetch_id")
 
 
-def build_stats(profiles: DataFrame) -> DataFrame:
-    """One row per slug and one text column per label that any of the profiles holds."""
-    labels = find_labels(profiles.select(F.explode(F.map_keys("cells")).alias("label")))
+def build_stats(
+    pages: DataFrame, fetches: DataFrame, site: Site = RINGSIDE, compat: bool = False
+) -> DataFrame:
+    """One row per slug of :func:`profile_pages`, and one text column per label that any holds."""
+    parsed = spill(with_cells(bodies_of(fetches, pages), site.sections, compat))
+    # Every parsed page is some slug's, so the labels are known without the join.
+    profiles, labels = together(
+        pages.sparkSession,
+        lambda: _for_each_slug(pages, parsed),
+        lambda: find_labels(parsed.select(F.explode(F.map_keys("cells")).alias("label"))),
+    )
     return widen_cells(profiles, "slug", labels)
 
 
@@ -54,9 +55,13 @@ def store_stats(
     roster: DataFrame, fetches: DataFrame, store: Store, site: Site = RINGSIDE, compat: bool = False
 ) -> DataFrame:
     """Replace the table ``stats``, and the report ``profile_gaps`` of athletes without a page."""
-    profiles = read_profiles(roster, fetches, site, compat)
-    store.report("profile_gaps", profiles.where("fetch_id IS NULL").select("slug", "url"))
-    return store.table("stats").replace(build_stats(profiles))
+    pages = profile_pages(roster.select("slug"), fetches, site)
+    stats, _ = together(
+        store.spark,
+        lambda: build_stats(pages, fetches, site, compat),
+        lambda: store.report("profile_gaps", pages.where("fetch_id IS NULL").drop("fetch_id")),
+    )
+    return store.table("stats").replace(stats)
 
 
 def stats_build(
@@ -84,7 +89,7 @@ def percent_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     old, new = (page_cells(F.col("found"), RINGSIDE.sections, compat) for compat in (True, False))
     both = F.map_zip_with(old, new, lambda _, before, after: F.array(before, after))
     return (
-        _for_each_slug(pages, found.select("fetch_id", both.alias("both")))
+        _for_each_slug(pages, spill(found.select("fetch_id", both.alias("both"))))
         .select("slug", F.explode("both").alias("label", "cell"))
         .selectExpr("slug", "label", "cell[0] AS compat_value", "cell[1] AS full_value")
         .where("compat_value IS DISTINCT FROM full_value")
