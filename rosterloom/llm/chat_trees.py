@@ -36,7 +36,8 @@ _READ_BACK = (
 _TOKENS_PER_BATCH = 1 << 18
 # Routes are cut on the hashes of this many opening turns, which keeps their rows narrow.
 _ROUTED_TURNS = 8
-ROUTE_BYTES = 4 << 20
+# The text of a few full trees, so that the end of a route seldom cuts a tree short.
+ROUTE_BYTES = 1 << 18
 # What a turn weighs beside its text, so that empty turns fill a route too.
 _TURN_BYTES = 32
 
