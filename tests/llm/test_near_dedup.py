@@ -4,11 +4,11 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from rosterloom.llm import linking, queries, setsketch
+from rosterloom.llm import frames, linking, queries, setsketch
 from rosterloom.llm.arrays import Texts, offsets_of
 from rosterloom.llm.components import components_of
-from rosterloom.llm.near_dedup import near_duplicates
-from tests.helpers import assert_rows
+from rosterloom.llm.near_dedup import drop_near_duplicates, near_duplicates
+from tests.helpers import assert_rows, frame, plan_of
 from tests.llm.brute_force import near_groups
 from tests.llm.corpora import by_id, documents, edited, repetitive_corpus, words
 from tests.llm.samples import document_rows
@@ -91,3 +91,19 @@ def test_odd_ids_and_texts(spark):
     expected = [(1, 1, 1, True)] * 3 + [(None, 1, 1, False), (None, 1, None, True)]
     expected += [(2, 0, 2, True), (3, 0, 3, True)]
     assert_rows(near_duplicates(documents(spark, rows)).drop("version"), expected)
+
+
+def test_tables_that_grow_with_the_corpus_are_not_broadcast(spark, monkeypatch):
+    plans, write = [], frames._written
+
+    def noted(df, path):
+        plans.append(plan_of(df))
+        return write(df, path)
+
+    monkeypatch.setattr(frames, "_written", noted)
+    rng = random.Random(0)
+    base = words(rng, 300)
+    texts = map(" ".join, [base, edited(rng, base, 1), words(rng, 300)])
+    kept = drop_near_duplicates(frame(spark, "doc_id bigint, text string", *enumerate(texts)))
+    assert plans and not any("BroadcastExchange" in plan for plan in [*plans, plan_of(kept)])
+    assert_rows(kept.select("doc_id"), [(0,), (2,)])
