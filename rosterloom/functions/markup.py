@@ -1,18 +1,20 @@
 """Selectors, and the column function that applies them to HTML.
 
 Spark has no tolerant HTML reader, so finding elements is the one step that leaves the JVM. It
-works on whole Arrow batches and hands back raw texts; cleaning, pairing and typing are left to
-Spark expressions.
+works on Arrow batches, a portion at a time, and hands back raw texts; cleaning, pairing and typing
+are left to Spark expressions.
 """
 
 import re
 import sys
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +25,9 @@ from rosterloom.functions.tags import PageBatch
 # This module travels with each task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Parsing takes many times the memory of the pages themselves.
+_PORTION_BYTES = 2 << 20
+
 
 @dataclass(frozen=True)
 class Selector:
@@ -111,15 +116,29 @@ def _read_fields(fields: Mapping[str, Every], batch: PageBatch, scopes: np.ndarr
     return pa.StructArray.from_arrays(columns, list(fields))
 
 
+def _portions(pages: pa.Array) -> Iterator[pa.Array]:
+    """Runs of whole pages with ``_PORTION_BYTES`` at most, not counting the last page of each."""
+    sizes = pc.binary_length(pages).fill_null(0).to_numpy()
+    portion = (np.cumsum(sizes, dtype=np.int64) - sizes) // _PORTION_BYTES
+    cuts = np.flatnonzero(np.diff(portion)) + 1
+    return (pages[start:stop] for start, stop in pairwise([0, *cuts.tolist(), len(pages)]))
+
+
 def read_html(html: Column | str, fields: Mapping[str, Every]) -> Column:
     """A struct of the wanted ``fields``, from one pass over each page. Null reads as ``''``."""
 
-    def read_pages(pages: pa.Array) -> pa.Array:
+    def read_portion(pages: pa.Array) -> pa.Array:
         # Error pages and much-fetched pages fill a log with copies, which are read only once.
-        distinct = pages.cast(pa.string()).fill_null("").dictionary_encode()
+        distinct = pages.fill_null("").dictionary_encode()
         batch = PageBatch(distinct.dictionary)
         return _read_fields(fields, batch, batch.pages).take(distinct.indices)
 
+    def read_pages(pages: pa.Array) -> pa.Array:
+        found = pa.concat_arrays(list(map(read_portion, _portions(pages.cast(pa.string())))))
+        # A worker outlives its task, and would otherwise hold on to the most it ever needed.
+        pa.default_memory_pool().release_unused()
+        return found
+
     struct = from_arrow_type(read_pages(pa.array([""])).type)
     # The mark keeps Catalyst from copying the call into filters, which would parse pages twice.
     return F.arrow_udf(read_pages, struct).asNondeterministic()(html)
