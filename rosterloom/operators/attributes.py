@@ -18,6 +18,8 @@ from rosterloom.operators.skew import salted_join
 from rosterloom.sites import Section
 
 PAIR_ORDER = ("section_no", "block_pos", "pair_pos")
+# Grouping and sorting this many containers takes a task about 200 MB.
+CONTAINERS_PER_TASK = 250_000
 
 
 class TooManyLabels(ValueError):
@@ -53,7 +55,7 @@ def mark_broken_sections(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     unlabelled = blocks.where(F.size("label_texts") == 0)
     broken = unlabelled.groupBy(*keys).agg(F.collect_set("section_no").alias("_broken"))
-    joined = salted_join(blocks, broken, keys, container_salt(), "left")
+    joined = salted_join(blocks, broken, keys, container_salt(), "left", CONTAINERS_PER_TASK)
     is_broken = F.coalesce(F.array_contains("_broken", F.col("section_no")), F.lit(False))
     return joined.withColumn("is_broken", is_broken).drop("_broken")
 

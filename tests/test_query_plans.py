@@ -1,19 +1,20 @@
 """Properties of the physical plans on which the jobs' behaviour at scale rests."""
 
 import re
+from datetime import datetime
 
 import pytest
 
 from rosterloom.analytics import divisions
 from rosterloom.crawl import selectors
 from rosterloom.history import careers, visits
-from rosterloom.operators import frontier
+from rosterloom.operators import attributes, frontier
 from rosterloom.operators.attributes import with_cells
 from rosterloom.operators.frontier import is_good_page, latest_pages
 from rosterloom.plans import cards, exports, stats
 from rosterloom.sites import RINGSIDE
-from rosterloom.sources.inputs import read_input
-from tests.helpers import assert_rows, assert_scalable, frame, plan_of, settings
+from rosterloom.sources.inputs import SCHEMAS, read_input
+from tests.helpers import assert_rows, assert_scalable, frame, plan_of, rows_of, settings
 
 
 @pytest.fixture(autouse=True)
@@ -83,3 +84,13 @@ def test_declared_labels_are_filtered_in_the_scan(spark, sample_dir):
     assert re.search(
         r"PushedFilters: .*In\(label", plan_of(exports.attributes_widen(spark, sample_dir))
     )
+
+
+@pytest.mark.parametrize("slugs, tasks", [(500, 10), (1000, 20)])
+def test_more_containers_are_judged_in_more_tasks(spark, monkeypatch, slugs, tasks):
+    monkeypatch.setattr(attributes, "CONTAINERS_PER_TASK", 100, raising=False)
+    seen = [(str(slug), datetime(2024, 1, 1), 4) for slug in range(slugs)]
+    rows = [(*visit, at, ["Age"], [str(at)]) for visit in seen for at in (0, 1)]
+    discarded = visits.discarded_pairs(frame(spark, SCHEMAS["block_archive"], *rows))
+    assert len(set(rows_of(discarded.selectExpr("spark_partition_id()")))) == tasks
+    assert_rows(discarded, [(*visit, 0, 0, "Age", "0", "overwritten") for visit in seen])
