@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rosterloom.functions.numbers import is_whole
 from rosterloom.functions.text import is_present
 from rosterloom.history.visits import VISIT, visit_cells
-from rosterloom.operators.attributes import container_salt, split_value
+from rosterloom.operators.attributes import CONTAINERS_PER_TASK, container_salt, split_value
 from rosterloom.operators.skew import salted_join
 from rosterloom.operators.upsert import KeyedTable
 from rosterloom.sources.inputs import SCHEMAS
@@ -26,7 +26,8 @@ _TYPES = f"label string, {', '.join(f'{name} bigint' for name in _COUNTS)}, colu
 def latest_visits(blocks: DataFrame) -> DataFrame:
     """The distinct containers of each slug's latest visit."""
     latest = blocks.groupBy("slug").agg(F.max("seen_at").alias("seen_at"))
-    return salted_join(blocks, latest, VISIT, container_salt(), "left_semi").distinct()
+    current = salted_join(blocks, latest, VISIT, container_salt(), "left_semi", CONTAINERS_PER_TASK)
+    return current.distinct()
 
 
 def _contributions(blocks: DataFrame, sign: int) -> DataFrame:

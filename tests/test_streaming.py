@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rosterloom.sources.inputs import SCHEMAS
 from rosterloom.streaming import column_types, duckdb_sql, health, ingest, live_tables, matching
 from rosterloom.streaming.runner import Streams, finish
 from tests import brute_force
@@ -10,7 +11,9 @@ from tests.helpers import (
     add_file,
     assert_matches_sql,
     assert_rows,
+    frame,
     load,
+    rows_of,
     stop_before_commit,
     write_inputs,
 )
@@ -114,3 +117,15 @@ def test_a_type_narrows_when_its_words_are_withdrawn(spark, store, tmp_path):
         arrive(("a", 0, ["Age"], ["old"]), ("b", 0, ["Age"], ["3"])), [("Age", 2, 1, 1, "string")]
     )
     assert_rows(arrive(("a", 1, [], [])), [("Age", 1, 1, 0, "bigint")])
+
+
+@pytest.mark.parametrize("slugs, tasks", [(500, 10), (1000, 20)])
+def test_a_larger_batch_finds_its_latest_visits_in_more_tasks(spark, monkeypatch, slugs, tasks):
+    monkeypatch.setattr(column_types, "CONTAINERS_PER_TASK", 100, raising=False)
+    earlier, later = (
+        [(str(slug), START.replace(year=year), 4, 0, ["Age"], ["30"]) for slug in range(slugs)]
+        for year in (2022, 2023)
+    )
+    latest = column_types.latest_visits(frame(spark, SCHEMAS["block_archive"], *earlier, *later))
+    assert len(set(rows_of(latest.selectExpr("spark_partition_id()")))) == tasks
+    assert_rows(latest, later)
