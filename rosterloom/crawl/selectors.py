@@ -85,7 +85,7 @@ def candidate_values(pages: DataFrame, attrs: set[str]) -> DataFrame:
     any_class = {f"@{attr}": Outline(Selector("*", r"\S", "regex", attr)) for attr in sorted(attrs)}
     classes = F.regexp_replace(strip("classes"), r"\s+", " ").alias("classes")
     return (
-        pages.select("url", read_html("html", any_class).alias("found"))
+        pages.select("url", read_html("html", any_class, bulky=True).alias("found"))
         .select("url", "found.*")
         .unpivot("url", list(any_class), "attr", "elements")
         .select("url", F.substr("attr", F.lit(2)).alias("attr"), F.inline("elements"))

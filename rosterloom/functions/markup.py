@@ -124,8 +124,12 @@ def _portions(pages: pa.Array) -> Iterator[pa.Array]:
     return (pages[start:stop] for start, stop in pairwise([0, *cuts.tolist(), len(pages)]))
 
 
-def read_html(html: Column | str, fields: Mapping[str, Every]) -> Column:
-    """A struct of the wanted ``fields``, from one pass over each page. Null reads as ``''``."""
+def read_html(html: Column | str, fields: Mapping[str, Every], bulky: bool = False) -> Column:
+    """A struct of the wanted ``fields``, from one pass over each page. Null reads as ``''``.
+
+    Fields that can outgrow their page, as the texts of nested elements do, are ``bulky``. They go
+    back to Spark portion by portion, instead of being gathered for a whole batch.
+    """
 
     def read_portion(pages: pa.Array) -> pa.Array:
         # Error pages and much-fetched pages fill a log with copies, which are read only once.
@@ -139,6 +143,11 @@ def read_html(html: Column | str, fields: Mapping[str, Every]) -> Column:
         pa.default_memory_pool().release_unused()
         return found
 
+    def stream_pages(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for pages in batches:
+            yield from map(read_portion, _portions(pages.cast(pa.string())))
+            pa.default_memory_pool().release_unused()
+
     struct = from_arrow_type(read_pages(pa.array([""])).type)
     # The mark keeps Catalyst from copying the call into filters, which would parse pages twice.
-    return F.arrow_udf(read_pages, struct).asNondeterministic()(html)
+    return F.arrow_udf(stream_pages if bulky else read_pages, struct).asNondeterministic()(html)
