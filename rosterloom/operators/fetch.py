@@ -4,10 +4,11 @@ import math
 import sys
 import time
 from collections.abc import Callable, Iterator
-from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, as_completed, wait
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from datetime import UTC, datetime
 from functools import partial
-from itertools import islice
+from itertools import chain, islice
+from threading import Lock
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -35,6 +36,7 @@ REQUEST_COLUMNS = (
     "error string, redirect_to string, html string, is_last boolean"
 )
 _ROWS_PER_BATCH = 256
+_ROWS_PER_TURN = 16
 
 
 class Retries(NamedTuple):
@@ -78,17 +80,28 @@ def _attempts(fetcher: Fetcher, retries: Retries, row: dict) -> list[dict]:
 
 
 def _in_threads(work: Callable, rows: Iterator[dict], threads: int) -> Iterator[dict]:
-    """The rows that ``work`` makes of each row. Only a few wait at a time, to bound memory."""
+    """The rows that ``work`` makes of each row. Only a few wait at a time, to bound memory.
+
+    A thread takes its next row itself, so a slow one holds up no other request, and hands its
+    results over after several rows, since waking another thread costs more than logging a request.
+    """
+    taking = Lock()
+
+    def take() -> dict | None:
+        with taking:
+            return next(rows, None)
+
+    def turn() -> list[list[dict]]:
+        return [work(row) for row in islice(iter(take, None), _ROWS_PER_TURN)]
+
     with ThreadPoolExecutor(threads) as pool:
-        waiting = set()
-        for row in rows:
-            waiting.add(pool.submit(work, row))
-            if len(waiting) >= 4 * threads:
-                done, waiting = wait(waiting, return_when=FIRST_COMPLETED)
-                for future in done:
-                    yield from future.result()
-        for future in as_completed(waiting):
-            yield from future.result()
+        running = {pool.submit(turn) for _ in range(threads)}
+        while running:
+            done, running = wait(running, return_when=FIRST_COMPLETED)
+            for future in done:
+                if results := future.result():
+                    running.add(pool.submit(turn))
+                    yield from chain.from_iterable(results)
 
 
 def fetch_pages(

@@ -5,11 +5,14 @@ import time
 from dataclasses import replace
 from datetime import date
 from itertools import accumulate
+from threading import Event
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from rosterloom.crawl import links, live, page_store, publishing, selectors
+from rosterloom.operators import fetch
 from rosterloom.operators.attributes import with_cells
 from rosterloom.operators.fetch import Retries, fetch_pages, pending_waves
 from rosterloom.plans.cards import extract_cards
@@ -65,6 +68,29 @@ def test_the_cap_holds_across_all_tasks(spark, cap):
     assert cap // 4 < max(accumulate(step for _, step in changes)) <= cap
 
 
+def test_threads_hand_over_many_rows_at_once_and_pass_a_slow_one():
+    last_is_done, pool = Event(), fetch.ThreadPoolExecutor
+
+    def work(row):
+        if row["at"] == 999:
+            last_is_done.set()
+        assert row["at"] or last_is_done.wait(30)
+        return [row, row]
+
+    with patch.object(pool, "submit", autospec=True, side_effect=pool.submit) as submit:
+        made = fetch._in_threads(work, ({"at": at} for at in range(1000)), 4)
+        assert sorted(row["at"] for row in made) == sorted([*range(1000)] * 2)
+    assert submit.call_count < 100
+
+
+def test_threads_do_not_run_far_ahead_of_their_reader():
+    rows = iter([{"at": at} for at in range(1000)])
+    made = fetch._in_threads(lambda row: [row], rows, 4)
+    next(made)
+    made.close()
+    assert len(list(rows)) >= 900
+
+
 def test_a_restart_fetches_only_what_is_not_stored(spark, store):
     table, urls = store.table("pages"), frame(spark, "url string", "0", *map(str, range(20)))
     with stop_before_commit("pages", skip=1), pytest.raises(Stopped):
