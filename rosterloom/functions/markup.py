@@ -138,7 +138,10 @@ def read_html(html: Column | str, fields: Mapping[str, Every], bulky: bool = Fal
         return _read_fields(fields, batch, batch.pages).take(distinct.indices)
 
     def read_pages(pages: pa.Array) -> pa.Array:
-        found = pa.concat_arrays(list(map(read_portion, _portions(pages.cast(pa.string())))))
+        portions = list(_portions(pages.cast(pa.string())))
+        if len(portions) == 1:
+            return read_portion(portions[0])
+        found = pa.concat_arrays(list(map(read_portion, portions)))
         # A worker outlives its task, and would otherwise hold on to the most it ever needed.
         pa.default_memory_pool().release_unused()
         return found
