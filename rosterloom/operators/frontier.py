@@ -1,5 +1,6 @@
 """Work lists of URLs, and looking them up in a fetch log."""
 
+import math
 from collections.abc import Sequence
 from string import Formatter
 
@@ -14,6 +15,8 @@ FETCH_ORDER = ("fetched_at", "fetch_id")
 MAX_REDIRECTS = 10
 _PAGES_PER_RANGE = 1024
 _MAX_BROADCAST_IDS = 2_000_000
+# Parsing this many pages takes a task a few seconds.
+_BODIES_PER_TASK = 8_000
 
 
 def is_good_page() -> Column:
@@ -85,8 +88,17 @@ def bodies_of(fetches: DataFrame, wanted: DataFrame, *carried: str) -> DataFrame
     """The ``html`` and ``carried`` columns of each ``fetch_id`` in a stored frame, without a sort.
 
     A list that is counted and found short goes to the scan, so that unwanted bodies never move.
+    Many bodies are dealt into tasks by their number: Spark would go by compressed bytes, and leave
+    most cores waiting for a last long task. If one fetch has more copies than a task has bodies,
+    it matters more to drop copies before they move, and Spark does the dealing.
     """
     ids = wanted.select("fetch_id")
-    strategy = "broadcast" if ids.count() <= _MAX_BROADCAST_IDS else "shuffle_hash"
+    count = ids.count()
+    strategy = "broadcast" if count <= _MAX_BROADCAST_IDS else "shuffle_hash"
     bodies = fetches.select("fetch_id", *carried, "html").dropna(subset="html")
-    return bodies.join(ids.distinct().hint(strategy), "fetch_id", "left_semi").distinct()
+    bodies = bodies.join(ids.distinct().hint(strategy), "fetch_id", "left_semi")
+    tasks = math.ceil(count / _BODIES_PER_TASK)
+    much_copied = fetches.groupBy("fetch_id").count().where(F.col("count") > _BODIES_PER_TASK)
+    if tasks > fetches.sparkSession.sparkContext.defaultParallelism and much_copied.isEmpty():
+        bodies = bodies.repartition(tasks, "fetch_id")
+    return bodies.distinct()

@@ -20,6 +20,7 @@ from rosterloom.plans.curate import (
     SOURCE_ROW,
     curate,
     curated_cells,
+    infer_stage_types,
     publish_curated,
     source_rows,
     stage_curated,
@@ -91,8 +92,10 @@ class Refresh:
 
     def curate(self) -> None:
         roster, stats = self.store.table("roster").read(), self.store.table("stats").read()
-        # The check makes sure that no roster row is lost, so ``row_no`` is the row index.
-        staged = stage_curated(curate(roster, stats, renumber=False), self.store)
+        # The check makes sure that the join loses no row, so ``row_no`` is the row index and the
+        # types are known before it.
+        types = infer_stage_types(roster, stats)
+        staged = stage_curated(curate(roster, stats, types, renumber=False), self.store)
         check = partial(check_same_slugs, roster, stats, source_rows(staged.read()))
         publish_curated(staged, self.store, check)
 

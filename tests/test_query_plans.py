@@ -2,6 +2,7 @@
 
 import re
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 
@@ -11,7 +12,7 @@ from rosterloom.history import careers, visits
 from rosterloom.operators import attributes, frontier
 from rosterloom.operators.attributes import with_cells
 from rosterloom.operators.frontier import is_good_page, latest_pages
-from rosterloom.plans import cards, exports, stats
+from rosterloom.plans import cards, curate, exports, refresh, stats
 from rosterloom.sites import RINGSIDE
 from rosterloom.sources.inputs import SCHEMAS, read_input
 from tests.helpers import assert_rows, assert_scalable, frame, plan_of, rows_of, settings
@@ -94,3 +95,36 @@ def test_more_containers_are_judged_in_more_tasks(spark, monkeypatch, slugs, tas
     discarded = visits.discarded_pairs(frame(spark, SCHEMAS["block_archive"], *rows))
     assert len(set(rows_of(discarded.selectExpr("spark_partition_id()")))) == tasks
     assert_rows(discarded, [(*visit, 0, 0, "Age", "0", "overwritten") for visit in seen])
+
+
+@pytest.mark.parametrize("pages, copies, tasks", [(1000, 2, 10), (2000, 2, 20), (1000, 500, 1)])
+def test_more_bodies_get_more_tasks_unless_copies_would_crowd_one(
+    spark, monkeypatch, pages, copies, tasks
+):
+    monkeypatch.setattr(frontier, "_BODIES_PER_TASK", 100, raising=False)
+    rows = [(at, f"<p>{at}</p>") for at in range(pages)]
+    fetches = frame(spark, "fetch_id bigint, html string", *rows, *rows[:1] * copies, (-1, "<p>"))
+    bodies = frontier.bodies_of(fetches, spark.range(pages).toDF("fetch_id"))
+    assert bodies.rdd.getNumPartitions() == tasks
+    assert_rows(bodies, rows)
+
+
+@pytest.mark.parametrize(
+    "cells, kinds",
+    [
+        ({}, {"name": "string", "img": "bigint"}),
+        (
+            {"Age": ("31.0", None), "name": ("1", "2.5"), "Time": ("1", "12:30")},
+            {"age": "bigint", "name_x": "string", "name_y": "double", "time": "string"},
+        ),
+    ],
+)
+def test_a_refresh_infers_its_types_without_a_join(spark, store, cells, kinds):
+    athletes = [(slug, at, "", "", slug, "", "1-0-0") for at, slug in enumerate("ab")]
+    store.table("roster").replace(frame(spark, SCHEMAS["stored_roster"], *athletes))
+    schema = ", ".join(f"{name} string" for name in ("slug", *cells))
+    store.table("stats").replace(frame(spark, schema, *zip("ab", *cells.values())))
+    with patch.object(curate, "infer_types", wraps=curate.infer_types) as inferred:
+        refresh.Refresh("unused", store).curate()
+    assert {"Join" in plan_of(call.args[0]) for call in inferred.call_args_list} == {False}
+    assert kinds.items() <= set(store.table("curated").read().dtypes)
