@@ -62,10 +62,39 @@ def key_frontier(df: DataFrame, key: str, base_url: str) -> DataFrame:
     return df.withColumn("url", F.concat(F.lit(base_url), key))
 
 
+def _among(bodies: DataFrame, ids: DataFrame, count: int) -> DataFrame:
+    """The rows that have one of ``count`` ids. A short list goes to the scan."""
+    strategy = "broadcast" if count <= _MAX_BROADCAST_IDS else "shuffle_hash"
+    return bodies.join(ids.hint(strategy), ids.columns, "left_semi")
+
+
+def _without_superseded(bodies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that may be their key's latest, chosen without their bodies and dealt out by key.
+
+    They are known by a hash, which is short and never null. A clash only lets one more through.
+    """
+    mark = F.xxhash64(*keys, *FETCH_ORDER).alias("_mark")
+    fetches = bodies.groupBy(*keys, *FETCH_ORDER).agg(F.count("*").alias("_copies"))
+    latest = spill(dedup_keep_last(fetches, keys, FETCH_ORDER).select(mark, "_copies"))
+    count, most_copies = latest.agg(F.sum("_copies"), F.max("_copies")).first()
+    chosen = _among(bodies.select("*", mark), latest.select("_mark"), count).drop("_mark")
+    if most_copies > _BODIES_PER_TASK:
+        # A crowd of copies would fall to one task, and is better dropped before it moves.
+        return chosen
+    cores = bodies.sparkSession.sparkContext.defaultParallelism
+    return chosen.repartition(max(math.ceil(count / _BODIES_PER_TASK), cores), *keys)
+
+
 def latest_pages(fetches: DataFrame, keys: Sequence[str], *carried: str) -> DataFrame:
-    """The ``html`` and the ``carried`` columns of each key's latest fetch that has a body."""
+    """The ``html`` and the ``carried`` columns of each key's latest fetch that has a body.
+
+    Choosing among bodies sorts them, and one split of a log can unpack to gigabytes. So a log with
+    more than one task's worth first loses the fetches that a later one has superseded.
+    """
     columns = dict.fromkeys([*keys, *FETCH_ORDER, *carried, "html"])
     bodies = fetches.where(F.col("html").isNotNull()).select(*columns)
+    if len(bodies.select().take(_BODIES_PER_TASK + 1)) > _BODIES_PER_TASK:
+        bodies = _without_superseded(bodies, keys)
     return dedup_keep_last(bodies, keys, FETCH_ORDER).select(*keys, *carried, "html")
 
 
@@ -94,9 +123,8 @@ def bodies_of(fetches: DataFrame, wanted: DataFrame, *carried: str) -> DataFrame
     """
     ids = wanted.select("fetch_id")
     count = ids.count()
-    strategy = "broadcast" if count <= _MAX_BROADCAST_IDS else "shuffle_hash"
     bodies = fetches.select("fetch_id", *carried, "html").dropna(subset="html")
-    bodies = bodies.join(ids.distinct().hint(strategy), "fetch_id", "left_semi")
+    bodies = _among(bodies, ids.distinct(), count)
     tasks = math.ceil(count / _BODIES_PER_TASK)
     much_copied = fetches.groupBy("fetch_id").count().where(F.col("count") > _BODIES_PER_TASK)
     if tasks > fetches.sparkSession.sparkContext.defaultParallelism and much_copied.isEmpty():
