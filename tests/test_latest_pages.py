@@ -16,6 +16,7 @@ LOG = "url string, fetched_at timestamp_ntz, fetch_id bigint, html string"
 EARLY, LATE = datetime(2024, 1, 1), datetime(2024, 1, 2)
 READING_JOBS = [
     "stats_upsert",
+    "roster_build",
 ]
 
 
