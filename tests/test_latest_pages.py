@@ -17,6 +17,7 @@ EARLY, LATE = datetime(2024, 1, 1), datetime(2024, 1, 2)
 READING_JOBS = [
     "stats_upsert",
     "roster_build",
+    "opponent_rank",
 ]
 
 
