@@ -18,6 +18,7 @@ READING_JOBS = [
     "stats_upsert",
     "roster_build",
     "opponent_rank",
+    "crawl_gaps",
 ]
 
 
