@@ -19,6 +19,7 @@ READING_JOBS = [
     "roster_build",
     "opponent_rank",
     "crawl_gaps",
+    "roster_upsert",
 ]
 
 
