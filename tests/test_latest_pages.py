@@ -21,6 +21,7 @@ READING_JOBS = [
     "crawl_gaps",
     "roster_upsert",
     "curated_republish",
+    "full_refresh",
 ]
 
 
