@@ -22,6 +22,7 @@ READING_JOBS = [
     "roster_upsert",
     "curated_republish",
     "full_refresh",
+    "refresh_resume",
 ]
 
 
